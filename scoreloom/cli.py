@@ -16,7 +16,7 @@ from scoreloom.operators import feedback
 from scoreloom.operators.gates import DEFAULT_GATES, QualityGates, check_gates
 from scoreloom.operators.tool_data import parse_files, unreadable_files
 from scoreloom.plans.catalog import PLANS
-from scoreloom.plans.inputs import grounded_answers
+from scoreloom.plans.inputs import bare_replies, grounded_answers
 from scoreloom.session import build_session, checkpoint
 from scoreloom.sources.endpoints import EndpointClient, HttpTransport
 from scoreloom.sources.files import SetFolder, read_set_file, read_tool_files
@@ -164,7 +164,7 @@ def _train(store: Store, args: argparse.Namespace) -> None:
     if args.kind == "latency":
         model = latency.train(checkpoint(latency.timed_results(_history_store(store, args).read("eval_results"))))
     else:
-        model = surrogate.train(checkpoint(surrogate.labelled_signs(grounded_answers(store), store.read("judge_replies"))))
+        model = surrogate.train(checkpoint(surrogate.labelled_signs(grounded_answers(store), bare_replies(store))))
     model.save(args.model)
 
 

@@ -13,21 +13,19 @@ _EMPTY_VALUES = ("null", "false", r"-?0(?:\.0+)?(?:[eE][+-]?\d+)?", '""', rf"\[{
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add `document`: the parsed column `text`, or null unless all of it is one JSON value.
+    """Add `document`, from which `at` reads the column `text`; null unless all of it is one JSON value.
 
     Spark's parsers stop after the first value and so accept '42 apples'. The text is therefore parsed as
     `[<text>,<its hash>]`, and the hash is the second element only if nothing was left over.
     """
     sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    unsealed = F.expr(
-        f"IF(try_variant_get(document, '$[1]', 'bigint') = xxhash64({text}), variant_get(document, '$[0]'), NULL)"
-    )
-    return rows.withColumn("document", sealed).withColumn("document", unsealed)
+    intact = F.expr(f"IF(try_variant_get(document, '$[1]', 'bigint') = xxhash64({text}), document, NULL)")
+    return rows.withColumn("document", sealed).withColumn("document", intact)
 
 
-def at(path: str, as_type: str = "variant") -> str:
-    """SQL for the field of `document` at a dotted path; null if it is absent or does not fit the type."""
-    return f"try_variant_get(document, '$.{path}', '{as_type}')"
+def at(path: str = "", as_type: str = "variant") -> str:
+    """SQL for the value at a dotted path of `document`; null if it is absent or does not fit the type."""
+    return f"try_variant_get(document, '$[0]{path and '.'}{path}', '{as_type}')"
 
 
 def is_object(text: str) -> Column:
@@ -56,6 +54,7 @@ def integer(value: str) -> Column:
     return F.expr(f"IF(schema_of_variant({value}) = 'BIGINT', CAST({value} AS bigint), NULL)")
 
 
-def count(value: str) -> Column:
-    """The value as a whole number if it is any JSON number or a string that spells one."""
-    return F.coalesce(integer(value), whole_number(decimal_number(F.expr(f"CAST({value} AS string)"))))
+def count_at(path: str) -> Column:
+    """The value at a path as a whole number, if it is any JSON number or a string that spells one."""
+    text = F.expr(at(path, "string"))
+    return F.coalesce(text.try_cast("bigint"), whole_number(decimal_number(text)))

@@ -23,9 +23,9 @@ MONTHS = (
 RANGE_CONNECTORS = ("to", "through", "thru", "until", "-", "–", "—")
 
 _MONTH = "|".join(MONTHS)
-# The look-ahead rules most positions out by their first letter before twelve names are tried.
-_INITIALS = "".join(sorted({month[0] for month in MONTHS}))
-_RANGE = unicode_words(rf"(?=[{_INITIALS}])\b(?:{_MONTH})\s*(?:{'|'.join(RANGE_CONNECTORS)})\s*(?:{_MONTH})\b")
+# The look-ahead rules most positions out by two letters, before twelve names are tried.
+_OPENING = "".join(f"[{''.join(sorted({month[index] for month in MONTHS}))}]" for index in (0, 1))
+_RANGE = unicode_words(rf"(?={_OPENING})\b(?:{_MONTH})\s*(?:{'|'.join(RANGE_CONNECTORS)})\s*(?:{_MONTH})\b")
 
 
 def month_name(number: Column) -> Column:

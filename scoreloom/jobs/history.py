@@ -65,7 +65,7 @@ def incomplete_scores(scores: DataFrame, table: Table) -> DataFrame:
             "concat_ws('/', run_id, trace_id, position) AS row_key",
             "concat(lacks, ' is null') AS reason",
             "to_json(struct(run_id, trace_id, example_id, scorer_name, value, rationale)) AS record",
-            "run_date",
+            "started_at AS dated",
         )
     )
 
@@ -82,8 +82,8 @@ def storable_results(answers: DataFrame) -> DataFrame:
 
 def logged_results(traces: DataFrame, runs: DataFrame, examples: DataFrame) -> DataFrame:
     """The `storable_results` of distinct traces, judged by the feedback that is logged on them."""
-    answers = pair_with_examples(feedback.with_logged_feedback(payloads.decode(traces)), runs, examples)
-    return payloads.once_per_trace(storable_results(answers))
+    paired = payloads.once_per_trace(pair_with_examples(traces, runs, examples))
+    return storable_results(feedback.with_logged_feedback(payloads.decode(paired)))
 
 
 def new_run_rows(summaries: DataFrame, runs: DataFrame, store: Store, variant: str = "") -> DataFrame:

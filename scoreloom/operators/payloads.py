@@ -46,12 +46,12 @@ def decode(traces: DataFrame) -> DataFrame:
         "_content": json_values.string(at("content")),
         "reported_latency_ms": json_values.number(at("latency_ms")),
         "usage_source": json_values.string(at("usage_source")),
-        **{count: json_values.count(at(f"usage.{count}")) for count in TOKEN_COUNTS},
+        **{count: json_values.count_at(f"usage.{count}") for count in TOKEN_COUNTS},
     }
     answer = F.expr(
-        """CASE kind
+        f"""CASE kind
             WHEN 'object' THEN _response
-            WHEN 'value' THEN IF(schema_of_variant(document) = 'STRING', CAST(document AS string), response)
+            WHEN 'value' THEN IF(schema_of_variant({at()}) = 'STRING', {at(as_type="string")}, response)
             WHEN 'text' THEN response
         END"""
     )

@@ -160,13 +160,16 @@ def _prompt(judge: str) -> Column:
 
 
 def _judgement(judge: str) -> Column:
+    is_auto = f"_auto_{judge} IS NOT NULL"
     return F.expr(
-        f"""CASE
-            WHEN _auto_{judge} IS NOT NULL THEN struct(
-                'auto' AS origin, _auto_{judge} AS value, NULL AS reply_id, 'Not needed here.' AS rationale)
-            WHEN {judge}.has_verdict THEN struct(
-                'model' AS origin, {judge}.verdict AS value, {judge}.reply_id, {judge}.rationale)
-            ELSE struct(
-                IF({judge} IS NULL, 'missing', 'error') AS origin, NULL AS value, NULL AS reply_id, {judge}.rationale)
-        END"""
+        f"""struct(
+            CASE
+                WHEN {is_auto} THEN 'auto'
+                WHEN {judge} IS NULL THEN 'missing'
+                WHEN {judge}.has_verdict THEN 'model'
+                ELSE 'error'
+            END AS origin,
+            coalesce(_auto_{judge}, {judge}.verdict) AS value,
+            IF({is_auto} OR NOT {judge}.has_verdict, NULL, {judge}.reply_id) AS reply_id,
+            IF({is_auto}, 'This example needs no such judgement.', {judge}.rationale) AS rationale)"""
     )

@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom.operators.expectations import with_run_expectations
 from scoreloom.operators.pairing import pair_with_examples
@@ -21,6 +22,11 @@ def tool_files(store: Store) -> DataFrame:
     return parse_files(store.read("tool_data"))
 
 
+def bare_replies(store: Store) -> DataFrame:
+    """The judges' replies without their rationales, which are most of that table's bytes."""
+    return store.read("judge_replies").withColumn("rationale", F.lit(None).cast("string"))
+
+
 def decoded_traces(store: Store) -> DataFrame:
     """All trace rows, copies included, with their payload decoded."""
     return decode(store.read("traces"))

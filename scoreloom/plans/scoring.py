@@ -9,7 +9,7 @@ from scoreloom.functions.redaction import MAX_STORED_CHARS
 from scoreloom.functions.text import location_key
 from scoreloom.operators.payloads import decode, once_per_trace
 from scoreloom.operators.scorers import cost, custom, facts, judges, latency, suite, tools
-from scoreloom.plans.inputs import decoded_traces, grounded_answers, paired_traces
+from scoreloom.plans.inputs import bare_replies, decoded_traces, grounded_answers, paired_traces
 from scoreloom.sources.tables import Store
 
 
@@ -69,13 +69,13 @@ def judge_requests(spark: SparkSession, folder: str) -> DataFrame:
 def judge_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per answer and judge, from the automatic ones and the recorded replies."""
     store = Store(spark, folder)
-    return judges.verdict_rows(judges.with_judgements(grounded_answers(store), store.read("judge_replies")))
+    return judges.verdict_rows(judges.with_judgements(grounded_answers(store), bare_replies(store)))
 
 
 def score_all(spark: SparkSession, folder: str) -> DataFrame:
     """The feedback of the whole scorer suite on every answer, as one long table."""
     store = Store(spark, folder)
-    scored = suite.with_feedback(grounded_answers(store), store.read("agent_configs"), store.read("judge_replies"))
+    scored = suite.with_feedback(grounded_answers(store), store.read("agent_configs"), bare_replies(store))
     return suite.typed_scores(scored)
 
 

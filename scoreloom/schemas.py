@@ -1,6 +1,7 @@
 """Declared schemas of the stored tables. Nothing is ever inferred from data."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql.types import StructType
 
@@ -10,17 +11,18 @@ class TableSpec:
     """Name, columns and layout of one table.
 
     `columns` is DDL in which NOT NULL marks the required columns. `partition` names a date column;
-    with `dated_by`, writers derive it as the UTC date of that timestamp. Files are sorted by `sort_by`,
-    so that Parquet statistics can skip most of them when one key is looked up.
+    with `dated_by`, writers derive it as the UTC day of that timestamp, or its month if `monthly`. Files
+    are sorted by `sort_by`, so that Parquet statistics can skip most rows when one key is looked up.
     """
 
     name: str
     columns: str
     partition: str | None = None
     dated_by: str | None = None
+    monthly: bool = False
     sort_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
@@ -123,8 +125,11 @@ EVAL_SCORES_LONG = TableSpec(
 )
 QUARANTINE = TableSpec(
     "quarantine",
-    "table_name string NOT NULL, row_key string NOT NULL, reason string, record string, run_date date",
-    partition="run_date",
+    """table_name string NOT NULL, row_key string NOT NULL, reason string, record string,
+    dated timestamp NOT NULL, month date""",
+    partition="month",
+    dated_by="dated",
+    monthly=True,
 )
 REJECTED_LINES = TableSpec("rejected_lines", f"{EVAL_SET_LINES.columns}, reason string")
 

@@ -10,30 +10,47 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# On one machine a listing task per partition folder, or one task for all small partitions, wastes the cores.
-_LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+_DEFAULTS = {
+    # JSON with a repeated key is still JSON; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Scoring a row and opening a partition's file cost far more than their bytes suggest.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A cached micro-batch gets as many partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+# On one machine, listing partition folders is quicker than starting a task for each.
+_LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
+_NEW_SESSION = {
+    "spark.sql.session.timeZone": "UTC",
+    # One evaluation generates more classes than the default 100, which a stream would recompile every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+}
+_NEW_LOCAL_SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session; without `master`, the cluster and its sizing come from spark-submit."""
-    chosen = {"spark.sql.session.timeZone": "UTC"}
+    if active := SparkSession.getActiveSession():
+        return configure(active)
+    chosen = dict(_NEW_SESSION)
     if master:
-        chosen["spark.master"] = master
-        if _is_local(master):
-            chosen.update(_LOCAL_SETTINGS)
-    chosen.update(settings or {})
-    return configure(SparkSession.builder.appName("scoreloom").config(map=chosen).getOrCreate())
+        chosen |= {"spark.master": master} | (_NEW_LOCAL_SESSION if _is_local(master) else {})
+    return configure(SparkSession.builder.appName("scoreloom").config(map=chosen | dict(settings or {})).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the one setting that results depend on: in JSON with a repeated key, the last value wins."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Apply the library's few SQL settings, except those for which the session has a value of its own."""
+    for key, value in (_DEFAULTS | (_LOCAL_DEFAULTS if _is_local(spark.sparkContext.master) else {})).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

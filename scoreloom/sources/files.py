@@ -25,7 +25,8 @@ class SetFolder:
         A generated set has three lines per city in one row of the agent's settings, so it fits one task.
         """
         n_tasks = self.spark.sparkContext.defaultParallelism
-        in_order = records.repartition(n_tasks, "agent_name").sortWithinPartitions("agent_name", "ordinal")
+        spread = records.repartition(n_tasks, F.xxhash64("agent_name"))
+        in_order = spread.sortWithinPartitions("agent_name", "ordinal")
         self._folder.replace_partitions(in_order.write.partitionBy("agent_name").json)
 
     def read_records(self, columns: str) -> DataFrame:

@@ -5,18 +5,19 @@ import json
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StructField
 
 from scoreloom import session
-from scoreloom.functions.dates import utc_date
-from scoreloom.functions.numbers import nan_to_null, whole_number
+from scoreloom.functions.dates import utc_date, utc_month
+from scoreloom.functions.numbers import whole_number
 from scoreloom.operators.skew import lookup
 from scoreloom.schemas import TABLES, TableSpec
 from scoreloom.sources.folders import VersionedFolder
 
-Days = Sequence[date | None]
+# Values of a table's partition column. The calendar bounds their number.
+Dates = Sequence[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,7 +51,7 @@ class Table:
         elif files.exists(self.path):
             raise ValueError(f"{self.path} was written by another tool. Load it into a new folder to change it.")
         else:
-            definition = {"columns": self.spec.schema.toDDL(), "partition": self.spec.partition}
+            definition = {"columns": " ".join(self.spec.columns.split()), "partition": self.spec.partition}
             files.create_text(self._definition, json.dumps(definition))
         self._folder.finish()
         files.make_folder(self.path)
@@ -60,43 +61,37 @@ class Table:
         """The definition with which the table was created."""
         return TableSpec(self.spec.name, **json.loads(self._folder.files.read_text(self._definition)))
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or those of some days; the files of other days are not even listed."""
-        wanted = self._partition_folders(days) if self.spec.partition and days is not None else None
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """All rows, or those of some partitions; the files of the others are not even listed."""
+        wanted = self._partition_folders(dates) if self.spec.partition and dates is not None else None
         parts = [
-            self.spark.read.schema(self.spec.columns).option("basePath", base).parquet(*paths)
-            if paths != [base]
-            else self.spark.read.schema(self.spec.columns).parquet(base)
+            self._reader().parquet(base) if paths == [base] else self._reader().option("basePath", base).parquet(*paths)
             for base, paths in self._folder.locate(wanted).items()
         ]
-        if not parts:
-            return self.spark.read.schema(self.spec.columns).parquet().limit(0)
-        return functools.reduce(DataFrame.unionByName, parts)
+        return functools.reduce(DataFrame.unionByName, parts) if parts else self._reader().parquet().limit(0)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of the table's present and future files."""
-        reader = self.spark.readStream.schema(self.spec.columns)
+        """The rows of the table's present and future files, without its partition column."""
+        reader = self.spark.readStream.schema(self.spec.columns).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark ignores a file that is a week older than the newest, however late it is delivered.
+        reader = reader.option("maxFileAge", "36500d")
         # Spark streams from a single file only if it is named by a pattern.
         parent, name = self.path.rsplit("/", 1)
-        return reader.option("recursiveFileLookup", True).parquet(f"{parent}/{{{name}}}")
+        return reader.parquet(f"{parent}/{{{name}}}").drop(*self._partition_columns)
 
-    def days_of(self, rows: DataFrame) -> list[date | None]:
-        """The partitions that these rows belong to, one per calendar day; [None] if the table has none."""
-        if self.spec.dated_by:
-            day = utc_date(self.spec.dated_by)
-        else:
-            day = F.col(self.spec.partition) if self.spec.partition else F.lit(None)
-        return [row[0] for row in rows.select(day).distinct().collect()]
+    def dates_of(self, rows: DataFrame) -> Dates:
+        """The partitions that these rows belong to. A table without partitions has just one, None."""
+        return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
 
-    def falls_on(self, days: Days) -> Column:
+    def falls_on(self, dates: Dates) -> Column:
         """Whether a row lies in one of these partitions."""
-        if not self.spec.partition or not days:
-            return F.lit(bool(days))
-        listed = ", ".join(f"DATE '{day}'" if day else "NULL" for day in days)
+        if not self.spec.partition or not dates:
+            return F.lit(bool(dates))
+        listed = ", ".join(f"DATE '{value}'" if value else "NULL" for value in dates)
         column = self.spec.partition
-        return F.expr(f"IF({column} IS NULL, {None in days}, ({column} IN ({listed})) IS TRUE)")
+        return F.expr(f"IF({column} IS NULL, {None in dates}, ({column} IN ({listed})) IS TRUE)")
 
     def missing_required(self) -> Column:
         """The name of the first required column that is null in a row; null if the row is complete."""
@@ -107,78 +102,103 @@ class Table:
         """Add rows by column name. A null in a required column fails the write and adds nothing."""
         self._write(self._conform(rows), self.path)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> Days:
-        """Add the rows whose key is not yet stored on their day; returns the days of all, new or not."""
-        if days := self.days_of(rows):
-            self.append(rows.join(self.read(days).select(*key), list(key), "left_anti"))
-        return days
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> Dates:
+        """Add the rows whose key is not yet in their partition; returns the partitions of all, new or not."""
+        dates = self.dates_of(rows)
+        if dates and self._may_hold_rows(dates):
+            self.append(rows.join(self.read(dates).select(*key), list(key), "left_anti"))
+        elif dates:
+            self.append(rows)
+        return dates
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows; `rows` may be computed from the table itself."""
         self._folder.replace(functools.partial(self._write, self._conform(rows)))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store rows in place of those with the same key on the same days."""
-        if days := self.days_of(rows):
-            self.replace(rows.select(*key), rows, days)
+        """Store rows in place of those with the same key in the same partitions."""
+        if dates := self.dates_of(rows):
+            self.replace(rows.select(*key), rows, dates)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, days: Days | None = None) -> None:
-        """Store `rows` in place of those that match `keys`, which are sought on `days` or everywhere.
+    def replace(self, keys: DataFrame, rows: DataFrame, dates: Dates | None = None) -> None:
+        """Store `rows` in place of those that match `keys`, which are sought on `dates` or everywhere.
 
-        Only the days that hold a match are written again; rows of other days are appended.
+        Only the partitions that hold a match are written again; rows of the others are appended.
         """
         incoming = self._conform(rows)
-        stale = self._days_matching(keys, days)
+        stale = self._dates_matching(keys, dates)
         if stale:
             self._rewrite(stale, keys, incoming.where(self.falls_on(stale)))
         if self.spec.partition or not stale:
             self._write(incoming.where(~self.falls_on(stale)), self.path)
 
     def delete(self, keys: DataFrame) -> None:
-        """Take out the rows that equal a row of `keys` in all its columns, rewriting only their days."""
-        if stale := self._days_matching(keys):
+        """Take out the rows that equal a row of `keys` in all its columns, rewriting only their partitions."""
+        if stale := self._dates_matching(keys):
             self._rewrite(stale, keys)
 
-    def _days_matching(self, keys: DataFrame, days: Days | None = None) -> list[date | None]:
-        return self.days_of(lookup(self.read(days), keys, keys.columns, "left_semi"))
+    def _may_hold_rows(self, dates: Dates | None) -> bool:
+        """A look at the folder names that often saves a Spark job."""
+        if not self.spec.partition:
+            return True
+        present = set(self._folder.files.partition_folders(self.path))
+        return bool(present if dates is None else present.intersection(self._partition_folders(dates)))
+
+    def _dates_matching(self, keys: DataFrame, dates: Dates | None = None) -> Dates:
+        if not self._may_hold_rows(dates):
+            return []
+        return self.dates_of(lookup(self.read(dates), keys, keys.columns, "left_semi"))
 
-    def _rewrite(self, days: Days, without: DataFrame, added: DataFrame | None = None) -> None:
-        stored = self.read(days)
+    def _rewrite(self, dates: Dates, without: DataFrame, added: DataFrame | None = None) -> None:
+        stored = self.read(dates)
         content = lookup(stored, without, without.columns, "left_anti").select(stored.columns)
         write = functools.partial(self._write, content if added is None else content.unionByName(added))
         if self.spec.partition:
-            self._folder.replace_partitions(write, emptied=self._partition_folders(days))
+            self._folder.replace_partitions(write, emptied=self._partition_folders(dates))
         else:
             self._folder.replace(write)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        """Write files of even size: rebalancing gathers a small day in one task and splits a large one."""
-        partition = [self.spec.partition] if self.spec.partition else []
-        balanced = rows.hint("rebalance", *partition)
+        """Write files of even size: rebalancing gathers a small partition in one task and splits a large one."""
+        balanced = rows.hint("rebalance", *self._partition_columns)
         if self.spec.sort_by:
-            balanced = balanced.sortWithinPartitions(*partition, *self.spec.sort_by)
-        balanced.write.mode("append").partitionBy(partition).parquet(path)
+            balanced = balanced.sortWithinPartitions(*self._partition_columns, *self.spec.sort_by)
+        balanced.write.mode("append").partitionBy(self._partition_columns).parquet(path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """Bring rows to the table's columns and types; absent optional columns become null."""
+        """Bring rows to the table's columns and types. NaN and absent optional columns become null."""
         if self.spec.dated_by:
-            rows = rows.withColumn(self.spec.partition, utc_date(self.spec.dated_by))
+            rows = rows.withColumn(self.spec.partition, self._partition_value())
         given = {field.name: field for field in rows.schema}
         return rows.select([self._conformed(field, given.get(field.name)) for field in self.spec.schema])
 
     def _conformed(self, field: StructField, given: StructField | None) -> Column:
         name, target = field.name, field.dataType.simpleString()
         source = name if given else "NULL"
-        if not field.nullable:
-            source = f"coalesce({source}, raise_error('{self.spec.name}.{name} must not be null'))"
         if isinstance(field.dataType, DoubleType):
-            return nan_to_null(F.expr(f"CAST({source} AS double)")).alias(name)
-        if given and isinstance(field.dataType, IntegralType) and not isinstance(given.dataType, IntegralType):
-            return whole_number(F.expr(source), target).alias(name)
-        return F.expr(f"CAST({source} AS {target}) AS {name}")
+            value = F.expr(f"nanvl(CAST({source} AS double), NULL)")
+        elif given and isinstance(field.dataType, IntegralType) and not isinstance(given.dataType, IntegralType):
+            value = whole_number(F.col(name), target)
+        else:
+            value = F.expr(f"CAST({source} AS {target})")
+        if not field.nullable:
+            value = F.coalesce(value, F.expr(f"raise_error('{self.spec.name}.{name} must not be null')"))
+        return value.alias(name)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.spec.columns)
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [self.spec.partition] if self.spec.partition else []
+
+    def _partition_value(self) -> Column:
+        if self.spec.dated_by:
+            return utc_month(self.spec.dated_by) if self.spec.monthly else utc_date(self.spec.dated_by)
+        return F.col(self.spec.partition) if self.spec.partition else F.lit(None)
 
-    def _partition_folders(self, days: Days) -> list[str]:
-        return [f"{self.spec.partition}={day or _NULL_PARTITION}" for day in days]
+    def _partition_folders(self, dates: Dates) -> list[str]:
+        return [f"{self.spec.partition}={value or _NULL_PARTITION}" for value in dates]
 
 
 class Store:

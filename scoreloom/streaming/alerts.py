@@ -15,16 +15,18 @@ from scoreloom.streaming.runner import Pace, start
 SEEN_RUNS = TableSpec(
     "seen_runs",
     """run_id string NOT NULL, agent_name string, started_at timestamp, overall_pass_rate double,
-    p90_latency_ms double, avg_cost_usd double, day date""",
-    partition="day",
+    p90_latency_ms double, avg_cost_usd double, month date""",
+    partition="month",
     dated_by="started_at",
+    monthly=True,
 )
 ALERTS = TableSpec(
     "deviation_alerts",
     """run_id string NOT NULL, metric string NOT NULL, agent_name string, started_at timestamp, value double,
-    baseline_mean double, direction string, day date""",
-    partition="day",
+    baseline_mean double, direction string, month date""",
+    partition="month",
     dated_by="started_at",
+    monthly=True,
 )
 
 
@@ -45,7 +47,7 @@ def raise_deviation_alerts(source: Store, output: Store, pace: Pace = Pace()) ->
             with held(_with_baselines(seen.read(), earliest)) as runs:
                 affected = runs.where("started_at >= since").select("run_id", "started_at")
                 raised = deviation.alerts(deviation.rolling_deviation(runs)).join(affected, "run_id", "left_semi")
-                alerts.replace(affected.select("run_id"), raised, alerts.days_of(affected))
+                alerts.replace(affected.select("run_id"), raised, alerts.dates_of(affected))
 
     runs = source.table("eval_runs").read_stream(pace.files_per_batch)
     arriving = runs.selectExpr(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom import schemas
-from scoreloom.functions.dates import utc_date
 from scoreloom.jobs.history import incomplete_scores, set_aside
 from scoreloom.operators import feedback
 from scoreloom.operators.expectations import with_run_expectations
@@ -86,12 +85,12 @@ def append_logged_scores(source: Store, output: Store, pace: Pace = Pace()) -> S
         with held(once_per_trace(batch)) as traces:
             paired = _paired(feedback.with_logged_feedback(traces), source)
             scores = feedback.score_rows(paired)
-            unpaired = traces.join(paired.select("trace_id"), "trace_id", "left_anti").select(
-                F.expr("'traces' AS table_name"),
-                F.expr("trace_id AS row_key"),
-                F.expr("'no run or example' AS reason"),
-                F.expr("to_json(struct(trace_id, run_id, ordinal, agent_name)) AS record"),
-                utc_date("request_time").alias("run_date"),
+            unpaired = traces.join(paired.select("trace_id"), "trace_id", "left_anti").selectExpr(
+                "'traces' AS table_name",
+                "trace_id AS row_key",
+                "'no run or example' AS reason",
+                "to_json(struct(trace_id, run_id, ordinal, agent_name)) AS record",
+                "request_time AS dated",
             )
             concurrently(
                 output.spark,
