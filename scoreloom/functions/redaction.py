@@ -22,9 +22,9 @@ MASK = "[REDACTED]"
 MAX_STORED_CHARS = 4000
 TRUNCATION_MARK = "... [truncated]"
 
-# Every match of a pattern above contains one of these. A substring search is some fifty times cheaper
-# than the patterns, and spares them nearly all texts.
-_CUES = ("dapi", "akia", "sk-", "ghp_", "bearer", "key", "secret", "password", "token")
+# In lower case, every match of a pattern above contains one of these; the last two are letters that match
+# 's' and 'i' when case is ignored. Searching for them is cheap, and spares the patterns nearly all texts.
+_CUES = ("dapi", "akia", "sk-", "ghp_", "bearer", "key", "secret", "password", "token", "ſ", "ı")
 
 
 def mask_secrets(text: Column) -> Column:
@@ -53,5 +53,5 @@ def shorten(text: Column) -> Column:
 
 
 def _may_hold_secret(text: Column) -> Column:
-    folded = F.lower(F.upper(text))
-    return functools.reduce(operator.or_, (folded.contains(cue) for cue in _CUES))
+    lowered = F.lower(text)
+    return functools.reduce(operator.or_, (lowered.contains(cue) for cue in _CUES))

@@ -18,12 +18,8 @@ def redact(rows: DataFrame, column: str, flag: str | None = None) -> DataFrame:
 def secret_exposure(decoded: DataFrame, registry: DataFrame) -> DataFrame:
     """Per agent and secret pattern, how often and when recorded answers matched it. No text is passed on."""
     hits = (
-        decoded.select(
-            "trace_id",
-            "agent_name",
-            "request_time",
-            F.posexplode(redaction.count_secrets(F.col("answer"))).alias("index", "matches"),
-        )
+        decoded.withColumn("counts", redaction.count_secrets(F.col("answer")))
+        .selectExpr("trace_id", "agent_name", "request_time", "posexplode_outer(counts) AS (index, matches)")
         .where("matches > 0")
         .distinct()
     )

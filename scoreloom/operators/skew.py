@@ -112,15 +112,14 @@ class Ordering:
             .select(
                 "_piece",
                 (F.sum("_amount").over(pieces) - F.col("_amount")).alias("_before"),
-                F.sum("_amount").over(_whole(pieces)).alias(total or "_total"),
+                F.sum("_amount").over(_whole(pieces)).alias("_total"),
             )
         )
         in_piece = Window.partitionBy("_piece").orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        return (
-            ranged.join(offsets, "_piece")
-            .withColumn(name, F.col("_before") + F.sum("_amount").over(in_piece))
-            .drop("_piece", "_amount", "_before", "_total")
-        )
+        sums = {name: F.col("_before") + F.sum("_amount").over(in_piece)}
+        if total:
+            sums[total] = F.col("_total")
+        return ranged.join(offsets, "_piece").withColumns(sums).drop("_piece", "_amount", "_before", "_total")
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
