@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.verdicts import stored_verdict
@@ -21,6 +22,7 @@ class Consensus:
     """The share of bad answers, and per voter its chances to fail a bad one and to pass a good one."""
 
     voters: Sequence[str]
+    n_votes: Sequence[int]
     prior: float
     sensitivity: Sequence[float]
     specificity: Sequence[float]
@@ -34,21 +36,15 @@ class Consensus:
             if_good *= F.when(passed, specificity).when(~passed, 1 - specificity).otherwise(1.0)
         return votes.select(*CASE, (if_bad / (if_bad + if_good)).alias("p_bad"))
 
-    def reliability(self, votes: DataFrame) -> DataFrame:
+    def reliability(self, spark: SparkSession) -> DataFrame:
         """One row for each voter that voted."""
-        position = F.array_position(F.lit(list(self.voters)), F.col("scorer_name")) - 1
-        return (
-            votes.agg(*(F.count(voter).alias(voter) for voter in self.voters))
-            .unpivot([], list(self.voters), "scorer_name", "n_votes")
-            .where("n_votes > 0")
-            .withColumns(
-                {
-                    "sensitivity": F.lit(list(self.sensitivity))[position],
-                    "specificity": F.lit(list(self.specificity))[position],
-                    "prior": F.lit(self.prior),
-                }
-            )
-        )
+        columns = {
+            "scorer_name": self.voters,
+            "n_votes": self.n_votes,
+            "sensitivity": self.sensitivity,
+            "specificity": self.specificity,
+        }
+        return spark.createDataFrame(pa.table(columns)).where("n_votes > 0").withColumn("prior", F.lit(self.prior))
 
 
 def case_votes(scores: DataFrame, voters: Sequence[str] = VOTERS) -> DataFrame:
@@ -69,7 +65,7 @@ def fit(votes: DataFrame, voters: Sequence[str] = VOTERS, iterations: int = 10)
     if len(voters) > _MAX_VOTERS or iterations < 1:
         raise ValueError(f"Consensus needs at most {_MAX_VOTERS} voters and at least one iteration.")
     patterns = votes.groupBy(*voters).count().collect()
-    cases = np.array([pattern["count"] for pattern in patterns], dtype=float)
+    cases = np.array([pattern["count"] for pattern in patterns], dtype=int)
     cast = np.array([pattern[:-1] for pattern in patterns], dtype=float).reshape(-1, len(voters))
     fails, passes = cast == 0, cast == 1
     voted = fails | passes
@@ -83,4 +79,4 @@ def fit(votes: DataFrame, voters: Sequence[str] = VOTERS, iterations: int = 10)
         if_bad = prior * np.prod(sensitivity**fails * (1 - sensitivity) ** passes, axis=1)
         if_good = (1 - prior) * np.prod((1 - specificity) ** fails * specificity**passes, axis=1)
         p_bad = if_bad / (if_bad + if_good)
-    return Consensus(voters, float(prior), sensitivity.tolist(), specificity.tolist())
+    return Consensus(voters, (cases @ voted).tolist(), float(prior), sensitivity.tolist(), specificity.tolist())

@@ -36,7 +36,7 @@ def with_resolved_usage(decoded: DataFrame) -> DataFrame:
 
 def price_of(input_tokens: str, output_tokens: str) -> Column:
     """What the tokens in these two columns cost at a row's `PRICES`."""
-    return F.expr(f"({input_tokens} * input_usd_per_1m + {output_tokens} * output_usd_per_1m) / 1000000")
+    return F.expr(f"nanvl({input_tokens} * input_usd_per_1m + {output_tokens} * output_usd_per_1m, NULL) / 1000000")
 
 
 def with_cost(resolved: DataFrame, configs: DataFrame, agent: str = "agent_name") -> DataFrame:

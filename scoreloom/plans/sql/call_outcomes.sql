@@ -5,7 +5,7 @@ WITH ordered AS (
     SELECT *, min(nth) FILTER (NOT retryable OR attempt >= 6) OVER (PARTITION BY run_id, ordinal) AS final FROM ordered
 )
 SELECT run_id, ordinal, max(call_id) FILTER (nth = final) AS call_id, max(status) FILTER (nth = final) AS status,
-    max(nullif(latency_ms, 'NaN')) FILTER (nth = final) AS latency_ms,
+    max(if(isnan(latency_ms), NULL, latency_ms)) FILTER (nth = final) AS latency_ms,
     coalesce(max(CASE WHEN status < 400 THEN 'ok' WHEN retryable THEN 'exhausted' ELSE 'failed' END)
         FILTER (nth = final), 'incomplete') AS outcome,
     (count(*) FILTER (final IS NULL OR nth < final))::INT AS n_retries,

@@ -13,5 +13,5 @@ SELECT trace_id,
     coalesce(if(traced, u.total_tokens, NULL), if(reported, total_tokens, NULL)) AS total_tokens,
     CASE WHEN traced THEN 'trace_exact' WHEN reported THEN coalesce(usage_source, 'endpoint_reported_or_estimated')
     END AS usage_source,
-    if(traced, nullif(total_cost_usd, 'NaN'), NULL) AS exact_cost_usd
+    if(traced, if(isnan(total_cost_usd), NULL, total_cost_usd), NULL) AS exact_cost_usd
 FROM sources

@@ -3,7 +3,7 @@ SELECT trace_id, agent_name, usage_source,
     CASE
         WHEN usage_source IS NULL THEN 'no_usage'
         WHEN exact_cost_usd IS NOT NULL THEN 'exact'
-        WHEN input_tokens IS NOT NULL AND output_tokens IS NOT NULL AND entry_no IS NOT NULL THEN 'priced'
+        WHEN input_tokens + output_tokens + input_usd_per_1m + output_usd_per_1m IS NOT NULL THEN 'priced'
         ELSE 'insufficient'
     END AS basis,
     round_even(CASE basis

@@ -13,13 +13,13 @@ from scoreloom.streaming import alerts, judging, throttling, traces
 
 def stream_score_traces(spark: SparkSession, folder: str) -> DataFrame:
     """The code-based scores of the streamed traces."""
-    return _catch_up(spark, folder, traces.score_traces, traces.TRACE_SCORES).drop("run_date")
+    return _catch_up(spark, folder, traces.score_traces, traces.TRACE_SCORES)
 
 
 def stream_history_append(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per day and scorer of the score table that the streamed traces' feedback was appended to."""
     return (
-        _catch_up(spark, folder, traces.append_logged_scores, traces.LOGGED_SCORES)
+        _catch_up(spark, folder, traces.append_logged_scores, traces.LOGGED_SCORES, keep_dates=True)
         .groupBy("run_date", "scorer_name")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -33,27 +33,31 @@ def stream_history_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_run_gates(spark: SparkSession, folder: str) -> DataFrame:
     """The live summary and gate status of every run with streamed traces."""
-    return _catch_up(spark, folder, traces.watch_run_gates, traces.LIVE_RUNS).drop("run_date")
+    return _catch_up(spark, folder, traces.watch_run_gates, traces.LIVE_RUNS)
 
 
 def stream_throttling(spark: SparkSession, folder: str) -> DataFrame:
     """Calls and rate-limit alerts per agent and ten minutes."""
-    return _catch_up(spark, folder, throttling.watch_throttling, throttling.THROTTLING).drop("day")
+    return _catch_up(spark, folder, throttling.watch_throttling, throttling.THROTTLING)
 
 
 def stream_judge_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Which judges gave a verdict on each trace within ten minutes."""
-    return _catch_up(spark, folder, judging.match_judge_replies, judging.JUDGED_TRACES).drop("day")
+    return _catch_up(spark, folder, judging.match_judge_replies, judging.JUDGED_TRACES)
 
 
 def stream_deviation_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The two-sigma alerts that stand once all run summaries have arrived."""
-    return _catch_up(spark, folder, alerts.raise_deviation_alerts, alerts.ALERTS).drop("day")
+    return _catch_up(spark, folder, alerts.raise_deviation_alerts, alerts.ALERTS)
 
 
 def _catch_up(
-    spark: SparkSession, folder: str, job: Callable[[Store, Store], StreamingQuery], result: TableSpec
+    spark: SparkSession,
+    folder: str,
+    job: Callable[[Store, Store], StreamingQuery],
+    result: TableSpec,
+    keep_dates: bool = False,
 ) -> DataFrame:
     output = Store.scratch(spark, result.name)
     job(Store(spark, folder), output).awaitTermination()
-    return output.read(result)
+    return output.read(result) if keep_dates else output.read(result).drop(result.partition)

@@ -32,12 +32,13 @@ class SetFolder:
     def read_records(self, columns: str) -> DataFrame:
         """The stored records with these DDL columns, and their `agent_name`."""
         self._folder.finish()
-        return self.spark.read.schema(f"{columns}, agent_name string").option("mode", "FAILFAST").json(self.path)
+        reader = self.spark.read.schema(f"{columns}, agent_name string").option("mode", "FAILFAST")
+        return _named(reader.json(self.path))
 
     def read_lines(self, agent: str | None = None) -> DataFrame:
         """The numbered lines of one agent's set or of all sets; a missing set is an error."""
         self._folder.finish()
-        lines = _read_text(self.spark, self.path, "raw_line string, agent_name string")
+        lines = _named(_read_text(self.spark, self.path, "raw_line string, agent_name string"))
         if agent is not None:
             lines = lines.where(F.col("agent_name") == agent)
             if lines.isEmpty():
@@ -69,6 +70,11 @@ def _read_text(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return spark.read.schema(columns).option("lineSep", "\n").text(path).withColumn("place", place)
 
 
+def _named(rows: DataFrame) -> DataFrame:
+    """Undo that Spark reads an empty name in a partition folder back as null."""
+    return rows.fillna({"agent_name": ""})
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     numbered = Ordering(["set_id"], ["place"]).numbered(checkpoint(lines), "line_no")
     return numbered.select("set_id", "line_no", "agent_name", "raw_line")
