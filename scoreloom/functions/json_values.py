@@ -6,7 +6,7 @@ The accessors take the SQL text of a VARIANT value, such as `at("usage.input_tok
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numbers import decimal_number, whole_number
+from scoreloom.functions.numbers import whole_number
 
 _GAP = r"[ \t\r\n]*+"
 _EMPTY_VALUES = ("null", "false", r"-?0(?:\.0+)?(?:[eE][+-]?\d+)?", '""', rf"\[{_GAP}\]", rf"\{{{_GAP}\}}")
@@ -56,5 +56,4 @@ def integer(value: str) -> Column:
 
 def count_at(path: str) -> Column:
     """The value at a path as a whole number, if it is any JSON number or a string that spells one."""
-    text = F.expr(at(path, "string"))
-    return F.coalesce(text.try_cast("bigint"), whole_number(decimal_number(text)))
+    return whole_number(F.expr(at(path, "string")))

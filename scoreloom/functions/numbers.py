@@ -24,6 +24,7 @@ def decimal_number(text: Column) -> Column:
     return F.when(F.abs(number) <= sys.float_info.max, number)
 
 
-def whole_number(value: Column, integer_type: str = "bigint") -> Column:
-    """A count that arrived as a fraction or as text, rounded half to even."""
-    return F.rint(value.try_cast("double")).try_cast(integer_type)
+def whole_number(text: Column, integer_type: str = "bigint") -> Column:
+    """The count that the text spells in decimal notation, with a fraction rounded half to even."""
+    fraction = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
+    return F.coalesce(text.try_cast(integer_type), F.rint(fraction).try_cast(integer_type))

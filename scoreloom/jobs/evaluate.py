@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom import schemas
 from scoreloom.jobs.eval_sets import load_lines
-from scoreloom.jobs.history import History, new_run_rows, storable_results
+from scoreloom.jobs.history import History, describe_runs, storable_results, with_history_ids
 from scoreloom.names import DRY_RUN
 from scoreloom.operators import calls, pairing, payloads
 from scoreloom.operators.expectations import with_run_expectations
@@ -166,10 +166,10 @@ def _score(answers: DataFrame, store: Store, replies: DataFrame, options: Option
 
 
 def _conclude(results: DataFrame, runs: DataFrame, store: Store, options: Options) -> Evaluation:
-    run_rows = new_run_rows(summarise_runs(results), runs, store, options.variant)
+    run_rows = with_history_ids(describe_runs(summarise_runs(results), runs, store), options.variant)
     if options.set_files:
         run_rows = run_rows.withColumn("dataset_table", F.lit(options.set_files.path))
     run_rows = checkpoint(check_gates(run_rows, options.gates))
     if options.history:
-        History(options.history).record(run_rows, results)
+        History(options.history).record(run_rows, with_history_ids(results, options.variant))
     return Evaluation(run_rows, results)

@@ -15,7 +15,7 @@ from scoreloom.operators.skew import lookup
 from scoreloom.operators.summary import METRICS, summarise_runs
 from scoreloom.operators.tags import with_tags
 from scoreloom.session import checkpoint, concurrently
-from scoreloom.sources.tables import Store, Table
+from scoreloom.sources.tables import Dates, Store, Table
 
 
 class History:
@@ -27,30 +27,24 @@ class History:
             store.table(spec).prepare() for spec in (*schemas.HISTORY, schemas.QUARANTINE)
         )
 
-    def record(self, run_rows: DataFrame, results: DataFrame) -> None:
-        """Store runs with their `storable_results`, in place of anything stored under the same ids.
+    def record(self, run_rows: DataFrame, details: DataFrame) -> None:
+        """Store runs and their details, in place of anything stored for them on the same days.
 
-        The results are linked to `run_rows` by its `tracking_run_id`. Both frames are used several times,
-        and must not depend on the files of these tables, so they should be checkpointed.
+        `details` are `storable_results` under the history's ids. Both frames are used several times and
+        must not depend on the files of these tables, so they should come from checkpoints.
         """
-        if run_rows.isEmpty():
-            return
-        self.record_details(run_rows, results)
-        self.runs.upsert(run_rows, ["run_id"])
-
-    def record_details(self, run_rows: DataFrame, results: DataFrame) -> None:
-        """Replace all result and score rows of these runs; incomplete score rows go to the quarantine."""
-        run_ids = run_rows.select("run_id")
-        details = (
-            results.drop("run_date")
-            .withColumnRenamed("run_id", "tracking_run_id")
-            .join(run_rows.select("tracking_run_id", "run_id", "run_date"), "tracking_run_id")
-        )
+        if dates := self.runs.dates_of(run_rows):
+            run_ids = run_rows.select("run_id")
+            self.record_details(run_ids, details, dates)
+            self.runs.replace(run_ids, run_rows, dates)
+
+    def record_details(self, run_ids: DataFrame, details: DataFrame, dates: Dates | None = None) -> None:
+        """Replace the result and score rows of these runs; incomplete score rows go to the quarantine."""
         scores = feedback.score_rows(details)
         concurrently(
             self.spark,
-            lambda: self.results.replace(run_ids, details),
-            lambda: self.scores.replace(run_ids, scores.where(self.scores.missing_required().isNull())),
+            lambda: self.results.replace(run_ids, details, dates),
+            lambda: self.scores.replace(run_ids, scores.where(self.scores.missing_required().isNull()), dates),
             lambda: set_aside(self.quarantine, incomplete_scores(scores, self.scores)),
         )
 
@@ -86,22 +80,23 @@ def logged_results(traces: DataFrame, runs: DataFrame, examples: DataFrame) -> D
     return storable_results(feedback.with_logged_feedback(payloads.decode(paired)))
 
 
-def new_run_rows(summaries: DataFrame, runs: DataFrame, store: Store, variant: str = "") -> DataFrame:
-    """Complete the summaries of tracked `runs` to rows of `eval_runs`.
+def with_history_ids(rows: DataFrame, variant: str = "logged") -> DataFrame:
+    """Move `run_id` to `tracking_run_id` and give the rows their run's id in the history.
 
-    The history's id is derived from the tracking id and the `variant` of the evaluation, not drawn at
-    random, so that a retried task or a restarted job arrives at the same one.
+    That id is derived from the tracking id and the `variant` of the evaluation, not drawn at random, so
+    that a retried task or a restarted job arrives at the same one.
     """
+    digest = F.sha2(F.concat_ws("/", "run_id", F.lit(variant)), 256)
+    as_uuid = F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    return rows.withColumns({"tracking_run_id": F.col("run_id"), "run_id": as_uuid})
+
+
+def describe_runs(summaries: DataFrame, runs: DataFrame, store: Store) -> DataFrame:
+    """Add to the summaries of tracked `runs` what else `eval_runs` tells about a finished run."""
     rows = summaries.join(with_tags(runs).drop("agent_name", "started_at"), "run_id")
     if store.table(schemas.AGENT_CONFIGS).exists():
         rows = with_config(rows, store.read("agent_configs"), "endpoint_name", "eval_dataset_table AS dataset_table")
-    return rows.withColumnRenamed("run_id", "tracking_run_id").withColumns(
-        {
-            "run_id": _uuid_of(F.concat_ws("/", "tracking_run_id", F.lit(variant))),
-            "status": F.lit("SUCCESS"),
-            "notes": F.expr("concat('run_type=', tags.run_type)"),
-        }
-    )
+    return rows.withColumns({"status": F.lit("SUCCESS"), "notes": F.expr("concat('run_type=', tags.run_type)")})
 
 
 def sync_runs(store: Store, history: History) -> DataFrame:
@@ -111,8 +106,8 @@ def sync_runs(store: Store, history: History) -> DataFrame:
     results = checkpoint(
         logged_results(store.read("traces"), lookup(runs, known, ["run_id"], "left_anti"), store.read("eval_examples"))
     )
-    run_rows = checkpoint(new_run_rows(summarise_runs(results), runs, store))
-    history.record(run_rows, results)
+    run_rows = checkpoint(with_history_ids(describe_runs(summarise_runs(results), runs, store)))
+    history.record(run_rows, with_history_ids(results))
     return run_rows
 
 
@@ -129,10 +124,8 @@ def resume_syncs(store: Store, history: History) -> DataFrame:
     updates["status"] = F.expr("IF(fresh IS NULL, 'FAILED', 'SUCCESS')")
     run_rows = checkpoint(lookup(stopped, summaries, ["tracking_run_id"]).withColumns(updates).select(stopped.columns))
 
-    history.record_details(run_rows.where("status = 'SUCCESS'"), results)
+    finished = run_rows.where("status = 'SUCCESS'").select("tracking_run_id", "run_id", "run_date")
+    details = results.drop("run_date").withColumnRenamed("run_id", "tracking_run_id").join(finished, "tracking_run_id")
+    history.record_details(finished.select("run_id"), details)
     history.runs.upsert(run_rows, ["run_id"])
     return run_rows
-
-
-def _uuid_of(text: Column) -> Column:
-    return F.regexp_replace(F.sha2(text, 256), r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")

@@ -43,24 +43,17 @@ def decode(traces: DataFrame) -> DataFrame:
     fields = {
         "kind": kind,
         "_response": json_values.string(at("response")),
-        "_content": json_values.string(at("content")),
         "reported_latency_ms": json_values.number(at("latency_ms")),
         "usage_source": json_values.string(at("usage_source")),
         **{count: json_values.count_at(f"usage.{count}") for count in TOKEN_COUNTS},
     }
-    answer = F.expr(
-        f"""CASE kind
-            WHEN 'object' THEN _response
-            WHEN 'value' THEN IF(schema_of_variant({at()}) = 'STRING', {at(as_type="string")}, response)
-            WHEN 'text' THEN response
-        END"""
-    )
-    scored_text = F.expr(
-        """CASE kind
-            WHEN 'empty' THEN '{}'
-            WHEN 'object' THEN coalesce(nullif(_response, ''), nullif(_content, ''), response)
-            ELSE answer
-        END"""
+    as_text = F.coalesce(json_values.string(at()), "response")
+    answer = F.when(F.expr("kind = 'object'"), F.col("_response")).when(F.expr("kind != 'empty'"), as_text)
+    fallback = F.coalesce(F.nullif(json_values.string(at("content")), F.lit("")), "response")
+    scored_text = (
+        F.when(F.expr("kind = 'empty'"), "{}")
+        .when(F.expr("kind != 'object' OR answer != ''"), F.col("answer"))
+        .otherwise(fallback)
     )
     latency = F.expr("nanvl(coalesce(nullif(execution_duration, 0), reported_latency_ms), NULL)")
     return (
@@ -68,5 +61,5 @@ def decode(traces: DataFrame) -> DataFrame:
         .withColumns(fields)
         .withColumn("answer", answer)
         .withColumns({"scored_text": scored_text, "latency_ms": latency})
-        .drop("response", "document", "_response", "_content")
+        .drop("response", "document", "_response")
     )

@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Scoring a row and opening a partition's file cost far more than their bytes suggest.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # The JVM never compiles a generated method larger than this, and would interpret it for every row.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A cached micro-batch gets as many partitions as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

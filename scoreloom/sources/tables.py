@@ -106,7 +106,9 @@ class Table:
         """Add the rows whose key is not yet in their partition; returns the partitions of all, new or not."""
         dates = self.dates_of(rows)
         if dates and self._may_hold_rows(dates):
-            self.append(rows.join(self.read(dates).select(*key), list(key), "left_anti"))
+            # Sifting the stored keys first lets Spark broadcast a small batch rather than shuffle whole days.
+            known = self.read(dates).select(*key).join(rows.select(*key), list(key), "left_semi")
+            self.append(rows.join(known, list(key), "left_anti"))
         elif dates:
             self.append(rows)
         return dates
@@ -147,7 +149,9 @@ class Table:
     def _dates_matching(self, keys: DataFrame, dates: Dates | None = None) -> Dates:
         if not self._may_hold_rows(dates):
             return []
-        return self.dates_of(lookup(self.read(dates), keys, keys.columns, "left_semi"))
+        stored_keys = self.read(dates).select(*keys.columns, self._partition_value().alias("_date")).distinct()
+        matches = lookup(stored_keys, keys, keys.columns, "left_semi")
+        return [row[0] for row in matches.select("_date").distinct().collect()]
 
     def _rewrite(self, dates: Dates, without: DataFrame, added: DataFrame | None = None) -> None:
         stored = self.read(dates)
@@ -178,7 +182,7 @@ class Table:
         if isinstance(field.dataType, DoubleType):
             value = F.expr(f"nanvl(CAST({source} AS double), NULL)")
         elif given and isinstance(field.dataType, IntegralType) and not isinstance(given.dataType, IntegralType):
-            value = whole_number(F.col(name), target)
+            value = whole_number(F.col(name).cast("string"), target)
         else:
             value = F.expr(f"CAST({source} AS {target})")
         if not field.nullable:

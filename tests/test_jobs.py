@@ -159,7 +159,7 @@ def test_a_live_run_on_built_set_files(spark, store_of, tmp_path):
 def test_a_sync_that_stops_before_its_run_rows_is_completed_without_doubles(spark, store_of, tmp_path, tracked, stopped_at):
     store = store_of(**tracked, eval_runs=[stored_run("known", tracking_run_id="february", status="FAILED")])
     target = Store(spark, tmp_path).load_from(store, schemas.HISTORY)
-    stopped_at(lambda: sync_runs(store, History(target)), "upsert", "eval_runs")
+    stopped_at(lambda: sync_runs(store, History(target)), "replace", "eval_runs")
     assert (target.read("eval_runs").count(), target.read("eval_results").count()) == (1, 2)
 
     sync_runs(store, History(target))
