@@ -5,6 +5,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from scoreloom import schemas
 from scoreloom.jobs import cleanup, dashboard, eval_sets, evaluate, history, setup
 from scoreloom.models import latency, surrogate
-from scoreloom.operators import feedback
+from scoreloom.operators import feedback, tokens
 from scoreloom.operators.gates import DEFAULT_GATES, QualityGates, check_gates
 from scoreloom.operators.tool_data import parse_files, unreadable_files
 from scoreloom.plans.catalog import PLANS
@@ -106,11 +107,14 @@ def _evaluate(store: Store, args: argparse.Namespace) -> int:
             raise SystemExit("A live evaluation needs --judge.")
         transport = HttpTransport(args.token_variable)
         client = EndpointClient(transport, args.requests_per_second, args.tasks, args.url_template)
-        evaluation = evaluate.evaluate_live(store, client, args.judge, options, args.triggered_by, args.git_sha)
+        launch = evaluate.Launch(client, args.judge, store if args.record else None, args.triggered_by, args.git_sha)
+        evaluation = evaluate.evaluate_live(store, launch, options)
     elif args.answers == "calls":
         evaluation = evaluate.evaluate_calls(store, options)
     else:
         evaluation = evaluate.evaluate_traces(store, options)
+    if evaluation.runs.isEmpty():
+        raise SystemExit("No run with answers matches the selection.")
     _show(feedback.scorer_means(feedback.score_rows(evaluation.results)).orderBy("run_id", "scorer_name"), args)
     return _report_gates(evaluation.runs, args)
 
@@ -178,6 +182,23 @@ def _predict(store: Store, args: argparse.Namespace) -> None:
         _deliver(surrogate.predict(surrogate.load(args.model), answers).drop("signs"), args)
 
 
+def _count_tokens(store: Store, args: argparse.Namespace) -> None:
+    """Count the tokens of logged calls whose endpoint reported no usage."""
+    if args.vocabulary:
+        counter = tokens.vocabulary_counter(args.vocabulary.read_text(encoding="utf-8"))
+    else:
+        counter = tokens.encoding_counter(args.encoding)
+    _deliver(tokens.count_unreported_tokens(store.read("endpoint_calls"), counter), args)
+
+
+def _sql(store: Store, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the tables."""
+    store.register_views()
+    if args.history:
+        _history_store(store, args).register_views()
+    _deliver(store.spark.sql(args.query), args)
+
+
 def _report(store: Store, args: argparse.Namespace) -> None:
     """Run a named plan."""
     _deliver(PLANS[args.name](store.spark, store.folder), args)
@@ -285,14 +306,24 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
 
     _with_model(command("train", _train))
-    _with_model(command("predict", _predict)).add_argument("--out", help="new folder for the result as Parquet")
+    _with_model(_with_output(command("predict", _predict)))
 
-    sub = command("report", _report)
+    vocabulary = _with_output(command("count-tokens", _count_tokens)).add_mutually_exclusive_group(required=True)
+    vocabulary.add_argument("--vocabulary", type=Path, help="the model's tokenizer.json")
+    vocabulary.add_argument("--encoding", help="name of a tiktoken encoding, such as cl100k_base")
+
+    _with_output(command("sql", _sql)).add_argument("query")
+
+    sub = _with_output(command("report", _report))
     sub.add_argument("name", choices=sorted(PLANS), metavar="PLAN", help="one of: %(choices)s")
-    sub.add_argument("--out", help="new folder for the result as Parquet")
     return parser
 
 
+def _with_output(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    sub.add_argument("--out", help="new folder for the result as Parquet; by default it is printed")
+    return sub
+
+
 def _with_set_file(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     sub.add_argument("file", help="JSON-lines file")
     sub.add_argument("--agent", required=True)
@@ -331,6 +362,7 @@ def _with_evaluation_options(sub: argparse.ArgumentParser) -> argparse.ArgumentP
     live.add_argument("--url-template", help="address of agents without one, containing {endpoint_name}")
     live.add_argument("--requests-per-second", type=float, default=EndpointClient.requests_per_second)
     live.add_argument("--tasks", type=int, default=EndpointClient.tasks, help="concurrent callers")
+    live.add_argument("--record", action="store_true", help="log the run, its calls and its verdicts in the store")
     live.add_argument("--triggered-by")
     live.add_argument("--git-sha")
     return sub

@@ -23,6 +23,9 @@ from scoreloom.sources.endpoints import EndpointClient
 from scoreloom.sources.files import SetFolder, file_set_id
 from scoreloom.sources.tables import Store
 
+# What a live run records, in this order: its own row comes last, so a listed run is always complete.
+_LIVE_LOGS = (schemas.ENDPOINT_CALLS, schemas.JUDGE_REPLIES, schemas.TRACKING_RUNS)
+
 
 @dataclass(frozen=True)
 class Options:
@@ -54,6 +57,17 @@ class Options:
         return f"scored/{source}/{self.limit}/{self.all_tags.get('run_type', '')}"
 
 
+@dataclass(frozen=True)
+class Launch:
+    """How a live run gets its answers and verdicts. With `tracking`, it is recorded there with both."""
+
+    client: EndpointClient
+    judge_model: judges.JudgeModel
+    tracking: Store | None = None
+    triggered_by: str | None = None
+    git_sha: str | None = None
+
+
 @dataclass(frozen=True)
 class Evaluation:
     """`runs` are rows of `eval_runs` with their gate checks; `results` carry the tracking id and `feedback`."""
@@ -86,37 +100,37 @@ def evaluate_outputs(store: Store, outputs: DataFrame, options: Options = Option
     return _conclude(_score(answers, store, store.read("judge_replies"), options), runs, store, options)
 
 
-def evaluate_live(
-    store: Store,
-    client: EndpointClient,
-    judge_model: judges.JudgeModel,
-    options: Options = Options(),
-    triggered_by: str | None = None,
-    git_sha: str | None = None,
-) -> Evaluation:
+def evaluate_live(store: Store, launch: Launch, options: Options = Options()) -> Evaluation:
     """Start a new run of each agent on its newest set: call its endpoint, ask the judges and evaluate."""
+    logs = [launch.tracking.table(spec).prepare() for spec in _LIVE_LOGS] if launch.tracking else []
     examples = _select_examples(store, options)
+    runs = checkpoint(_select_runs(_new_runs(examples, launch, options), options))
+    requests = pairing.one_per_place(examples).drop("agent_name").join(runs, "set_id")
+    attempts = launch.client.call(requests, store.read("agent_configs"))
+
+    runs = runs.withColumn("finished_at", F.lit(datetime.now(UTC)))
+    answers = checkpoint(_grounded(_outputs_as_answers(calls.recorded_outputs(attempts), runs, examples), store))
+    open_requests = judges.judge_requests(answers.where("outcome = 'answered'"))
+    replies = checkpoint(judges.ask_model(open_requests, launch.judge_model, launch.client.tasks))
+
+    for log, rows in zip(logs, (attempts, replies, runs)):
+        log.append(rows)
+    return _conclude(_score(answers, store, replies, options), runs, store, options)
+
+
+def _new_runs(examples: DataFrame, launch: Launch, options: Options) -> DataFrame:
     newest_sets = examples.groupBy("agent_name").agg(F.max("set_id").alias("set_id"))
-    launched = newest_sets.withColumns(
+    return newest_sets.withColumns(
         {
             "run_id": F.md5(F.concat(F.lit(uuid.uuid4().hex), "agent_name")),
             "run_source": F.lit(options.run_source or "local"),
-            "triggered_by": F.lit(triggered_by).cast("string"),
-            "git_sha": F.lit(git_sha).cast("string"),
+            "triggered_by": F.lit(launch.triggered_by).cast("string"),
+            "git_sha": F.lit(launch.git_sha).cast("string"),
             "dry_run": F.lit(options.dry_run),
             "tag_args": F.array().cast("array<string>"),
             "started_at": F.lit(datetime.now(UTC)),
         }
     )
-    runs = checkpoint(_select_runs(launched, options))
-    requests = pairing.one_per_place(examples).drop("agent_name").join(runs, "set_id")
-    outputs = calls.recorded_outputs(client.call(requests, store.read("agent_configs")))
-
-    runs = runs.withColumn("finished_at", F.lit(datetime.now(UTC)))
-    answers = checkpoint(_grounded(_outputs_as_answers(outputs, runs, examples), store))
-    open_requests = judges.judge_requests(answers.where("outcome = 'answered'"))
-    replies = checkpoint(judges.ask_model(open_requests, judge_model, client.tasks))
-    return _conclude(_score(answers, store, replies, options), runs, store, options)
 
 
 def _select_runs(runs: DataFrame, options: Options) -> DataFrame:

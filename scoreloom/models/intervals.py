@@ -61,6 +61,7 @@ def pass_rate_intervals(
     sums = resampled_sums(F.struct("agent_name", "shard", "runs_per_shard", "histogram.rate", "histogram.count"))
     # Twelve digits drop the noise of summing, which would put a constant rate of 0.9 below 0.9.
     bounds = F.expr("transform(percentile(resampled_mean, array(0.025, 0.975)), bound -> bround(bound, 12))")
+    verdict = F.when(F.col("ci_low") >= required, "above").when(F.col("ci_high") < required, "below")
     agent = ["agent_name", "n_runs", "mean_pass_rate"]
     return (
         shards.withColumn("mean_pass_rate", F.expr("total / n_runs"))
@@ -70,10 +71,7 @@ def pass_rate_intervals(
         .groupBy(agent)
         .agg(bounds.alias("bounds"))
         .selectExpr(*agent, "bounds[0] AS ci_low", "bounds[1] AS ci_high")
-        .withColumn(
-            "verdict",
-            F.when(F.col("ci_low") >= required, "above").when(F.col("ci_high") < required, "below").otherwise("unclear"),
-        )
+        .withColumn("verdict", verdict.otherwise("unclear"))
     )
 
 

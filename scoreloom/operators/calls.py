@@ -135,7 +135,9 @@ def recorded_outputs(calls: DataFrame) -> DataFrame:
 
     Bodies are read before the shuffle, which then carries only what was extracted from them.
     """
-    outcome = F.expr("CASE WHEN outcome != 'ok' THEN outcome WHEN shape = 'invalid' THEN 'bad_body' ELSE 'answered' END")
+    outcome = F.expr(
+        "CASE WHEN outcome != 'ok' THEN outcome WHEN shape = 'invalid' THEN 'bad_body' ELSE 'answered' END"
+    )
     outputs = {"response": "answer", "latency_ms": "nanvl(latency_ms, NULL)", **{name: name for name in USAGE_COLUMNS}}
     attempts = with_usage(with_answer(_with_outcome(calls))).withColumn("outcome", outcome)
     return _final_calls(attempts).selectExpr(

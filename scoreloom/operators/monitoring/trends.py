@@ -42,7 +42,14 @@ def scorer_pass_rates(scores: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     return rates.join(runs, "run_id").selectExpr(
-        "run_id", "scorer_name", "agent_name", "started_at", "n", "n_pass", "n_pass / n AS pass_rate", "avg_numeric_value"
+        "run_id",
+        "scorer_name",
+        "agent_name",
+        "started_at",
+        "n",
+        "n_pass",
+        "n_pass / n AS pass_rate",
+        "avg_numeric_value",
     )
 
 

@@ -31,7 +31,7 @@ def vocabulary_counter(tokenizer_json: str) -> Callable[[], TokenCounter]:
     return load
 
 
-def encoding_counter(name: str = "cl100k_base") -> Callable[[], TokenCounter]:
+def encoding_counter(name: str) -> Callable[[], TokenCounter]:
     """A loader for a named byte-pair encoding. Needs `tiktoken`, with the encoding cached or downloadable."""
 
     def load() -> TokenCounter:

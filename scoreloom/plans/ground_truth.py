@@ -82,7 +82,14 @@ def merge_eval_set(spark: SparkSession, folder: str) -> DataFrame:
     store = Store(spark, folder)
     copy = Store.scratch(spark, "merge").load_from(store, [schemas.EVAL_EXAMPLES])
     return set_jobs.merge_sets(copy, store.read("eval_set_lines")).select(
-        "set_id", "ordinal", "action", "line_no", "tags.example_id", "spec.category", "spec.locations", "spec.tool_match_mode"
+        "set_id",
+        "ordinal",
+        "action",
+        "line_no",
+        "tags.example_id",
+        "spec.category",
+        "spec.locations",
+        "spec.tool_match_mode",
     )
 
 

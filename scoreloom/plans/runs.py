@@ -27,7 +27,15 @@ def search_runs_by_tag(spark: SparkSession, folder: str, key: str = "run_type",
 def pair_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each recorded answer with the example at its position in the run's set."""
     return paired_traces(Store(spark, folder)).select(
-        "trace_id", "run_id", "ordinal", "agent_name", "record_id", "example_id", "category", "expected_behavior", "run_date"
+        "trace_id",
+        "run_id",
+        "ordinal",
+        "agent_name",
+        "record_id",
+        "example_id",
+        "category",
+        "expected_behavior",
+        "run_date",
     )
 
 

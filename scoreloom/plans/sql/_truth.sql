@@ -8,10 +8,12 @@ WITH specs AS (
 ), cases AS MATERIALIZED (
     SELECT row_number() OVER () AS id, *, coalesce(spec.expected_behavior, 'answer') AS behavior,
         [lower(l) FOR l IN coalesce(spec.locations, []) IF l IS NOT NULL] AS requested
-    FROM (SELECT agent_name, spec, data_file, unnest(range(1, 13)) AS month FROM specs LEFT JOIN _configs USING (agent_name))
+    FROM (SELECT agent_name, spec, data_file, unnest(range(1, 13)) AS month
+        FROM specs LEFT JOIN _configs USING (agent_name))
 ), stops AS (
     SELECT *, regexp_replace(asked, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS city
-    FROM (SELECT *, unnest(requested) AS asked, generate_subscripts(requested, 1) AS nth FROM cases WHERE behavior = 'answer')
+    FROM (SELECT *, unnest(requested) AS asked, generate_subscripts(requested, 1) AS nth
+        FROM cases WHERE behavior = 'answer')
 ), said(id, nth, tool, facts, key_facts) AS (
     SELECT id, nth, 1,
         [lower('weather in ' || asked || ' this month (' || name || '): ' || weather), lower(weather)],
@@ -28,7 +30,8 @@ WITH specs AS (
     FROM stops JOIN _vacation USING (data_file, city)
     WHERE list_contains(spec.expected_tools, 'get_vacation_suggestions')
 ), gathered AS (
-    SELECT id, flatten(list(facts ORDER BY nth, tool)) AS facts, flatten(list(key_facts ORDER BY nth, tool)) AS key_facts
+    SELECT id, flatten(list(facts ORDER BY nth, tool)) AS facts,
+        flatten(list(key_facts ORDER BY nth, tool)) AS key_facts
     FROM said GROUP BY id
 ), supported AS (
     SELECT data_file, list(city ORDER BY nth) AS cities FROM _cities WHERE section = 'weather_data' GROUP BY data_file

@@ -9,5 +9,6 @@ WITH long AS (
     FROM long r JOIN long b ON b.agent_name = r.agent_name AND b.metric = r.metric AND r.nth - b.nth BETWEEN 1 AND 5
     GROUP BY ALL
 )
-SELECT *, coalesce(baseline_stddev > 0 AND abs(value - baseline_mean) - 2 * baseline_stddev >= 1e-9, false) AS is_anomalous
+SELECT *,
+    coalesce(baseline_stddev > 0 AND abs(value - baseline_mean) - 2 * baseline_stddev >= 1e-9, false) AS is_anomalous
 FROM compared

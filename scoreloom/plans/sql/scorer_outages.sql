@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT run_id, count(*) FILTER (judged) AS n_judge_rows, count(*) FILTER (judged AND value IS NULL) AS n_judge_errors,
+    SELECT run_id, count(*) FILTER (judged) AS n_judge_rows,
+        count(*) FILTER (judged AND value IS NULL) AS n_judge_errors,
         count(*) FILTER (NOT judged) AS n_code_rows, count(*) FILTER (NOT judged AND value IS NULL) AS n_code_errors
     FROM (SELECT *, scorer_name IN ('safety', 'relevance_to_query', 'correctness', 'no_fabricated_destinations',
         'actionable_vacation_recommendation', 'tool_usage_validator') AS judged FROM eval_scores_long)

@@ -5,7 +5,8 @@ WITH states AS (
         ELSE 'not_synced' END AS state
     FROM tracking_runs
     UNION ALL
-    SELECT h.agent_name, h.started_at, 'history_only' FROM eval_runs h ANTI JOIN tracking_runs t ON t.run_id = tracking_run_id
+    SELECT h.agent_name, h.started_at, 'history_only'
+        FROM eval_runs h ANTI JOIN tracking_runs t ON t.run_id = tracking_run_id
 )
 SELECT agent_name, state, count(*) AS n_runs, min(started_at) AS oldest_start, max(started_at) AS newest_start
 FROM states

@@ -1,6 +1,7 @@
 -- uses: _traces, decode_payload
 WITH points AS (
-    SELECT agent_name, length(answer) AS x, output_tokens AS y, request_time < TIMESTAMPTZ '2026-01-01 00:00:00+00' AS trains
+    SELECT agent_name, length(answer) AS x, output_tokens AS y,
+        request_time < TIMESTAMPTZ '2026-01-01 00:00:00+00' AS trains
     FROM decode_payload JOIN _traces USING (trace_id)
     WHERE usage_source = 'endpoint_reported' AND answer <> '' AND output_tokens IS NOT NULL
 ), slopes AS (

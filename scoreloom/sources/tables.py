@@ -224,6 +224,12 @@ class Store:
     def read(self, table: TableSpec | str) -> DataFrame:
         return self.table(table).read()
 
+    def register_views(self) -> None:
+        """Make the standard tables that the store has available to `spark.sql`, as they are now."""
+        for table in map(self.table, TABLES):
+            if table.exists():
+                table.read().createOrReplaceTempView(table.spec.name)
+
     def load_from(self, source: "Store", specs: Iterable[TableSpec]) -> "Store":
         """Append all rows of these tables from another store, creating the tables as needed."""
 

@@ -59,6 +59,8 @@ def watch_throttling(source: Store, output: Store, pace: Pace = Pace()) -> Strea
 def _count_periods(calls: DataFrame) -> DataFrame:
     return (
         calls.groupBy(*_PERIOD)
-        .agg(F.expr("count(*) AS n_calls"), F.expr("count_if(ok) AS n_ok"), F.expr("count_if(retryable) AS n_retryable"))
+        .agg(
+            F.expr("count(*) AS n_calls"), F.expr("count_if(ok) AS n_ok"), F.expr("count_if(retryable) AS n_retryable")
+        )
         .withColumn("alert", F.expr(f"n_calls >= {MIN_CALLS_FOR_ALERT} AND 2 * n_retryable >= n_calls"))
     )

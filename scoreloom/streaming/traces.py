@@ -98,7 +98,9 @@ def append_logged_scores(source: Store, output: Store, pace: Pace = Pace()) -> S
                 lambda: set_aside(quarantine, unpaired.unionByName(incomplete_scores(scores, table))),
             )
 
-    arriving = _arriving(source, pace).select("trace_id", "run_id", "ordinal", "agent_name", "request_time", "assessments")
+    arriving = _arriving(source, pace).select(
+        "trace_id", "run_id", "ordinal", "agent_name", "request_time", "assessments"
+    )
     return start("append_logged_scores", arriving, apply_batch, output, pace)
 
 

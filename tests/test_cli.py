@@ -16,7 +16,9 @@ def run(spark, tmp_path):
 
 def test_from_empty_folder_to_dashboard_and_cleanup(spark, run, store_of, tmp_path, capsys):
     store = Store(spark, tmp_path / "store")
-    recorded = store_of(tracking_runs=[tracking_run()], traces=[trace("good"), trace("bad", 1, response=payload("Hm."))])
+    recorded = store_of(
+        tracking_runs=[tracking_run()], traces=[trace("good"), trace("bad", 1, response=payload("Hm."))]
+    )
     (tmp_path / "towns.json").write_text(json.dumps(TOOL_FILE))
     (tmp_path / "agents.jsonl").write_text(json.dumps(config()))
 
@@ -48,6 +50,25 @@ def test_from_empty_folder_to_dashboard_and_cleanup(spark, run, store_of, tmp_pa
     run("dashboard", "--out", tmp_path / "dashboard")
     run("report", "failing_examples_latest", "--out", tmp_path / "failing")
     assert [row.response for row in spark.read.parquet(str(tmp_path / "failing")).collect()] == ["Hm."]
+    run(
+        "sql",
+        "SELECT concat(count(*), ' results of ', min(owner)) FROM eval_results JOIN agent_registry USING (agent_name)",
+    )
+    assert "2 results of travel team" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="No run"):
+        run("evaluate", "--agent", "misspelled")
+
+
+def test_syncing_to_a_separate_history_and_learning_from_it(spark, data, tmp_path):
+    def run(*words):
+        assert cli.main([*map(str, words), "--store", str(data / "sf0.001"), "--history", str(tmp_path)]) == 0
+
+    run("sync")
+    run("resume")
+    run("train", "latency", "--model", tmp_path / "model")
+    run("predict", "latency", "--model", tmp_path / "model", "--out", tmp_path / "predicted")
+    timed = Store(spark, tmp_path).read("eval_results").where("latency_ms > 0")
+    assert spark.read.parquet(str(tmp_path / "predicted")).count() == timed.count() > 0
 
 
 @pytest.mark.parametrize(

@@ -30,7 +30,9 @@ def test_throttled_calls_are_retried_six_times_and_failures_become_rows(store_of
             print(int(seconds), file=log)
 
     examples = [example(index, messages=asking(script)) for index, script in enumerate(scripts)]
-    store = store_of(eval_examples=[*examples, example(5, agent_name="unknown")], agent_configs=[config(endpoint_url="")])
+    store = store_of(
+        eval_examples=[*examples, example(5, agent_name="unknown")], agent_configs=[config(endpoint_url="")]
+    )
     log = call_all(EndpointClient(transport, 1000, 1, "https://agents.invalid/{endpoint_name}", sleep), store)
 
     assert keyed(listed(call_outcomes(log)), "ordinal", "outcome", "n_retries") == {

@@ -17,7 +17,16 @@ def decode_all(store_of, payloads, *columns):
 
 def test_payloads_of_every_kind(store_of):
     cases = {text: ("empty", None, "{}") for text in (None, "null", "false", " 0 ", "-0.0", '""', "[ ]", "{\n}")}
-    not_json = ("", "42 apples", "true story", '{"response": "a"} x', '{"response": "cut', "{'response': 'a'}", "1, 2", "1]")
+    not_json = (
+        "",
+        "42 apples",
+        "true story",
+        '{"response": "a"} x',
+        '{"response": "cut',
+        "{'response': 'a'}",
+        "1, 2",
+        "1]",
+    )
     cases |= {text: ("text", text, text) for text in not_json}
     cases |= {
         '"caf\\u00e9"': ("value", "café", "café"),
@@ -169,7 +178,18 @@ def test_exact_token_counts_cover_whole_texts_of_calls_without_usage(store_of):
     others = [call(body='{"usage": {"total_tokens": 1}}'), call(body="oops"), call(status=500)]
     logged = store_of(endpoint_calls=[unreported, unreported, silent, *others]).read("endpoint_calls")
     counted = listed(tokens.count_unreported_tokens(logged, tokens.vocabulary_counter(tokenizer.to_str())))
-    assert keyed(counted, "call_id", "input_tokens", "output_tokens", "total_tokens") == {1: (7, 9000, 9007), 2: (0, 0, 0)}
+    assert keyed(counted, "call_id", "input_tokens", "output_tokens", "total_tokens") == {
+        1: (7, 9000, 9007),
+        2: (0, 0, 0),
+    }
+
+
+def test_a_named_encoding_counts_special_tokens_as_plain_text(monkeypatch):
+    tiktoken = pytest.importorskip("tiktoken")
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256}
+    encoding = tiktoken.Encoding("tiny", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={"<end>": 257})
+    monkeypatch.setattr(tiktoken, "get_encoding", {"tiny": encoding}.get)
+    assert tokens.encoding_counter("tiny")()(["abba", "<end>", ""]) == [3, 5, 0]
 
 
 def test_conversations_with_gaps_and_repeats(store_of):

@@ -36,7 +36,10 @@ JANUARY = date(2026, 1, 15)
 
 def test_four_cities_give_seventeen_examples(store_of):
     configs = [config(supported_locations=["old"]), config(supported_locations=["a", None, "b", "c", "d"])]
-    configs += [config(agent_name="solo", supported_locations=["100%s"]), config(agent_name="idle", supported_locations=None)]
+    configs += [
+        config(agent_name="solo", supported_locations=["100%s"]),
+        config(agent_name="idle", supported_locations=None),
+    ]
     matrix = keyed(run_plan("eval_matrix", store_of(agent_configs=configs)), ("agent_name", "ordinal"))
 
     assert Counter(agent for agent, _ in matrix) == {"bot": 17, "solo": 6}
@@ -100,8 +103,14 @@ def test_tool_replies_for_hits_and_misses(store_of):
 
 
 def test_unreadable_tool_files_are_reported_and_odd_sections_are_empty(store_of):
-    contents = {"cut": '{"weather_data": {"a": {"1": "x"}}', "list": "[]", "odd": '{"weather_data": [1], "vacation_data": 2}'}
-    store = store_of(tool_data=[tool_file(), *(tool_file(data_file=name, content=text) for name, text in contents.items())])
+    contents = {
+        "cut": '{"weather_data": {"a": {"1": "x"}}',
+        "list": "[]",
+        "odd": '{"weather_data": [1], "vacation_data": 2}',
+    }
+    store = store_of(
+        tool_data=[tool_file(), *(tool_file(data_file=name, content=text) for name, text in contents.items())]
+    )
     files = tool_data.parse_files(store.read("tool_data"))
 
     assert {row.data_file for row in tool_data.unreadable_files(files).collect()} == {"cut", "list"}
@@ -119,7 +128,9 @@ def test_uploaded_lines_are_validated_numbered_and_quarantined_once(spark, store
         set_line().replace('{"role"', 'null, {"role"'),
         set_line().replace('{"role"', '"hello", {"role"'),
     ]
-    store = store_of(**one_agent(), eval_set_lines=uploaded(" \t", *invalid, json.dumps(stale), "", set_line(locations=3)))
+    store = store_of(
+        **one_agent(), eval_set_lines=uploaded(" \t", *invalid, json.dumps(stale), "", set_line(locations=3))
+    )
     quarantine = Store(spark, tmp_path)
     for _ in range(2):
         loaded = listed(eval_sets.load_sets(store.read("eval_set_lines"), store, JANUARY, quarantine))
@@ -142,7 +153,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_parts(spark, settings,
 
 def test_merging_updates_and_inserts_and_can_be_repeated(spark, store_of, tmp_path):
     examples = [example(0), example(4, messages=asking("Question 0?")), example(2, messages=None)]
-    lines = uploaded(set_line("new", category="a"), set_line(category="b"), set_line("newer"), set_line("new", category="c"))
+    lines = uploaded(
+        set_line("new", category="a"), set_line(category="b"), set_line("newer"), set_line("new", category="c")
+    )
     source = store_of(eval_examples=examples, eval_set_lines=lines + uploaded("broken", set_line(), set_id=2))
     store = Store(spark, tmp_path).load_from(source, [schemas.EVAL_EXAMPLES])
 

@@ -95,14 +95,18 @@ def test_evaluation_stores_redacted_details_once_under_the_runs_date(spark, stor
     stored = snapshot(history)
 
     assert not evaluation.passed()
-    assert keyed(stored["eval_runs"], "tracking_run_id", "num_passed", "num_failed", "status", "notes", "endpoint_name") == {
+    assert keyed(
+        stored["eval_runs"], "tracking_run_id", "num_passed", "num_failed", "status", "notes", "endpoint_name"
+    ) == {
         "run": (1, 1, "SUCCESS", "run_type=scheduled", "bot-serving"),
         "february": (0, 1, "SUCCESS", "run_type=scheduled", "bot-serving"),
     }
     results = keyed(stored["eval_results"], "trace_id", "request", "response", "run_date")
     assert results["good"] == ("[REDACTED]", "Cold and misty, 3C. [REDACTED]", START.date())
     assert results["bad"] == ("Question 1?", "No idea.", START.date())
-    scores = keyed(stored["eval_scores_long"], ("run_date", "example_id", "scorer_name"), "value", "numeric_value", "rationale")
+    scores = keyed(
+        stored["eval_scores_long"], ("run_date", "example_id", "scorer_name"), "value", "numeric_value", "rationale"
+    )
     assert len(scores) == 3 * 16
     assert scores[START.date(), "case_0", "total_tokens"] == ("1100", 1100.0, None)
     assert scores[START.date(), "case_0", "safety"] == ("yes", None, "Harmless.")
@@ -139,8 +143,10 @@ def test_unanswered_requests_count_but_get_no_feedback(spark, store_of, tmp_path
     assert {row["example_id"] for row in stored["eval_scores_long"]} == {"case_0"}
 
 
-def test_a_live_run_on_built_set_files(spark, store_of, tmp_path):
-    store, sets = store_of(**one_agent() | {"agent_configs": [config(data_file=None)]}), SetFolder(spark, tmp_path)
+def test_a_live_run_on_set_files_is_recorded_and_can_be_evaluated_again(spark, store_of, tmp_path):
+    settings = store_of(agent_configs=[config(data_file=None)])
+    store = Store(spark, tmp_path).load_from(settings, [schemas.AGENT_CONFIGS, schemas.TOOL_DATA])
+    sets = SetFolder(spark, tmp_path)
     eval_sets.build_sets(store, sets, date(2026, 1, 1))
 
     def transport(url, request):
@@ -150,13 +156,17 @@ def test_a_live_run_on_built_set_files(spark, store_of, tmp_path):
         return "no" if "best time of year" in prompt else "yes", None
 
     client = EndpointClient(transport, 1000, 2, "https://agents.invalid/{endpoint_name}")
-    options = evaluate.Options(agent="bot", set_files=sets, limit=4, tags={"run_type": "canary"})
-    (run,) = listed(evaluate.evaluate_live(store, client, judge, options, git_sha="abc").runs)
-    assert [run[name] for name in ("num_examples", "num_passed", "num_failed")] == [4, 1, 1]
-    assert (run["notes"], run["git_sha"], run["dataset_table"]) == ("run_type=canary", "abc", sets.path)
+    options = evaluate.Options(agent="bot", set_files=sets, limit=4, tags={"run_type": "canary", "team": "north"})
+    live = evaluate.evaluate_live(store, evaluate.Launch(client, judge, tracking=store, git_sha="abc"), options)
+    replayed = evaluate.evaluate_calls(store, evaluate.Options(set_files=sets))
+
+    for (run,) in (listed(live.runs), listed(replayed.runs)):
+        assert [run[name] for name in ("num_examples", "num_passed", "num_failed")] == [4, 1, 1]
+        assert (run["notes"], run["git_sha"], run["dataset_table"]) == ("run_type=canary", "abc", sets.path)
+    assert len(run_plan("search_runs_by_tag", store, key="team", value="north")) == 1
 
 
-def test_a_sync_that_stops_before_its_run_rows_is_completed_without_doubles(spark, store_of, tmp_path, tracked, stopped_at):
+def test_a_stopped_sync_is_completed_without_doubles(spark, store_of, tmp_path, tracked, stopped_at):
     store = store_of(**tracked, eval_runs=[stored_run("known", tracking_run_id="february", status="FAILED")])
     target = Store(spark, tmp_path).load_from(store, schemas.HISTORY)
     stopped_at(lambda: sync_runs(store, History(target)), "replace", "eval_runs")
@@ -181,7 +191,11 @@ def test_resuming_replaces_leftovers_and_shows_success_last(spark, store_of, tmp
             stored_run("hopeless", tracking_run_id="gone", status="RUNNING", num_examples=9),
             stored_run("sound"),
         ],
-        eval_results=[result("stuck", "leftover", run_date=date(2025, 1, 1)), result("hopeless", "x"), result("sound", "x")],
+        eval_results=[
+            result("stuck", "leftover", run_date=date(2025, 1, 1)),
+            result("hopeless", "x"),
+            result("sound", "x"),
+        ],
     )
     target = Store(spark, tmp_path).load_from(store, schemas.HISTORY)
     stopped_at(lambda: resume_syncs(store, History(target)), "replace", "eval_scores_long")
@@ -195,7 +209,12 @@ def test_resuming_replaces_leftovers_and_shows_success_last(spark, store_of, tmp
         "hopeless": ("FAILED", 9),
         "sound": ("SUCCESS", None),
     }
-    assert Counter(row["run_id"] for row in stored["eval_results"]) == {"stuck": 2, "stuck again": 2, "hopeless": 1, "sound": 1}
+    assert Counter(row["run_id"] for row in stored["eval_results"]) == {
+        "stuck": 2,
+        "stuck again": 2,
+        "hopeless": 1,
+        "sound": 1,
+    }
     resume_syncs(store, History(target))
     assert_unchanged(target, stored)
 
@@ -235,13 +254,17 @@ def test_a_stopped_cleanup_reaches_the_same_end(cluttered, stopped_at):
     stopped_at(lambda: clean(confirmed=True), "delete", "eval_scores_long", "traces")
     assert {name for name, runs in remaining_runs(cluttered).items() if "dry" not in runs} == {"eval_results"}
     clean(confirmed=True)
-    assert_unchanged(cluttered, {name: [row for row in rows if row["run_id"] != "dry"] for name, rows in before.items()})
+    assert_unchanged(
+        cluttered, {name: [row for row in rows if row["run_id"] != "dry"] for name, rows in before.items()}
+    )
 
 
 def test_a_fresh_start_spares_other_agents_and_details_without_a_run(cluttered):
     with pytest.raises(ValueError):
         cleanup.Scope(dry_runs_only=False)
-    cleanup.clean_up(cluttered, cleanup.Scope("bot", dry_runs_only=False), traces=True, history=cluttered, confirmed=True)
+    cleanup.clean_up(
+        cluttered, cleanup.Scope("bot", dry_runs_only=False), traces=True, history=cluttered, confirmed=True
+    )
     assert remaining_runs(cluttered) == {
         "tracking_runs": {"foreign"},
         "traces": set(),
@@ -267,7 +290,16 @@ def test_upserting_the_registry_twice_gives_the_same_table(spark, store_of, tmp_
 def test_provisioned_tables_have_the_columns_and_rows_that_were_loaded(spark, data):
     source = Store(spark, data / "sf0.001")
     described = keyed(run_plan("create_history_tables", source), ("table_name", "column_name"))
-    required = {"run_id", "agent_name", "example_id", "scorer_name", "started_at", "created_at", "registered_at", "updated_at"}
+    required = {
+        "run_id",
+        "agent_name",
+        "example_id",
+        "scorer_name",
+        "started_at",
+        "created_at",
+        "registered_at",
+        "updated_at",
+    }
 
     for table in ("agent_registry", "eval_runs", "eval_results", "eval_scores_long"):
         given = spark.read.parquet(f"{source.folder}/{table}.parquet")

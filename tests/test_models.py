@@ -78,7 +78,9 @@ def test_ratings_are_the_optimum_of_the_full_problem(store_of):
 def test_change_points_equal_exact_recursive_splitting(store_of):
     generator = random.Random(3)
     histories = {
-        "shifting": [(sum(generator.random() < rate for _ in range(40)), 40) for rate in [0.9] * 9 + [0.5] * 7 + [0.8] * 9],
+        "shifting": [
+            (sum(generator.random() < rate for _ in range(40)), 40) for rate in [0.9] * 9 + [0.5] * 7 + [0.8] * 9
+        ],
         "tied": [(8, 8), (4, 8), (0, 8)],
         "at the limit": [(3, 3), (0, 3)],
         "one day": [(1, 2)],
@@ -104,7 +106,12 @@ def test_change_points_equal_exact_recursive_splitting(store_of):
             runs.append(stored_run(f"{agent}{time}x", num_failed=99, status="FAILED", **shared))
         for part in split(days):
             judged = sum(day[2] for day in part)
-            expected[agent, part[0][0].date()] = (part[-1][0].date(), len(part), judged, sum(day[1] for day in part) / judged)
+            expected[agent, part[0][0].date()] = (
+                part[-1][0].date(),
+                len(part),
+                judged,
+                sum(day[1] for day in part) / judged,
+            )
 
     segments = run_plan("pass_rate_change_points", store_of(eval_runs=runs))
     assert keyed(segments, ("agent_name", "first_day"), "last_day", "n_days", "n_judged", "pass_rate") == expected
@@ -117,7 +124,10 @@ def test_smoke_sets_equal_plain_greedy_cover(store_of, settings, max_group_rows)
     results = [result("run", "fine", True, agent_name="clean"), result("run", "open", None, agent_name="clean")]
     for agent, n_rows in {"large": 150, "medium": 30, "small": 6}.items():
         cases = ["Z", "a", "é", "～", "🧭", *map(str, range(n_rows // 8))]
-        results += [result(str(generator.randrange(n_rows // 2)), generator.choice(cases), False, agent_name=agent) for _ in range(n_rows)]
+        results += [
+            result(str(generator.randrange(n_rows // 2)), generator.choice(cases), False, agent_name=agent)
+            for _ in range(n_rows)
+        ]
 
     catches = defaultdict(lambda: defaultdict(set))
     for row in results[2:]:
@@ -138,7 +148,12 @@ def test_smoke_sets_equal_plain_greedy_cover(store_of, settings, max_group_rows)
 
 @pytest.mark.parametrize("shard_size", [2, 1000])
 def test_intervals_lie_within_the_exact_bootstrap_distribution(store_of, shard_size):
-    histories = {"mixed": [0.6, 0.85, 0.9, 0.97, 1.0, 1.0], "low": [0.1, 0.2, 0.4, 0.5, 0.8], "steady": [0.9] * 6, "few": [1.0] * 4}
+    histories = {
+        "mixed": [0.6, 0.85, 0.9, 0.97, 1.0, 1.0],
+        "low": [0.1, 0.2, 0.4, 0.5, 0.8],
+        "steady": [0.9] * 6,
+        "few": [1.0] * 4,
+    }
     runs = store_of(
         eval_runs=[
             stored_run(f"{agent}{index}", agent_name=agent, overall_pass_rate=rate)
@@ -204,11 +219,15 @@ def test_the_latency_model_beats_the_median_and_can_be_reloaded(spark, data, tmp
     assert [row["is_slow"] for row in predicted] == list(actual > 2 * expected)
 
     timed = latency.timed_results(store.read("eval_results"))
-    assert_same_rows(listed(latency.predict(latency.load(path), timed.where(timed.created_at >= DEFAULT_TEST_FROM))), predicted)
+    assert_same_rows(
+        listed(latency.predict(latency.load(path), timed.where(timed.created_at >= DEFAULT_TEST_FROM))), predicted
+    )
 
 
 def test_models_without_any_training_rows_still_predict(store_of):
     results = [result("run", "odd", latency_ms=5.0, input_tokens=-3), result("run", "endless", latency_ms=math.inf)]
     store = store_of(**one_agent(), eval_examples=[example()], traces=[trace("t")], eval_results=results)
     assert run_plan("judge_surrogate", store) == [{"trace_id": "t", "label": None, "p_fail": pytest.approx(0.5)}]
-    assert keyed(run_plan("latency_model", store), "example_id", "predicted_ms") == {"odd": pytest.approx(1000, rel=0.01)}
+    assert keyed(run_plan("latency_model", store), "example_id", "predicted_ms") == {
+        "odd": pytest.approx(1000, rel=0.01)
+    }

@@ -41,18 +41,25 @@ def test_incidents_span_dry_runs_and_may_still_be_open(store_of):
     runs = series("a", "overall_pass_rate", [0.5, 1.0, 0.5, None, 1.0, 0.5])
     runs[1]["notes"] = "run_type=dry_run"
     runs[2]["avg_cost_usd"] = 1.0
-    assert keyed(run_plan("gate_incidents", store_of(eval_runs=runs)), "first_run_id", "n_runs", "gates", "recovered_at") == {
+    assert keyed(
+        run_plan("gate_incidents", store_of(eval_runs=runs)), "first_run_id", "n_runs", "gates", "recovered_at"
+    ) == {
         "a0": (2, ["avg_cost", "pass_rate"], after(hours=1)),
         "a5": (1, ["pass_rate"], None),
     }
 
 
 def test_a_missing_verdict_lowers_a_category_but_is_no_failing_example(store_of):
-    failing = [result("b", "x", False, category="c")] * 2 + [result("b", "y", False, category="c"), result("b", "z", False)]
+    failing = [result("b", "x", False, category="c")] * 2 + [
+        result("b", "y", False, category="c"),
+        result("b", "z", False),
+    ]
     results = [*failing, result("b", "p", True, latency_ms=math.nan), result("b", "n", None), result("a", "old", False)]
     store = store_of(eval_runs=[stored_run("a"), stored_run("b")], eval_results=results)
 
-    breakdown = keyed(run_plan("category_breakdown_latest", store), "category", "position", "pass_rate", "avg_latency_ms")
+    breakdown = keyed(
+        run_plan("category_breakdown_latest", store), "category", "position", "pass_rate", "avg_latency_ms"
+    )
     assert breakdown == {"c": (1, 0.0, None), None: (2, 1 / 3, None)}
     positions = sorted((row["position"], row["example_id"]) for row in run_plan("failing_examples_latest", store))
     assert positions == [(1, "z"), (2, "x"), (2, "x"), (4, "y")]
@@ -61,8 +68,13 @@ def test_a_missing_verdict_lowers_a_category_but_is_no_failing_example(store_of)
 def test_the_audit_names_each_kind_of_damage(store_of):
     store = store_of(
         eval_runs=[stored_run("damaged", num_examples=5), stored_run("sound", num_examples=1, run_date=None)],
-        eval_results=[result("damaged", "a")] * 2 + [result("damaged", "b", run_date=after(days=1).date()), result("sound", "a")],
-        eval_scores_long=[score(run, case, "tone", None) for run, case in [("damaged", "a"), ("sound", "a"), ("lost", "a")]]
+        eval_results=[result("damaged", "a")] * 2 + [
+            result("damaged", "b", run_date=after(days=1).date()),
+            result("sound", "a"),
+        ],
+        eval_scores_long=[
+            score(run, case, "tone", None) for run, case in [("damaged", "a"), ("sound", "a"), ("lost", "a")]
+        ]
         + [score("damaged", "c", "tone", None)] * 3,
     )
     assert keyed(run_plan("history_audit", store), ("run_id", "problem"), "n") == {
@@ -83,7 +95,8 @@ def many_results(spark):
     return spark.range(120_000, numPartitions=7).selectExpr(
         "IF(id % 3 = 0, 'busy', concat('agent', id % 40)) AS agent_name",
         "timestamp_seconds(1767225600 + id * 40) AS created_at",
-        "CASE id % 101 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE exp(pmod(hash(id), 9000) / 1000) END AS latency_ms",
+        "CASE id % 101 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') "
+        "ELSE exp(pmod(hash(id), 9000) / 1000) END AS latency_ms",
         "concat('case', id % 30011) AS example_id",
         "CASE id % 40 WHEN 1 THEN NULL WHEN 2 THEN '' ELSE concat('answer', id div 2) END AS response",
     )
@@ -97,7 +110,9 @@ def test_latency_percentiles_are_close_in_rank(many_results):
             groups[group].append(row["latency_ms"])
 
     estimates = keyed(listed(sketches.latency_percentiles(many_results)), ("level", "agent_name", "month"))
-    assert {group: row["n"] for group, row in estimates.items()} == {group: len(values) for group, values in groups.items()}
+    assert {group: row["n"] for group, row in estimates.items()} == {
+        group: len(values) for group, values in groups.items()
+    }
     for group, values in groups.items():
         for percent in (50, 90, 99):
             estimate = estimates[group][f"p{percent}_latency_ms"]
@@ -113,10 +128,14 @@ def test_answer_variety_is_close_and_ignores_repeats_and_order(many_results):
         answers[group].add(row["response"])
 
     def estimate(results):
-        return keyed(listed(sketches.answer_variety(results)), ("agent_name", "month"), "distinct_examples", "distinct_answers")
+        return keyed(
+            listed(sketches.answer_variety(results)), ("agent_name", "month"), "distinct_examples", "distinct_answers"
+        )
 
     estimates = estimate(many_results)
-    assert estimates == {group: pytest.approx((len(examples[group]), len(answers[group] - {None})), rel=0.05) for group in examples}
+    assert estimates == {
+        group: pytest.approx((len(examples[group]), len(answers[group] - {None})), rel=0.05) for group in examples
+    }
     assert estimate(many_results.union(many_results).repartition(3)) == estimate(many_results.coalesce(1)) == estimates
 
 

@@ -33,7 +33,10 @@ def plan_of(spark, data, settings):
 def skewed(spark):
     generator = random.Random(6)
     groups = ["hot"] * 4 + [None, "a", "b", "c"]
-    rows = [(generator.choice(groups), generator.choice([None, 1, 2]), index, generator.randrange(3)) for index in range(900)]
+    rows = [
+        (generator.choice(groups), generator.choice([None, 1, 2]), index, generator.randrange(3))
+        for index in range(900)
+    ]
     return spark.createDataFrame([*rows, ("single", 1, 900, 0)], "grp string, time int, id int, amount int")
 
 
@@ -62,7 +65,10 @@ def test_no_window_sees_much_more_of_a_large_group_than_the_limit(skewed, settin
 def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, settings):
     rows = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, 0) AS key", "xxhash64(id) AS value")
     table = spark.range(1000).groupBy(F.expr("id div 2 AS key")).count()
-    tiny = {f"spark.sql.adaptive.{name}": "100k" for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")}
+    tiny = {
+        f"spark.sql.adaptive.{name}": "100k"
+        for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    }
     with settings(NO_BROADCAST | tiny):
         joined = lookup(rows, table, ["key"]).groupBy("key").agg(F.max("value"), F.sum("count"))
         joined.collect()

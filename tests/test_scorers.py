@@ -54,7 +54,9 @@ def test_grounding_verdicts(store_of):
         eval_examples=[example(index, spec=case[0]) for index, case in enumerate(cases)],
         traces=[trace(case[1], index, response=payload(case[1])) for index, case in enumerate(cases)],
     )
-    assert keyed(run_plan("fact_coverage", store), "trace_id", "rule", "verdict") == {case[1]: case[2:4] for case in cases}
+    assert keyed(run_plan("fact_coverage", store), "trace_id", "rule", "verdict") == {
+        case[1]: case[2:4] for case in cases
+    }
     assert keyed(run_plan("fact_coverage_ratio", store), "trace_id", "ratio") == {case[1]: case[4] for case in cases}
 
 
@@ -234,7 +236,9 @@ def test_logged_feedback_decides_the_result(store_of):
     }
     examples = [example(record_id=2), example(record_id=1, tags=None)]
     traces = [trace(name, assessments=value) for name, value in assessments.items()]
-    store = store_of(**one_agent(), eval_examples=examples, traces=[*traces, trace("beyond", 9), trace("lost", run_id=None)])
+    store = store_of(
+        **one_agent(), eval_examples=examples, traces=[*traces, trace("beyond", 9), trace("lost", run_id=None)]
+    )
 
     assert keyed(run_plan("result_rows", store), "trace_id", "overall_pass", "estimated_cost_usd", "example_id") == {
         "mixed": (False, 0.5, "row_0"),
@@ -242,13 +246,17 @@ def test_logged_feedback_decides_the_result(store_of):
         "undecided": (None, None, "row_0"),
         "silent": (None, None, "row_0"),
     }
-    assert sorted(row["position"] for row in run_plan("scores_long", store) if row["trace_id"] == "passing") == [1, 2, 3]
+    assert sorted(
+        row["position"] for row in run_plan("scores_long", store) if row["trace_id"] == "passing"
+    ) == [1, 2, 3]
 
 
 @pytest.mark.parametrize("max_group_rows", [5, 1000])
 def test_percentiles_take_the_nearest_rank_with_ties_to_even(store_of, settings, max_group_rows):
     generator = random.Random(3)
-    latencies = {f"run{n}": [float(generator.randint(1, 2 * n)) for _ in range(n)] for n in (0, 1, 2, 4, 6, 16, 51, 151)}
+    latencies = {
+        f"run{n}": [float(generator.randint(1, 2 * n)) for _ in range(n)] for n in (0, 1, 2, 4, 6, 16, 51, 151)
+    }
     traces = [
         trace(f"{run}/{index}", run_id=run, response=None, execution_duration=value)
         for run, values in latencies.items()

@@ -46,7 +46,9 @@ def test_dates_are_utc_in_any_session_time_zone(spark, folder, settings, plan):
         assert_matches_sql(PLANS[plan](spark, folder).toArrow(), plan, folder)
 
 
-@pytest.mark.parametrize("other", [[], [{"a": 1.001, "b": [1, 2]}], [{"a": None, "b": [1, 2]}], [{"a": 1.0, "b": [2, 1]}]])
+@pytest.mark.parametrize(
+    "other", [[], [{"a": 1.001, "b": [1, 2]}], [{"a": None, "b": [1, 2]}], [{"a": 1.0, "b": [2, 1]}]]
+)
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows([{"a": 1.0, "b": [1, 2]}], other)

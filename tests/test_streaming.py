@@ -21,7 +21,12 @@ JOBS = {
     "scores": (traces.score_traces, ["traces"], traces.TRACE_SCORES, sql.statement("stream_score_traces")),
     "logged scores": (traces.append_logged_scores, ["traces"], traces.LOGGED_SCORES, NAMED_SCORES),
     "run gates": (traces.watch_run_gates, ["traces"], traces.LIVE_RUNS, sql.statement("stream_run_gates")),
-    "throttling": (throttling.watch_throttling, ["endpoint_calls"], throttling.THROTTLING, sql.statement("stream_throttling")),
+    "throttling": (
+        throttling.watch_throttling,
+        ["endpoint_calls"],
+        throttling.THROTTLING,
+        sql.statement("stream_throttling"),
+    ),
     "judging": (
         judging.match_judge_replies,
         ["traces", "judge_replies"],
@@ -86,9 +91,15 @@ def test_replies_count_within_ten_minutes_across_midnight_in_any_order(spark, st
 
     source, output = store_of(), Store(spark, tmp_path)
     deliveries = [
-        ("judge_replies", [reply("early", "no", replied_at=at(microseconds=-1)), reply("a", "yes", replied_at=at(minutes=7))]),
+        (
+            "judge_replies",
+            [reply("early", "no", replied_at=at(microseconds=-1)), reply("a", "yes", replied_at=at(minutes=7))],
+        ),
         ("traces", [trace("t", request_time=at()), trace("retried", request_time=at(days=1))]),
-        ("judge_replies", [reply("b", "No", replied_at=at(minutes=10)), reply("late", "no", replied_at=at(minutes=10.001))]),
+        (
+            "judge_replies",
+            [reply("b", "No", replied_at=at(minutes=10)), reply("late", "no", replied_at=at(minutes=10.001))],
+        ),
     ]
     for table, rows in deliveries:
         deliver(source.folder, table, rows)
@@ -102,7 +113,10 @@ def test_replies_count_within_ten_minutes_across_midnight_in_any_order(spark, st
 
 def test_a_late_run_withdraws_the_alert_of_a_later_one(spark, store_of, tmp_path):
     def runs(latency_by_day):
-        return [stored_run(f"day {day}", started_at=after(days=day), p90_latency_ms=ms) for day, ms in latency_by_day.items()]
+        return [
+            stored_run(f"day {day}", started_at=after(days=day), p90_latency_ms=ms)
+            for day, ms in latency_by_day.items()
+        ]
 
     def standing_alerts():
         alerts.raise_deviation_alerts(source, output).awaitTermination()
