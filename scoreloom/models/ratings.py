@@ -106,7 +106,8 @@ def _slopes(examples: DataFrame, names: pa.Array, abilities: np.ndarray) -> tupl
             absorbed = weight / (1 + np.bincount(tallies.example, weight))[tallies.example]
             gradient += np.bincount(tallies.agent, surplus, len(names))
             curvature += np.bincount(tallies.agent, weight * (1 - absorbed), len(names))
-        yield pa.record_batch({"agent": np.arange(len(names)), "gradient": gradient, "curvature": curvature})
+        seen = np.flatnonzero(curvature)
+        yield pa.record_batch({"agent": seen, "gradient": gradient[seen], "curvature": curvature[seen]})
 
     sums = (
         examples.select("tallies")
@@ -114,9 +115,9 @@ def _slopes(examples: DataFrame, names: pa.Array, abilities: np.ndarray) -> tupl
         .groupBy("agent")
         .agg(F.expr("sum(gradient) AS gradient"), F.expr("sum(curvature) AS curvature"))
         .toArrow()
-        .sort_by("agent")
     )
-    return sums["gradient"].to_numpy() - abilities, sums["curvature"].to_numpy() + 1
+    gradient, curvature = (np.bincount(sums["agent"], sums[name], len(names)) for name in ("gradient", "curvature"))
+    return gradient - abilities, curvature + 1
 
 
 def _maximise(slopes: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import functools
 import json
+import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -167,7 +168,9 @@ class Table:
         balanced = rows.hint("rebalance", *self._partition_columns)
         if self.spec.sort_by:
             balanced = balanced.sortWithinPartitions(*self._partition_columns, *self.spec.sort_by)
-        balanced.write.mode("append").partitionBy(self._partition_columns).parquet(path)
+        # Under the default attempt number, the commit would also publish the finished tasks of a killed job.
+        writer = balanced.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(self._partition_columns).parquet(path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Bring rows to the table's columns and types. NaN and absent optional columns become null."""

@@ -54,6 +54,14 @@ def test_a_null_in_a_required_column_refuses_the_whole_append(spark, tmp_path):
     assert content(table) == STORED
 
 
+def test_what_a_killed_append_left_behind_is_never_published(spark, tmp_path):
+    table = filled(spark, tmp_path, BY_DAY)
+    finished_task = f"{table.path}/_temporary/0/task_202601050000_0001_m_000000"
+    frame(spark, [("z", MONDAY)]).write.partitionBy("day").parquet(finished_task)
+    table.append(frame(spark, [("z", MONDAY)]))
+    assert content(table) == STORED | {("z", MONDAY)}
+
+
 def test_foreign_different_and_missing_tables_are_errors(spark, tmp_path):
     store = Store(spark, tmp_path)
     with pytest.raises(AnalysisException):
