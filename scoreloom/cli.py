@@ -94,6 +94,7 @@ def _evaluate(store: Store, args: argparse.Namespace) -> int:
     options = evaluate.Options(
         agent=args.agent,
         run_source=args.run_source,
+        since=args.since,
         set_files=SetFolder(store.spark, args.set_files) if args.set_files else None,
         limit=args.limit,
         dry_run=args.dry_run,
@@ -350,6 +351,7 @@ def _with_evaluation_options(sub: argparse.ArgumentParser) -> argparse.ArgumentP
     sub.add_argument("--answers", choices=["traces", "calls", "live"], default="traces", help="where answers come from")
     sub.add_argument("--agent", help="by default all agents")
     sub.add_argument("--run-source", choices=["local", "hosted"], help="by default both")
+    sub.add_argument("--since", type=_instant, help="evaluate only runs that started from this time on")
     sub.add_argument("--set-files", metavar="FOLDER", help="take the examples from built set files, not the set table")
     sub.add_argument("--limit", type=int, default=0, help="examples per set; 0 keeps all")
     sub.add_argument("--dry-run", action="store_true", help="mark the runs so that a clean-up finds them")

@@ -15,7 +15,9 @@ from scoreloom.names import DRY_RUN
 from scoreloom.operators import calls, pairing, payloads
 from scoreloom.operators.expectations import with_run_expectations
 from scoreloom.operators.gates import DEFAULT_GATES, QualityGates, check_gates
+from scoreloom.operators.predictors import Predictor, predict
 from scoreloom.operators.scorers import custom, judges, suite
+from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.summary import summarise_runs
 from scoreloom.operators.tool_data import parse_files
 from scoreloom.session import checkpoint
@@ -31,13 +33,14 @@ _LIVE_LOGS = (schemas.ENDPOINT_CALLS, schemas.JUDGE_REPLIES, schemas.TRACKING_RU
 class Options:
     """What to evaluate, and how.
 
-    `agent` and `run_source` narrow the runs down. With `set_files`, examples come from each agent's
+    `agent`, `run_source` and `since` narrow the runs down. With `set_files`, examples come from each agent's
     JSON-lines set instead of the set table. A positive `limit` keeps that many examples of each set.
     `dry_run` and `tags` are laid over the runs' own tags. Nothing is stored without a `history`.
     """
 
     agent: str | None = None
     run_source: str | None = None
+    since: datetime | None = None
     set_files: SetFolder | None = None
     limit: int = 0
     dry_run: bool = False
@@ -46,6 +49,10 @@ class Options:
     extra_scorers: Sequence[custom.Scorer] = ()
     history: Store | None = None
 
+    @property
+    def narrows_runs(self) -> bool:
+        return (self.agent, self.run_source, self.since) != (None, None, None)
+
     @property
     def all_tags(self) -> dict[str, str]:
         return ({"run_type": DRY_RUN} if self.dry_run else {}) | dict(self.tags)
@@ -82,40 +89,92 @@ class Evaluation:
 
 def evaluate_traces(store: Store, options: Options = Options()) -> Evaluation:
     """Evaluate the tracked runs by the answers recorded in their traces."""
-    runs, examples = _select_runs(store.read("tracking_runs"), options), _select_examples(store, options)
-    paired = pairing.pair_with_examples(store.read("traces"), runs, examples)
-    answers = _grounded(payloads.decode(payloads.once_per_trace(paired)), store)
-    return _conclude(_score(answers, store, store.read("judge_replies"), options), runs, store, options)
-
+    job = _Job(store, options, store.read("tracking_runs"), _all_examples(store, options))
+    paired = pairing.pair_with_examples(job.relevant("traces"), job.runs, job.examples)
+    answers = job.grounded(payloads.decode(payloads.once_per_trace(paired)))
+    return job.conclude(job.scored(answers, job.relevant("judge_replies")))
 
-def evaluate_calls(store: Store, options: Options = Options()) -> Evaluation:
-    """Evaluate the tracked runs by their logged endpoint exchanges."""
-    return evaluate_outputs(store, calls.recorded_outputs(store.read("endpoint_calls")), options)
 
-
-def evaluate_outputs(store: Store, outputs: DataFrame, options: Options = Options()) -> Evaluation:
-    """Evaluate the tracked runs by any predictor's outputs. Unanswered examples count, but get no feedback."""
-    runs, examples = _select_runs(store.read("tracking_runs"), options), _select_examples(store, options)
-    answers = _grounded(_outputs_as_answers(outputs, runs, examples), store)
-    return _conclude(_score(answers, store, store.read("judge_replies"), options), runs, store, options)
+def evaluate_calls(
+    store: Store, options: Options = Options(), predictor: Predictor = calls.recorded_outputs
+) -> Evaluation:
+    """Evaluate the tracked runs by the logged answers to their requests, or by another predictor's."""
+    job = _Job(store, options, store.read("tracking_runs"), _all_examples(store, options))
+    answers = job.answers_of(predict(job.relevant("endpoint_calls"), predictor))
+    return job.conclude(_silent_if_unanswered(job.scored(answers, job.relevant("judge_replies"))))
 
 
 def evaluate_live(store: Store, launch: Launch, options: Options = Options()) -> Evaluation:
     """Start a new run of each agent on its newest set: call its endpoint, ask the judges and evaluate."""
     logs = [launch.tracking.table(spec).prepare() for spec in _LIVE_LOGS] if launch.tracking else []
-    examples = _select_examples(store, options)
-    runs = checkpoint(_select_runs(_new_runs(examples, launch, options), options))
-    requests = pairing.one_per_place(examples).drop("agent_name").join(runs, "set_id")
-    attempts = launch.client.call(requests, store.read("agent_configs"))
+    examples = _all_examples(store, options)
+    job = _Job(store, options, checkpoint(_new_runs(examples, launch, options)), examples)
+    requests = pairing.one_per_place(job.examples).drop("agent_name").join(job.runs, "set_id")
+    attempts = launch.client.call(requests, job.configs)
 
-    runs = runs.withColumn("finished_at", F.lit(datetime.now(UTC)))
-    answers = checkpoint(_grounded(_outputs_as_answers(calls.recorded_outputs(attempts), runs, examples), store))
+    job.runs = job.runs.withColumn("finished_at", F.lit(datetime.now(UTC)))
+    answers = checkpoint(job.answers_of(calls.recorded_outputs(attempts)))
     open_requests = judges.judge_requests(answers.where("outcome = 'answered'"))
     replies = checkpoint(judges.ask_model(open_requests, launch.judge_model, launch.client.tasks))
 
-    for log, rows in zip(logs, (attempts, replies, runs)):
+    for log, rows in zip(logs, (attempts, replies, job.runs)):
         log.append(rows)
-    return _conclude(_score(answers, store, replies, options), runs, store, options)
+    return job.conclude(_silent_if_unanswered(job.scored(answers, replies)))
+
+
+class _Job:
+    """The runs and examples that the options select, and the steps that all sources of answers share."""
+
+    def __init__(self, store: Store, options: Options, runs: DataFrame, examples: DataFrame):
+        self.store, self.options = store, options
+        self.configs = store.read("agent_configs")
+        self.runs = _select_runs(runs, options)
+        self._sieve = Sieve(self.runs.select("run_id", "set_id")) if options.narrows_runs else None
+        if self._sieve:
+            examples = self._sieve.sift(examples, "set_id")
+        self.examples = pairing.first_examples(examples, options.limit)
+        self._last_ordinal = self.examples.agg(F.max("ordinal")).first()[0] if options.limit else None
+
+    def relevant(self, table: str) -> DataFrame:
+        """A table of recordings without most rows that the selection does not need, before any shuffle."""
+        rows = self.store.read(table)
+        if self.options.limit:
+            rows = rows.where(F.col("ordinal") <= self._last_ordinal)
+        return self._sieve.sift(rows, "run_id") if self._sieve else rows
+
+    def grounded(self, answers: DataFrame) -> DataFrame:
+        return with_run_expectations(answers, self.configs, parse_files(self.store.read("tool_data")))
+
+    def answers_of(self, outputs: DataFrame) -> DataFrame:
+        """A predictor's outputs in the shape of grounded traces on which a tracer measured nothing."""
+        decoded = outputs.selectExpr(
+            "* EXCEPT (response)",
+            "concat(run_id, '/', ordinal) AS trace_id",
+            "response AS answer",
+            "coalesce(response, '') AS scored_text",
+            "latency_ms AS reported_latency_ms",
+            "CAST(NULL AS double) AS execution_duration",
+            f"CAST(NULL AS {schemas.TOKEN_USAGE}) AS token_usage",
+            "CAST(NULL AS double) AS total_cost_usd",
+            f"CAST(NULL AS {schemas.SPANS}) AS spans",
+        )
+        paired = pairing.pair_with_examples(decoded, self.runs, self.examples)
+        return self.grounded(paired.withColumn("answer_agent", F.col("agent_name")))
+
+    def scored(self, answers: DataFrame, replies: DataFrame) -> DataFrame:
+        return suite.with_feedback(answers, self.configs, replies, self.options.gates, self.options.extra_scorers)
+
+    def conclude(self, scored: DataFrame) -> Evaluation:
+        """Compute the results once, roll them up, check the gates and store all if there is a history."""
+        options = self.options
+        results = checkpoint(storable_results(scored))
+        run_rows = with_history_ids(describe_runs(summarise_runs(results), self.runs, self.store), options.variant)
+        if options.set_files:
+            run_rows = run_rows.withColumn("dataset_table", F.lit(options.set_files.path))
+        run_rows = checkpoint(check_gates(run_rows, options.gates))
+        if options.history:
+            History(options.history).record(run_rows, with_history_ids(results, options.variant))
+        return Evaluation(run_rows, results)
 
 
 def _new_runs(examples: DataFrame, launch: Launch, options: Options) -> DataFrame:
@@ -137,53 +196,22 @@ def _select_runs(runs: DataFrame, options: Options) -> DataFrame:
     for column, wanted in {"agent_name": options.agent, "run_source": options.run_source}.items():
         if wanted is not None:
             runs = runs.where(F.col(column) == wanted)
+    if options.since is not None:
+        runs = runs.where(F.col("started_at") >= options.since)
     if options.set_files:
         runs = runs.withColumn("set_id", file_set_id())
     overlay = F.lit([f"{key}={value}" for key, value in options.all_tags.items()])
     return runs.withColumn("tag_args", F.concat(F.expr("coalesce(tag_args, array())"), overlay))
 
 
-def _select_examples(store: Store, options: Options) -> DataFrame:
-    if options.set_files:
-        lines = load_lines(options.set_files.read_lines(options.agent), options.history)
-        examples = lines.where("reason IS NULL").withColumnRenamed("line_no", "record_id")
-    else:
-        examples = store.read("eval_examples")
-    return pairing.first_examples(examples.select(schemas.EVAL_EXAMPLES.schema.names), options.limit)
-
-
-def _outputs_as_answers(outputs: DataFrame, runs: DataFrame, examples: DataFrame) -> DataFrame:
-    """Give outputs the shape of paired, decoded traces on which a tracer measured nothing."""
-    answers = outputs.selectExpr(
-        "* EXCEPT (response)",
-        "concat(run_id, '/', ordinal) AS trace_id",
-        "response AS answer",
-        "coalesce(response, '') AS scored_text",
-        "latency_ms AS reported_latency_ms",
-        "CAST(NULL AS double) AS execution_duration",
-        f"CAST(NULL AS {schemas.TOKEN_USAGE}) AS token_usage",
-        "CAST(NULL AS double) AS total_cost_usd",
-        f"CAST(NULL AS {schemas.SPANS}) AS spans",
-    )
-    return pairing.pair_with_examples(answers, runs, examples).withColumn("answer_agent", F.col("agent_name"))
+def _all_examples(store: Store, options: Options) -> DataFrame:
+    if not options.set_files:
+        return store.read("eval_examples")
+    lines = load_lines(options.set_files.read_lines(options.agent), options.history)
+    valid = lines.where("reason IS NULL").withColumnRenamed("line_no", "record_id")
+    return valid.select(schemas.EVAL_EXAMPLES.schema.names)
 
 
-def _grounded(answers: DataFrame, store: Store) -> DataFrame:
-    return with_run_expectations(answers, store.read("agent_configs"), parse_files(store.read("tool_data")))
-
-
-def _score(answers: DataFrame, store: Store, replies: DataFrame, options: Options) -> DataFrame:
-    scored = suite.with_feedback(answers, store.read("agent_configs"), replies, options.gates, options.extra_scorers)
-    if "outcome" in answers.columns:
-        scored = scored.withColumn("feedback", F.expr("IF(outcome = 'answered', feedback, array())"))
-    return checkpoint(storable_results(scored))
-
-
-def _conclude(results: DataFrame, runs: DataFrame, store: Store, options: Options) -> Evaluation:
-    run_rows = with_history_ids(describe_runs(summarise_runs(results), runs, store), options.variant)
-    if options.set_files:
-        run_rows = run_rows.withColumn("dataset_table", F.lit(options.set_files.path))
-    run_rows = checkpoint(check_gates(run_rows, options.gates))
-    if options.history:
-        History(options.history).record(run_rows, with_history_ids(results, options.variant))
-    return Evaluation(run_rows, results)
+def _silent_if_unanswered(scored: DataFrame) -> DataFrame:
+    """A request without an answer counts as an example of its run, but gets no feedback."""
+    return scored.withColumn("feedback", F.expr("IF(outcome = 'answered', feedback, array())"))

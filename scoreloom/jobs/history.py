@@ -11,6 +11,7 @@ from scoreloom import schemas
 from scoreloom.operators import feedback, payloads
 from scoreloom.operators.agents import with_config
 from scoreloom.operators.pairing import pair_with_examples
+from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.skew import lookup
 from scoreloom.operators.summary import METRICS, summarise_runs
 from scoreloom.operators.tags import with_tags
@@ -102,10 +103,8 @@ def describe_runs(summaries: DataFrame, runs: DataFrame, store: Store) -> DataFr
 def sync_runs(store: Store, history: History) -> DataFrame:
     """Add the tracked runs that the history does not know yet; returns their new run rows."""
     known = history.runs.read().selectExpr("tracking_run_id AS run_id").where("run_id IS NOT NULL")
-    runs = store.read("tracking_runs")
-    results = checkpoint(
-        logged_results(store.read("traces"), lookup(runs, known, ["run_id"], "left_anti"), store.read("eval_examples"))
-    )
+    runs = lookup(store.read("tracking_runs"), known, ["run_id"], "left_anti")
+    results = _results_of(runs, store)
     run_rows = checkpoint(with_history_ids(describe_runs(summarise_runs(results), runs, store)))
     history.record(run_rows, with_history_ids(results))
     return run_rows
@@ -118,7 +117,7 @@ def resume_syncs(store: Store, history: History) -> DataFrame:
     """
     stopped = checkpoint(history.runs.read().where("status IN ('RUNNING', 'FAILED')"))
     runs = lookup(store.read("tracking_runs"), stopped.selectExpr("tracking_run_id AS run_id"), ["run_id"], "left_semi")
-    results = checkpoint(logged_results(store.read("traces"), runs, store.read("eval_examples")))
+    results = _results_of(runs, store)
     summaries = summarise_runs(results).select(F.expr("run_id AS tracking_run_id"), F.struct(*METRICS).alias("fresh"))
     updates = {metric: F.expr(f"IF(fresh IS NULL, {metric}, fresh.{metric})") for metric in METRICS}
     updates["status"] = F.expr("IF(fresh IS NULL, 'FAILED', 'SUCCESS')")
@@ -129,3 +128,9 @@ def resume_syncs(store: Store, history: History) -> DataFrame:
     history.record_details(finished.select("run_id"), details)
     history.runs.upsert(run_rows, ["run_id"])
     return run_rows
+
+
+def _results_of(runs: DataFrame, store: Store) -> DataFrame:
+    sieve = Sieve(runs.select("run_id", "set_id"))
+    traces, examples = sieve.sift(store.read("traces"), "run_id"), sieve.sift(store.read("eval_examples"), "set_id")
+    return checkpoint(logged_results(traces, runs, examples))

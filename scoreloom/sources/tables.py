@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, IntegralType, StructField
 from scoreloom import session
 from scoreloom.functions.dates import utc_date, utc_month
 from scoreloom.functions.numbers import whole_number
+from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.skew import lookup
 from scoreloom.schemas import TABLES, TableSpec
 from scoreloom.sources.folders import VersionedFolder
@@ -156,7 +157,7 @@ class Table:
 
     def _rewrite(self, dates: Dates, without: DataFrame, added: DataFrame | None = None) -> None:
         stored = self.read(dates)
-        content = lookup(stored, without, without.columns, "left_anti").select(stored.columns)
+        content = lookup(stored, Sieve(without).keys, without.columns, "left_anti").select(stored.columns)
         write = functools.partial(self._write, content if added is None else content.unionByName(added))
         if self.spec.partition:
             self._folder.replace_partitions(write, emptied=self._partition_folders(dates))

@@ -12,6 +12,7 @@ from scoreloom.operators.gates import DEFAULT_GATES, QualityGates, check_gates
 from scoreloom.operators.pairing import PLACE, pair_with_examples
 from scoreloom.operators.payloads import decode, once_per_trace
 from scoreloom.operators.scorers.suite import with_code_scores
+from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.skew import lookup
 from scoreloom.operators.summary import summarise_runs
 from scoreloom.operators.tool_data import parse_files
@@ -56,7 +57,7 @@ def score_traces(
 
     def apply_batch(traces: DataFrame) -> None:
         configs = source.read("agent_configs")
-        answers = decode(_paired(once_per_trace(traces), source))
+        answers = decode(pair_with_examples(once_per_trace(traces), *_runs_and_examples(traces, source)))
         grounded = with_run_expectations(answers, configs, parse_files(source.read("tool_data")))
         scores = with_code_scores(grounded, configs, gates).selectExpr(
             "trace_id",
@@ -83,7 +84,7 @@ def append_logged_scores(source: Store, output: Store, pace: Pace = Pace()) -> S
 
     def apply_batch(batch: DataFrame) -> None:
         with held(once_per_trace(batch)) as traces:
-            paired = _paired(feedback.with_logged_feedback(traces), source)
+            paired = pair_with_examples(feedback.with_logged_feedback(traces), *_runs_and_examples(traces, source))
             scores = feedback.score_rows(paired)
             unpaired = traces.join(paired.select("trace_id"), "trace_id", "left_anti").selectExpr(
                 "'traces' AS table_name",
@@ -111,14 +112,16 @@ def watch_run_gates(
     seen, live_runs = (output.table(spec).prepare() for spec in (SEEN_RESULTS, LIVE_RUNS))
 
     def apply_batch(traces: DataFrame) -> None:
+        runs, examples = _runs_and_examples(traces, source)
         judged = feedback.with_overall_result(feedback.with_logged_feedback(decode(traces)))
-        with held(once_per_trace(_paired(judged, source).select(SEEN_RESULTS.schema.names))) as arrived:
+        paired = pair_with_examples(once_per_trace(judged), runs, examples)
+        with held(paired.select(SEEN_RESULTS.schema.names)) as arrived:
             days = seen.append_new(arrived, ["trace_id"])
             # An exact percentile cannot be updated from the new rows alone, so the run is summarised again.
-            results = lookup(seen.read(days), arrived.select("run_id").distinct(), ["run_id"], "left_semi")
+            changed = arrived.select("run_id").distinct()
+            results = lookup(seen.read(days), changed, ["run_id"], "left_semi")
             summaries = check_gates(summarise_runs(results), gates).withColumnRenamed("passed", "gates_passed")
-            current = summaries.join(_pending_examples(results, source.read("eval_examples")), "run_id")
-            live_runs.replace(arrived.select("run_id").distinct(), current, days)
+            live_runs.replace(changed, summaries.join(_pending_examples(results, examples), "run_id"), days)
 
     return start("watch_run_gates", _arriving(source, pace).drop("spans"), apply_batch, output, pace)
 
@@ -127,8 +130,10 @@ def _arriving(source: Store, pace: Pace) -> DataFrame:
     return source.table("traces").read_stream(pace.files_per_batch)
 
 
-def _paired(traces: DataFrame, source: Store) -> DataFrame:
-    return pair_with_examples(traces, source.read("tracking_runs"), source.read("eval_examples"))
+def _runs_and_examples(batch: DataFrame, source: Store) -> tuple[DataFrame, DataFrame]:
+    """The runs and examples that a batch's traces can pair with."""
+    runs = Sieve(batch.select("run_id")).sift(source.read("tracking_runs"), "run_id")
+    return runs, Sieve(runs.select("set_id")).sift(source.read("eval_examples"), "set_id")
 
 
 def _pending_examples(results: DataFrame, examples: DataFrame) -> DataFrame:

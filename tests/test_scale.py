@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scoreloom import session
+from scoreloom.operators.sieve import MAX_KEYS, Sieve
 from scoreloom.operators.skew import MAX_GROUP_ROWS_SETTING, Ordering, lookup
 from scoreloom.plans.catalog import PLANS
 from tests.comparison import assert_same_rows
@@ -93,6 +94,16 @@ def test_nothing_is_broadcast_unless_spark_finds_it_small(plan_of, settings):
         assert "Broadcast" not in plan_of("score_all") + plan_of("weather_lookup") + plan_of("spend_report")
 
 
+def test_a_sieve_broadcasts_its_keys_only_while_they_are_few(spark, settings):
+    rows = spark.range(2 * MAX_KEYS)
+    with settings(NO_BROADCAST):
+        few, many = Sieve(rows.selectExpr("id % 3 AS id")), Sieve(rows.limit(MAX_KEYS + 1))
+        assert "Exchange hash" not in physical_plan(few.sift(rows, "id"))
+        assert "Broadcast" not in physical_plan(rows.join(many.keys, "id"))
+    assert (few.sift(rows, "id").count(), many.sift(rows, "id").count()) == (3, 2 * MAX_KEYS)
+    assert Sieve(rows.limit(0)).sift(rows, "id").isEmpty()
+
+
 def test_scans_skip_texts_that_are_not_needed(plan_of):
     assert "response" not in plan_of("pair_results")
     assert "rationale" not in plan_of("scorer_pass_rate_trend")
