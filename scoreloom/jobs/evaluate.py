@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from scoreloom import schemas
 from scoreloom.jobs.eval_sets import load_lines
-from scoreloom.jobs.history import History, describe_runs, storable_results, with_history_ids
+from scoreloom.jobs.history import History, describe_runs, with_history_ids
 from scoreloom.names import DRY_RUN
 from scoreloom.operators import calls, pairing, payloads
 from scoreloom.operators.expectations import with_run_expectations
 from scoreloom.operators.gates import DEFAULT_GATES, QualityGates, check_gates
 from scoreloom.operators.predictors import Predictor, predict
+from scoreloom.operators.results import result_rows
 from scoreloom.operators.scorers import custom, judges, suite
 from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.summary import summarise_runs
@@ -167,7 +168,7 @@ class _Job:
     def conclude(self, scored: DataFrame) -> Evaluation:
         """Compute the results once, roll them up, check the gates and store all if there is a history."""
         options = self.options
-        results = checkpoint(storable_results(scored))
+        results = checkpoint(result_rows(scored))
         run_rows = with_history_ids(describe_runs(summarise_runs(results), self.runs, self.store), options.variant)
         if options.set_files:
             run_rows = run_rows.withColumn("dataset_table", F.lit(options.set_files.path))

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom import schemas
-from scoreloom.operators import feedback, payloads
+from scoreloom.jobs.quarantine import Quarantine, incomplete_scores
 from scoreloom.operators.agents import with_config
-from scoreloom.operators.pairing import pair_with_examples
+from scoreloom.operators.feedback import score_rows
+from scoreloom.operators.results import logged_results
 from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.skew import lookup
 from scoreloom.operators.summary import METRICS, summarise_runs
 from scoreloom.operators.tags import with_tags
 from scoreloom.session import checkpoint, concurrently
-from scoreloom.sources.tables import Dates, Store, Table
+from scoreloom.sources.tables import Dates, Store
 
 
 class History:
@@ -24,14 +25,13 @@ class History:
 
     def __init__(self, store: Store):
         self.spark = store.spark
-        self.runs, self.results, self.scores, self.quarantine = (
-            store.table(spec).prepare() for spec in (*schemas.HISTORY, schemas.QUARANTINE)
-        )
+        self.runs, self.results, self.scores = (store.table(spec).prepare() for spec in schemas.HISTORY)
+        self.quarantine = Quarantine(store)
 
     def record(self, run_rows: DataFrame, details: DataFrame) -> None:
         """Store runs and their details, in place of anything stored for them on the same days.
 
-        `details` are `storable_results` under the history's ids. Both frames are used several times and
+        `details` are `result_rows` under the history's ids. Both frames are used several times and
         must not depend on the files of these tables, so they should come from checkpoints.
         """
         if dates := self.runs.dates_of(run_rows):
@@ -41,46 +41,16 @@ class History:
 
     def record_details(self, run_ids: DataFrame, details: DataFrame, dates: Dates | None = None) -> None:
         """Replace the result and score rows of these runs; incomplete score rows go to the quarantine."""
-        scores = feedback.score_rows(details)
+        # Arranged before the feedback is exploded, the shuffle moves one row per answer instead of sixteen.
+        scores = self.scores.acceptable(score_rows(self.scores.arrange(details)))
         concurrently(
             self.spark,
             lambda: self.results.replace(run_ids, details, dates),
-            lambda: self.scores.replace(run_ids, scores.where(self.scores.missing_required().isNull()), dates),
-            lambda: set_aside(self.quarantine, incomplete_scores(scores, self.scores)),
+            lambda: self.scores.replace(run_ids, scores, dates, arranged=True),
+            lambda: self.quarantine.add(incomplete_scores(score_rows(details), self.scores)),
         )
 
 
-def incomplete_scores(scores: DataFrame, table: Table) -> DataFrame:
-    """The score rows that `table` would refuse, as rows of the quarantine."""
-    return (
-        scores.withColumn("lacks", table.missing_required())
-        .where("lacks IS NOT NULL")
-        .selectExpr(
-            f"'{table.spec.name}' AS table_name",
-            "concat_ws('/', run_id, trace_id, position) AS row_key",
-            "concat(lacks, ' is null') AS reason",
-            "to_json(struct(run_id, trace_id, example_id, scorer_name, value, rationale)) AS record",
-            "started_at AS dated",
-        )
-    )
-
-
-def set_aside(quarantine: Table, rows: DataFrame) -> None:
-    """Add rows to the quarantine, each only once."""
-    quarantine.append_new(rows, ["table_name", "row_key"])
-
-
-def storable_results(answers: DataFrame) -> DataFrame:
-    """Redacted result rows that still carry their `feedback` and their run's start."""
-    return feedback.result_rows(answers).select(*schemas.EVAL_RESULTS.schema.names, "started_at", "feedback")
-
-
-def logged_results(traces: DataFrame, runs: DataFrame, examples: DataFrame) -> DataFrame:
-    """The `storable_results` of distinct traces, judged by the feedback that is logged on them."""
-    paired = payloads.once_per_trace(pair_with_examples(traces, runs, examples))
-    return storable_results(feedback.with_logged_feedback(payloads.decode(paired)))
-
-
 def with_history_ids(rows: DataFrame, variant: str = "logged") -> DataFrame:
     """Move `run_id` to `tracking_run_id` and give the rows their run's id in the history.
 

@@ -29,17 +29,12 @@ _log = logging.getLogger(__name__)
 
 def rate_agents_and_examples(results: DataFrame) -> DataFrame:
     """One row per agent and per example with verdicts; `odds` is exp(ability) or exp(difficulty)."""
-    examples = checkpoint(_tallies_per_example(results))
-    per_agent = (
-        examples.selectExpr("inline(tallies)")
-        .groupBy(F.expr("agent_name AS name"))
-        .agg(F.expr("sum(tries) AS n_observations"), F.expr("sum(passes) AS n_passed"))
-    )
-    agents = per_agent.orderBy("name").limit(MAX_AGENTS + 1).toArrow()
-    if len(agents) > MAX_AGENTS:
+    judged = results.where("overall_pass IS NOT NULL")
+    names = judged.select("agent_name").distinct().limit(MAX_AGENTS + 1).toArrow()["agent_name"].combine_chunks().sort()
+    if len(names) > MAX_AGENTS:
         raise ValueError(f"Ratings support at most {MAX_AGENTS} agents.")
-    names = agents["name"].combine_chunks()
 
+    examples = checkpoint(_tallies_per_example(judged))
     abilities = _maximise(lambda guess: _slopes(examples, names, guess), len(names))
 
     def rate_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,18 +42,21 @@ def rate_agents_and_examples(results: DataFrame) -> DataFrame:
             odds = np.exp(_Tallies(batch, names, abilities).difficulties)
             yield batch.drop_columns(["tallies"]).append_column("odds", pa.array(odds))
 
-    rated = "name string, n_observations bigint, n_passed bigint, odds double"
-    rated_agents = results.sparkSession.createDataFrame(agents.append_column("odds", [np.exp(abilities)]), rated)
-    return rated_agents.selectExpr("'agent' AS kind", "*").unionByName(
-        examples.mapInArrow(rate_examples, rated).selectExpr("'example' AS kind", "*")
+    agent_odds = results.sparkSession.createDataFrame(pa.table({"name": names, "odds": np.exp(abilities)}))
+    rated_agents = (
+        examples.selectExpr("inline(tallies)")
+        .groupBy(F.expr("agent_name AS name"))
+        .agg(F.expr("sum(tries) AS n_observations"), F.expr("sum(passes) AS n_passed"))
+        .join(agent_odds, "name")
     )
+    rated_examples = examples.mapInArrow(rate_examples, rated_agents.schema)
+    return rated_agents.selectExpr("'agent' AS kind", "*").union(rated_examples.selectExpr("'example'", "*"))
 
 
-def _tallies_per_example(results: DataFrame) -> DataFrame:
+def _tallies_per_example(judged: DataFrame) -> DataFrame:
     """One row per example with one tally for each agent that tried it."""
     return (
-        results.where("overall_pass IS NOT NULL")
-        .groupBy("run_id", "agent_name", "example_id")
+        judged.groupBy("run_id", "agent_name", "example_id")
         .agg(F.expr("min(overall_pass) AS passed"))
         .groupBy("agent_name", "example_id")
         .agg(F.expr("count(*) AS tries"), F.expr("count_if(passed) AS passes"))

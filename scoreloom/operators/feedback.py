@@ -1,4 +1,4 @@
-"""From the feedback on answers to long score rows and wide result rows.
+"""From the feedback on answers to long score rows and overall results.
 
 An answer's `feedback` is a list of (scorer_name, value, rationale), whether it was logged on the trace or
 computed by the scorers. A null value is a scorer's error; a null element is a place without a score.
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions import verdicts
 from scoreloom.functions.numbers import decimal_number
-from scoreloom.operators.secrets import redact
 
 COST_SCORER = "estimated_cost_usd"
 
@@ -55,14 +54,6 @@ def with_overall_result(answers: DataFrame) -> DataFrame:
     )
 
 
-def result_rows(answers: DataFrame) -> DataFrame:
-    """Decoded answers with their overall result, under the history's column names and redacted."""
-    renamed = with_overall_result(answers).withColumnsRenamed(
-        {"answer": "response", "usage_source": "token_usage_source"}
-    )
-    return redact(renamed, "response")
-
-
 def with_troubles(answers: DataFrame) -> DataFrame:
     """Add the sorted names of each answer's `failed_scorers` and `errored_scorers`."""
     failed = F.filter("feedback", lambda score: ~verdicts.passed(score["value"]))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.jobs import evaluate, history
+from scoreloom.jobs import evaluate
 from scoreloom.names import DRY_RUN
 from scoreloom.operators import feedback, summary, tags
 from scoreloom.operators.payloads import once_per_trace
+from scoreloom.operators.results import logged_results
 from scoreloom.plans.inputs import decoded_traces, paired, paired_traces
 from scoreloom.sources.tables import Store
 
@@ -63,7 +64,7 @@ def scorer_means(spark: SparkSession, folder: str) -> DataFrame:
 def result_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The redacted result row of each recorded answer, judged by its logged feedback."""
     store = Store(spark, folder)
-    results = history.logged_results(store.read("traces"), store.read("tracking_runs"), store.read("eval_examples"))
+    results = logged_results(store.read("traces"), store.read("tracking_runs"), store.read("eval_examples"))
     return results.select(
         "trace_id",
         "run_id",

@@ -100,9 +100,19 @@ class Table:
         checks = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in self.spec.required)
         return F.expr(f"CASE {checks} END")
 
+    def acceptable(self, rows: DataFrame) -> DataFrame:
+        """The rows that have all required columns."""
+        return rows.where(self.missing_required().isNull())
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Lay rows out for files of even size: a small partition in one task, a large one in several."""
+        balanced = rows.hint("rebalance", *self._partition_columns)
+        order = [*self._partition_columns, *self.spec.sort_by]
+        return balanced.sortWithinPartitions(order) if order else balanced
+
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. A null in a required column fails the write and adds nothing."""
-        self._write(self._conform(rows), self.path)
+        self._write(self.arrange(self._conform(rows)), self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> Dates:
         """Add the rows whose key is not yet in their partition; returns the partitions of all, new or not."""
@@ -117,24 +127,26 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows; `rows` may be computed from the table itself."""
-        self._folder.replace(functools.partial(self._write, self._conform(rows)))
+        self._folder.replace(functools.partial(self._write, self.arrange(self._conform(rows))))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in place of those with the same key in the same partitions."""
         if dates := self.dates_of(rows):
             self.replace(rows.select(*key), rows, dates)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, dates: Dates | None = None) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, dates: Dates | None = None, arranged: bool = False) -> None:
         """Store `rows` in place of those that match `keys`, which are sought on `dates` or everywhere.
 
-        Only the partitions that hold a match are written again; rows of the others are appended.
+        Only the partitions that hold a match are written again; rows of the others are appended, without
+        a further shuffle if they are `arranged` already.
         """
         incoming = self._conform(rows)
         stale = self._dates_matching(keys, dates)
         if stale:
             self._rewrite(stale, keys, incoming.where(self.falls_on(stale)))
         if self.spec.partition or not stale:
-            self._write(incoming.where(~self.falls_on(stale)), self.path)
+            others = incoming.where(~self.falls_on(stale))
+            self._write(others if arranged else self.arrange(others), self.path)
 
     def delete(self, keys: DataFrame) -> None:
         """Take out the rows that equal a row of `keys` in all its columns, rewriting only their partitions."""
@@ -158,19 +170,15 @@ class Table:
     def _rewrite(self, dates: Dates, without: DataFrame, added: DataFrame | None = None) -> None:
         stored = self.read(dates)
         content = lookup(stored, Sieve(without).keys, without.columns, "left_anti").select(stored.columns)
-        write = functools.partial(self._write, content if added is None else content.unionByName(added))
+        write = functools.partial(self._write, self.arrange(content if added is None else content.unionByName(added)))
         if self.spec.partition:
             self._folder.replace_partitions(write, emptied=self._partition_folders(dates))
         else:
             self._folder.replace(write)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        """Write files of even size: rebalancing gathers a small partition in one task and splits a large one."""
-        balanced = rows.hint("rebalance", *self._partition_columns)
-        if self.spec.sort_by:
-            balanced = balanced.sortWithinPartitions(*self._partition_columns, *self.spec.sort_by)
         # Under the default attempt number, the commit would also publish the finished tasks of a killed job.
-        writer = balanced.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").partitionBy(self._partition_columns).parquet(path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom import schemas
-from scoreloom.jobs.history import incomplete_scores, set_aside
+from scoreloom.jobs.quarantine import Quarantine, incomplete_scores, unpaired_traces
 from scoreloom.operators import feedback
 from scoreloom.operators.expectations import with_run_expectations
 from scoreloom.operators.gates import DEFAULT_GATES, QualityGates, check_gates
@@ -80,23 +80,17 @@ def append_logged_scores(source: Store, output: Store, pace: Pace = Pace()) -> S
 
     Traces without a run or an example, and feedback without a name, go to the quarantine.
     """
-    table, quarantine = (output.table(spec).prepare() for spec in (LOGGED_SCORES, schemas.QUARANTINE))
+    table, quarantine = output.table(LOGGED_SCORES).prepare(), Quarantine(output)
 
     def apply_batch(batch: DataFrame) -> None:
         with held(once_per_trace(batch)) as traces:
             paired = pair_with_examples(feedback.with_logged_feedback(traces), *_runs_and_examples(traces, source))
             scores = feedback.score_rows(paired)
-            unpaired = traces.join(paired.select("trace_id"), "trace_id", "left_anti").selectExpr(
-                "'traces' AS table_name",
-                "trace_id AS row_key",
-                "'no run or example' AS reason",
-                "to_json(struct(trace_id, run_id, ordinal, agent_name)) AS record",
-                "request_time AS dated",
-            )
+            refused = unpaired_traces(traces, paired).unionByName(incomplete_scores(scores, table))
             concurrently(
                 output.spark,
-                lambda: table.append_new(scores.where(table.missing_required().isNull()), ["trace_id", "position"]),
-                lambda: set_aside(quarantine, unpaired.unionByName(incomplete_scores(scores, table))),
+                lambda: table.append_new(table.acceptable(scores), ["trace_id", "position"]),
+                lambda: quarantine.add(refused),
             )
 
     arriving = _arriving(source, pace).select(

@@ -1,6 +1,7 @@
 """The writing jobs: what they store, and that stopping or repeating them does no harm."""
 
 import json
+import math
 from collections import Counter
 from datetime import date
 
@@ -51,10 +52,10 @@ def stopped_at(monkeypatch):
     def run(job, method, *table_names):
         original = getattr(Table, method)
 
-        def stop_or_go(table, *args):
+        def stop_or_go(table, *args, **kwargs):
             if table.spec.name in table_names:
                 raise Stopped
-            return original(table, *args)
+            return original(table, *args, **kwargs)
 
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(Table, method, stop_or_go)
@@ -316,6 +317,15 @@ def test_provisioned_tables_have_the_columns_and_rows_that_were_loaded(spark, da
     assert not described
 
 
+def test_loading_keeps_repeats_and_stores_nan_as_null(store_of):
+    odd = [result("run", "a", latency_ms=math.nan, run_date=None)] * 2 + [result("run", "b", latency_ms=1.0)]
+    described = keyed(
+        run_plan("create_history_tables", store_of(eval_results=odd)), ("table_name", "column_name"), "n_rows", "n_null"
+    )
+    assert described["eval_results", "latency_ms"] == described["eval_results", "run_date"] == (3, 2)
+    assert described["eval_runs", "run_id"] == (0, 0)
+
+
 def test_refreshing_the_dashboard_replaces_its_datasets(spark, store_of, tmp_path):
     history = store_of(eval_runs=[stored_run("a"), stored_run("b")], eval_results=[result("b", "x", False)] * 2)
     (headline,) = listed(dashboard.refresh(history, str(tmp_path)))

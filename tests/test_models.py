@@ -15,7 +15,7 @@ from scoreloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from scoreloom.plans.inputs import DEFAULT_TEST_FROM, grounded_answers
 from scoreloom.sources.tables import Store
 from tests.comparison import assert_same_rows
-from tests.rows import after, example, keyed, listed, one_agent, result, run_plan, score, stored_run, trace
+from tests.rows import after, example, keyed, listed, one_agent, reply, result, run_plan, score, stored_run, trace
 
 
 def test_consensus_equals_iterating_over_every_case(spark, store_of, tmp_path):
@@ -191,37 +191,83 @@ def test_themes_separate_kinds_of_failure_and_not_cities(store_of):
     assert sum(row["n_answers"] for row in only_failures) == 62
 
 
-def test_the_surrogate_judge_predicts_later_verdicts_and_can_be_reloaded(spark, data, tmp_path):
-    store, path = Store(spark, data / "sf0.1"), str(tmp_path / "model")
-    predicted = run_plan("judge_surrogate", store, model_path=path)
+def area_under_curve(predicted):
     labels, chances = np.array([(row["label"], row["p_fail"]) for row in predicted if row["label"] is not None]).T
-
-    area_under_curve = (np.sign(chances[labels == 1][:, None] - chances[labels == 0]).mean() + 1) / 2
-    assert area_under_curve >= 0.85
     assert np.mean((chances - labels) ** 2) < labels.var()
-    assert all(0 <= row["p_fail"] <= 1 for row in predicted)
+    return (np.sign(chances[labels == 1][:, None] - chances[labels == 0]).mean() + 1) / 2
+
+
+def log_error(predicted):
+    return np.mean([abs(math.log(row["predicted_ms"] / row["latency_ms"])) for row in predicted])
 
-    answers = surrogate.with_signs(grounded_answers(store))
-    later = answers.where(answers.request_time >= DEFAULT_TEST_FROM).select("trace_id", "signs")
-    again = listed(surrogate.predict(surrogate.load(path), later).drop("signs"))
-    assert keyed(again, "trace_id", "p_fail") == pytest.approx(keyed(predicted, "trace_id", "p_fail"))
 
+def test_the_surrogate_learns_facts_and_wording_from_earlier_verdicts_only(store_of, tmp_path):
+    verdicts = {
+        "Cold and misty, 3C.": "yes",
+        "I guess cold and misty, 3C.": "no",
+        "Cold and misty, 9C.": "no",
+        None: "no",
+    }
+    traces, replies = [], []
+    for index, (text, verdict) in enumerate(list(verdicts.items()) * 30):
+        time = after(days=-40 if index < 80 else 0)
+        traces += [trace(str(index), index, response=text, request_time=time)] * 2
+        replies.append(reply("correctness", verdict if index % 9 else "unsure", index))
+    tables = one_agent() | {"eval_examples": [example(index) for index in range(120)], "traces": traces}
+    store, path = store_of(**tables, judge_replies=replies), str(tmp_path / "model")
+
+    predicted = run_plan("judge_surrogate", store, model_path=path)
+    chances = keyed(predicted, "trace_id", "p_fail")
+    assert chances.keys() == set(map(str, range(80, 120)))
+    assert area_under_curve(predicted) == 1
+
+    unlabelled = run_plan("judge_surrogate", store_of(**tables, judge_replies=replies[:80]))
+    assert keyed(unlabelled, "trace_id", "p_fail") == pytest.approx(chances)
+    later = surrogate.with_signs(grounded_answers(store)).where("ordinal >= 80").select("trace_id", "signs")
+    assert keyed(listed(surrogate.predict(surrogate.load(path), later)), "trace_id", "p_fail") == pytest.approx(chances)
+
+
+def test_the_latency_model_learns_from_earlier_results_only(store_of, tmp_path):
+    results = [result("run", "untimed", latency_ms=value) for value in (None, math.nan, 0.0, -1.0)]
+    cases = itertools.product({"quick": 1, "slow": 4}.items(), {"one": 1, None: 2}.items(), (None, 15, 99, 399))
+    for index, ((agent, pace), (category, effort), tokens) in enumerate(cases):
+        usual = 100.0 * pace * effort * math.sqrt(1 + (tokens or 50))
+        shared = {"agent_name": agent, "category": category, "output_tokens": tokens}
+        results.append(result("earlier", str(index), latency_ms=usual, created_at=after(days=-40), **shared))
+        results += [result("usual", str(index), latency_ms=usual, **shared)] * 2
+        results.append(result("stalled", str(index), latency_ms=usual * 50, **shared))
+    results.append(result("unseen", "0", latency_ms=2000.0, agent_name="new", category="new"))
+    store, path = store_of(eval_results=results), str(tmp_path / "model")
 
-def test_the_latency_model_beats_the_median_and_can_be_reloaded(spark, data, tmp_path):
-    store, path = Store(spark, data / "sf0.1"), str(tmp_path / "model")
     predicted = run_plan("latency_model", store, model_path=path)
-    distinct = store.read("eval_results").where("latency_ms > 0").distinct()
-    earlier = [row["latency_ms"] for row in listed(distinct) if row["created_at"] < DEFAULT_TEST_FROM]
-    actual, expected = np.array([(row["latency_ms"], row["predicted_ms"]) for row in predicted]).T
-
-    assert len(predicted) == distinct.count() - len(earlier)
-    assert np.abs(np.log(expected / actual)).mean() <= 0.85 * np.abs(np.log(np.median(earlier) / actual)).mean()
-    assert [row["is_slow"] for row in predicted] == list(actual > 2 * expected)
-
-    timed = latency.timed_results(store.read("eval_results"))
-    assert_same_rows(
-        listed(latency.predict(latency.load(path), timed.where(timed.created_at >= DEFAULT_TEST_FROM))), predicted
-    )
+    assert len(predicted) == 2 * 16 + 1
+    assert log_error([row for row in predicted if row["run_id"] == "usual"]) < 0.01
+    assert all(row["is_slow"] == (row["run_id"] == "stalled") for row in predicted)
+    later = latency.timed_results(store.read("eval_results")).where("run_id != 'earlier'")
+    assert_same_rows(listed(latency.predict(latency.load(path), later)), predicted)
+
+
+def test_both_models_hold_up_on_the_large_sample(spark, data):
+    store = Store(spark, data / "sf0.1")
+    assert area_under_curve(run_plan("judge_surrogate", store)) >= 0.85
+
+    timed = listed(store.read("eval_results").where("latency_ms > 0").distinct())
+    median = np.median([row["latency_ms"] for row in timed if row["created_at"] < DEFAULT_TEST_FROM])
+    predicted = run_plan("latency_model", store)
+    assert log_error(predicted) <= 0.85 * log_error([row | {"predicted_ms": median} for row in predicted])
+
+
+@pytest.mark.parametrize(
+    "plan", [
+        "agent_and_example_ratings",
+        "failure_themes",
+        "judge_consensus",
+        "pass_rate_intervals",
+        "smoke_set_selection",
+    ]
+)
+def test_an_empty_history_gives_no_rows(store_of, plan):
+    assert run_plan(plan, store_of()) == []
 
 
 def test_models_without_any_training_rows_still_predict(store_of):
