@@ -7,7 +7,7 @@ from scoreloom.functions import json_values, messages, retries
 from scoreloom.functions.json_values import at
 from scoreloom.functions.text import estimated_tokens
 from scoreloom.operators.payloads import TOKEN_COUNTS
-from scoreloom.operators.skew import first_rows, lookup
+from scoreloom.operators.skew import Ordering, first_rows
 
 REQUEST = ("run_id", "ordinal")
 USAGE_COLUMNS = (*TOKEN_COUNTS, "usage_source")
@@ -29,29 +29,18 @@ def once_per_call(rows: DataFrame) -> DataFrame:
 
 def call_outcomes(calls: DataFrame) -> DataFrame:
     """One row per request: its final call, how it ended, and the retries and pauses before that."""
-    attempts = _with_outcome(calls)
-    final = _final_calls(attempts).selectExpr(
-        *REQUEST,
-        "IF(settles, struct(attempt, call_id), NULL) AS final",
-        "IF(settles, status, NULL) AS status",
-        "IF(settles, nanvl(latency_ms, NULL), NULL) AS latency_ms",
-        "outcome",
+    attempts = _with_outcome(calls).select(*REQUEST, "attempt", "call_id", "status", "latency_ms", "settles", "outcome")
+    in_order = Ordering(REQUEST, ["attempt", "call_id"], calls).running_total(
+        attempts.distinct(), F.expr("int(settles)"), "n_settled"
     )
-    retried = attempts.where("NOT settles").select(*REQUEST, "attempt", "call_id").distinct()
-    waits = (
-        lookup(retried, final.select(*REQUEST, "final"), REQUEST, "inner")
-        .where("final IS NULL OR struct(attempt, call_id) < final")
-        .groupBy(*REQUEST)
-        .agg(F.expr("count(*) AS n_retries"), F.sum(retries.backoff_seconds()).alias("backoff_s"))
-    )
-    return final.join(waits, list(REQUEST), "left").selectExpr(
-        *REQUEST,
-        "final.call_id",
-        "status",
-        "latency_ms",
-        "outcome",
-        "CAST(coalesce(n_retries, 0) AS int) AS n_retries",
-        "coalesce(backoff_s, 0) AS backoff_s",
+    of_final, before_final = "FILTER (WHERE settles AND n_settled = 1)", F.expr("n_settled = 0")
+    return in_order.groupBy(*REQUEST).agg(
+        F.expr(f"max(call_id) {of_final} AS call_id"),
+        F.expr(f"max(status) {of_final} AS status"),
+        F.expr(f"max(nanvl(latency_ms, NULL)) {of_final} AS latency_ms"),
+        F.expr(f"coalesce(max(outcome) {of_final}, 'incomplete') AS outcome"),
+        F.count_if(before_final).cast("int").alias("n_retries"),
+        F.sum(F.when(before_final, retries.backoff_seconds()).otherwise(0)).alias("backoff_s"),
     )
 
 
@@ -140,7 +129,8 @@ def recorded_outputs(calls: DataFrame) -> DataFrame:
     )
     outputs = {"response": "answer", "latency_ms": "nanvl(latency_ms, NULL)", **{name: name for name in USAGE_COLUMNS}}
     attempts = with_usage(with_answer(_with_outcome(calls))).withColumn("outcome", outcome)
-    return _final_calls(attempts).selectExpr(
+    # The first call that settles the request, or else any one, which then stands for it as incomplete.
+    return first_rows(attempts, REQUEST, [F.desc("settles"), "attempt", "call_id"]).selectExpr(
         *REQUEST,
         "outcome",
         *(f"IF(outcome = 'answered', {value}, NULL) AS {name}" for name, value in outputs.items()),
@@ -151,8 +141,3 @@ def _with_outcome(calls: DataFrame) -> DataFrame:
     """Add how a request ends if this call is its final one."""
     flags = {"retryable": retries.is_retryable(), "settles": retries.settles_request()}
     return calls.withColumns(flags).withColumn("outcome", F.expr(_OUTCOME))
-
-
-def _final_calls(attempts: DataFrame) -> DataFrame:
-    """The first call that settles each request, or else any one to stand for it."""
-    return first_rows(attempts, REQUEST, [F.desc("settles"), "attempt", "call_id"])

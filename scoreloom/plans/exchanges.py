@@ -29,7 +29,7 @@ def predict_outputs(
     spark: SparkSession, folder: str, predictor: predictors.Predictor = calls.recorded_outputs
 ) -> DataFrame:
     """The normalised output of each logged request, as recorded or from another predictor."""
-    return predictors.predict(Store(spark, folder).read("endpoint_calls"), predictor)
+    return predictors.predict(Store(spark, folder).table("endpoint_calls").read_spread(), predictor)
 
 
 def conversation_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,4 +60,4 @@ def secret_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _answered_calls(spark: SparkSession, folder: str) -> DataFrame:
-    return calls.with_answer(Store(spark, folder).read("endpoint_calls").where("status < 400"))
+    return calls.with_answer(Store(spark, folder).table("endpoint_calls").read_spread().where("status < 400"))

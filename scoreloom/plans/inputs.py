@@ -29,7 +29,7 @@ def bare_replies(store: Store) -> DataFrame:
 
 def decoded_traces(store: Store) -> DataFrame:
     """All trace rows, copies included, with their payload decoded."""
-    return decode(store.read("traces"))
+    return decode(store.table("traces").read_spread())
 
 
 def paired(store: Store, traces: DataFrame) -> DataFrame:

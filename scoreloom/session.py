@@ -20,8 +20,11 @@ _DEFAULTS = {
     # A cached micro-batch gets as many partitions as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
-# On one machine, listing partition folders is quicker than starting a task for each.
-_LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+# On one machine, listing a folder is quicker than starting a task for it, and opening a file is cheap.
+_LOCAL_DEFAULTS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 _NEW_SESSION = {
     "spark.sql.session.timeZone": "UTC",

@@ -17,6 +17,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_file_below(self, path: str, n_bytes: int) -> bool:
+        location = self._path(path)
+        return self._files.isFile(location) and self._files.getFileStatus(location).getLen() < n_bytes
+
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 

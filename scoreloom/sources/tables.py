@@ -2,6 +2,7 @@
 
 import functools
 import json
+import logging
 import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -22,6 +23,16 @@ from scoreloom.sources.folders import VersionedFolder
 Dates = Sequence[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_FILE_BYTES = 64 << 20
+_STREAM_OPTIONS = {
+    "recursiveFileLookup": True,
+    # By default Spark skips a file that is a week older than the newest, however late it is delivered.
+    "maxFileAge": "36500d",
+    # A listed file disappears when its partition is rewritten; its remaining rows then arrive in a new one.
+    "ignoreMissingFiles": True,
+}
+
+_log = logging.getLogger(__name__)
 
 
 class Table:
@@ -72,17 +83,26 @@ class Table:
         ]
         return functools.reduce(DataFrame.unionByName, parts) if parts else self._reader().parquet().limit(0)
 
+    def read_spread(self) -> DataFrame:
+        """All rows, for costly work on each: a table that is one small file would get a single task."""
+        if self._folder.files.is_file_below(self.path, _SMALL_FILE_BYTES):
+            return self.read().repartition(self.spark.sparkContext.defaultParallelism)
+        return self.read()
+
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of the table's present and future files, without its partition column."""
-        reader = self.spark.readStream.schema(self.spec.columns).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.spec.columns).options(**_STREAM_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest, however late it is delivered.
-        reader = reader.option("maxFileAge", "36500d")
         # Spark streams from a single file only if it is named by a pattern.
         parent, name = self.path.rsplit("/", 1)
         return reader.parquet(f"{parent}/{{{name}}}").drop(*self._partition_columns)
 
+    def dates(self) -> Dates:
+        """The partitions that a prepared, partitioned table has."""
+        values = (name.partition("=")[2] for name in self._folder.files.partition_folders(self.path))
+        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+
     def dates_of(self, rows: DataFrame) -> Dates:
         """The partitions that these rows belong to. A table without partitions has just one, None."""
         return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
@@ -129,10 +149,11 @@ class Table:
         """Replace all rows; `rows` may be computed from the table itself."""
         self._folder.replace(functools.partial(self._write, self.arrange(self._conform(rows))))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store rows in place of those with the same key in the same partitions."""
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> Dates:
+        """Store rows in place of those with the same key in the same partitions, which are returned."""
         if dates := self.dates_of(rows):
             self.replace(rows.select(*key), rows, dates)
+        return dates
 
     def replace(self, keys: DataFrame, rows: DataFrame, dates: Dates | None = None, arranged: bool = False) -> None:
         """Store `rows` in place of those that match `keys`, which are sought on `dates` or everywhere.
@@ -157,8 +178,7 @@ class Table:
         """A look at the folder names that often saves a Spark job."""
         if not self.spec.partition:
             return True
-        present = set(self._folder.files.partition_folders(self.path))
-        return bool(present if dates is None else present.intersection(self._partition_folders(dates)))
+        return any(dates is None or value in dates for value in self.dates())
 
     def _dates_matching(self, keys: DataFrame, dates: Dates | None = None) -> Dates:
         if not self._may_hold_rows(dates):
@@ -168,6 +188,7 @@ class Table:
         return [row[0] for row in matches.select("_date").distinct().collect()]
 
     def _rewrite(self, dates: Dates, without: DataFrame, added: DataFrame | None = None) -> None:
+        _log.info("Rewriting %d partition(s) of %s.", len(dates), self.path)
         stored = self.read(dates)
         content = lookup(stored, Sieve(without).keys, without.columns, "left_anti").select(stored.columns)
         write = functools.partial(self._write, self.arrange(content if added is None else content.unionByName(added)))

@@ -1,5 +1,7 @@
 """Two-sigma alerts on the stream of run summaries."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,16 +11,15 @@ from scoreloom.operators.monitoring.latest import newest_first
 from scoreloom.operators.skew import first_rows, lookup
 from scoreloom.schemas import TableSpec
 from scoreloom.session import held
-from scoreloom.sources.tables import Store
+from scoreloom.sources.tables import Store, Table
 from scoreloom.streaming.runner import Pace, start
 
 SEEN_RUNS = TableSpec(
     "seen_runs",
     """run_id string NOT NULL, agent_name string, started_at timestamp, overall_pass_rate double,
-    p90_latency_ms double, avg_cost_usd double, month date""",
-    partition="month",
+    p90_latency_ms double, avg_cost_usd double, day date""",
+    partition="day",
     dated_by="started_at",
-    monthly=True,
 )
 ALERTS = TableSpec(
     "deviation_alerts",
@@ -29,6 +30,8 @@ ALERTS = TableSpec(
     monthly=True,
 )
 
+_RECENT = timedelta(days=7)
+
 
 def raise_deviation_alerts(source: Store, output: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Keep `deviation_alerts` equal to the two-sigma check of all runs so far.
@@ -42,9 +45,11 @@ def raise_deviation_alerts(source: Store, output: Store, pace: Pace = Pace()) ->
     def apply_batch(batch: DataFrame) -> None:
         newest_versions = first_rows(batch, ["run_id"], [F.desc("written_at")])
         with held(deviation.watched_metrics(newest_versions)) as arrived:
-            seen.upsert(arrived, ["run_id"])
+            days = seen.upsert(arrived, ["run_id"])
+            if not days:
+                return
             earliest = arrived.groupBy("agent_name").agg(F.min("started_at").alias("since"))
-            with held(_with_baselines(seen.read(), earliest)) as runs:
+            with held(_with_baselines(seen, earliest, min(days))) as runs:
                 affected = runs.where("started_at >= since").select("run_id", "started_at")
                 raised = deviation.alerts(deviation.rolling_deviation(runs)).join(affected, "run_id", "left_semi")
                 alerts.replace(affected.select("run_id"), raised, alerts.dates_of(affected))
@@ -56,8 +61,16 @@ def raise_deviation_alerts(source: Store, output: Store, pace: Pace = Pace()) ->
     return start("raise_deviation_alerts", arriving, apply_batch, output, pace)
 
 
-def _with_baselines(runs: DataFrame, earliest: DataFrame) -> DataFrame:
-    """Each agent's runs from its time `since` on, and the few before that which form their baseline."""
-    of_agents = lookup(runs, earliest, ["agent_name"], "inner")
-    before = first_rows(of_agents.where("started_at < since"), ["agent_name"], newest_first(), deviation.BASELINE_RUNS)
-    return of_agents.where("started_at >= since").unionByName(before)
+def _with_baselines(seen: Table, earliest: DataFrame, first_day: date) -> DataFrame:
+    """Each agent's runs from its time `since` on, and the few before that which form their baseline.
+
+    Those are nearly always recent, so older days are read only if some agent has too few there.
+    """
+    stored_days = seen.dates()
+    recent_days = [day for day in stored_days if day >= first_day - _RECENT]
+    runs = lookup(seen.read(recent_days), earliest, ["agent_name"], "inner")
+    predecessors = runs.groupBy("agent_name").agg(F.expr("count_if(started_at < since) AS n"))
+    if recent_days != stored_days and not predecessors.where(f"n < {deviation.BASELINE_RUNS}").isEmpty():
+        runs = lookup(seen.read(), earliest, ["agent_name"], "inner")
+    before = first_rows(runs.where("started_at < since"), ["agent_name"], newest_first(), deviation.BASELINE_RUNS)
+    return runs.where("started_at >= since").unionByName(before)

@@ -9,6 +9,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 
 ORDERED_PLANS = [
     "agent_latency_cost_trend",
+    "call_outcomes",
     "category_breakdown_latest",
     "example_regressions",
     "failing_examples_latest",

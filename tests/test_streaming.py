@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from scoreloom.plans import sql
 from scoreloom.sources.tables import Store, Table
 from scoreloom.streaming import alerts, judging, throttling, traces
+from scoreloom.streaming.runner import Pace
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import after, deliver, example, keyed, listed, logged, one_agent, reply, stored_run, trace
 
@@ -71,6 +72,33 @@ def test_shuffled_repeated_and_interrupted_input_gives_the_batch_result(spark, d
     assert_same_rows(listed(output.read(target).select(expected.column_names)), expected.to_pylist())
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_an_empty_batch_writes_no_rows(spark, store_of, tmp_path, name):
+    job, _, target, _ = JOBS[name]
+    output = Store(spark, tmp_path)
+    job(store_of(), output).awaitTermination()
+    assert output.read(target).isEmpty()
+
+
+def test_a_running_job_follows_a_partitioned_table_as_it_grows_and_is_rewritten(spark, store_of, tmp_path):
+    def runs(*latencies):
+        rows = [stored_run(str(day), started_at=after(days=day), p90_latency_ms=ms) for day, ms in enumerate(latencies)]
+        return store_of(eval_runs=rows).read("eval_runs")
+
+    store = Store(spark, tmp_path)
+    history = store.table("eval_runs").prepare()
+    query = alerts.raise_deviation_alerts(store, store, Pace(interval="1 second"))
+    try:
+        history.append(runs(100, 110, None))
+        query.processAllAvailable()
+        assert store.read(alerts.ALERTS).isEmpty()
+        history.upsert(runs(100, 110, 500).where("run_id = '2'"), ["run_id"])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert keyed(listed(store.read(alerts.ALERTS)), "run_id", "value") == {"2": 500}
+
+
 def test_unpaired_traces_and_nameless_feedback_are_quarantined_once(spark, store_of, tmp_path):
     arriving = [trace("paired", assessments=[logged("tone", "yes"), logged(None, "no")]), trace("stray", run_id=None)]
     source, output = store_of(**one_agent(), eval_examples=[example()]), Store(spark, tmp_path)
