@@ -50,6 +50,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _setup(store: Store, args: argparse.Namespace) -> None:
     """Create the registry and the history tables where they are absent."""
     setup.create_tables(store)
+    if args.copy_from:
+        setup.import_tables(store, Store(store.spark, args.copy_from))
 
 
 def _load(store: Store, args: argparse.Namespace) -> None:
@@ -114,8 +116,8 @@ def _evaluate(store: Store, args: argparse.Namespace) -> int:
         evaluation = evaluate.evaluate_calls(store, options)
     else:
         evaluation = evaluate.evaluate_traces(store, options)
-    if evaluation.runs.isEmpty():
-        raise SystemExit("No run with answers matches the selection.")
+    if evaluation.runs.where("overall_pass_rate IS NOT NULL").isEmpty():
+        raise SystemExit("No run in the selection has any answer, so the gates say nothing.")
     _show(feedback.scorer_means(feedback.score_rows(evaluation.results)).orderBy("run_id", "scorer_name"), args)
     return _report_gates(evaluation.runs, args)
 
@@ -256,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print of each listing")
         return sub
 
-    command("setup", _setup)
+    command("setup", _setup).add_argument("--copy-from", metavar="FOLDER", help="also copy the tables in this folder")
 
     sub = command("load", _load)
     sub.add_argument("table", choices=schemas.TABLES)

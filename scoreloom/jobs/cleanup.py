@@ -11,7 +11,7 @@ from scoreloom.jobs.history import History
 from scoreloom.names import DRY_RUN, DRY_RUN_NOTE
 from scoreloom.operators.tags import with_tags
 from scoreloom.session import concurrently
-from scoreloom.sources.tables import Store
+from scoreloom.sources.tables import Store, Table
 
 _COUNTS = ("n_tracking_runs", "n_traces", "n_history_runs", "n_results", "n_scores")
 
@@ -87,18 +87,19 @@ def clean_up(
     """
     if not confirmed:
         return
-    steps = [functools.partial(_clean_tracking_store, tracking, scope, traces)]
+    runs = tracking.table(schemas.TRACKING_RUNS).prepare()
+    their_traces = tracking.table(schemas.TRACES).prepare() if traces else None
+    steps = [functools.partial(_clean_tracking_store, runs, their_traces, scope)]
     if history:
         steps.append(functools.partial(_clean_history, History(history), scope))
     concurrently(tracking.spark, *steps)
 
 
-def _clean_tracking_store(store: Store, scope: Scope, with_traces: bool) -> None:
-    runs = store.table(schemas.TRACKING_RUNS).prepare()
+def _clean_tracking_store(runs: Table, traces: Table | None, scope: Scope) -> None:
     doomed = scope.tracking_runs(runs.read()).select("run_id")
-    if with_traces:
-        of_agent = store.spark.range(1).select(F.lit(scope.agent).alias("agent_name"))
-        store.table(schemas.TRACES).prepare().delete(doomed if scope.dry_runs_only else of_agent)
+    if traces:
+        of_agent = runs.spark.range(1).select(F.lit(scope.agent).alias("agent_name"))
+        traces.delete(doomed if scope.dry_runs_only else of_agent)
     runs.delete(doomed)
 
 

@@ -128,6 +128,7 @@ class _Job:
 
     def __init__(self, store: Store, options: Options, runs: DataFrame, examples: DataFrame):
         self.store, self.options = store, options
+        self.history = History(options.history) if options.history else None
         self.configs = store.read("agent_configs")
         self.runs = _select_runs(runs, options)
         self._sieve = Sieve(self.runs.select("run_id", "set_id")) if options.narrows_runs else None
@@ -173,8 +174,8 @@ class _Job:
         if options.set_files:
             run_rows = run_rows.withColumn("dataset_table", F.lit(options.set_files.path))
         run_rows = checkpoint(check_gates(run_rows, options.gates))
-        if options.history:
-            History(options.history).record(run_rows, with_history_ids(results, options.variant))
+        if self.history:
+            self.history.record(run_rows, with_history_ids(results, options.variant))
         return Evaluation(run_rows, results)
 
 

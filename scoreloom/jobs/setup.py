@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.agents import registry_listing, registry_rows
-from scoreloom.schemas import AGENT_REGISTRY, HISTORY
+from scoreloom.schemas import AGENT_REGISTRY, HISTORY, TABLES
+from scoreloom.session import concurrently
 from scoreloom.sources.tables import Store, Table
 
 PROVISIONED = (AGENT_REGISTRY, *HISTORY)
@@ -19,6 +20,17 @@ def create_tables(store: Store) -> None:
         store.table(spec).prepare()
 
 
+def import_tables(store: Store, source: Store) -> None:
+    """Copy the standard tables of another store, each in one step. Tables that already have rows are skipped."""
+
+    def copy(name: str) -> None:
+        table = store.table(name).prepare()
+        if table.read().isEmpty():
+            table.overwrite(source.read(name))
+
+    concurrently(store.spark, *(functools.partial(copy, name) for name in TABLES if source.table(name).exists()))
+
+
 def describe_tables(store: Store) -> DataFrame:
     """One row per column of the provisioned tables, as they were created, with row and null counts."""
     return functools.reduce(DataFrame.unionByName, (_describe(store.table(spec)) for spec in PROVISIONED))

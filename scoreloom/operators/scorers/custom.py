@@ -16,7 +16,7 @@ Written in plain Python it gets dicts, and a failure on one answer becomes an er
 
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, is_dataclass
 from typing import Any
 
 import pyarrow as pa
@@ -114,7 +114,8 @@ def _wanted_views(function: Callable[..., Any], views: dict[str, Column]) -> lis
 
 def _as_feedback(returned: Any) -> list[Feedback]:
     results = returned if isinstance(returned, list | tuple) else [returned]
-    return [result if isinstance(result, Feedback) else Feedback(result) for result in results]
+    # Told by shape, not by class: a task may hold both a shipped and an installed copy of `Feedback`.
+    return [result if is_dataclass(result) and hasattr(result, "rationale") else Feedback(result) for result in results]
 
 
 def _as_text(value: Any) -> str | None:

@@ -62,7 +62,7 @@ class Table:
             if (stored.schema, stored.partition) != (self.spec.schema, self.spec.partition):
                 raise ValueError(f"{self.path} was created with other columns or partitions.")
         elif files.exists(self.path):
-            raise ValueError(f"{self.path} was written by another tool. Load it into a new folder to change it.")
+            raise ValueError(f"{self.path} was written by another tool. Copy it into a new store to change it.")
         else:
             definition = {"columns": " ".join(self.spec.columns.split()), "partition": self.spec.partition}
             files.create_text(self._definition, json.dumps(definition))

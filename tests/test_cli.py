@@ -71,6 +71,14 @@ def test_syncing_to_a_separate_history_and_learning_from_it(spark, data, tmp_pat
     assert spark.read.parquet(str(tmp_path / "predicted")).count() == timed.count() > 0
 
 
+def test_copying_a_store_twice_copies_each_row_once(spark, run, store_of, tmp_path):
+    source = store_of(traces=[trace("a"), trace("a")], agent_configs=[config()])
+    for _ in range(2):
+        run("setup", "--copy-from", source.folder)
+    copy = Store(spark, tmp_path / "store")
+    assert [copy.read(table).count() for table in ("traces", "agent_configs", "eval_runs")] == [2, 1, 0]
+
+
 @pytest.mark.parametrize(
     "words", [["evaluate", "--tag", "bare"], ["evaluate", "--answers", "live"], ["cleanup"], ["report", "nonsense"]]
 )
