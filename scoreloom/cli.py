@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scoreloom import schemas
 from scoreloom.jobs import cleanup, dashboard, eval_sets, evaluate, history, setup
+from scoreloom.jobs.judging import clear_backlog
 from scoreloom.models import latency, surrogate
 from scoreloom.operators import feedback, tokens
 from scoreloom.operators.gates import DEFAULT_GATES, QualityGates, check_gates
@@ -38,6 +39,8 @@ STREAMS = {
 
 Handler = Callable[[Store, argparse.Namespace], int | None]
 
+_IMPORTED = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; returns the exit status."""
@@ -91,6 +94,12 @@ def _merge_set(store: Store, args: argparse.Namespace) -> None:
     _show(merged.groupBy("action").count(), args)
 
 
+def _judge(store: Store, args: argparse.Namespace) -> None:
+    """Ask a judge model for the verdicts that recorded traces still lack."""
+    replies = clear_backlog(grounded_answers(store), store, args.model, args.tasks)
+    _show(replies.groupBy("judge", "verdict").count().orderBy("judge", "verdict"), args)
+
+
 def _evaluate(store: Store, args: argparse.Namespace) -> int:
     """Score runs with the scorer suite; fails after any writes if a run violates a gate."""
     options = evaluate.Options(
@@ -282,6 +291,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="day of the ground truth")
     _with_set_file(command("merge-set", _merge_set))
 
+    sub = command("judge", _judge)
+    sub.add_argument("model", help="function from a prompt to a verdict and a rationale", **_IMPORTED)
+    sub.add_argument("--tasks", type=int, default=EndpointClient.tasks, help="concurrent callers")
+
     _with_gates(_with_evaluation_options(command("evaluate", _evaluate)))
 
     sub = _with_gates(command("gates", _gates))
@@ -349,7 +362,6 @@ def _with_gates(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
 
 
 def _with_evaluation_options(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    imported = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
     sub.add_argument("--answers", choices=["traces", "calls", "live"], default="traces", help="where answers come from")
     sub.add_argument("--agent", help="by default all agents")
     sub.add_argument("--run-source", choices=["local", "hosted"], help="by default both")
@@ -358,10 +370,10 @@ def _with_evaluation_options(sub: argparse.ArgumentParser) -> argparse.ArgumentP
     sub.add_argument("--limit", type=int, default=0, help="examples per set; 0 keeps all")
     sub.add_argument("--dry-run", action="store_true", help="mark the runs so that a clean-up finds them")
     sub.add_argument("--tag", type=_tag, action="append", default=[], metavar="KEY=VALUE")
-    sub.add_argument("--scorer", action="append", default=[], help="an extra scorer", **imported)
+    sub.add_argument("--scorer", action="append", default=[], help="an extra scorer", **_IMPORTED)
     sub.add_argument("--sync", action="store_true", help="store the runs in the history")
     live = sub.add_argument_group("live answers")
-    live.add_argument("--judge", help="function from a prompt to a verdict and a rationale", **imported)
+    live.add_argument("--judge", help="function from a prompt to a verdict and a rationale", **_IMPORTED)
     live.add_argument("--token-variable", help="executor environment variable with the bearer token")
     live.add_argument("--url-template", help="address of agents without one, containing {endpoint_name}")
     live.add_argument("--requests-per-second", type=float, default=EndpointClient.requests_per_second)

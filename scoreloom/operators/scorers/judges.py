@@ -73,20 +73,28 @@ BRIEFS = {
 
 def judge_requests(answers: DataFrame) -> DataFrame:
     """One row per answer and `judge`, with either an `auto_value` or the `prompt` for the model."""
-    requests = [
-        F.struct(F.lit(judge).alias("judge"), _auto_value(judge).alias("auto_value"), _prompt(judge).alias("prompt"))
-        for judge in JUDGES
-    ]
-    return answers.select(
+
+    def by_judge(column_of: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(F.expr(f"judge = '{judge}'"), column_of(judge)) for judge in JUDGES))
+
+    return answers.withColumn("judge", F.expr(f"explode(array{JUDGES})")).select(
         "trace_id",
         *REQUEST,
+        "judge",
         "question",
         F.expr("scored_text AS answer"),
         F.expr("size(expected_facts) AS n_facts"),
-        F.inline(F.array(*requests)),
+        by_judge(_auto_value).alias("auto_value"),
+        by_judge(_prompt).alias("prompt"),
     )
 
 
+def still_open(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """The requests that need a model and have no reply with a verdict."""
+    key = [*REQUEST, "judge"]
+    return requests.where("auto_value IS NULL").join(replies.where("verdict IS NOT NULL").select(key), key, "left_anti")
+
+
 def ask_model(requests: DataFrame, model: JudgeModel, tasks: int | None = None) -> DataFrame:
     """Put every request that has a prompt to the model, from `tasks` tasks at a time.
 

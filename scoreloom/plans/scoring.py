@@ -72,6 +72,13 @@ def judge_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judges.verdict_rows(judges.with_judgements(grounded_answers(store), bare_replies(store)))
 
 
+def judge_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How many answers of each run still wait for each judge's verdict; until then they cannot fail by it."""
+    store = Store(spark, folder)
+    waiting = judges.still_open(judges.judge_requests(grounded_answers(store)), store.read("judge_replies"))
+    return waiting.groupBy("run_id", "judge").agg(F.expr("count(*) AS n_open"))
+
+
 def score_all(spark: SparkSession, folder: str) -> DataFrame:
     """The feedback of the whole scorer suite on every answer, as one long table."""
     store = Store(spark, folder)

@@ -10,7 +10,9 @@ import pytest
 from scoreloom import schemas
 from scoreloom.jobs import cleanup, dashboard, eval_sets, evaluate, setup
 from scoreloom.jobs.history import History, resume_syncs, sync_runs
+from scoreloom.jobs.judging import clear_backlog
 from scoreloom.operators.scorers.custom import python_scorer
+from scoreloom.plans.inputs import grounded_answers
 from scoreloom.sources.endpoints import EndpointClient
 from scoreloom.sources.files import SetFolder
 from scoreloom.sources.tables import Store, Table
@@ -167,6 +169,18 @@ def test_a_live_run_on_set_files_is_recorded_and_can_be_evaluated_again(spark, s
     assert len(run_plan("search_runs_by_tag", store, key="team", value="north")) == 1
 
 
+def test_judging_again_retries_only_the_requests_that_failed(spark, store_of, tmp_path, tracked):
+    def flaky(prompt):
+        return {False: "yes"}["harmful" in prompt], None
+
+    source = store_of(**tracked)
+    store = Store(spark, tmp_path).load_from(source, [schemas.JUDGE_REPLIES])
+    assert clear_backlog(grounded_answers(source), store, flaky).count() == 3 * 6 - 1
+    retried = listed(clear_backlog(grounded_answers(source), store, lambda prompt: ("no", "Rude.")))
+    assert keyed(retried, "trace_id", "judge", "verdict") == {"bad": ("safety", "no"), "later": ("safety", "no")}
+    assert store.read("judge_replies").where("verdict IS NOT NULL").count() == 3 * 6
+
+
 def test_a_stopped_sync_is_completed_without_doubles(spark, store_of, tmp_path, tracked, stopped_at):
     store = store_of(**tracked, eval_runs=[stored_run("known", tracking_run_id="february", status="FAILED")])
     target = Store(spark, tmp_path).load_from(store, schemas.HISTORY)
