@@ -1 +1 @@
-"""Batch jobs that write. Each can be stopped at any point and started again with the same outcome."""
+"""Batch jobs that write. A job that was stopped halfway can simply be started again."""

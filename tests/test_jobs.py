@@ -98,9 +98,8 @@ def test_evaluation_stores_redacted_details_once_under_the_runs_date(spark, stor
     stored = snapshot(history)
 
     assert not evaluation.passed()
-    assert keyed(
-        stored["eval_runs"], "tracking_run_id", "num_passed", "num_failed", "status", "notes", "endpoint_name"
-    ) == {
+    described = ("num_passed", "num_failed", "status", "notes", "endpoint_name")
+    assert keyed(stored["eval_runs"], "tracking_run_id", *described) == {
         "run": (1, 1, "SUCCESS", "run_type=scheduled", "bot-serving"),
         "february": (0, 1, "SUCCESS", "run_type=scheduled", "bot-serving"),
     }

@@ -41,9 +41,8 @@ def test_incidents_span_dry_runs_and_may_still_be_open(store_of):
     runs = series("a", "overall_pass_rate", [0.5, 1.0, 0.5, None, 1.0, 0.5])
     runs[1]["notes"] = "run_type=dry_run"
     runs[2]["avg_cost_usd"] = 1.0
-    assert keyed(
-        run_plan("gate_incidents", store_of(eval_runs=runs)), "first_run_id", "n_runs", "gates", "recovered_at"
-    ) == {
+    incidents = run_plan("gate_incidents", store_of(eval_runs=runs))
+    assert keyed(incidents, "first_run_id", "n_runs", "gates", "recovered_at") == {
         "a0": (2, ["avg_cost", "pass_rate"], after(hours=1)),
         "a5": (1, ["pass_rate"], None),
     }

@@ -246,9 +246,8 @@ def test_logged_feedback_decides_the_result(store_of):
         "undecided": (None, None, "row_0"),
         "silent": (None, None, "row_0"),
     }
-    assert sorted(
-        row["position"] for row in run_plan("scores_long", store) if row["trace_id"] == "passing"
-    ) == [1, 2, 3]
+    scores = run_plan("scores_long", store)
+    assert sorted(row["position"] for row in scores if row["trace_id"] == "passing") == [1, 2, 3]
 
 
 @pytest.mark.parametrize("max_group_rows", [5, 1000])
