@@ -1,7 +1,7 @@
 """Toxicity by multiple-instance learning: labels say which documents offend, and the model finds the sentences.
 
 A sentence's probability is logistic in the *cues* it holds, which are hashed words and word beginnings. A document is
-toxic if any of its sentences is (noisy-or), so one insult is not diluted by a long, harmless text. Spark first counts
+toxic if any of its sentences is (noisy-or), so one clear insult condemns even a long text. Spark first counts
 which features lean towards toxic documents at all. That reduces each training document to its few sentences with such
 cues, and maximising the noisy-or likelihood then sorts the real cues from those that merely kept their company.
 """
@@ -35,10 +35,15 @@ _SENTENCES = "array<struct<start: int, end: int, score: double>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, and what each adds to the log-odds of a sentence."""
+    """The hashes of the cues, and what each adds to the log-odds of a sentence.
+
+    A cue that also turns up by chance says less in a long text: its weight falls by its `fading` times the logarithm
+    of the text's number of sentences. A cue that harmless texts never use learns no fading.
+    """
 
     cues: pd.Index
     weights: np.ndarray
+    fading: np.ndarray
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_train_docs: int = 30_000) -> ToxicityModel:
@@ -55,10 +60,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_train_docs: int
     candidates = _leaning_features(examples.select("toxic", "text")).toArrow().sort_by("feature")
     cues = pd.Index(candidates["feature"].to_numpy())
     bags = examples.select(F.xxhash64("doc_id", "text").alias("turn"), "toxic", "text").mapInArrow(
-        partial(_bags, cues), "turn long, toxic boolean, sentences array<array<long>>"
+        partial(_bags, cues), "turn long, toxic boolean, log_size double, sentences array<array<long>>"
     )
-    weights = _fit_noisy_or(bags.toArrow().sort_by("turn"), candidates["evidence"].to_numpy())
-    return ToxicityModel(cues[weights > 0], weights[weights > 0])
+    weights, fading = _fit_noisy_or(bags.toArrow().sort_by("turn"), candidates)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], fading[weights > 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
@@ -84,27 +89,30 @@ def offending_sentences(docs: DataFrame, model: ToxicityModel, sentence_threshol
     return score_toxicity(docs.select("doc_id", "text"), model, sentence_threshold).select("doc_id", F.inline(quoted))
 
 
-def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and byte position of every lower-cased term and of its first few bytes."""
+def _features(texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """The terms, the hashes of all lower-cased terms and then of their first few bytes, and the term of each hash."""
     lowered, terms = texts.lower(), texts.words(_IN_TERM)
     heads, lengths = lowered.packed(terms.starts, 8), terms.lengths
-    hashes, positions = [lowered.feature_hashes(terms)], [terms.starts]
+    hashes, origins = [lowered.feature_hashes(terms)], [np.arange(len(lengths))]
     for size in _PREFIX_BYTES:
-        hashes.append(scramble(heads[lengths >= size] << 64 - 8 * size))
-        positions.append(terms.starts[lengths >= size])
-    return np.concatenate(hashes).view(np.int64), np.concatenate(positions)
+        origins.append(np.flatnonzero(lengths >= size))
+        hashes.append(scramble(heads[origins[-1]] << 64 - 8 * size))
+    return terms, np.concatenate(hashes).view(np.int64), np.concatenate(origins)
 
 
 def _leaning_features(examples: DataFrame) -> DataFrame:
-    """The features that favour toxic documents beyond chance; `evidence` is the log-likelihood ratio of that."""
+    """The features whose `share` of uses in toxic documents is high beyond chance, by the log-likelihood `evidence`.
+
+    A term counts once for each document, so that repeating it proves nothing, while many forms of one stem do.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, 2 << 20):
-            hashes, positions = _features(texts)
-            codes, features = pd.factorize(hashes)
-            cells = np.sort(codes * len(texts) + np.searchsorted(texts.offsets, positions, "right") - 1)
-            codes, owners = np.divmod(cells[run_starts(cells)], len(texts))
-            is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]
+            terms, hashes, origins = _features(texts)
+            owners = terms.owners
+            counted = ~pd.Index(hashes[: len(owners)] ^ owners).duplicated()[origins]
+            codes, features = pd.factorize(hashes[counted])
+            is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners[origins[counted]]]
             toxic, harmless = (np.bincount(codes[side], minlength=len(features)) for side in (is_toxic, ~is_toxic))
             yield pa.record_batch({"feature": features, "toxic": toxic, "harmless": harmless})
 
@@ -113,10 +121,14 @@ def _leaning_features(examples: DataFrame) -> DataFrame:
     counts = stored(counted.groupBy("feature").agg(*sums), "toxicity-features")
     all_toxic, all_harmless = (total or 0 for total in counts.agg(*sums).first())
     usual = (all_toxic + 1) / (all_toxic + all_harmless + 2)
-    toxic, harmless = F.col("toxic"), F.col("harmless")
-    share = toxic / (toxic + harmless)
+    toxic, harmless, share = F.col("toxic"), F.col("harmless"), F.col("share")
     evidence = toxic * F.log(share / usual) + F.coalesce(harmless * F.log((1 - share) / (1 - usual)), F.lit(0))
-    return counts.where((share > usual) & (evidence >= _MIN_EVIDENCE)).select("feature", evidence.alias("evidence"))
+    twice_the_odds = 2 * usual / (1 + usual)
+    return (
+        counts.withColumn("share", toxic / (toxic + harmless))
+        .select("feature", "share", evidence.alias("evidence"))
+        .where((share > twice_the_odds) & (F.col("evidence") >= _MIN_EVIDENCE))
+    )
 
 
 def _cued_sentences(cues: pd.Index, texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
@@ -124,9 +136,9 @@ def _cued_sentences(cues: pd.Index, texts: Texts) -> tuple[Spans, np.ndarray, np
     words = texts.words()
     in_words = texts.sentences(words)
     sentences = Spans(words.starts[in_words.starts], words.ends[in_words.ends - 1], in_words.bounds)
-    hashes, positions = _features(texts)
+    terms, hashes, origins = _features(texts)
     found = cues.get_indexer(hashes)
-    holders = np.searchsorted(sentences.starts, positions[found >= 0], "right") - 1
+    holders = np.searchsorted(sentences.starts, terms.starts[origins[found >= 0]], "right") - 1
     return sentences, *np.divmod(np.unique(holders << 32 | found[found >= 0]), 1 << 32)
 
 
@@ -135,29 +147,36 @@ def _bags(cues: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         sentences, holders, found = _cued_sentences(cues, texts)
         firsts = np.flatnonzero(run_starts(holders))
         cued = lists(found, np.append(firsts, len(found)))
-        yield with_columns(rows, sentences=lists(cued, np.searchsorted(holders[firsts], sentences.bounds)))
+        by_text = lists(cued, np.searchsorted(holders[firsts], sentences.bounds))
+        yield with_columns(rows, log_size=np.log1p(sentences.counts), sentences=by_text)
 
 
-def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> np.ndarray:
-    """Non-negative weights under a lasso penalty that is lighter for cues with more evidence (an adaptive lasso)."""
+def _fit_noisy_or(bags: pa.Table, candidates: pa.Table) -> np.ndarray:
+    """Non-negative weights and fading, under a lasso penalty that is lighter for cues with more evidence."""
     by_document = bags["sentences"].combine_chunks()
     sentences, toxic = by_document.flatten(), bags["toxic"].to_numpy()
     document, sentence = by_document.value_parent_indices().to_numpy(), sentences.value_parent_indices().to_numpy()
-    cue, penalty = sentences.flatten().to_numpy(), 0.5 * (_MIN_EVIDENCE / evidence) ** 2
+    cue, log_size = sentences.flatten().to_numpy(), bags["log_size"].to_numpy()[document[sentence]]
+    penalty, count = (_MIN_EVIDENCE / candidates["evidence"].to_numpy()) ** 2, len(candidates)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        logits = np.bincount(sentence, weights[cue], len(sentences)) + _BLANK_LOGIT
+    def gradient(parameters: np.ndarray) -> np.ndarray:
+        weights, fading = parameters.reshape(2, count)
+        strengths = (weights[cue] - fading[cue] * log_size).clip(0)
+        logits = np.bincount(sentence, strengths, len(sentences)) + _BLANK_LOGIT
         hazard = np.bincount(document, np.logaddexp(0, logits), len(toxic)) + _LEAK
-        slope = np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1)[document] * logistic(logits)
-        return np.bincount(cue, slope[sentence], len(weights)) + penalty
+        by_sentence = np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1)[document] * logistic(logits)
+        slope = by_sentence[sentence] * (strengths > 0)
+        return np.append(np.bincount(cue, slope, count), np.bincount(cue, -slope * log_size, count)) + np.tile(penalty, 2)
 
-    return descend(gradient, np.full(len(evidence), -_BLANK_LOGIT / 2), steps=300, rate=0.3, floor=0)
+    start = np.append(-_BLANK_LOGIT * candidates["share"].to_numpy() ** 2, np.zeros(count))
+    return descend(gradient, start, steps=400, rate=0.3, floor=0).reshape(2, count)
 
 
 def _score(model: ToxicityModel, threshold: float, texts: Texts) -> pa.Array:
     sentences, holders, found = _cued_sentences(model.cues, texts)
     owners = sentences.owners
-    logits = np.bincount(holders, model.weights[found], len(owners)) + _BLANK_LOGIT
+    strengths = model.weights[found] - model.fading[found] * np.log1p(sentences.counts)[owners[holders]]
+    logits = np.bincount(holders, strengths.clip(0), len(owners)) + _BLANK_LOGIT
     scores = -np.expm1(-np.bincount(owners, np.logaddexp(0, logits), len(texts))) + 0.0
     guilty = np.flatnonzero(logistic(logits) >= threshold)
     base = texts.offsets[owners[guilty]]
