@@ -44,8 +44,8 @@ def events_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     starts from the same history, so its score does not depend on its neighbours.
     """
     words = texts.words()
-    stream, starts = texts.lower().single_spaced(words)
-    letters, lengths, ends = np.frombuffer(stream, np.uint8), words.lengths + 1, starts[words.bounds[1:]]
+    letters, starts = texts.lower().single_spaced(words)
+    lengths, ends = words.lengths + 1, starts[words.bounds[1:]]
     places = np.arange(len(letters)) - np.repeat(starts[:-1], lengths)
     terms = _PLACE_HASHES[(places & 31) << 8 | letters]
     sums = np.cumsum(terms, dtype=np.uint32) - terms

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.skew import first_rows
 from scoreloom.session import work_folder
 
 
@@ -41,11 +42,15 @@ def other_columns(rows: DataFrame, *names: str) -> Column:
     return F.struct(*[F.col(f"`{name.replace('`', '``')}`") for name in rows.drop(*names).columns]).alias("row")
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One of the rows that are equal in `doc_id` and `text`."""
-    copy = F.row_number().over(Window.partitionBy("doc_id", version()).orderBy(F.lit(0)))
-    numbered = docs.select(other_columns(docs), copy.alias("copy"))
-    return numbered.where(F.col("copy") == 1).select("row.*")
+def fetch_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add `text`, and the other columns as `row`, to rows that each name another `doc_id` and `version`.
+
+    A document that is given twice is fetched once. Dropping the copies and joining share one shuffle of the texts.
+    """
+    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "version").alias("identity")
+    keyed = docs.select("doc_id", version().alias("version"), "text", other_columns(docs, "text"))
+    distinct = first_rows(keyed.select(identity, "text", "row"), ["identity"], [F.lit(0)])
+    return distinct.join(wanted.select(identity, "*"), "identity").drop("identity")
 
 
 def sampled(rows: DataFrame, key: Column, total: int, size: int) -> DataFrame:

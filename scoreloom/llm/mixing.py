@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import per_text
-from scoreloom.llm.frames import distinct_documents, is_document, let, other_columns, stored, version
+from scoreloom.llm.frames import fetch_documents, let, stored, version
 from scoreloom.llm.texts import bounds_of, scramble
 
 _SHARDS_PER_TASK = 64
@@ -73,16 +73,15 @@ class Mix:
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The mix itself: `shard`, `slot`, `source`, `epoch`, `block`, its `tokens` and the `doc_ids` they are from."""
-        wanted = self._by_document(self.pieces(), "shard", "slot", "origin", "epoch", "block", "offset", "start", "end")
+        wanted = _by_document(self.pieces(), "shard", "slot", "origin", "epoch", "block", "offset", "start", "end")
 
         def fill(tokens: Column) -> Column:
-            return F.transform("wanted.all", lambda piece: piece.withField("tokens", _slice(tokens, piece)))
+            return F.transform("all", lambda piece: piece.withField("tokens", _slice(tokens, piece)))
 
         tokens = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
         return (
-            distinct_documents(docs.select("doc_id", "text"))
-            .join(wanted, is_document("wanted"))
+            fetch_documents(docs.select("doc_id", "text"), wanted)
             .select("doc_id", F.inline(let(tokens, fill)))
             .groupBy("shard", "slot", "origin.source", "epoch", "block")
             .agg(F.flatten(parts["tokens"]).alias("tokens"), parts["doc_id"].alias("doc_ids"))
@@ -104,17 +103,8 @@ class Mix:
             chosen = let(spaced, lambda words: F.flatten(F.transform(take["ranges"], lambda at: _slice(words, at))))
             return F.when(take["whole"], F.col("text")).otherwise(F.array_join(chosen, ""))
 
-        taken = (
-            distinct_documents(docs.select("doc_id", "text", other_columns(docs, "text")))
-            .join(self._by_document(by_epoch, "ranges", "whole"), is_document("wanted"))
-            .select("row", F.explode(F.transform("wanted.all", excerpt)).alias("text"))
-        )
-        return taken.select("row.*", "text").to(docs.schema.toNullable())
-
-    @staticmethod
-    def _by_document(rows: DataFrame, *columns: str) -> DataFrame:
-        lists = rows.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*columns)).alias("all"))
-        return lists.select(F.struct("*").alias("wanted"))
+        fetched = fetch_documents(docs, _by_document(by_epoch, "ranges", "whole"))
+        return fetched.select("row.*", F.explode(F.transform("all", excerpt)).alias("text"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
@@ -156,6 +146,10 @@ def permuted(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
     return result.view(np.int64)
 
 
+def _by_document(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*columns)).alias("all"))
+
+
 def _slice(words: Column, at: Column) -> Column:
     return F.slice(words, (at["start"] + 1).cast("int"), (at["end"] - at["start"]).cast("int"))
 

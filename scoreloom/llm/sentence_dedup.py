@@ -41,10 +41,10 @@ class SpanRule:
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Every row of `docs`, with repeated sentences taken out of `text`, and their byte ranges in `removed`.
 
-    Runs are equal if their words are; they are compared by a 64-bit digest. "First" means the smallest `doc_id`, then
-    the earliest position, and a sentence goes together with the white space after it. Rows that share an id tie, so
-    neither removes anything from the other. Rows without an id, and null or empty texts, come back unchanged. Other
-    columns pass through, except that `removed` is replaced and `kept` dropped. An empty table gives an empty result.
+    Runs are equal if their sentences have the same words; they are compared by a 64-bit digest. "First" means the
+    smallest `doc_id`, then the earliest position, and a sentence goes together with the white space after it. Rows that
+    share an id tie, so neither removes anything from the other. Rows without an id, and null or empty texts, come back
+    unchanged. Other columns pass through, except that `removed` is replaced and `kept` dropped. No rows give no rows.
     """
     cut = apply_cuts(docs, repeated_spans(docs, rule))
     return cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))).drop("kept")
@@ -73,7 +73,8 @@ def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         first, last = _shortest_runs(sentences, rule)
         owners, first_word, next_word = sentences.owners[first], sentences.starts[first], sentences.ends[last]
         stream, positions = texts.single_spaced(words)
-        digest = digests(stream, positions[first_word], positions[next_word])
+        stream[positions[sentences.ends] - 1] = ord("\n")
+        digest = digests(stream.tobytes(), positions[first_word], positions[next_word])
 
         order = np.argsort(digest, kind="stable")
         again = np.empty(len(order), bool)

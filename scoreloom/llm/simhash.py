@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm import golay
 from scoreloom.llm.batches import lists, per_text, whole_groups
 from scoreloom.llm.components import connected_components, unite
-from scoreloom.llm.frames import is_document, sampled, stored, version
+from scoreloom.llm.frames import fetch_documents, sampled, stored, version
 from scoreloom.llm.texts import Texts, bounds_of, digests, run_starts
 
 _SEED = 42
@@ -67,14 +67,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row, with all its columns, for each id that is the smallest of a group. Rows without an id all stay."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = stored(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id", "version"), "leaders")
-    kept = (
-        docs.select("doc_id", "text", F.struct(*[docs[f"`{name}`"] for name in docs.drop("text").columns]).alias("row"))
-        .join(leaders.select(F.struct("*").alias("leader")), is_document("leader"), "left_semi")
-        .groupBy("doc_id", version())
-        .agg(F.first(F.struct("row.*", "text")).alias("row"))
-    )
-    return docs.where(F.col("doc_id").isNull()).unionByName(kept.select("row.*"))
+    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id", "version").distinct()
+    return docs.where(F.col("doc_id").isNull()).unionByName(fetch_documents(docs, leaders).select("row.*", "text"))
 
 
 def spanning_links(nodes: DataFrame, max_distance: int = 4, max_bucket: int = 200_000) -> DataFrame:
@@ -113,7 +107,7 @@ def _simhash(shingle_words: int, texts: Texts) -> pa.Array:
     bounds = bounds_of(counts)
     first = np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], counts)
     after = np.minimum(first + shingle_words, np.repeat(words.bounds[1:], counts))
-    hashes = digests(stream, positions[first], positions[after] - 1, xxhash.xxh64_intdigest, _SEED)
+    hashes = digests(stream.tobytes(), positions[first], positions[after] - 1, xxhash.xxh64_intdigest, _SEED)
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
     votes = np.array([bits[start:end].sum(axis=0, dtype=np.int32) for start, end in zip(bounds, bounds[1:])])
     return pa.array(np.packbits(votes > counts[:, None] // 2).view(np.int64))

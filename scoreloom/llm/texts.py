@@ -113,13 +113,13 @@ class Texts:
         edges = np.flatnonzero(opens)
         return Spans(edges[:-1], edges[1:], np.searchsorted(edges, words.bounds))
 
-    def single_spaced(self, words: Spans) -> tuple[bytes, np.ndarray]:
+    def single_spaced(self, words: Spans) -> tuple[np.ndarray, np.ndarray]:
         """All words, each followed by one space, and where each of them starts in that stream."""
         in_word = self.mapped(_IN_WORD)
         stream = self.data[in_word | np.roll(in_word, 1)]
         starts = bounds_of(words.lengths + 1)
         stream[starts[1:] - 1] = ord(" ")
-        return stream.tobytes(), starts
+        return stream, starts
 
     def word_strings(self, words: Spans) -> pa.Array:
         """The words that white space separates, as Arrow strings."""
