@@ -30,6 +30,7 @@ _BLANK_LOGIT = -15.0
 # The chance that a document is labelled toxic although no sentence shows why.
 _LEAK = 0.01
 _MIN_EVIDENCE = 6.0
+_USUAL_SENTENCES = 32
 _SENTENCES = "array<struct<start: int, end: int, score: double>>"
 
 
@@ -37,8 +38,8 @@ _SENTENCES = "array<struct<start: int, end: int, score: double>>"
 class ToxicityModel:
     """The hashes of the cues, and what each adds to the log-odds of a sentence.
 
-    A cue that also turns up by chance says less in a long text: its weight falls by its `fading` times the logarithm
-    of the text's number of sentences. A cue that harmless texts never use learns no fading.
+    A cue that also turns up by chance says less in a long text than in a short one: its weight falls by its `fading`
+    times the logarithm of the text's relative size. A cue that no harmless example has does not fade.
     """
 
     cues: pd.Index
@@ -142,13 +143,17 @@ def _cued_sentences(cues: pd.Index, texts: Texts) -> tuple[Spans, np.ndarray, np
     return sentences, *np.divmod(np.unique(holders << 32 | found[found >= 0]), 1 << 32)
 
 
+def _log_sizes(sentences: Spans) -> np.ndarray:
+    return np.log((1 + sentences.counts) / _USUAL_SENTENCES)
+
+
 def _bags(cues: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_slices(batches):
         sentences, holders, found = _cued_sentences(cues, texts)
         firsts = np.flatnonzero(run_starts(holders))
         cued = lists(found, np.append(firsts, len(found)))
         by_text = lists(cued, np.searchsorted(holders[firsts], sentences.bounds))
-        yield with_columns(rows, log_size=np.log1p(sentences.counts), sentences=by_text)
+        yield with_columns(rows, log_size=_log_sizes(sentences), sentences=by_text)
 
 
 def _fit_noisy_or(bags: pa.Table, candidates: pa.Table) -> np.ndarray:
@@ -156,27 +161,26 @@ def _fit_noisy_or(bags: pa.Table, candidates: pa.Table) -> np.ndarray:
     by_document = bags["sentences"].combine_chunks()
     sentences, toxic = by_document.flatten(), bags["toxic"].to_numpy()
     document, sentence = by_document.value_parent_indices().to_numpy(), sentences.value_parent_indices().to_numpy()
-    cue, log_size = sentences.flatten().to_numpy(), bags["log_size"].to_numpy()[document[sentence]]
-    penalty, count = (_MIN_EVIDENCE / candidates["evidence"].to_numpy()) ** 2, len(candidates)
+    cue, share, count = sentences.flatten().to_numpy(), candidates["share"].to_numpy(), len(candidates)
+    log_size = bags["log_size"].to_numpy()[document[sentence]] * (share[cue] < 1)
+    penalty = np.tile((_MIN_EVIDENCE / candidates["evidence"].to_numpy()) ** 2, 2)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, fading = parameters.reshape(2, count)
-        strengths = (weights[cue] - fading[cue] * log_size).clip(0)
-        logits = np.bincount(sentence, strengths, len(sentences)) + _BLANK_LOGIT
+        logits = np.bincount(sentence, weights[cue] - fading[cue] * log_size, len(sentences)) + _BLANK_LOGIT
         hazard = np.bincount(document, np.logaddexp(0, logits), len(toxic)) + _LEAK
-        by_sentence = np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1)[document] * logistic(logits)
-        slope = by_sentence[sentence] * (strengths > 0)
-        return np.append(np.bincount(cue, slope, count), np.bincount(cue, -slope * log_size, count)) + np.tile(penalty, 2)
+        slope = (np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1)[document] * logistic(logits))[sentence]
+        return np.append(np.bincount(cue, slope, count), np.bincount(cue, -slope * log_size, count)) + penalty
 
-    start = np.append(-_BLANK_LOGIT * candidates["share"].to_numpy() ** 2, np.zeros(count))
+    start = np.append(-_BLANK_LOGIT * share**2, 0.5 * (share < 1))
     return descend(gradient, start, steps=400, rate=0.3, floor=0).reshape(2, count)
 
 
 def _score(model: ToxicityModel, threshold: float, texts: Texts) -> pa.Array:
     sentences, holders, found = _cued_sentences(model.cues, texts)
     owners = sentences.owners
-    strengths = model.weights[found] - model.fading[found] * np.log1p(sentences.counts)[owners[holders]]
-    logits = np.bincount(holders, strengths.clip(0), len(owners)) + _BLANK_LOGIT
+    strengths = model.weights[found] - model.fading[found] * _log_sizes(sentences)[owners[holders]]
+    logits = np.bincount(holders, strengths, len(owners)) + _BLANK_LOGIT
     scores = -np.expm1(-np.bincount(owners, np.logaddexp(0, logits), len(texts))) + 0.0
     guilty = np.flatnonzero(logistic(logits) >= threshold)
     base = texts.offsets[owners[guilty]]
