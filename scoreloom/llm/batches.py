@@ -24,6 +24,8 @@ def text_slices(
         for start, end in pairwise(edges):
             rows = batch.slice(start, end - start)
             yield rows.drop_columns("text"), Texts.of(rows["text"])
+        # Python workers are reused, and Arrow's allocator would keep the most that each has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[Texts], pa.Array], data_type: str, slice_bytes: int = _SLICE_BYTES) -> Column:

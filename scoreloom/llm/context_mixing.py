@@ -26,15 +26,17 @@ _HIGH_HALF = 0xF0 << 32
 BUCKET_SLOTS = 16
 _LEVELS = 16
 _MAX_LOGIT = 12
+_STEPS_PER_LOGIT = 2048
 _KNOTS = 2 * _MAX_LOGIT + 2
 _INPUTS = len(_PREDICTORS) + 1
 
 _HISTORY = 4
 _PLACE_HASHES = scramble(np.arange(32 * 256)).astype(np.uint32)
-# For each value, its bits from the top, and the nodes of the decision tree that they pass, numbered from 1.
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
-_BYTE_NODES = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
-_HALF_NODES = (16 + np.arange(16)[:, None]) >> np.arange(4, 0, -1)
+_HALF_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+# By bit from the top and by value: that bit, and the node of the decision tree where it is decided, numbered from 1.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0).astype(np.float32)
+_BYTE_NODES = (256 + np.arange(256)) >> np.arange(8, 0, -1)[:, None]
+_HALF_NODES = (16 + np.array(np.divmod(np.arange(256), 16)))[:, None] >> np.arange(4, 0, -1)[:, None]
 
 
 def events_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +69,8 @@ def table_bounds(table_bits: int) -> np.ndarray:
 
 
 def slots_of(events: np.ndarray, table_bits: int) -> np.ndarray:
-    """By predictor, event and half of the byte, the slot that counts it."""
-    return _buckets(events, table_bits) + _halves(events)
+    """The slots that count each event: one row for every predictor and half of the byte."""
+    return (_buckets(events, table_bits) + np.divmod(_values(events), 16)).reshape(-1, len(events))
 
 
 def bucket_odds(counts: np.ndarray) -> np.ndarray:
@@ -77,13 +79,13 @@ def bucket_odds(counts: np.ndarray) -> np.ndarray:
     tree[:, BUCKET_SLOTS:] = counts.reshape(-1, BUCKET_SLOTS)
     for width in (8, 4, 2, 1):
         tree[:, width : 2 * width] = tree[:, 2 * width : 4 * width : 2] + tree[:, 2 * width + 1 : 4 * width : 2]
-    odds = np.log((tree[:, 1::2] + 0.2) / (tree[:, ::2] + 0.2)).clip(-_MAX_LOGIT, _MAX_LOGIT)
+    odds = np.log((tree[:, 1::2] + 0.2) / (tree[:, ::2] + 0.2)).clip(-_MAX_LOGIT, _MAX_LOGIT) * _STEPS_PER_LOGIT
     odds[:, 0] = np.minimum(np.ceil(np.log2(1 + tree[:, 1]) / 2), _LEVELS - 1)
-    return odds.astype(np.float16).ravel()
+    return odds.round().astype(np.int16).ravel()
 
 
 class Predictions(NamedTuple):
-    """By event and bit: each predictor's log-odds and a bias, the weight set, the node in the byte, the true bit."""
+    """By bit and event: each predictor's log-odds and a bias, the weight set, the node in the byte, the true bit."""
 
     logits: np.ndarray
     gates: np.ndarray
@@ -93,13 +95,13 @@ class Predictions(NamedTuple):
 
 def predict(events: np.ndarray, odds: np.ndarray, table_bits: int) -> Predictions:
     """Ask all predictors. The bit's place and the evidence of the two longest contexts choose the weight set."""
-    buckets, paths = _buckets(events, table_bits), _HALF_NODES[_halves(events)]
-    logits = np.ones((_INPUTS, len(events), 8), np.float32)
-    for predictor, own in enumerate(buckets):
-        logits[predictor] = odds.take(own[:, :, None] + paths).reshape(-1, 8)
-    evidence = (odds[buckets[-2]] * _LEVELS + odds[buckets[-1]]).astype(np.int64)
-    values = (events >> 32).astype(np.uint8)
-    return Predictions(logits, np.repeat(evidence, 4, axis=1) * 8 + np.arange(8), _BYTE_NODES[values], _BITS[values])
+    buckets, values = _buckets(events, table_bits), _values(events)
+    paths, logits = _HALF_NODES.take(values, axis=2), np.ones((_INPUTS, 8, len(events)), np.float32)
+    for own, row in zip(buckets, logits):
+        np.multiply(odds.take(own[:, None] + paths).reshape(8, -1), np.float32(1 / _STEPS_PER_LOGIT), out=row)
+    evidence = np.repeat(odds[buckets[-2]] * _LEVELS + odds[buckets[-1]], 4, axis=0)
+    gates = evidence * 8 + np.arange(8)[:, None]
+    return Predictions(logits, gates, _BYTE_NODES.take(values, axis=1), _BITS.take(values, axis=1))
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,7 @@ class Mixer:
         """The bits needed for each event."""
         refined, _, _ = self._refine(self._mix(predictions), predictions)
         against = (refined * (1 - 2 * predictions.bits)).clip(max=60)
-        return np.log1p(np.exp(against)).sum(axis=1, dtype=np.float64) / np.log(2)
+        return np.log1p(np.exp(against)).sum(axis=0, dtype=np.float64) / np.log(2)
 
     def gradient(self, predictions: Predictions) -> np.ndarray:
         """The slope of the coding cost; the weights answer for the mixed prediction, the map for the refined one."""
@@ -156,15 +158,14 @@ class Mixer:
 
 
 def _buckets(events: np.ndarray, table_bits: int) -> np.ndarray:
-    """By predictor, event and half of the byte, the first slot of its bucket."""
-    buckets = np.empty((len(_PREDICTORS), len(events), 2), np.int64)
-    for predictor, ((mask, halvings), first) in enumerate(zip(_PREDICTORS, table_bounds(table_bits))):
-        for half, known in enumerate((mask, mask | _HIGH_HALF)):
-            hashes = scramble(events & np.uint64(known), half) >> 64 - table_bits + halvings
-            buckets[predictor, :, half] = (hashes.view(np.int64) + first) * BUCKET_SLOTS
+    """By predictor, half of the byte and event, the first slot of its bucket."""
+    buckets = np.empty((len(_PREDICTORS), 2, len(events)), np.int64)
+    for own, (mask, halvings), first in zip(buckets, _PREDICTORS, table_bounds(table_bits)):
+        for row, known, multiplier in zip(own, (mask, mask | _HIGH_HALF), _HALF_MULTIPLIERS):
+            hashes = (events | ~np.uint64(known)) * np.uint64(multiplier) >> 64 - table_bits + halvings
+            np.multiply(hashes.view(np.int64) + first, BUCKET_SLOTS, out=row)
     return buckets
 
 
-def _halves(events: np.ndarray) -> np.ndarray:
-    values = (events >> 32).astype(np.uint8)
-    return np.stack([values >> 4, values & 15], axis=1)
+def _values(events: np.ndarray) -> np.ndarray:
+    return (events >> 32).view(np.int64) & 0xFF

@@ -9,10 +9,11 @@ update online, and whose weights are averaged. The tables have a fixed size, whi
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -30,8 +31,11 @@ _PAGE_SLOTS = 1 << 15
 _TASKS_PER_SUM = 1024
 _MIXER_SHARE = 32
 _STREAM_BYTES = 2 << 20
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _EVENTS_AT_ONCE = 4096
+_MEMORY_BITS = 21
+# Five bytes 0xFF in a row are no UTF-8.
+_NO_EVENT = 2**64 - 1
 _LEARNING_RATE = 0.04
 
 
@@ -53,7 +57,7 @@ def train_language_model(docs: DataFrame, table_bits: int = 20) -> LanguageModel
         raise ValueError("table_bits must be between 8 and 24.")
     rows = docs.select(F.xxhash64("doc_id", version()).alias("turn"), "text")
     is_late = F.pmod("turn", F.lit(_MIXER_SHARE)) == 0
-    early_counts = stored(_summed(_count(rows.where(~is_late), table_bits)), "context-counts")
+    early_counts = _summed(_count(rows.where(~is_late), table_bits))
     late = stored(rows.where(is_late), "mixer-texts")
     mixer = _learn_mixer(late, _odds(early_counts, table_bits), table_bits)
     all_counts = _summed(early_counts.unionByName(_count(late, table_bits)))
@@ -68,7 +72,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     have one of the three names. No rows give no rows.
     """
     odds = docs.sparkSession.sparkContext.broadcast(model.odds)
-    cost = per_text(partial(_cost, odds, Mixer(model.mixer), model.table_bits), "bits double, bytes long", _SLICE_BYTES)
+    cost = per_text(_Coder(odds, Mixer(model.mixer), model.table_bits), "bits double, bytes long")
     return docs.withColumn("bits", cost).withColumns(
         {
             "bits": F.col("bits.bits"),
@@ -78,14 +82,6 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _distinct_events(texts: Texts) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Most events recur within a slice, so only the distinct ones are modelled. Also, for each portion of the texts,
-    which of them occur in it and their bounds by text."""
-    events, bounds = zip(*map(events_of, texts.portions()))
-    coded = pa.chunked_array(events).dictionary_encode().chunks
-    return coded[-1].dictionary.to_numpy(), [chunk.indices.to_numpy() for chunk in coded], bounds
-
-
 def _count(docs: DataFrame, table_bits: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen = np.zeros(_page_count(table_bits) * _PAGE_SLOTS, np.uint32), 0
@@ -95,8 +91,8 @@ def _count(docs: DataFrame, table_bits: int) -> DataFrame:
             firsts = np.flatnonzero(run_starts(events))
             repeats = np.diff(firsts, append=len(events)).astype(np.uint32)
             for part in _steps(len(firsts)):
-                slots = context_mixing.slots_of(events[firsts[part]], table_bits)
-                np.add.at(table, slots.ravel(), np.broadcast_to(repeats[part, None], slots.shape).ravel())
+                for slots in context_mixing.slots_of(events[firsts[part]], table_bits):
+                    np.add.at(table, slots, repeats[part])
             if (seen := seen + len(events)) > 1 << 30:
                 yield from _pages(table)
                 table[:], seen = 0, 0
@@ -135,7 +131,7 @@ def _summed(pages: DataFrame) -> DataFrame:
     if pages.rdd.getNumPartitions() > _TASKS_PER_SUM:
         branches = pages.withColumn("branch", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
         pages = branches.repartition("page", "branch").sortWithinPartitions("page").mapInArrow(add, _PAGES)
-    return pages.repartition("page").sortWithinPartitions("page").mapInArrow(add, _PAGES)
+    return stored(pages.repartition("page").sortWithinPartitions("page").mapInArrow(add, _PAGES), "context-counts")
 
 
 def _odds(pages: DataFrame, table_bits: int) -> np.ndarray:
@@ -147,9 +143,9 @@ def _odds(pages: DataFrame, table_bits: int) -> np.ndarray:
                 converted.append(context_mixing.bucket_odds(dense).tobytes())
             yield pa.record_batch({"page": batch["page"], "odds": pa.array(converted, pa.binary())})
 
-    odds = np.zeros((_page_count(table_bits), _PAGE_SLOTS), np.float16)
+    odds = np.zeros((_page_count(table_bits), _PAGE_SLOTS), np.int16)
     for page, content in pages.mapInArrow(convert, "page int, odds binary").collect():
-        odds[page] = np.frombuffer(content, np.float16)
+        odds[page] = np.frombuffer(content, np.int16)
     return odds.ravel()
 
 
@@ -185,12 +181,32 @@ def _learn_mixer(docs: DataFrame, odds: np.ndarray, table_bits: int) -> np.ndarr
     return parameters
 
 
-def _cost(odds: Broadcast, mixer: Mixer, table_bits: int, texts: Texts) -> pa.Array:
-    events, occurrences, bounds = _distinct_events(texts)
-    costs = np.concatenate([mixer.cost(predict(events[part], odds.value, table_bits)) for part in _steps(len(events))])
-    bits = [np.add.reduceat(costs[found], edges[:-1]) for found, edges in zip(occurrences, bounds)]
-    sizes = [np.diff(edges) for edges in bounds]
-    return pa.StructArray.from_arrays([np.concatenate(bits), np.concatenate(sizes)], ["bits", "bytes"])
+class _Coder:
+    """Adds up the bits of texts. Most events recur, so a task remembers the cost of the latest one for each hash."""
+
+    def __init__(self, odds: Broadcast, mixer: Mixer, table_bits: int) -> None:
+        self.odds, self.mixer, self.table_bits = odds, mixer, table_bits
+
+    @cached_property
+    def _memory(self) -> np.ndarray:
+        return np.full(1 << _MEMORY_BITS, np.array((_NO_EVENT, 0), [("event", np.uint64), ("cost", np.float64)]))
+
+    def __call__(self, texts: Texts) -> pa.Array:
+        bits, sizes = [], []
+        for events, bounds in map(events_of, texts.portions()):
+            bits.append(np.add.reduceat(self._costs(events), bounds[:-1]))
+            sizes.append(np.diff(bounds))
+        return pa.StructArray.from_arrays([np.concatenate(bits), np.concatenate(sizes)], ["bits", "bytes"])
+
+    def _costs(self, events: np.ndarray) -> np.ndarray:
+        places = (events * np.uint64(0xD6E8FEB86659FD93) >> 64 - _MEMORY_BITS).view(np.int64)
+        known = self._memory.take(places)
+        if len(missed := np.flatnonzero(known["event"] != events)):
+            which, new = pd.factorize(events[missed])
+            costs = [self.mixer.cost(predict(new[part], self.odds.value, self.table_bits)) for part in _steps(len(new))]
+            known["event"][missed], known["cost"][missed] = new[which], np.concatenate(costs)[which]
+            self._memory[places[missed]] = known[missed]
+        return known["cost"]
 
 
 def _page_count(table_bits: int) -> int:

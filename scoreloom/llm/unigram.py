@@ -27,10 +27,9 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [texts.lower().word_strings(texts.words()) for _, texts in text_slices([batch])]
-            ends = pa.array([END] * len(batch), pa.large_string())
-            tokens, counts = pa.chunked_array([*words, ends]).value_counts().flatten()
-            yield pa.record_batch({"token": tokens.cast(pa.string()), "count": counts})
+            words = [_tokens(texts).values for _, texts in text_slices([batch])]
+            tokens, counts = pa.chunked_array([*words, [END] * len(batch)], pa.string()).value_counts().flatten()
+            yield pa.record_batch({"token": tokens, "count": counts})
 
     counted = docs.select("text").mapInArrow(count, "token string, count long")
     return stored(counted.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
@@ -84,16 +83,24 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, m
 
 
 def _look_up(frequent: Broadcast, smoothing: float, texts: Texts) -> pa.Array:
+    """Arrow hashes the frequent words anew for each call, so one call looks up the words of many portions."""
+    tokens = pa.chunked_array(map(_tokens, texts.portions()))
+    places = pc.index_in(pc.list_flatten(tokens), frequent.value["token"]).fill_null(-1).to_numpy()
+    weights = np.append(np.log10(frequent.value["count"].to_numpy() + smoothing), 0)
+    found = []
+    for words, own in zip(tokens.chunks, np.split(places, np.cumsum([len(words.values) for words in tokens.chunks]))):
+        bounds, missing = words.offsets.to_numpy().astype(np.int64), own < 0
+        rare_bounds = bounds_of(missing)[bounds]
+        columns = {
+            "words": np.diff(bounds),
+            "known": np.diff(bounds - rare_bounds),
+            "weight": np.bincount(words.value_parent_indices(), weights[own], len(words)).astype(np.float64),
+            "rare": lists(words.values.filter(missing), rare_bounds),
+        }
+        found.append(pa.record_batch(columns).to_struct_array())
+    return pa.concat_arrays(found)
+
+
+def _tokens(texts: Texts) -> pa.ListArray:
     words = texts.words()
-    tokens = texts.lower().word_strings(words)
-    places = pc.index_in(tokens, frequent.value["token"].cast(pa.large_string()))
-    missing = places.is_null().to_numpy(zero_copy_only=False)
-    weights = np.log10(frequent.value["count"].to_numpy() + smoothing)[places.drop_null().to_numpy()]
-    rare_bounds = bounds_of(missing)[words.bounds]
-    columns = {
-        "words": words.counts,
-        "known": words.counts - np.diff(rare_bounds),
-        "weight": np.bincount(words.owners[~missing], weights, len(texts)).astype(np.float64),
-        "rare": lists(tokens.filter(missing).cast(pa.string()), rare_bounds),
-    }
-    return pa.record_batch(columns).to_struct_array()
+    return lists(texts.lower().word_strings(words).cast(pa.string()), words.bounds)
