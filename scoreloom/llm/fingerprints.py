@@ -10,7 +10,8 @@ Everything is a built-in expression on a document's own row. Sketches are sparse
 follows the number of paragraphs and not the width of the tables.
 """
 
-from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +20,23 @@ from scoreloom.llm.frames import let, other_columns
 
 WIDTH = 8
 
+_PADDING = " \t\v\f\r"
 _TABLES = 3
 _FIELDS = ("cell", "count", "digest", "checksum")
-_CELLS = "array<struct<cell: long, count: long, digest: long, checksum: long>>"
 _GROWTH_BITS = 2
-_RETRIES = 14
+_RETRIES = 13
 _PEELING_ROUNDS = 24
 
 
 def paragraphs(text: Column) -> Column:
     """The lines of a text that are not blank, without the white space around them."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
-    return F.array_remove(lines, "")
+
+    def trimmed(line: Column) -> Column:
+        # Spark walks through the whole line to trim a set of characters, so most lines are spared that.
+        is_padded = reduce(or_, map(line.endswith, _PADDING), F.ascii(line) <= ord(" "))
+        return F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
+
+    return F.array_remove(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), trimmed), "")
 
 
 def describe(text: Column, width: int = WIDTH) -> Column:
@@ -96,8 +102,13 @@ def compare_versions(rows: DataFrame, versions: dict[str, str], text: str = "tex
         F.transform(F.array(text, *versions.values()), lambda one: describe(one, width)).alias("all"),
     )
     own, others = F.col("all")[0], F.slice("all", 2, len(versions))
-    outcomes = F.transform(others, lambda one: difference(own, one, width).withField("fingerprint", one["fingerprint"]))
-    compared = described.select("row", own["fingerprint"].alias("fingerprint"), outcomes.alias("outcomes"))
+
+    def outcome(other: Column) -> Column:
+        return let(difference(own, other, width), lambda found: found.withField("fingerprint", other["fingerprint"]))
+
+    # Through a generator, the outcomes are computed once, however many of their fields are read later.
+    outcomes = F.explode(F.array(F.transform(others, outcome))).alias("outcomes")
+    compared = described.select("row", own["fingerprint"].alias("fingerprint"), outcomes)
     return compared.select(
         "row.*", "fingerprint", *[F.col("outcomes")[place].alias(name) for place, name in enumerate(versions)]
     )
@@ -112,16 +123,18 @@ def _cell(*values: Column) -> Column:
     return F.struct(*[value.cast("long").alias(name) for name, value in zip(_FIELDS, values)])
 
 
-def _entries(digest: Column, count: Column, width: Column) -> Column:
-    """What adding a digest `count` times puts into each table."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(_TABLES - 1)),
-        lambda table: _cell(table * width + F.pmod(F.xxhash64(table, digest), width), count, digest, F.hash(digest)),
-    )
+def _entries(digests: Column, count: int, width: Column) -> Column:
+    """What adding each digest `count` times puts into the tables."""
+
+    def entry(table: Column, digest: Column) -> Column:
+        return _cell(table * width + F.pmod(F.xxhash64(table, digest), width), F.lit(count), digest, F.hash(digest))
+
+    tables = F.lit(list(range(_TABLES)))
+    return F.flatten(F.transform(tables, lambda table: F.transform(digests, lambda digest: entry(table, digest))))
 
 
 def _sketch(digests: Column, width: Column) -> Column:
-    return _combined(F.flatten(F.transform(digests, lambda digest: _entries(digest, F.lit(1), width))))
+    return _combined(_entries(digests, 1, width))
 
 
 def _subtract(old: Column, new: Column) -> Column:
@@ -132,58 +145,58 @@ def _subtract(old: Column, new: Column) -> Column:
 def _combined(entries: Column) -> Column:
     """Add up the entries of each cell, and drop the cells that cancel out."""
 
-    def add(cell: Column, entry: Column) -> Column:
-        mixed = [cell[name].bitwiseXOR(entry[name]) for name in ("digest", "checksum")]
-        return _cell(cell["cell"], cell["count"] + entry["count"], *mixed)
+    def sorted_keys(bound: Column) -> Column:
+        return F.sort_array(F.transform(bound, lambda entry, place: F.shiftleft(entry["cell"], 32) + place))
 
-    cells = _by_run(F.sort_array(entries), lambda first, rest: F.aggregate(rest, first, add))
+    cells = let(entries, lambda bound: let(sorted_keys(bound), lambda keys: _sums_of_runs(bound, keys)))
     return F.filter(cells, lambda cell: (cell["count"] != 0) | (cell["digest"] != 0) | (cell["checksum"] != 0))
 
 
-def _by_run(entries: Column, function: Callable[[Column, Column], Column]) -> Column:
-    """`function(first, rest)` for each run of entries with the same cell."""
+def _sums_of_runs(entries: Column, keys: Column) -> Column:
+    """The sorted `keys` hold a cell in their high half and the place of one of its entries in their low half."""
 
-    def runs(ordered: Column) -> Column:
-        opening = F.transform(ordered, lambda entry, i: F.when(~entry["cell"].eqNullSafe(F.get(ordered, i - 1)["cell"]), i))
+    def entry(rank: Column) -> Column:
+        return F.get(entries, F.get(keys, rank).bitwiseAND(0xFFFFFFFF).cast("int"))
 
-        def apply(starts: Column) -> Column:
-            def one(start: Column, i: Column) -> Column:
-                end = F.coalesce(F.get(starts, i + 1), F.size(ordered))
-                return function(ordered[start], F.slice(ordered, start + 2, end - start - 1))
+    def add(cell: Column, rank: Column) -> Column:
+        mixed = [cell[name].bitwiseXOR(entry(rank)[name]) for name in ("digest", "checksum")]
+        return _cell(cell["cell"], cell["count"] + entry(rank)["count"], *mixed)
 
-            return F.transform(starts, one)
+    def opens_run(key: Column, rank: Column) -> Column:
+        return F.when((rank == 0) | (F.shiftright(key.bitwiseXOR(F.get(keys, rank - 1)), 32) != 0), rank)
 
-        return let(F.array_compact(opening), apply)
+    def sums(starts: Column) -> Column:
+        def total(start: Column, run: Column) -> Column:
+            last = F.coalesce(F.get(starts, run + 1), F.size(keys)) - 1
+            several = F.aggregate(F.sequence(start + 1, last), entry(start), add)
+            return F.when(last == start, entry(start)).otherwise(several)
 
-    return let(entries, runs)
+        return F.transform(starts, total)
+
+    return let(F.array_compact(F.transform(keys, opens_run)), sums)
 
 
 def _peel(cells: Column, width: Column) -> Column:
     """Take out the digests of all pure cells, round after round, until none is pure."""
 
-    def is_pure(cell: Column) -> Column:
-        return (F.abs(cell["count"]) == 1) & (F.hash(cell["digest"]) == cell["checksum"])
+    def state(left: Column, removed: Column, added: Column, goes_on: Column) -> Column:
+        return F.struct(left.alias("left"), removed.alias("removed"), added.alias("added"), goes_on.alias("goes_on"))
 
-    def state(left: Column, found: Column) -> Column:
-        return F.struct(left.alias("left"), found.alias("found"))
+    def alone(left: Column, count: int) -> Column:
+        pure = F.filter(left, lambda cell: (cell["count"] == count) & (F.hash(cell["digest"]) == cell["checksum"]))
+        return F.array_distinct(pure["digest"])
 
     def peel_round(now: Column, _: Column) -> Column:
-        def take_out(pure: Column) -> Column:
-            undone = F.flatten(F.transform(pure, lambda cell: _entries(cell["digest"], -cell["count"], width)))
-            return state(_combined(F.concat(now["left"], undone)), F.concat(now["found"], pure))
+        def take_out(found: Column) -> Column:
+            left = _combined(F.concat(now["left"], _entries(found[0], -1, width), _entries(found[1], 1, width)))
+            progressed = F.size(found[0]) + F.size(found[1]) > 0
+            return state(left, F.concat(now["removed"], found[0]), F.concat(now["added"], found[1]), progressed)
 
-        # A digest may be alone in several cells at once; keyed by the digest, those form one run.
-        by_digest = F.transform(F.filter(now["left"], is_pure), lambda cell: cell.withField("cell", cell["digest"]))
-        pure = _by_run(F.sort_array(by_digest), lambda first, _: first)
-        return F.when(F.exists(now["left"], is_pure), let(pure, take_out)).otherwise(now)
+        return F.when(now["goes_on"], let(F.array(alone(now["left"], 1), alone(now["left"], -1)), take_out)).otherwise(now)
 
     def outcome(end: Column) -> Column:
-        return F.struct(
-            F.filter(end["found"], lambda cell: cell["count"] > 0)["digest"].alias("removed"),
-            F.filter(end["found"], lambda cell: cell["count"] < 0)["digest"].alias("added"),
-            (F.size(end["left"]) == 0).alias("complete"),
-            width.alias("width"),
-        )
-
-    rounds = F.sequence(F.lit(1), F.lit(_PEELING_ROUNDS))
-    return F.aggregate(rounds, state(cells, F.array().cast(_CELLS)), peel_round, outcome)
+        complete = (F.size(end["left"]) == 0).alias("complete")
+        return F.struct(end["removed"].alias("removed"), end["added"].alias("added"), complete, width.alias("width"))
+
+    none = F.array().cast("array<long>")
+    return F.aggregate(F.lit(list(range(_PEELING_ROUNDS))), state(cells, none, none, F.lit(True)), peel_round, outcome)

@@ -18,7 +18,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once; inside a lambda, Spark would compute it again for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, lambda bound: body(bound))
 
 
 def version() -> Column:
