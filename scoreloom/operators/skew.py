@@ -1,5 +1,6 @@
 """Joins and ordered computations that stay parallel when one key holds a large share of all rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from scoreloom.session import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.scoreloom.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 200_000
+# A smaller range would cost more in scheduling than it saves.
+_MIN_RANGE_ROWS = 1000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -99,7 +102,9 @@ class Ordering:
     def _running_total_by_range(
         self, rows: DataFrame, amount: Column, name: str, total: str | None = None
     ) -> DataFrame:
-        n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spark, n_rows = rows.sparkSession, (rows if self.sized_by is None else self.sized_by).count()
+        needed = math.ceil(n_rows / max(max_group_rows(spark), _MIN_RANGE_ROWS))
+        n_ranges = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
         ranged = rows.repartitionByRange(n_ranges, *self.group, *self.order).withColumns(
             {"_piece": F.struct(F.spark_partition_id().alias("_range"), *self.group), "_amount": amount}
         )

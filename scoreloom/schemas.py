@@ -10,9 +10,13 @@ from pyspark.sql.types import StructType
 class TableSpec:
     """Name, columns and layout of one table.
 
-    `columns` is DDL in which NOT NULL marks the required columns. `partition` names a date column;
-    with `dated_by`, writers derive it as the UTC day of that timestamp, or its month if `monthly`. Files
-    are sorted by `sort_by`, so that Parquet statistics can skip most rows when one key is looked up.
+    `columns` is DDL in which NOT NULL marks the required columns. `partition` names a column that writers derive, if
+    `dated_by` is given, as the UTC day of that timestamp (its month if `monthly`), or, if `bucketed_by` is, as a hash
+    bucket of that column. Files are sorted by `sort_by`, so that Parquet statistics can skip most rows when one key is
+    looked up.
+
+    A table with a `log_key` is a log of changes: rows are only ever appended, and of those with equal key columns the
+    newest counts.
     """
 
     name: str
@@ -20,7 +24,9 @@ class TableSpec:
     partition: str | None = None
     dated_by: str | None = None
     monthly: bool = False
+    bucketed_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    log_key: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -59,7 +65,9 @@ TOOL_DATA = TableSpec("tool_data", "data_file string NOT NULL, content string NO
 EVAL_EXAMPLES = TableSpec(
     "eval_examples",
     f"""record_id bigint NOT NULL, set_id bigint NOT NULL, ordinal bigint NOT NULL,
-    agent_name string NOT NULL, messages {MESSAGES}, spec {SPEC}, tags {TAGS}""",
+    agent_name string NOT NULL, messages {MESSAGES}, spec {SPEC}, tags {TAGS}, set_bucket int""",
+    partition="set_bucket",
+    bucketed_by="set_id",
     sort_by=("set_id", "ordinal"),
 )
 EVAL_SET_LINES = TableSpec(
@@ -72,7 +80,9 @@ TRACKING_RUNS = TableSpec(
     "tracking_runs",
     """run_id string NOT NULL, agent_name string NOT NULL, set_id bigint, run_source string NOT NULL,
     triggered_by string, git_sha string, dry_run boolean NOT NULL, tag_args array<string>,
-    started_at timestamp NOT NULL, finished_at timestamp""",
+    started_at timestamp NOT NULL, finished_at timestamp, start_date date""",
+    partition="start_date",
+    dated_by="started_at",
 )
 TRACES = TableSpec(
     "traces",
@@ -87,12 +97,31 @@ ENDPOINT_CALLS = TableSpec(
     "endpoint_calls",
     f"""call_id bigint NOT NULL, run_id string NOT NULL, ordinal bigint NOT NULL, agent_name string NOT NULL,
     attempt int NOT NULL, sent_at timestamp NOT NULL, messages {MESSAGES}, status int, latency_ms double,
-    body string""",
+    body string, sent_date date""",
+    partition="sent_date",
+    dated_by="sent_at",
+    sort_by=("run_id",),
 )
 JUDGE_REPLIES = TableSpec(
     "judge_replies",
     """reply_id bigint NOT NULL, run_id string NOT NULL, ordinal bigint NOT NULL, judge string NOT NULL,
-    verdict string, rationale string, replied_at timestamp NOT NULL""",
+    verdict string, rationale string, replied_at timestamp NOT NULL, reply_date date""",
+    partition="reply_date",
+    dated_by="replied_at",
+    sort_by=("run_id",),
+)
+ENDPOINT_REPLAYS = TableSpec(
+    "endpoint_replays",
+    """replay_id bigint NOT NULL, record_id bigint NOT NULL, attempt int NOT NULL, status int, latency_ms double,
+    body string""",
+)
+JUDGE_REPLAYS = TableSpec(
+    "judge_replays",
+    "replay_id bigint NOT NULL, judge string NOT NULL, prompt_key string NOT NULL, verdict string, rationale string",
+)
+GATE_LIMITS = TableSpec(
+    "gate_limits",
+    "min_pass_rate double NOT NULL, max_p90_latency_ms double NOT NULL, max_avg_cost_usd double NOT NULL",
 )
 
 EVAL_RUNS = TableSpec(
@@ -148,6 +177,9 @@ TABLES = {
         TRACES,
         ENDPOINT_CALLS,
         JUDGE_REPLIES,
+        ENDPOINT_REPLAYS,
+        JUDGE_REPLAYS,
+        GATE_LIMITS,
         *HISTORY,
         QUARANTINE,
         REJECTED_LINES,

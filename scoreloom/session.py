@@ -10,39 +10,35 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_DEFAULTS = {
-    # JSON with a repeated key is still JSON; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Scoring a row and opening a partition's file cost far more than their bytes suggest.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # The JVM never compiles a generated method larger than this, and would interpret it for every row.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A cached micro-batch gets as many partitions as its size calls for.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
-# On one machine, listing a folder is quicker than starting a task for it, and opening a file is cheap.
-_LOCAL_DEFAULTS = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.sql.files.openCostInBytes": "512k",
-}
+# JSON with a repeated key is still JSON; its last value counts. Results depend on this, and on no other setting.
+_DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 _NEW_SESSION = {
     "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles a generated method larger than this, and would interpret it for every row.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One evaluation generates more classes than the default 100, which a stream would recompile every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A cached micro-batch gets as many partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 _NEW_LOCAL_SESSION = {
     "spark.sql.shuffle.partitions": "8",
+    # On one machine tables are small, yet scoring their rows is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Listing a folder is quicker than starting a task for it, and opening a file is cheap.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session; without `master`, the cluster and its sizing come from spark-submit."""
+    """The running session, or else a new, tuned one; without `master`, cluster and sizing come from spark-submit."""
     if active := SparkSession.getActiveSession():
         return configure(active)
     chosen = dict(_NEW_SESSION)
@@ -52,10 +48,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's few SQL settings, except those for which the session has a value of its own."""
-    for key, value in (_DEFAULTS | (_LOCAL_DEFAULTS if _is_local(spark.sparkContext.master) else {})).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Let the session read JSON with repeated keys, unless it has decided that itself. Its tuning is left alone."""
+    if spark.conf.get(_DUPLICATE_JSON_KEYS, None) is None:
+        spark.conf.set(_DUPLICATE_JSON_KEYS, "true")
     return spark
 
 
@@ -83,6 +78,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: Spark then knows the rows' true size, and reads single columns."""
+    path = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Their lineage is kept, so lost parts are computed again."""

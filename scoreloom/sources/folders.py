@@ -1,14 +1,18 @@
 """Folders on the cluster's file system, and replacing their content without ever losing it."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+_STAMP = "%Y%m%dT%H%M%S"
+_VERSION_NAME = re.compile(r"(\d{8}T\d{6})-[0-9a-f]{8}")
+
 
 class FileSystem:
-    """The few Hadoop file system calls that the library needs. None of them erases anything."""
+    """The few Hadoop file system calls that the library needs."""
 
     def __init__(self, spark: SparkSession, any_path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -17,19 +21,26 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def is_file_below(self, path: str, n_bytes: int) -> bool:
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, as the catalog spells it."""
         location = self._path(path)
-        return self._files.isFile(location) and self._files.getFileStatus(location).getLen() < n_bytes
+        return location.makeQualified(self._files.getUri(), self._files.getWorkingDirectory()).toString()
+
+    def erase(self, path: str) -> None:
+        self._files.delete(self._path(path), True)
 
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
-    def partition_folders(self, path: str) -> list[str]:
-        """The names of the `column=value` folders directly below a path."""
+    def names(self, path: str) -> list[str]:
+        """The sorted names of all that lies directly below a path."""
         if not self.exists(path):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path(path)))
-        return sorted(name for name in names if "=" in name)
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(path)))
+
+    def partition_folders(self, path: str) -> list[str]:
+        """The names of the `column=value` folders directly below a path."""
+        return [name for name in self.names(path) if "=" in name]
 
     def move(self, source: str, target: str) -> None:
         if not self._files.rename(self._path(source), self._path(target)):
@@ -81,6 +92,10 @@ class VersionedFolder:
             located.setdefault(homes[name], []).append(f"{homes[name]}/{name}")
         return located
 
+    def all_versions(self) -> list[str]:
+        """The current folder, and those of all past and pending replacements."""
+        return [self.path, *(f"{self._versions}/{version}" for version in self.files.names(self._versions))]
+
     def replace(self, write: Callable[[str], None]) -> None:
         """Replace all content with what `write` puts at the path it is given."""
         stage = self._new_version()
@@ -123,4 +138,21 @@ class VersionedFolder:
         self.files.move(staged, live)
 
     def _new_version(self) -> str:
-        return f"{self._versions}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return f"{self._versions}/{datetime.now(UTC):{_STAMP}}-{uuid.uuid4().hex[:8]}"
+
+
+def superseded_versions(spark: SparkSession, parent: str, retention: timedelta) -> list[str]:
+    """The `previous` folders of the replacements below `parent` that finished at least `retention` ago.
+
+    Only a finished replacement has both a time in its name and such a folder, so nothing live, pending or still being
+    written is among them.
+    """
+    files, versions = FileSystem(spark, parent), f"{parent}/_versions"
+    latest = f"{datetime.now(UTC) - retention:{_STAMP}}"
+    candidates = (
+        f"{versions}/{name}/{version}/previous"
+        for name in files.names(versions)
+        for version in files.names(f"{versions}/{name}")
+        if (stamped := _VERSION_NAME.fullmatch(version)) and stamped[1] <= latest
+    )
+    return list(filter(files.exists, candidates))

@@ -5,36 +5,52 @@ import json
 import logging
 import secrets
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructField
+from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
 from scoreloom import session
 from scoreloom.functions.dates import utc_date, utc_month
 from scoreloom.functions.numbers import whole_number
 from scoreloom.operators.sieve import Sieve
-from scoreloom.operators.skew import lookup
+from scoreloom.operators.skew import first_rows, lookup
 from scoreloom.schemas import TABLES, TableSpec
-from scoreloom.sources.folders import VersionedFolder
+from scoreloom.sources.folders import FileSystem, VersionedFolder, superseded_versions
 
-# Values of a table's partition column. The calendar bounds their number.
-Dates = Sequence[date | None]
+# Values of a table's partition column. The calendar, or the number of buckets, bounds how many there are.
+Partitions = Sequence[date | int | None]
+
+BUCKETS = 32
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_FILE_BYTES = 64 << 20
+# What a log of changes stores beside its declared columns.
+_LOG_COLUMNS = "batch_id bigint, logged_at timestamp, withdrawn boolean"
 _STREAM_OPTIONS = {
     "recursiveFileLookup": True,
     # By default Spark skips a file that is a week older than the newest, however late it is delivered.
     "maxFileAge": "36500d",
-    # A listed file disappears when its partition is rewritten; its remaining rows then arrive in a new one.
-    "ignoreMissingFiles": True,
 }
 
 _log = logging.getLogger(__name__)
 
 
+class Extent(NamedTuple):
+    """The partitions of some rows, and the range of one of their timestamps in microseconds."""
+
+    partitions: Partitions
+    first: int
+    last: int
+
+    def covers(self, timestamp: str, margin: timedelta = timedelta()) -> Column:
+        """Whether a timestamp column is in the range. Parquet statistics then rule out the files of other times."""
+        slack = margin // timedelta(microseconds=1)
+        first, last = (F.timestamp_micros(F.lit(end)) for end in (self.first - slack, self.last + slack))
+        return F.col(timestamp).between(first, last)
+
+
 class Table:
     """One table at `<folder>/<name>.parquet`.
 
@@ -46,6 +62,8 @@ class Table:
         self.spec = spec
         self._folder = VersionedFolder(spark, folder, f"{spec.name}.parquet")
         self._definition = f"{folder}/_definitions/{spec.name}.json"
+        self._names = f"{folder}/_definitions/{spec.name}.names"
+        self._stored_columns = f"{spec.columns}, {_LOG_COLUMNS}" if spec.log_key else spec.columns
 
     @property
     def path(self) -> str:
@@ -74,46 +92,52 @@ class Table:
         """The definition with which the table was created."""
         return TableSpec(self.spec.name, **json.loads(self._folder.files.read_text(self._definition)))
 
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """All rows, or those of some partitions; the files of the others are not even listed."""
-        wanted = self._partition_folders(dates) if self.spec.partition and dates is not None else None
-        parts = [
-            self._reader().parquet(base) if paths == [base] else self._reader().option("basePath", base).parquet(*paths)
-            for base, paths in self._folder.locate(wanted).items()
-        ]
-        return functools.reduce(DataFrame.unionByName, parts) if parts else self._reader().parquet().limit(0)
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The current rows, or those of some partitions; the files of the others are not even listed."""
+        rows = self._read_files(partitions)
+        return self._newest(rows).select(self.spec.schema.names) if self.spec.log_key else rows
+
+    def read_all_versions(self) -> DataFrame:
+        """The rows of every file that is still kept for the table, superseded or not, without partition values."""
+        return self._reader().option("recursiveFileLookup", True).parquet(*self._folder.all_versions())
 
-    def read_spread(self) -> DataFrame:
-        """All rows, for costly work on each: a table that is one small file would get a single task."""
-        if self._folder.files.is_file_below(self.path, _SMALL_FILE_BYTES):
-            return self.read().repartition(self.spark.sparkContext.defaultParallelism)
-        return self.read()
+    def read_from(self, day: date) -> DataFrame:
+        """The rows of the partitions from `day` on; all rows, if another tool wrote the table without partitions."""
+        column = F.col(self.spec.partition)
+        return self.read().where(column.isNull() | (column >= day))
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of the table's present and future files, without its partition column."""
+        """The rows of the table's present and future files, without its partition column.
+
+        When the library rewrites a partition, a listed file disappears and its remaining rows arrive in a new one. In a
+        table of another tool, a missing file is an error.
+        """
         reader = self.spark.readStream.schema(self.spec.columns).options(**_STREAM_OPTIONS)
+        reader = reader.option("ignoreMissingFiles", self._folder.files.exists(self._definition))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Spark streams from a single file only if it is named by a pattern.
         parent, name = self.path.rsplit("/", 1)
         return reader.parquet(f"{parent}/{{{name}}}").drop(*self._partition_columns)
 
-    def dates(self) -> Dates:
+    def partitions(self) -> Partitions:
         """The partitions that a prepared, partitioned table has."""
         values = (name.partition("=")[2] for name in self._folder.files.partition_folders(self.path))
-        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+        parse = int if self.spec.bucketed_by else date.fromisoformat
+        return [None if value == _NULL_PARTITION else parse(value) for value in values]
 
-    def dates_of(self, rows: DataFrame) -> Dates:
+    def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that these rows belong to. A table without partitions has just one, None."""
         return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
 
-    def falls_on(self, dates: Dates) -> Column:
+    def falls_on(self, partitions: Partitions) -> Column:
         """Whether a row lies in one of these partitions."""
-        if not self.spec.partition or not dates:
-            return F.lit(bool(dates))
-        listed = ", ".join(f"DATE '{value}'" if value else "NULL" for value in dates)
+        if not self.spec.partition or not partitions:
+            return F.lit(bool(partitions))
+        literal = "{}" if self.spec.bucketed_by else "DATE '{}'"
+        listed = ", ".join("NULL" if value is None else literal.format(value) for value in partitions)
         column = self.spec.partition
-        return F.expr(f"IF({column} IS NULL, {None in dates}, ({column} IN ({listed})) IS TRUE)")
+        return F.expr(f"IF({column} IS NULL, {None in partitions}, ({column} IN ({listed})) IS TRUE)")
 
     def missing_required(self) -> Column:
         """The name of the first required column that is null in a row; null if the row is complete."""
@@ -133,69 +157,132 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. A null in a required column fails the write and adds nothing."""
         self._write(self.arrange(self._conform(rows)), self.path)
+        self._refresh_names()
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> Dates:
-        """Add the rows whose key is not yet in their partition; returns the partitions of all, new or not."""
-        dates = self.dates_of(rows)
-        if dates and self._may_hold_rows(dates):
+    def append_new(self, rows: DataFrame, key: Sequence[str], timestamp: str | None = None) -> Extent:
+        """Add the rows whose key is not yet in their partition; returns the extent of all, new or not.
+
+        If equal keys have an equal `timestamp`, only the files that overlap the rows in time are searched.
+        """
+        extent = self.extent_of(rows, timestamp)
+        if extent.partitions and self._may_hold_rows(extent.partitions):
+            stored = self.read(extent.partitions).where(extent.covers(timestamp) if timestamp else F.lit(True))
             # Sifting the stored keys first lets Spark broadcast a small batch rather than shuffle whole days.
-            known = self.read(dates).select(*key).join(rows.select(*key), list(key), "left_semi")
+            known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
             self.append(rows.join(known, list(key), "left_anti"))
-        elif dates:
+        elif extent.partitions:
             self.append(rows)
-        return dates
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows; `rows` may be computed from the table itself."""
-        self._folder.replace(functools.partial(self._write, self.arrange(self._conform(rows))))
+        return extent
+
+    def extent_of(self, rows: DataFrame, timestamp: str | None = None) -> Extent:
+        """Where in the table, and when, these rows lie."""
+        time = F.unix_micros(timestamp) if timestamp else F.lit(0)
+        found = rows.groupBy(self._partition_value()).agg(F.min(time), F.max(time)).collect()
+        partitions, firsts, lasts = zip(*found) if found else ((), [0], [0])
+        return Extent(list(partitions), min(firsts), max(lasts))
+
+    def log_changes(self, rows: DataFrame, batch_id: int) -> None:
+        """Append new versions of rows to a log; those marked `withdrawn` cease to exist. A repeat does no harm."""
+        self.append(rows.withColumns({"batch_id": F.lit(batch_id), "logged_at": F.current_timestamp()}))
+
+    def compact(self) -> None:
+        """Rewrite the partitions of a log that hold outdated or withdrawn rows without them."""
+        outdated = F.expr("count(*) > 1 OR bool_or(withdrawn)").alias("outdated")
+        keys = self._read_files().groupBy(self.spec.partition, *self.spec.log_key).agg(outdated).where("outdated")
+        if stale := [row[0] for row in keys.select(self.spec.partition).distinct().collect()]:
+            self.overwrite(self._newest(self._read_files(stale)), stale)
+
+    def overwrite(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Replace all rows, or those of some partitions, in one step; `rows` may be computed from the table itself."""
+        write = functools.partial(self._write, self.arrange(self._conform(rows)))
+        if self.spec.partition and partitions is not None:
+            self._folder.replace_partitions(write, emptied=self._partition_folders(partitions))
+        else:
+            self._folder.replace(write)
+        self._refresh_names()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> Dates:
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> Partitions:
         """Store rows in place of those with the same key in the same partitions, which are returned."""
-        if dates := self.dates_of(rows):
-            self.replace(rows.select(*key), rows, dates)
-        return dates
+        if partitions := self.partitions_of(rows):
+            self.replace(rows.select(*key), rows, partitions)
+        return partitions
 
-    def replace(self, keys: DataFrame, rows: DataFrame, dates: Dates | None = None, arranged: bool = False) -> None:
-        """Store `rows` in place of those that match `keys`, which are sought on `dates` or everywhere.
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, partitions: Partitions | None = None, arranged: bool = False
+    ) -> None:
+        """Store `rows` in place of those that match `keys`, which are sought on `partitions` or everywhere.
 
         Only the partitions that hold a match are written again; rows of the others are appended, without
         a further shuffle if they are `arranged` already.
         """
         incoming = self._conform(rows)
-        stale = self._dates_matching(keys, dates)
+        stale = self._partitions_matching(keys, partitions)
         if stale:
             self._rewrite(stale, keys, incoming.where(self.falls_on(stale)))
         if self.spec.partition or not stale:
             others = incoming.where(~self.falls_on(stale))
             self._write(others if arranged else self.arrange(others), self.path)
+            self._refresh_names()
 
     def delete(self, keys: DataFrame) -> None:
         """Take out the rows that equal a row of `keys` in all its columns, rewriting only their partitions."""
-        if stale := self._dates_matching(keys):
+        if stale := self._partitions_matching(keys):
             self._rewrite(stale, keys)
 
-    def _may_hold_rows(self, dates: Dates | None) -> bool:
+    def register(self, namespace: str) -> None:
+        """Name the table in the session's catalog, as an external one that every change of the table refreshes."""
+        name, files = f"{namespace}.{self.spec.name}", self._folder.files
+        self.prepare()
+        if not self.spark.catalog.tableExists(name):
+            columns = self.spec.columns.replace(" NOT NULL", "")
+            layout = f"PARTITIONED BY ({self.spec.partition})" if self.spec.partition else ""
+            location = files.qualified(self.path).replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
+        described = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect())
+        if files.qualified(described.get("Location", "/")) != files.qualified(self.path):
+            raise ValueError(f"{name} already names something else.")
+        files.make_folder(f"{self._names}/name={name}")
+        self._refresh_names()
+
+    def _refresh_names(self) -> None:
+        for entry in self._folder.files.partition_folders(self._names):
+            if self.spark.catalog.tableExists(name := entry.removeprefix("name=")):
+                if self.spec.partition:
+                    self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+                self.spark.catalog.refreshTable(name)
+
+    def _read_files(self, partitions: Partitions | None = None) -> DataFrame:
+        wanted = self._partition_folders(partitions) if self.spec.partition and partitions is not None else None
+        parts = [
+            self._reader().parquet(base) if paths == [base] else self._reader().option("basePath", base).parquet(*paths)
+            for base, paths in self._folder.locate(wanted).items()
+        ]
+        return functools.reduce(DataFrame.unionByName, parts) if parts else self._reader().parquet().limit(0)
+
+    def _newest(self, logged: DataFrame) -> DataFrame:
+        newest_first = [F.desc("batch_id"), F.desc("logged_at")]
+        newest = first_rows(logged, [self.spec.partition, *self.spec.log_key], newest_first)
+        return newest.where("withdrawn IS NOT TRUE")
+
+    def _may_hold_rows(self, partitions: Partitions | None) -> bool:
         """A look at the folder names that often saves a Spark job."""
         if not self.spec.partition:
             return True
-        return any(dates is None or value in dates for value in self.dates())
+        return any(partitions is None or value in partitions for value in self.partitions())
 
-    def _dates_matching(self, keys: DataFrame, dates: Dates | None = None) -> Dates:
-        if not self._may_hold_rows(dates):
+    def _partitions_matching(self, keys: DataFrame, partitions: Partitions | None = None) -> Partitions:
+        if not self._may_hold_rows(partitions):
             return []
-        stored_keys = self.read(dates).select(*keys.columns, self._partition_value().alias("_date")).distinct()
+        partition = self._partition_value().alias("_partition")
+        stored_keys = self.read(partitions).select(*keys.columns, partition).distinct()
         matches = lookup(stored_keys, keys, keys.columns, "left_semi")
-        return [row[0] for row in matches.select("_date").distinct().collect()]
+        return [row[0] for row in matches.select("_partition").distinct().collect()]
 
-    def _rewrite(self, dates: Dates, without: DataFrame, added: DataFrame | None = None) -> None:
-        _log.info("Rewriting %d partition(s) of %s.", len(dates), self.path)
-        stored = self.read(dates)
+    def _rewrite(self, partitions: Partitions, without: DataFrame, added: DataFrame | None = None) -> None:
+        _log.info("Rewriting %d partition(s) of %s.", len(partitions), self.path)
+        stored = self.read(partitions)
         content = lookup(stored, Sieve(without).keys, without.columns, "left_anti").select(stored.columns)
-        write = functools.partial(self._write, self.arrange(content if added is None else content.unionByName(added)))
-        if self.spec.partition:
-            self._folder.replace_partitions(write, emptied=self._partition_folders(dates))
-        else:
-            self._folder.replace(write)
+        self.overwrite(content if added is None else content.unionByName(added), partitions)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         # Under the default attempt number, the commit would also publish the finished tasks of a killed job.
@@ -204,10 +291,11 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Bring rows to the table's columns and types. NaN and absent optional columns become null."""
-        if self.spec.dated_by:
+        if self.spec.dated_by or self.spec.bucketed_by:
             rows = rows.withColumn(self.spec.partition, self._partition_value())
         given = {field.name: field for field in rows.schema}
-        return rows.select([self._conformed(field, given.get(field.name)) for field in self.spec.schema])
+        fields = StructType.fromDDL(self._stored_columns) if self.spec.log_key else self.spec.schema
+        return rows.select([self._conformed(field, given.get(field.name)) for field in fields])
 
     def _conformed(self, field: StructField, given: StructField | None) -> Column:
         name, target = field.name, field.dataType.simpleString()
@@ -223,7 +311,7 @@ class Table:
         return value.alias(name)
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self.spec.columns)
+        return self.spark.read.schema(self._stored_columns)
 
     @property
     def _partition_columns(self) -> list[str]:
@@ -232,10 +320,12 @@ class Table:
     def _partition_value(self) -> Column:
         if self.spec.dated_by:
             return utc_month(self.spec.dated_by) if self.spec.monthly else utc_date(self.spec.dated_by)
+        if self.spec.bucketed_by:
+            return F.expr(f"pmod(hash(bigint({self.spec.bucketed_by})), {BUCKETS})")
         return F.col(self.spec.partition) if self.spec.partition else F.lit(None)
 
-    def _partition_folders(self, dates: Dates) -> list[str]:
-        return [f"{self.spec.partition}={value or _NULL_PARTITION}" for value in dates]
+    def _partition_folders(self, partitions: Partitions) -> list[str]:
+        return [f"{self.spec.partition}={_NULL_PARTITION if value is None else value}" for value in partitions]
 
 
 class Store:
@@ -245,10 +335,10 @@ class Store:
         self.spark = session.configure(spark)
         self.folder = str(folder).rstrip("/")
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
+    @staticmethod
+    def scratch(spark: SparkSession, purpose: str) -> "ScratchStore":
         """A new, empty store in the shared work folder."""
-        return cls(spark, session.work_folder(spark, purpose))
+        return ScratchStore(spark, purpose)
 
     def table(self, table: TableSpec | str) -> Table:
         """A table by its definition, or one of the standard tables by name."""
@@ -263,6 +353,10 @@ class Store:
             if table.exists():
                 table.read().createOrReplaceTempView(table.spec.name)
 
+    def superseded(self, retention: timedelta) -> list[str]:
+        """The folders whose rows were replaced or deleted at least `retention` ago. No table needs them any more."""
+        return superseded_versions(self.spark, self.folder, retention)
+
     def load_from(self, source: "Store", specs: Iterable[TableSpec]) -> "Store":
         """Append all rows of these tables from another store, creating the tables as needed."""
 
@@ -271,3 +365,16 @@ class Store:
 
         session.concurrently(self.spark, *(functools.partial(load, spec) for spec in specs))
         return self
+
+
+class ScratchStore(Store):
+    """A store that this run makes for itself. It is the only kind in which the library erases files."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, session.work_folder(spark, purpose))
+
+    def erase_superseded(self, retention: timedelta) -> None:
+        """Erase the folders that `superseded` lists."""
+        files = FileSystem(self.spark, self.folder)
+        for folder in self.superseded(retention):
+            files.erase(folder)

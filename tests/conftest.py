@@ -12,8 +12,9 @@ from tests import rows
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session("local[*]", {"spark.driver.memory": "4g", "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -21,6 +22,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

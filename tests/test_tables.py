@@ -2,7 +2,7 @@
 
 import itertools
 import math
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -47,6 +47,22 @@ def test_appends_go_by_name_and_restore_integers(spark, tmp_path):
     assert sorted(map(tuple, table.prepare().read().collect())) == [("a", 2, None, None), ("b", None, 1.5, None)]
 
 
+def test_a_log_shows_the_newest_rows_before_and_after_compaction(spark, tmp_path):
+    table = Store(spark, tmp_path).table(TableSpec("things", COLUMNS, partition="day", log_key=("key",))).prepare()
+    table.log_changes(frame(spark, STORED), 0)
+    for _ in range(2):
+        table.log_changes(
+            frame(spark, [("a", MONDAY), ("c", TUESDAY)]).selectExpr("*", "7 AS n", "key = 'c' AS withdrawn"), 1
+        )
+    untouched = set(Path(table.path, f"day={FRIDAY}").iterdir())
+
+    for rows_on_disk in (9, 4):
+        assert {row.key: row.n for row in table.read().collect()} == {"a": 7, "b": None, "d": None, "e": None}
+        assert spark.read.parquet(table.path).count() == rows_on_disk
+        table.compact()
+    assert all(path.exists() for path in untouched)
+
+
 def test_a_null_in_a_required_column_refuses_the_whole_append(spark, tmp_path):
     table = filled(spark, tmp_path, BY_DAY)
     with pytest.raises(SparkRuntimeException, match="things.key must not be null"):
@@ -118,6 +134,7 @@ def test_a_stop_at_any_rename_leaves_the_old_or_the_new_table(spark, tmp_path, m
                 break
             except Stopped:
                 assert content(table) == (remaining if moves_allowed else STORED)
+                assert Store(spark, tmp_path / str(moves_allowed)).superseded(timedelta()) == []
         table.prepare().delete(doomed)
         assert content(table) == remaining
         assert spark.read.parquet(table.path).count() == len(remaining)
