@@ -1,17 +1,20 @@
-"""The latency to expect of an answer: a linear model of its logarithm by agent, category and token counts."""
+"""The latency to expect of an answer: a linear model of its logarithm by agent, category and token counts.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+The few slopes of the token counts are solved exactly from sums of products. The effects of agents and categories, of
+which there may be any number, are a table that is fitted and applied by joins.
+"""
+
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.monitoring.trends import distinct_results
 from scoreloom.operators.payloads import TOKEN_COUNTS
-
-# Up to 4,096 features the regression is solved exactly in one pass. Agents and categories beyond the most
-# frequent ones are treated like those never seen: they get the average effect.
-_MAX_LEVELS = 4000
+from scoreloom.operators.skew import lookup
+from scoreloom.session import checkpoint
 
 _SIZES = {
     f"{count}_{shape}": formula
@@ -22,6 +25,23 @@ _SIZES = {
         "missing": f"double({count} IS NULL)",
     }.items()
 }
+_LEVELS = {"agent": "concat('agent=', agent_name)", "kind": "concat_ws('=', 'category', category)"}
+_MEASURES = (*_SIZES, "log_latency")
+_MS_WITHOUT_HISTORY = 1000.0
+_RIDGE = 1e-5
+
+
+@dataclass(frozen=True)
+class LatencyModel:
+    """The slope of each size and the `intercept`; and the `effect` of each `level`, an agent or a category."""
+
+    slopes: dict[str, float]
+    effects: DataFrame
+
+    def save(self, path: str) -> None:
+        """Write the model to a new path, as one table."""
+        slopes = F.create_map(*(F.lit(part) for pair in self.slopes.items() for part in pair))
+        self.effects.union(self.effects.sparkSession.range(1).select(F.explode(slopes))).write.parquet(path)
 
 
 def timed_results(results: DataFrame) -> DataFrame:
@@ -30,34 +50,67 @@ def timed_results(results: DataFrame) -> DataFrame:
     return timed.select("run_id", "example_id", "created_at", "agent_name", "category", *TOKEN_COUNTS, "latency_ms")
 
 
-def train(timed: DataFrame) -> PipelineModel:
-    """Fit the model. A faint prior of about one second makes it usable even without any history."""
-    prior = timed.sparkSession.range(2, numPartitions=1).selectExpr(
-        "'' AS agent_name", "id AS total_tokens", "1000D + id AS latency_ms", "1e-6 AS weight"
-    )
-    rows = timed.withColumn("weight", F.lit(1.0)).unionByName(prior, allowMissingColumns=True)
-    stages = [
-        CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=_MAX_LEVELS),
-        VectorAssembler(inputCols=["indicators", *_SIZES], outputCol="features"),
-        LinearRegression(solver="normal", regParam=1e-4, weightCol="weight"),
-    ]
-    return Pipeline(stages=stages).fit(_described(rows).withColumn("label", F.ln("latency_ms")))
+def train(timed: DataFrame, sweeps: int = 2) -> LatencyModel:
+    """Fit the slopes within each cell of an agent and a category, then share what the cells have left among the levels.
 
+    An effect shrinks towards zero by how noisy answers are against how much cells differ, so a level that was seen once
+    is believed only as far as the data warrant. Without any history the model predicts one second.
+    """
+    rows = _described(timed).withColumn("log_latency", F.ln("latency_ms"))
+    means = [F.avg(name).alias(name) for name in _MEASURES]
+    cells = checkpoint(rows.groupBy(*_LEVELS).agg(F.count("*").alias("n"), *means))
+    slopes, unexplained = _slopes_within(rows, cells)
 
-def predict(model: PipelineModel, timed: DataFrame, slow_factor: float = 2.0) -> DataFrame:
+    cells = cells.select(*_LEVELS, "n", (F.col("log_latency") - _by_size(slopes)).alias("left"))
+    n_rows, n_cells, intercept, spread = cells.selectExpr(
+        "sum(n)", "count(*)", "sum(n * left) / sum(n)", "var_pop(left)"
+    ).first()
+    intercept = intercept if n_cells else float(np.log(_MS_WITHOUT_HISTORY))
+    doubt = unexplained / max(n_rows - n_cells, 1) / max(spread, 1e-12) if n_cells else 0.0
+
+    fitted = {}
+    for level, other in [("agent", "kind"), ("kind", "agent")] * sweeps + [("agent", "kind")]:
+        known = lookup(cells, fitted[other], [other]) if fitted else cells.withColumn("effect", F.lit(0.0))
+        effect = F.sum(F.col("n") * (F.col("left") - intercept - F.col("effect"))) / (F.sum("n") + doubt)
+        fitted[level] = known.groupBy(level).agg(effect.alias("effect"))
+    effects = checkpoint(fitted["agent"].union(fitted["kind"]).toDF("level", "effect"))
+    return LatencyModel(slopes | {"intercept": intercept}, effects)
+
+
+def predict(model: LatencyModel, timed: DataFrame, slow_factor: float = 2.0) -> DataFrame:
     """Each result's `predicted_ms`, and `is_slow` if it took more than `slow_factor` times as long."""
-    return (
-        model.transform(_described(timed))
-        .selectExpr("run_id", "example_id", "latency_ms", "exp(least(greatest(prediction, -700), 700)) AS predicted_ms")
-        .withColumn("is_slow", F.col("latency_ms") > slow_factor * F.col("predicted_ms"))
+    rows, expected = _described(timed), _by_size(model.slopes) + model.slopes["intercept"]
+    for level in _LEVELS:
+        rows = lookup(rows, model.effects.toDF(level, f"{level}_effect"), [level])
+        expected += F.coalesce(f"{level}_effect", F.lit(0.0))
+    predicted = F.exp(F.least(F.greatest(expected, F.lit(-700)), F.lit(700))).alias("predicted_ms")
+    return rows.select("run_id", "example_id", "latency_ms", predicted).withColumn(
+        "is_slow", F.col("latency_ms") > slow_factor * F.col("predicted_ms")
     )
 
 
-def load(path: str) -> PipelineModel:
+def load(path: str) -> LatencyModel:
     """A model that was stored with its `save` method."""
-    return PipelineModel.load(path)
+    stored, is_slope = SparkSession.active().read.parquet(path), F.col("level").isin(*_SIZES, "intercept")
+    return LatencyModel(dict(stored.where(is_slope).collect()), stored.where(~is_slope))
 
 
 def _described(rows: DataFrame) -> DataFrame:
-    levels = "array(concat('agent=', agent_name), concat_ws('=', 'category', category)) AS levels"
-    return rows.selectExpr("*", levels, *(f"{formula} AS {name}" for name, formula in _SIZES.items()))
+    return rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in (_LEVELS | _SIZES).items()))
+
+
+def _by_size(slopes: dict[str, float]) -> Column:
+    return F.expr(" + ".join(f"{name} * {slopes[name]!r}D" for name in _SIZES))
+
+
+def _slopes_within(rows: DataFrame, cells: DataFrame) -> tuple[dict[str, float], float]:
+    """Least squares on the deviations from the cell means, and the sum of squares that it leaves."""
+    pairs = list(combinations_with_replacement(range(len(_MEASURES)), 2))
+    weighted = rows.selectExpr("1 AS weight", *_MEASURES).union(cells.selectExpr("-n", *_MEASURES))
+    products = (f"coalesce(sum(weight * {_MEASURES[i]} * {_MEASURES[j]}), 0)" for i, j in pairs)
+    n_rows, *sums = weighted.selectExpr("count_if(weight > 0)", *products).first()
+    scatter = np.zeros((len(_MEASURES), len(_MEASURES)))
+    for (i, j), total in zip(pairs, sums):
+        scatter[i, j] = scatter[j, i] = total
+    slopes = np.linalg.solve(scatter[:-1, :-1] + _RIDGE * (n_rows + 1) * np.eye(len(_SIZES)), scatter[:-1, -1])
+    return dict(zip(_SIZES, slopes.tolist())), max(float(scatter[-1, -1] - slopes @ scatter[:-1, -1]), 0.0)

@@ -1,154 +1,117 @@
 """Agents' abilities and examples' difficulties on one scale: a Rasch model with standard normal priors.
 
-Given the abilities, every example's difficulty is a small problem of its own, so the tasks solve those
-exactly and return only the gradient per agent. The examples, which grow with the data, are never gathered;
-the optimiser holds a few numbers per agent.
+It is fitted by vector-free L-BFGS (Chen, Wang and Zhou, 2014). Every rating is a row, which also holds its share of the
+optimiser's remembered steps. A pass joins the ratings to the tallies and sums the gradient per row; only a few hundred
+dot products leave the cluster, however many agents and examples there are.
 """
 
 import logging
-from collections import deque
-from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.session import checkpoint
-
-MAX_AGENTS = 1_000_000
+from scoreloom.session import stored
 
 # The priors make the largest gradient an upper bound on the error of every rating.
 _TOLERANCE = 2e-3
-_MAX_PASSES = 500
-_REMEMBERED_STEPS = 30
+_REMEMBERED_STEPS = 8
+# What a step is combined from: the remembered steps, then the gradient and its drops, scaled by the curvature.
+_DIRECTIONS = "concat(steps, transform(array_prepend(drops, gradient), slope -> slope / curvature))"
 
 _log = logging.getLogger(__name__)
 
 
-def rate_agents_and_examples(results: DataFrame) -> DataFrame:
+def rate_agents_and_examples(results: DataFrame, max_passes: int = 1000) -> DataFrame:
     """One row per agent and per example with verdicts; `odds` is exp(ability) or exp(difficulty)."""
-    judged = results.where("overall_pass IS NOT NULL")
-    names = judged.select("agent_name").distinct().limit(MAX_AGENTS + 1).toArrow()["agent_name"].combine_chunks().sort()
-    if len(names) > MAX_AGENTS:
-        raise ValueError(f"Ratings support at most {MAX_AGENTS} agents.")
-
-    examples = checkpoint(_tallies_per_example(judged))
-    abilities = _maximise(lambda guess: _slopes(examples, names, guess), len(names))
-
-    def rate_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            odds = np.exp(_Tallies(batch, names, abilities).difficulties)
-            yield batch.drop_columns(["tallies"]).append_column("odds", pa.array(odds))
-
-    agent_odds = results.sparkSession.createDataFrame(pa.table({"name": names, "odds": np.exp(abilities)}))
-    rated_agents = (
-        examples.selectExpr("inline(tallies)")
-        .groupBy(F.expr("agent_name AS name"))
+    tallies = stored(_tallies(results), "tallies")
+    counts = (
+        tallies.selectExpr("explode(array(agent, example)) AS node", "tries", "passes")
+        .groupBy("node")
         .agg(F.expr("sum(tries) AS n_observations"), F.expr("sum(passes) AS n_passed"))
-        .join(agent_odds, "name")
     )
-    rated_examples = examples.mapInArrow(rate_examples, rated_agents.schema)
-    return rated_agents.selectExpr("'agent' AS kind", "*").union(rated_examples.selectExpr("'example'", "*"))
+    nothing = "CAST(array() AS array<double>)"
+    ratings = counts.selectExpr("node", "0D AS rating", "0D AS gradient", f"{nothing} AS steps", f"{nothing} AS drops")
+    for passes in range(max_passes):
+        ratings, remembered = stored(_with_slopes(ratings, tallies), "ratings"), min(passes, _REMEMBERED_STEPS)
+        steepest, products = _dot_products(ratings, remembered)
+        if steepest < _TOLERANCE:
+            _log.info("Ratings converged after %d passes.", passes + 1)
+            return counts.join(ratings, "node").selectExpr(
+                "substring_index(node, ':', 1) AS kind",
+                "substring(node, instr(node, ':') + 1) AS name",
+                "n_observations",
+                "n_passed",
+                "exp(rating) AS odds",
+            )
+        ratings = ratings.withColumn("step", _step(products, remembered)).selectExpr(
+            "node",
+            "rating + step AS rating",
+            "gradient",
+            f"slice(array_prepend(steps, step), 1, {_REMEMBERED_STEPS}) AS steps",
+            "drops",
+        )
+    raise RuntimeError(f"Ratings did not converge in {max_passes} passes.")
 
 
-def _tallies_per_example(judged: DataFrame) -> DataFrame:
-    """One row per example with one tally for each agent that tried it."""
+def _tallies(results: DataFrame) -> DataFrame:
     return (
-        judged.groupBy("run_id", "agent_name", "example_id")
+        results.where("overall_pass IS NOT NULL")
+        .groupBy("run_id", "agent_name", "example_id")
         .agg(F.expr("min(overall_pass) AS passed"))
-        .groupBy("agent_name", "example_id")
+        .groupBy(F.expr("'agent:' || agent_name AS agent"), F.expr("'example:' || example_id AS example"))
         .agg(F.expr("count(*) AS tries"), F.expr("count_if(passed) AS passes"))
-        .groupBy(F.expr("example_id AS name"))
+    )
+
+
+def _with_slopes(ratings: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Renew each row's gradient and curvature, and remember, newest first, how far its last step made that drop."""
+    sums = (
+        tallies.join(ratings.selectExpr("node AS agent", "rating AS ability"), "agent")
+        .join(ratings.selectExpr("node AS example", "rating AS difficulty"), "example")
+        .selectExpr(
+            "tries",
+            "passes",
+            "1 / (1 + exp(difficulty - ability)) AS chance",
+            "stack(2, agent, 1, example, -1) AS (node, side)",
+        )
+        .groupBy("node")
         .agg(
-            F.expr("sum(tries) AS n_observations"),
-            F.expr("sum(passes) AS n_passed"),
-            F.expr("collect_list(struct(agent_name, tries, passes)) AS tallies"),
+            F.expr("sum(side * (passes - tries * chance)) AS pull"),
+            F.expr("sum(tries * chance * (1 - chance)) AS weight"),
         )
     )
+    return ratings.join(sums, "node").selectExpr(
+        "node",
+        "rating",
+        "steps",
+        "slice(array_prepend(drops, gradient - (pull - rating)), 1, size(steps)) AS drops",
+        "pull - rating AS gradient",
+        "1 + weight AS curvature",
+    )
 
 
-class _Tallies:
-    """A batch of examples as flat arrays, with the difficulties that fit the given abilities best."""
-
-    def __init__(self, batch: pa.RecordBatch, names: pa.Array, abilities: np.ndarray):
-        flat = pc.list_flatten(batch["tallies"])
-        self.example = pc.list_parent_indices(batch["tallies"]).to_numpy()
-        self.agent = pc.index_in(flat.field("agent_name"), names).to_numpy()
-        self.tries, self.passes = (flat.field(name).to_numpy() for name in ("tries", "passes"))
-        self.ability = abilities[self.agent]
-        self.difficulties = np.zeros(batch.num_rows)
-        for _ in range(100):
-            surplus, weight = self.residuals()
-            step = -(np.bincount(self.example, surplus) + self.difficulties) / (1 + np.bincount(self.example, weight))
-            # Newton steps damped like this never overshoot on a logistic likelihood.
-            self.difficulties += np.sign(step) * np.log1p(np.abs(step))
-            if np.abs(step).max(initial=0) < 1e-9:
-                break
-
-    def residuals(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per tally: the passes beyond the expected number, and that number's variance."""
-        chance = 1 / (1 + np.exp(self.difficulties[self.example] - self.ability))
-        return self.passes - self.tries * chance, self.tries * chance * (1 - chance)
-
-
-def _slopes(examples: DataFrame, names: pa.Array, abilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One pass over the examples: the objective's gradient and curvature along each ability."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gradient, curvature = np.zeros((2, len(names)))
-        for batch in batches:
-            tallies = _Tallies(batch, names, abilities)
-            surplus, weight = tallies.residuals()
-            absorbed = weight / (1 + np.bincount(tallies.example, weight))[tallies.example]
-            gradient += np.bincount(tallies.agent, surplus, len(names))
-            curvature += np.bincount(tallies.agent, weight * (1 - absorbed), len(names))
-        seen = np.flatnonzero(curvature)
-        yield pa.record_batch({"agent": seen, "gradient": gradient[seen], "curvature": curvature[seen]})
-
-    sums = (
-        examples.select("tallies")
-        .mapInArrow(partial_sums, "agent bigint, gradient double, curvature double")
-        .groupBy("agent")
-        .agg(F.expr("sum(gradient) AS gradient"), F.expr("sum(curvature) AS curvature"))
-        .toArrow()
+def _dot_products(ratings: DataFrame, remembered: int) -> tuple[float, np.ndarray]:
+    """The largest gradient, and the products of each of the `_DIRECTIONS` with the gradient and with each drop."""
+    products = ratings.selectExpr(
+        "gradient",
+        f"""posexplode(flatten(transform({_DIRECTIONS},
+            direction -> transform(array_prepend(drops, gradient), slope -> direction * slope))))""",
     )
-    gradient, curvature = (np.bincount(sums["agent"], sums[name], len(names)) for name in ("gradient", "curvature"))
-    return gradient - abilities, curvature + 1
-
-
-def _maximise(slopes: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
-    """The top of a concave function by L-BFGS, scaled by the curvatures that come with each gradient."""
-    point = np.zeros(size)
-    if not size:
-        return point
-    gradient, curvature = slopes(point)
-    memory: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
-    step = None
-    for passes in range(1, _MAX_PASSES):
-        if np.abs(gradient).max() < _TOLERANCE:
-            _log.info("Ratings converged after %d passes.", passes)
-            return point
-        if step is None:
-            step = _direction(gradient, curvature, memory)
-            step /= max(1, np.abs(step).max() / 2)
-        new_gradient, new_curvature = slopes(point + step)
-        if new_gradient @ step < -0.7 * (gradient @ step):
-            step /= 2
-            continue
-        memory.append((step, gradient - new_gradient))
-        point, gradient, curvature, step = point + step, new_gradient, new_curvature, None
-    raise RuntimeError(f"Ratings did not converge in {_MAX_PASSES} passes.")
-
-
-def _direction(gradient: np.ndarray, curvature: np.ndarray, memory: deque) -> np.ndarray:
-    """The two-loop recursion of L-BFGS over remembered (step, drop in gradient) pairs."""
-    direction, shares = gradient.copy(), []
-    for step, drop in reversed(memory):
-        shares.append(step @ direction / (step @ drop))
-        direction -= shares[-1] * drop
-    direction /= curvature
-    for step, drop in memory:
-        direction += step * (shares.pop() - drop @ direction / (step @ drop))
-    return direction
+    found = products.groupBy("pos").agg(F.expr("sum(col)"), F.expr("max(abs(gradient))")).collect()
+    sums = np.array([total for _, total, _ in sorted(found)]).reshape(-1, remembered + 1)
+    return max((steepest for *_, steepest in found), default=0.0), sums
+
+
+def _step(products: np.ndarray, remembered: int) -> Column:
+    """The two-loop recursion of L-BFGS, on coefficients instead of vectors. No rating moves by more than 2."""
+    slopes = np.append(1.0, np.zeros(remembered))
+    for i in range(remembered):
+        slopes[i + 1] = -products[i] @ slopes / products[i, i + 1]
+    # An agent and its example would each make up the whole difference, so the first step goes half the way.
+    shares = np.append(np.zeros(remembered), slopes if remembered else slopes / 2)
+    for i in reversed(range(remembered)):
+        shares[i] = -slopes[i + 1] - shares @ products[:, i + 1] / products[i, i + 1]
+    listed = ", ".join(f"{share!r}D" for share in shares.tolist())
+    parts = f"zip_with({_DIRECTIONS}, array({listed}), (direction, share) -> direction * share)"
+    return F.expr(f"least(greatest(aggregate({parts}, 0D, (total, part) -> total + part), -2), 2)")

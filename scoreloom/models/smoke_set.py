@@ -2,51 +2,24 @@
 
 import functools
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.operators.skew import first_rows, lookup, max_group_rows
+from scoreloom.operators.skew import first_rows, lookup
 from scoreloom.session import checkpoint
 
-_PICK = "agent_name string, pick_no int, example_id string, new_runs bigint, n_runs bigint"
-
 
 def select_smoke_sets(results: DataFrame, size: int = 10) -> DataFrame:
     """Up to `size` picks per agent, each the example that fails in the most runs not yet caught.
 
-    Agents with few enough failures are each solved inside one task. The others are solved together by
-    one distributed aggregation per pick. Both ways give the same picks.
+    All agents are solved together, by one distributed aggregation per pick.
     """
-    catches = results.where("NOT overall_pass").select("agent_name", "run_id", "example_id")
-    large_agents = (
-        catches.groupBy("agent_name").count().where(f"count > {max_group_rows(results.sparkSession)}").drop("count")
-    )
-    catches = catches.distinct()
-    if large_agents.isEmpty():
-        picks = _pick_within_tasks(catches, size)
-    else:
-        picks = _pick_within_tasks(lookup(catches, large_agents, ["agent_name"], "left_anti"), size).unionByName(
-            _pick_across_tasks(lookup(catches, large_agents, ["agent_name"], "left_semi"), size)
-        )
+    catches = results.where("NOT overall_pass").select("agent_name", "run_id", "example_id").distinct()
     caught = F.sum("new_runs").over(Window.partitionBy("agent_name").orderBy("pick_no"))
-    return picks.withColumn("caught_share", caught / F.col("n_runs")).drop("n_runs")
-
-
-def _pick_within_tasks(catches: DataFrame, size: int) -> DataFrame:
-    def pick(uncaught: pd.DataFrame) -> pd.DataFrame:
-        agent, n_runs, picks = uncaught.agent_name.iloc[0], uncaught.run_id.nunique(), []
-        while len(uncaught) and len(picks) < size:
-            counts = uncaught.example_id.value_counts()
-            best = counts.index[counts == counts.max()].min()
-            picks.append((agent, len(picks) + 1, best, counts.max(), n_runs))
-            uncaught = uncaught[~uncaught.run_id.isin(uncaught.run_id[uncaught.example_id == best])]
-        return pd.DataFrame(picks)
-
-    return catches.groupBy("agent_name").applyInPandas(pick, _PICK)
+    return _picks(catches, size).withColumn("caught_share", caught / F.col("n_runs")).drop("n_runs")
 
 
-def _pick_across_tasks(catches: DataFrame, size: int) -> DataFrame:
+def _picks(catches: DataFrame, size: int) -> DataFrame:
     uncaught = checkpoint(catches)
     failing_runs = uncaught.groupBy("agent_name").agg(F.count_distinct("run_id").alias("n_runs"))
     picks = []

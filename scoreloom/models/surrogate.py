@@ -1,5 +1,7 @@
 """A cheap stand-in for the correctness judge: logistic regression on fact coverage and wording."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +17,8 @@ _HASHED_SIGNS = 4096
 # Signs from the fact check stand this many times, so that the penalty holds them back less than words.
 _COVERAGE_WEIGHT = 3
 
+_log = logging.getLogger(__name__)
+
 
 def labelled_signs(answers: DataFrame, replies: DataFrame) -> DataFrame:
     """Per answer its `signs` and its `label`: 1 if the judge's model failed it, 0 if it passed, else null."""
@@ -38,14 +42,18 @@ def with_signs(answers: DataFrame) -> DataFrame:
     return facts.with_verdict(facts.with_coverage(answers)).withColumn("signs", signs)
 
 
-def train(labelled: DataFrame) -> LogisticRegressionModel:
+def train(labelled: DataFrame, max_iterations: int = 50) -> LogisticRegressionModel:
     """Fit the model on the rows that have a label.
 
     One blank answer of each label is added as a prior, so that a history without failures still gives a model.
     """
     prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("array('') AS signs", "int(id) AS label")
     rows = labelled.where("label IS NOT NULL").select("signs", "label").unionByName(prior)
-    return LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4).fit(_featurised(rows))
+    regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=max_iterations, tol=1e-4)
+    model = regression.fit(_featurised(rows))
+    if model.summary.totalIterations >= max_iterations:
+        _log.warning("The surrogate was still improving after %d iterations.", max_iterations)
+    return model
 
 
 def predict(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ import pytest
 
 from scoreloom.models import intervals, latency, surrogate, themes
 from scoreloom.models.consensus import VOTERS
-from scoreloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from scoreloom.plans.inputs import DEFAULT_TEST_FROM, grounded_answers
 from scoreloom.sources.tables import Store
 from tests.comparison import assert_same_rows
@@ -118,8 +117,7 @@ def test_change_points_equal_exact_recursive_splitting(store_of):
     assert len(expected) == 7
 
 
-@pytest.mark.parametrize("max_group_rows", [20, 10_000])
-def test_smoke_sets_equal_plain_greedy_cover(store_of, settings, max_group_rows):
+def test_smoke_sets_equal_plain_greedy_cover(store_of):
     generator = random.Random(4)
     results = [result("run", "fine", True, agent_name="clean"), result("run", "open", None, agent_name="clean")]
     for agent, n_rows in {"large": 150, "medium": 30, "small": 6}.items():
@@ -141,8 +139,7 @@ def test_smoke_sets_equal_plain_greedy_cover(store_of, settings, max_group_rows)
                 caught |= new_runs
                 expected[agent, pick_no] = (best, len(new_runs), len(caught) / len(failing))
 
-    with settings({MAX_GROUP_ROWS_SETTING: max_group_rows}):
-        picks = run_plan("smoke_set_selection", store_of(eval_results=results))
+    picks = run_plan("smoke_set_selection", store_of(eval_results=results))
     assert keyed(picks, ("agent_name", "pick_no"), "example_id", "new_runs", "caught_share") == expected
 
 
@@ -191,6 +188,29 @@ def test_themes_separate_kinds_of_failure_and_not_cities(store_of):
     assert sum(row["n_answers"] for row in only_failures) == 62
 
 
+def test_every_one_of_thousands_of_telling_words_counts_and_every_theme_has_words(spark):
+    results = spark.range(60_000).selectExpr(
+        "id >= 16000 AS overall_pass",
+        "IF(id < 15000, 'Mild ' || translate(string(id % 3000), '0123456789', 'abcdefghij'), 'Mild today') AS response",
+    )
+    found = keyed(listed(themes.failure_themes(results)), "theme")
+    assert found[themes.ORDINARY_WORDING]["n_answers"] == 1000
+    assert all(row["typical_words"] for row in found.values())
+
+
+def test_twenty_thousand_agents_each_get_their_own_latency(spark):
+    timed = spark.range(30_000).selectExpr(
+        "'run' AS run_id",
+        "string(id) AS example_id",
+        "string(id % 20000) AS agent_name",
+        "'weather' AS category",
+        *(f"100 AS {count}_tokens" for count in ("input", "output", "total")),
+        "exp(3 + id % 20000 / 2500) AS latency_ms",
+    )
+    predicted = listed(latency.predict(latency.train(timed), timed))
+    assert log_error(predicted) < 1e-6 and not any(row["is_slow"] for row in predicted)
+
+
 def area_under_curve(predicted):
     labels, chances = np.array([(row["label"], row["p_fail"]) for row in predicted if row["label"] is not None]).T
     assert np.mean((chances - labels) ** 2) < labels.var()
