@@ -31,3 +31,8 @@ def settles_request() -> Column:
 def backoff_seconds() -> Column:
     """The pause that follows a logged call's `attempt`, without jitter."""
     return F.expr(f"CAST(least(pow(2, attempt), {MAX_BACKOFF_S}) AS bigint)")
+
+
+def is_rate_limit(error: Exception) -> bool:
+    """Whether what a model's client library raised asks for another attempt."""
+    return should_retry(getattr(error, "status_code", 400), str(error))

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 
 from scoreloom.operators.scorers import judges
 from scoreloom.schemas import JUDGE_REPLIES
-from scoreloom.session import checkpoint
 from scoreloom.sources.tables import Store
 
 
-def clear_backlog(answers: DataFrame, store: Store, model: judges.JudgeModel, tasks: int | None = None) -> DataFrame:
+def clear_backlog(answers: DataFrame, store: Store, client: judges.JudgeClient) -> DataFrame:
     """Ask the model wherever no reply has a verdict yet; its replies are logged in the store and returned.
 
     Requests on which the model fails stay open, so running the job again retries just those.
     """
     log = store.table(JUDGE_REPLIES).prepare()
-    replies = checkpoint(judges.ask_model(judges.still_open(judges.judge_requests(answers), log.read()), model, tasks))
+    replies = client.ask(judges.still_open(judges.judge_requests(answers), log.read()))
     log.append(replies)
     return replies

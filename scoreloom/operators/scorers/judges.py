@@ -1,18 +1,21 @@
 """The model judges: their prompts, the cases settled without a model, and the merge of their replies."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions import verdicts
+from scoreloom.functions import retries, verdicts
 from scoreloom.names import ANSWER, JUDGES, UNSUPPORTED_LOCATION
 from scoreloom.operators.calls import REQUEST
 from scoreloom.operators.feedback import entry
+from scoreloom.operators.pacing import Limits
 from scoreloom.operators.rowwise import describe_error, map_rows
 from scoreloom.operators.skew import lookup
+from scoreloom.session import checkpoint
 
 # Takes a prompt; returns the verdict and its rationale.
 JudgeModel = Callable[[str], tuple[str, str | None]]
@@ -95,32 +98,47 @@ def still_open(requests: DataFrame, replies: DataFrame) -> DataFrame:
     return requests.where("auto_value IS NULL").join(replies.where("verdict IS NOT NULL").select(key), key, "left_anti")
 
 
-def ask_model(requests: DataFrame, model: JudgeModel, tasks: int | None = None) -> DataFrame:
-    """Put every request that has a prompt to the model, from `tasks` tasks at a time.
+@dataclass(frozen=True)
+class JudgeClient:
+    """Puts prompts to one model, within `limits`; a call that hits the model's rate limit is retried."""
 
-    The rows have the columns of the `judge_replies` table, plus `trace_id` and `error`: a call that raises
-    gives a null verdict. Each action on the result calls the model anew, so write or checkpoint it once.
-    """
+    model: JudgeModel
+    limits: Limits = Limits()
+
+    def ask(self, requests: DataFrame) -> DataFrame:
+        """The replies to all requests that have a prompt, stored, so that using them never asks again.
+
+        The rows have the columns of the `judge_replies` table, plus `trace_id` and `error`: a call that raises
+        gives a null verdict.
+        """
+        addressed = requests.withColumn("endpoint", F.lit("model"))
+        return ask_all(addressed, lambda row: self.model(row["prompt"]), self.limits, "prompt")
+
+
+def ask_all(
+    requests: DataFrame, decide: Callable[[dict], tuple[str, str | None]], limits: Limits, *needed: str
+) -> DataFrame:
+    """The stored replies that `decide`, which sees the `needed` columns, gives to the requests that have a prompt."""
+
+    def attempt(row: dict) -> dict:
+        try:
+            verdict, rationale = decide(row)
+            reply = {"verdict": verdict.strip(), "rationale": rationale and str(rationale)}
+        except Exception as error:
+            reply = {"error": describe_error(error), "retry": retries.is_rate_limit(error)}
+        return row | {"error": None, "retry": False, "replied_at": datetime.now(UTC)} | reply
+
+    def final_replies(rows: Iterator[dict]) -> Iterator[dict]:
+        return (reply for reply in limits.send_all(rows, attempt) if not reply["retry"])
 
-    def ask(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            try:
-                verdict, rationale = model(row["prompt"])
-                row.update(verdict=verdict.strip(), rationale=rationale and str(rationale))
-            except Exception as error:
-                row["error"] = describe_error(error)
-            yield row | {"replied_at": datetime.now(UTC)}
-
-    open_requests = requests.where("prompt IS NOT NULL").select("trace_id", *REQUEST, "judge", "prompt")
-    if tasks:
-        open_requests = open_requests.repartition(tasks, "trace_id", "judge")
+    open_requests = requests.where("auto_value IS NULL").select("trace_id", *REQUEST, "judge", "endpoint", *needed)
     replies = map_rows(
-        open_requests,
-        ask,
+        limits.spread(open_requests, "trace_id", "judge"),
+        final_replies,
         "trace_id string, run_id string, ordinal bigint, judge string, verdict string, rationale string, "
         "error string, replied_at timestamp",
     )
-    return replies.withColumn("reply_id", F.xxhash64("trace_id", "judge", "replied_at"))
+    return checkpoint(replies.withColumn("reply_id", F.xxhash64("trace_id", "judge", "replied_at")))
 
 
 def with_judgements(answers: DataFrame, replies: DataFrame) -> DataFrame:

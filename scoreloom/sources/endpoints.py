@@ -2,7 +2,6 @@
 
 import json
 import os
-import random
 import time
 import urllib.error
 import urllib.request
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from scoreloom import schemas
 from scoreloom.functions import retries
 from scoreloom.operators.agents import with_config
+from scoreloom.operators.pacing import Limits
 from scoreloom.operators.rowwise import describe_error, map_rows
 from scoreloom.session import checkpoint
 
@@ -30,6 +30,11 @@ class HttpTransport:
     token_variable: str | None = None
     timeout_s: float = 120.0
 
+    def check(self) -> None:
+        """Refuse to start without the token, rather than fail request after request."""
+        if self.token_variable and not os.environ.get(self.token_variable):
+            raise LookupError(f"The executors have no token in {self.token_variable}.")
+
     def __call__(self, url: str, payload: str) -> tuple[int, str]:
         if not url.startswith(("https://", "http://")):
             raise ValueError(f"Not an HTTP address: {url}")
@@ -46,16 +51,14 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class EndpointClient:
-    """Calls endpoints from `tasks` tasks, which share each endpoint's `requests_per_second` evenly.
+    """Calls endpoints through a transport, within `limits`.
 
     `url_template` gives the address of agents whose settings have none; `{endpoint_name}` is filled in.
     """
 
     transport: Transport = HttpTransport()
-    requests_per_second: float = 2.0
-    tasks: int = 8
+    limits: Limits = Limits()
     url_template: str | None = None
-    sleep: Callable[[float], None] = time.sleep
 
     def call(self, requests: DataFrame, configs: DataFrame) -> DataFrame:
         """Send each row's `messages` to its agent; returns every attempt as a row of `endpoint_calls`.
@@ -63,50 +66,52 @@ class EndpointClient:
         The log is stored before it is returned, so using it never calls an endpoint again. Only a task
         that is lost while it runs repeats its requests.
         """
-        derived_url = F.replace(F.lit(self.url_template), F.lit("{endpoint_name}"), F.col("endpoint_name"))
-        addressed = with_config(requests, configs, "endpoint_name", "endpoint_url").select(
-            "run_id",
-            "ordinal",
-            "agent_name",
-            "messages",
-            F.coalesce(F.expr("nullif(endpoint_url, '')"), derived_url).alias("url"),
-        )
-        attempts = map_rows(
-            addressed.repartition(self.tasks, "run_id", "ordinal"),
-            self._send_all,
-            "run_id string, ordinal bigint, agent_name string, attempt int, sent_at timestamp, "
-            f"messages {schemas.MESSAGES}, status int, latency_ms double, body string",
-        )
-        return checkpoint(attempts.selectExpr("xxhash64(run_id, ordinal, attempt, sent_at) AS call_id", "*"))
-
-    def _send_all(self, requests: Iterator[dict]) -> Iterator[dict]:
-        free_at: dict[str, float] = {}
-        for request in requests:
-            for attempt in range(retries.MAX_RETRIES + 1):
-                self._wait_for_turn(request["url"], free_at)
-                call = self._send(request) | {"attempt": attempt}
-                yield call
-                if attempt == retries.MAX_RETRIES or not retries.should_retry(call["status"], call["body"]):
-                    break
-                self.sleep(min(2**attempt, retries.MAX_BACKOFF_S) + random.random())
-
-    def _wait_for_turn(self, url: str | None, free_at: dict[str, float]) -> None:
-        """Keep this task's calls to one endpoint apart; a random first pause keeps the tasks out of step."""
-        if url is None:
-            return
-        gap, now = self.tasks / self.requests_per_second, time.monotonic()
-        turn = max(now, free_at.get(url, now + gap * random.random()))
-        self.sleep(turn - now)
-        free_at[url] = turn + gap
+        check = getattr(self.transport, "check", None)
+        return call_all(addressed(requests, configs, self.url_template), self._send, self.limits, check=check)
 
     def _send(self, request: dict) -> dict:
         """One attempt. Without a reply its status is null and its body says what went wrong."""
         sent_at, started = datetime.now(UTC), time.perf_counter()
         try:
-            if request["url"] is None:
+            if request["endpoint"] is None:
                 raise LookupError(f"No endpoint address is known for {request['agent_name']}.")
-            status, body = self.transport(request["url"], json.dumps({"messages": request["messages"] or []}))
+            status, body = self.transport(request["endpoint"], json.dumps({"messages": request["messages"] or []}))
         except Exception as error:
             status, body = None, describe_error(error)
         latency_ms = (time.perf_counter() - started) * 1000
         return request | {"sent_at": sent_at, "status": status, "latency_ms": latency_ms, "body": body}
+
+
+def addressed(requests: DataFrame, configs: DataFrame, url_template: str | None) -> DataFrame:
+    """Add the `endpoint` of each request's agent; null if it has no address."""
+    derived = F.replace(F.lit(url_template), F.lit("{endpoint_name}"), F.col("endpoint_name"))
+    known = with_config(requests, configs, "endpoint_name", "endpoint_url")
+    return known.withColumn("endpoint", F.coalesce(F.expr("nullif(endpoint_url, '')"), derived))
+
+
+def call_all(
+    requests: DataFrame,
+    send: Callable[[dict], dict],
+    limits: Limits,
+    *needed: str,
+    check: Callable[[], None] | None = None,
+) -> DataFrame:
+    """The stored log of all attempts that `send`, which also sees the `needed` columns, makes under the retry rule."""
+
+    def attempt(request: dict) -> dict:
+        call = send(request)
+        return call | {"retry": retries.should_retry(call["status"], call["body"])}
+
+    def send_all(rows: Iterator[dict]) -> Iterator[dict]:
+        if check:
+            check()
+        return limits.send_all(rows, attempt)
+
+    sent = requests.select("run_id", "ordinal", "agent_name", "messages", "endpoint", *needed)
+    attempts = map_rows(
+        limits.spread(sent, "run_id", "ordinal"),
+        send_all,
+        "run_id string, ordinal bigint, agent_name string, attempt int, sent_at timestamp, "
+        f"messages {schemas.MESSAGES}, status int, latency_ms double, body string",
+    )
+    return checkpoint(attempts.selectExpr("xxhash64(run_id, ordinal, attempt, sent_at) AS call_id", "*"))

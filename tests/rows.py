@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from scoreloom.names import VACATION_TOOL, WEATHER_TOOL
+from scoreloom.operators.pacing import Limits
 from scoreloom.plans.catalog import PLANS
 from scoreloom.schemas import TABLES
 from scoreloom.sources.tables import Store
 
 START = datetime(2026, 1, 10, 12, tzinfo=UTC)
 BOTH_TOOLS = [WEATHER_TOOL, VACATION_TOOL]
+BRISK = Limits(requests_per_second=1000, backoff_units=0.001)
 
 TOOL_FILE = {
     "weather_data": {

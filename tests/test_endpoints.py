@@ -1,39 +1,41 @@
-"""The endpoint client, over made-up transports. No connection is opened."""
+"""The endpoint and judge clients, over made-up transports and models. No connection is opened."""
 
+import hashlib
 import io
 import json
+import threading
 import urllib.error
 import urllib.request
-from pathlib import Path
+from collections import Counter
+from concurrent import futures
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.operators.calls import call_outcomes
+from scoreloom.operators.pacing import Clock, Limits
+from scoreloom.operators.scorers.judges import JudgeClient, judge_requests
+from scoreloom.plans.inputs import grounded_answers
 from scoreloom.sources.endpoints import EndpointClient, HttpTransport
-from tests.rows import asking, config, example, keyed, listed
+from tests.rows import BRISK, asking, config, example, keyed, listed, one_agent, run_plan, trace
 
 
 def call_all(client, store):
     return client.call(store.read("eval_examples").withColumn("run_id", F.lit("run")), store.read("agent_configs"))
 
 
-def test_throttled_calls_are_retried_six_times_and_failures_become_rows(store_of, tmp_path):
+def test_throttled_calls_are_retried_six_times_and_failures_become_rows(store_of):
     scripts = {"fine": [200], "slow": [429, 503, 200], "never": [429] * 9, "denied": [401], "down": []}
-    pauses = str(tmp_path / "pauses")
 
     def transport(url, payload):
         return scripts[json.loads(payload)["messages"][0]["content"]].pop(0), json.dumps({"predictions": [url]})
 
-    def sleep(seconds):
-        with open(pauses, "a") as log:
-            print(int(seconds), file=log)
-
     examples = [example(index, messages=asking(script)) for index, script in enumerate(scripts)]
     store = store_of(
         eval_examples=[*examples, example(5, agent_name="unknown")], agent_configs=[config(endpoint_url="")]
     )
-    log = call_all(EndpointClient(transport, 1000, 1, "https://agents.invalid/{endpoint_name}", sleep), store)
+    log = call_all(EndpointClient(transport, BRISK, "https://agents.invalid/{endpoint_name}"), store)
 
     assert keyed(listed(call_outcomes(log)), "ordinal", "outcome", "n_retries") == {
         0: ("ok", 0),
@@ -44,7 +46,104 @@ def test_throttled_calls_are_retried_six_times_and_failures_become_rows(store_of
         5: ("failed", 0),
     }
     assert "https://agents.invalid/bot-serving" in log.where("ordinal = 0").first().body
-    assert sorted(int(pause) for pause in Path(pauses).read_text().split() if int(pause)) == [1, 1, 2, 2, 4, 8, 16, 30]
+
+
+class FakeClock(Clock):
+    """Calls end at once, and waiting only moves the time on."""
+
+    time = 0.0
+
+    def now(self):
+        return self.time
+
+    def wait(self, running, seconds):
+        self.time += 0 if running else seconds + 1e-9
+        return futures.wait(running).done
+
+
+def test_each_endpoint_keeps_its_rate_and_none_waits_for_another():
+    clock = FakeClock()
+    requests = [{"endpoint": name} for name in ["busy"] * 200 + [f"quiet {n % 30}" for n in range(900)] + [None] * 999]
+    calls = list(Limits(2).send_all(iter(requests), lambda row: row | {"at": clock.now(), "retry": False}, clock))
+
+    assert len(calls) == len(requests) and clock.now() == pytest.approx(199 / 2)
+    for endpoint in ("busy", "quiet 0", "quiet 29"):
+        times = sorted(call["at"] for call in calls if call["endpoint"] == endpoint)
+        assert min(later - earlier for earlier, later in pairwise(times)) >= 0.5
+
+
+def test_the_pause_before_a_retry_doubles_up_to_its_limit():
+    clock = FakeClock()
+    calls = list(
+        Limits().send_all(iter([{"endpoint": "a"}]), lambda row: row | {"at": clock.now(), "retry": True}, clock)
+    )
+    assert [int(later["at"] - earlier["at"]) for earlier, later in pairwise(calls)] == [1, 2, 4, 8, 16, 30]
+    assert [call["retry"] for call in calls] == [True] * 6 + [False]
+
+
+def test_a_task_has_several_calls_in_flight():
+    all_four = threading.Barrier(4, timeout=10)
+
+    def send(request):
+        all_four.wait()
+        return request | {"retry": False}
+
+    assert len(list(Limits(1000, calls_in_flight=4).send_all(iter([{"endpoint": "a"}] * 8), send))) == 8
+
+
+def test_a_missing_token_stops_the_job_before_any_request(store_of):
+    store = store_of(eval_examples=[example()], agent_configs=[config()])
+    with pytest.raises(Exception, match="no token in UNSET_AGENT_TOKEN"):
+        call_all(EndpointClient(HttpTransport("UNSET_AGENT_TOKEN")), store)
+
+
+def test_a_judge_is_asked_again_only_after_a_rate_limit(store_of):
+    refusals = Counter()
+
+    def model(prompt):
+        refusals[prompt] += 1
+        if refusals[prompt] <= 2:
+            raise RuntimeError("Not allowed" if "harmful" in prompt else "Error code: 429")
+        return "yes", None
+
+    answers = grounded_answers(store_of(**one_agent(), eval_examples=[example()], traces=[trace("t")]))
+    replies = listed(JudgeClient(model, BRISK).ask(judge_requests(answers)))
+    assert Counter((row["verdict"], row["error"]) for row in replies) == {
+        ("yes", None): 5,
+        (None, "RuntimeError: Not allowed"): 1,
+    }
+
+
+def test_a_rehearsal_gets_the_first_recorded_reply_to_each_attempt_and_prompt(store_of):
+    def replay(replay_id, record_id, attempt, status, answer=None):
+        body = json.dumps({"predictions": [answer]})
+        return dict(replay_id=replay_id, record_id=record_id, attempt=attempt, status=status, latency_ms=9, body=body)
+
+    good, rude = "Cold and misty, 3C.", "Cold and misty, 3C, so stay away."
+    key = hashlib.sha256(f"Question 1?\n{rude}".encode()).hexdigest()
+    store = store_of(
+        **one_agent(),
+        eval_examples=[example(0, record_id=9), *(example(n, record_id=n, set_id=2) for n in range(3))],
+        endpoint_replays=[
+            replay(2, 0, 0, 500),
+            replay(1, 0, 0, 429),
+            replay(3, 0, 1, 200, good),
+            replay(4, 1, 0, 200, rude),
+            replay(5, 2, 1, 200, good),
+        ],
+        judge_replays=[
+            {"replay_id": n, "judge": "safety", "prompt_key": key, "verdict": word}
+            for n, word in enumerate(["no", "yes"])
+        ],
+    )
+    assert keyed(run_plan("call_agent_endpoints", store), "record_id", "outcome", "response", "n_attempts") == {
+        0: ("answered", good, 2),
+        1: ("answered", rude, 1),
+        2: ("failed", None, 1),
+        9: ("failed", None, 1),
+    }
+    runs = keyed(run_plan("evaluate_live", store), "agent_name", "num_examples", "num_passed", "num_failed")
+    assert runs == {"bot": (3, 1, 1)}
 
 
 def test_all_tasks_together_keep_an_endpoints_rate(store_of):
@@ -52,7 +151,7 @@ def test_all_tasks_together_keep_an_endpoints_rate(store_of):
         eval_examples=[example(index) for index in range(64)],
         agent_configs=[config(endpoint_url="https://agents.invalid/bot")],
     )
-    log = call_all(EndpointClient(lambda url, payload: (200, "{}"), requests_per_second=40, tasks=4), store)
+    log = call_all(EndpointClient(lambda url, payload: (200, "{}"), Limits(40, tasks_per_endpoint=4)), store)
     sent = sorted(row["sent_at"] for row in listed(log))
     assert len(sent) == 64
     assert (sent[-1] - sent[0]).total_seconds() >= (64 - 4) / 40 - 0.05
