@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.numbers import whole_number
 
 _GAP = r"[ \t\r\n]*+"
+_TOKEN = r'''"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[\]{},:]|[^\[\]{},:" \t\r\n]++'''
 _EMPTY_VALUES = ("null", "false", r"-?0(?:\.0+)?(?:[eE][+-]?\d+)?", '""', rf"\[{_GAP}\]", rf"\{{{_GAP}\}}")
 
 
@@ -57,3 +58,28 @@ def integer(value: str) -> Column:
 def count_at(path: str) -> Column:
     """The value at a path as a whole number, if it is any JSON number or a string that spells one."""
     return whole_number(F.expr(at(path, "string")))
+
+
+def source_text(text: str, *path: str | int | Column) -> Column:
+    """The value at a path of keys and indices in the valid JSON of the column `text`, token for token as it is written
+    there, but without the white space between tokens.
+
+    Spark's own functions respell numbers and escape emoji. So each value is replaced by `[first token, its members,
+    last token]`, the path is looked up in that outline, and the tokens of the range found are joined again.
+    """
+    steps = [F.format_string("[1].%s" if isinstance(step, str) else "[1][%s]", F.lit(step)) for step in path]
+
+    def cut(tokens: Column) -> Column:
+        def outlined(token: Column, place: Column) -> Column:
+            return (
+                F.when(token.isin("[", "{"), F.format_string("[%s,%s", place, token))
+                .when(token.isin("]", "}"), F.format_string("%s,%s]", token, place))
+                .when(token.isin(",", ":") | (F.get(tokens, place + 1) == ":"), token)
+                .otherwise(F.format_string("[%s,0,%s]", place, place))
+            )
+
+        outline = F.try_parse_json(F.array_join(F.transform(tokens, outlined), ""))
+        found = F.array(F.try_variant_get(outline, F.concat(F.lit("$"), *steps), "array<int>"))
+        return F.transform(found, lambda ends: F.array_join(F.slice(tokens, ends[0] + 1, ends[2] - ends[0] + 1), ""))[0]
+
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(_TOKEN), 0)), cut)[0]

@@ -48,7 +48,7 @@ def with_answer(calls: DataFrame) -> DataFrame:
     """Add the `answer` in each call's body, the `shape` it was found in, and the parsed `document`.
 
     Chat endpoints answer in their last message, model endpoints in their first prediction. A value that
-    is no string is taken from the body's text, which unlike VARIANT keeps the order of keys.
+    is no string is taken from the body's text, which unlike VARIANT keeps its spelling and the order of keys.
     """
     lists = {f"_{field}": F.expr(at(field, "array<variant>")) for field in ("messages", "predictions")}
     shape = (
@@ -57,18 +57,16 @@ def with_answer(calls: DataFrame) -> DataFrame:
         .when(F.size("_predictions") > 0, "predictions")
         .otherwise("body")
     )
-    last_message = F.expr(
-        """CASE coalesce(schema_of_variant(_content), 'ABSENT')
-            WHEN 'ABSENT' THEN ''
-            WHEN 'VOID' THEN NULL
-            WHEN 'STRING' THEN CAST(_content AS string)
-            ELSE get_json_object(body, concat('$.messages[', size(_messages) - 1, '].content'))
-        END"""
+    kind = F.schema_of_variant("_content")
+    last_message = (
+        F.when(kind.isNull(), "")
+        .when(kind.isin("STRING", "VOID"), F.col("_content").cast("string"))
+        .otherwise(json_values.source_text("body", "messages", F.size("_messages") - 1, "content"))
     )
     first_prediction = F.coalesce(
         F.nullif(json_values.string(at("predictions[0].content")), F.lit("")),
         json_values.string(at("predictions[0]")),
-        F.get_json_object("body", "$.predictions[0]"),
+        json_values.source_text("body", "predictions", 0),
     )
     answer = (
         F.when(F.expr("shape = 'messages'"), last_message)

@@ -202,3 +202,17 @@ def test_conversations_with_gaps_and_repeats(store_of):
         2: (1, "", None, 0),
         3: (2, "", None, 1),
     }
+
+
+def test_a_value_that_is_no_string_keeps_its_spelling(store_of):
+    value = '{"z🌞":"sun 🌞 \\u00e9 \\" , ]","small":0.0001,"a":[1.50,1e2,0.12345678901234567890123,null,{}]}'
+    spaced = value.replace('":', '" :\n').replace("[", "[ ")
+    bodies = {
+        f'{{"messages": [{{"content": 1}}, {{"content": 2, "content": {spaced}}}], "after": []}}': value,
+        f'{{"before": {{"predictions": [0]}}, "predictions": [ {spaced} , 2]}}': value,
+        '{"messages": [{"content": 1.50}]}': "1.50",
+        '{"predictions": [null]}': "null",
+    }
+    calls = [call(call_id=number, body=body) for number, body in enumerate(bodies)]
+    answers = keyed(run_plan("extract_answer", store_of(endpoint_calls=calls)), "call_id", "answer")
+    assert answers == dict(enumerate(bodies.values()))
