@@ -28,3 +28,19 @@ def whole_number(text: Column, integer_type: str = "bigint") -> Column:
     """The count that the text spells in decimal notation, with a fraction rounded half to even."""
     fraction = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
     return F.coalesce(text.try_cast(integer_type), F.rint(fraction).try_cast(integer_type))
+
+
+def plain_decimal(number: str) -> str:
+    """SQL for the shortest decimal that identifies a double, without an exponent and with a decimal place, as '2.0'."""
+    shortest = f"""get(filter(
+        transform(sequence(0, 16), places -> format_string(concat('%.', places, 'e'), abs({number}))),
+        text -> try_cast(text AS double) = abs({number})), 0)"""
+    parts = f"""transform(array({shortest}), text -> struct(
+        replace(substring_index(text, 'e', 1), '.') AS digits,
+        try_cast(substring_index(text, 'e', -1) AS int) + 1 AS point))"""
+    return f"""transform({parts}, part -> concat(
+        IF({number} < 0, '-', ''),
+        IF(part.point > 0, rpad(part.digits, part.point, '0'), '0'),
+        '.',
+        repeat('0', -part.point),
+        coalesce(nullif(substring(part.digits, greatest(part.point, 0) + 1), ''), '0')))[0]"""

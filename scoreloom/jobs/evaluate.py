@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,20 @@ from scoreloom.operators.gates import DEFAULT_GATES, QualityGates, check_gates
 from scoreloom.operators.predictors import Predictor, predict
 from scoreloom.operators.results import result_rows
 from scoreloom.operators.scorers import custom, judges, suite
+from scoreloom.operators.scorers.judges import JudgeClient
 from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.summary import summarise_runs
 from scoreloom.operators.tool_data import parse_files
 from scoreloom.session import checkpoint
 from scoreloom.sources.endpoints import EndpointClient
 from scoreloom.sources.files import SetFolder, file_set_id
+from scoreloom.sources.replays import ReplayedEndpoints, ReplayedJudges
 from scoreloom.sources.tables import Store
 
 # What a live run records, in this order: its own row comes last, so a listed run is always complete.
 _LIVE_LOGS = (schemas.ENDPOINT_CALLS, schemas.JUDGE_REPLIES, schemas.TRACKING_RUNS)
+# Nothing of a run is recorded before it starts, give or take the clocks of the machines involved.
+_CLOCK_SKEW = timedelta(days=1)
 
 
 @dataclass(frozen=True)
@@ -59,21 +63,25 @@ class Options:
         return ({"run_type": DRY_RUN} if self.dry_run else {}) | dict(self.tags)
 
     @property
-    def variant(self) -> str:
-        """Evaluating a run again replaces its earlier evaluation of the same variant, and no other."""
-        source = "file" if self.set_files else "table"
-        return f"scored/{source}/{self.limit}/{self.all_tags.get('run_type', '')}"
+    def trial(self) -> str | None:
+        """What sets a limited or dry evaluation apart from the run itself. Each replaces only its own earlier one."""
+        is_dry = self.all_tags.get("run_type") == DRY_RUN
+        return "/".join([DRY_RUN] * is_dry + [f"first_{self.limit}"] * (self.limit > 0)) or None
 
 
 @dataclass(frozen=True)
 class Launch:
-    """How a live run gets its answers and verdicts. With `tracking`, it is recorded there with both."""
+    """How a live run gets its answers and verdicts. With `tracking`, it is recorded there with both.
 
-    client: EndpointClient
-    judge_model: judges.JudgeModel
+    `started_at`, by default the present, decides which day's ground truth applies.
+    """
+
+    endpoints: EndpointClient | ReplayedEndpoints
+    judges: JudgeClient | ReplayedJudges
     tracking: Store | None = None
     triggered_by: str | None = None
     git_sha: str | None = None
+    started_at: datetime | None = None
 
 
 @dataclass(frozen=True)
@@ -87,13 +95,15 @@ class Evaluation:
         """Whether every run kept all gates."""
         return self.runs.where("NOT passed").isEmpty()
 
+    def unanswered_runs(self) -> DataFrame:
+        """The runs without a single answer, as of an agent that is down. Lacking figures, they fail no gate."""
+        return self.runs.where("overall_pass_rate IS NULL")
+
 
 def evaluate_traces(store: Store, options: Options = Options()) -> Evaluation:
     """Evaluate the tracked runs by the answers recorded in their traces."""
     job = _Job(store, options, store.read("tracking_runs"), _all_examples(store, options))
-    paired = pairing.pair_with_examples(job.relevant("traces"), job.runs, job.examples)
-    answers = job.grounded(payloads.decode(payloads.once_per_trace(paired)))
-    return job.conclude(job.scored(answers, job.relevant("judge_replies")))
+    return job.conclude(job.scored_traces())
 
 
 def evaluate_calls(
@@ -101,8 +111,8 @@ def evaluate_calls(
 ) -> Evaluation:
     """Evaluate the tracked runs by the logged answers to their requests, or by another predictor's."""
     job = _Job(store, options, store.read("tracking_runs"), _all_examples(store, options))
-    answers = job.answers_of(predict(job.relevant("endpoint_calls"), predictor))
-    return job.conclude(_silent_if_unanswered(job.scored(answers, job.relevant("judge_replies"))))
+    outputs = checkpoint(predict(job.relevant("endpoint_calls"), predictor))
+    return job.conclude(job.scored_outputs(outputs, job.relevant("judge_replies")))
 
 
 def evaluate_live(store: Store, launch: Launch, options: Options = Options()) -> Evaluation:
@@ -111,16 +121,16 @@ def evaluate_live(store: Store, launch: Launch, options: Options = Options()) ->
     examples = _all_examples(store, options)
     job = _Job(store, options, checkpoint(_new_runs(examples, launch, options)), examples)
     requests = pairing.one_per_place(job.examples).drop("agent_name").join(job.runs, "set_id")
-    attempts = launch.client.call(requests, job.configs)
+    attempts = launch.endpoints.call(requests, job.configs)
 
     job.runs = job.runs.withColumn("finished_at", F.lit(datetime.now(UTC)))
-    answers = checkpoint(job.answers_of(calls.recorded_outputs(attempts)))
-    open_requests = judges.judge_requests(answers.where("outcome = 'answered'"))
-    replies = checkpoint(judges.ask_model(open_requests, launch.judge_model, launch.client.tasks))
+    outputs = checkpoint(calls.recorded_outputs(attempts))
+    answers = _with_outputs(job.grounded_requests(outputs), outputs.where("outcome = 'answered'"))
+    replies = launch.judges.ask(judges.judge_requests(answers))
 
     for log, rows in zip(logs, (attempts, replies, job.runs)):
         log.append(rows)
-    return job.conclude(_silent_if_unanswered(job.scored(answers, replies)))
+    return job.conclude(job.scored_outputs(outputs, replies))
 
 
 class _Job:
@@ -137,45 +147,47 @@ class _Job:
         self.examples = pairing.first_examples(examples, options.limit)
         self._last_ordinal = self.examples.agg(F.max("ordinal")).first()[0] if options.limit else None
 
-    def relevant(self, table: str) -> DataFrame:
+    def relevant(self, name: str) -> DataFrame:
         """A table of recordings without most rows that the selection does not need, before any shuffle."""
-        rows = self.store.read(table)
+        table, since = self.store.table(name), self.options.since
+        rows = table.read_from((since.astimezone(UTC) - _CLOCK_SKEW).date()) if since else table.read()
         if self.options.limit:
             rows = rows.where(F.col("ordinal") <= self._last_ordinal)
         return self._sieve.sift(rows, "run_id") if self._sieve else rows
 
-    def grounded(self, answers: DataFrame) -> DataFrame:
-        return with_run_expectations(answers, self.configs, parse_files(self.store.read("tool_data")))
-
-    def answers_of(self, outputs: DataFrame) -> DataFrame:
-        """A predictor's outputs in the shape of grounded traces on which a tracer measured nothing."""
-        decoded = outputs.selectExpr(
-            "* EXCEPT (response)",
-            "concat(run_id, '/', ordinal) AS trace_id",
-            "response AS answer",
-            "coalesce(response, '') AS scored_text",
-            "latency_ms AS reported_latency_ms",
-            "CAST(NULL AS double) AS execution_duration",
-            f"CAST(NULL AS {schemas.TOKEN_USAGE}) AS token_usage",
-            "CAST(NULL AS double) AS total_cost_usd",
-            f"CAST(NULL AS {schemas.SPANS}) AS spans",
-        )
-        paired = pairing.pair_with_examples(decoded, self.runs, self.examples)
-        return self.grounded(paired.withColumn("answer_agent", F.col("agent_name")))
-
-    def scored(self, answers: DataFrame, replies: DataFrame) -> DataFrame:
-        return suite.with_feedback(answers, self.configs, replies, self.options.gates, self.options.extra_scorers)
+    def scored_traces(self) -> DataFrame:
+        """All other tables are joined to the traces' keys, and only then the payloads."""
+        traces = self.relevant("traces")
+        grounded = self._grounded(payloads.trace_keys(traces))
+        context = suite.with_context(grounded, self.configs, self.relevant("judge_replies"))
+        return self._scored(payloads.with_payloads(context, traces))
+
+    def scored_outputs(self, outputs: DataFrame, replies: DataFrame) -> DataFrame:
+        """A request without an answer counts as an example of its run, but gets no feedback."""
+        context = suite.with_context(self.grounded_requests(outputs), self.configs, replies)
+        scored = self._scored(_with_outputs(context, outputs))
+        return scored.withColumn("feedback", F.expr("IF(outcome = 'answered', feedback, array())"))
+
+    def grounded_requests(self, outputs: DataFrame) -> DataFrame:
+        return self._grounded(outputs.select(*calls.REQUEST)).withColumn("answer_agent", F.col("agent_name"))
+
+    def _grounded(self, keys: DataFrame) -> DataFrame:
+        paired = pairing.pair_with_examples(keys, self.runs, self.examples)
+        return with_run_expectations(paired, self.configs, parse_files(self.store.read("tool_data")))
+
+    def _scored(self, answers: DataFrame) -> DataFrame:
+        return suite.with_feedback(answers, self.options.gates, self.options.extra_scorers)
 
     def conclude(self, scored: DataFrame) -> Evaluation:
         """Compute the results once, roll them up, check the gates and store all if there is a history."""
         options = self.options
         results = checkpoint(result_rows(scored))
-        run_rows = with_history_ids(describe_runs(summarise_runs(results), self.runs, self.store), options.variant)
+        run_rows = with_history_ids(describe_runs(summarise_runs(results), self.runs, self.store), options.trial)
         if options.set_files:
             run_rows = run_rows.withColumn("dataset_table", F.lit(options.set_files.path))
         run_rows = checkpoint(check_gates(run_rows, options.gates))
         if self.history:
-            self.history.record(run_rows, with_history_ids(results, options.variant))
+            self.history.record(run_rows, with_history_ids(results, options.trial))
         return Evaluation(run_rows, results)
 
 
@@ -189,7 +201,7 @@ def _new_runs(examples: DataFrame, launch: Launch, options: Options) -> DataFram
             "git_sha": F.lit(launch.git_sha).cast("string"),
             "dry_run": F.lit(options.dry_run),
             "tag_args": F.array().cast("array<string>"),
-            "started_at": F.lit(datetime.now(UTC)),
+            "started_at": F.lit(launch.started_at or datetime.now(UTC)),
         }
     )
 
@@ -211,9 +223,20 @@ def _all_examples(store: Store, options: Options) -> DataFrame:
         return store.read("eval_examples")
     lines = load_lines(options.set_files.read_lines(options.agent), options.history)
     valid = lines.where("reason IS NULL").withColumnRenamed("line_no", "record_id")
-    return valid.select(schemas.EVAL_EXAMPLES.schema.names)
-
-
-def _silent_if_unanswered(scored: DataFrame) -> DataFrame:
-    """A request without an answer counts as an example of its run, but gets no feedback."""
-    return scored.withColumn("feedback", F.expr("IF(outcome = 'answered', feedback, array())"))
+    return valid.select("record_id", *pairing.PLACE, "agent_name", "messages", "spec", "tags")
+
+
+def _with_outputs(requests: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Join a predictor's outputs, in the shape of decoded traces on which a tracer measured nothing."""
+    decoded = outputs.selectExpr(
+        "* EXCEPT (response)",
+        "concat(run_id, '/', ordinal) AS trace_id",
+        "response AS answer",
+        "coalesce(response, '') AS scored_text",
+        "latency_ms AS reported_latency_ms",
+        "CAST(NULL AS double) AS execution_duration",
+        f"CAST(NULL AS {schemas.TOKEN_USAGE}) AS token_usage",
+        "CAST(NULL AS double) AS total_cost_usd",
+        f"CAST(NULL AS {schemas.SPANS}) AS spans",
+    )
+    return requests.join(decoded, list(calls.REQUEST))

@@ -17,7 +17,7 @@ from scoreloom.operators.skew import lookup
 from scoreloom.operators.summary import METRICS, summarise_runs
 from scoreloom.operators.tags import with_tags
 from scoreloom.session import checkpoint, concurrently
-from scoreloom.sources.tables import Dates, Store
+from scoreloom.sources.tables import Partitions, Store
 
 
 class History:
@@ -29,17 +29,26 @@ class History:
         self.quarantine = Quarantine(store)
 
     def record(self, run_rows: DataFrame, details: DataFrame) -> None:
-        """Store runs and their details, in place of anything stored for them on the same days.
+        """Store runs and their details, in place of whatever is stored under their tracking ids on the same days.
 
         `details` are `result_rows` under the history's ids. Both frames are used several times and
         must not depend on the files of these tables, so they should come from checkpoints.
         """
-        if dates := self.runs.dates_of(run_rows):
-            run_ids = run_rows.select("run_id")
+        if dates := self.runs.partitions_of(run_rows):
+            run_ids, tracking_ids = run_rows.select("run_id"), run_rows.select("tracking_run_id")
             self.record_details(run_ids, details, dates)
-            self.runs.replace(run_ids, run_rows, dates)
-
-    def record_details(self, run_ids: DataFrame, details: DataFrame, dates: Dates | None = None) -> None:
+            if not set(dates).isdisjoint(self.runs.partitions()):
+                # Another tool may have stored the same tracked run under an id of its own.
+                earlier = self.runs.read(dates).join(tracking_ids, "tracking_run_id", "left_semi").select("run_id")
+                if not (superseded := earlier.subtract(run_ids)).isEmpty():
+                    self.delete_details(superseded)
+            self.runs.replace(tracking_ids, run_rows, dates)
+
+    def delete_details(self, run_ids: DataFrame) -> None:
+        """Take out the result and score rows of these runs."""
+        concurrently(self.spark, lambda: self.results.delete(run_ids), lambda: self.scores.delete(run_ids))
+
+    def record_details(self, run_ids: DataFrame, details: DataFrame, dates: Partitions | None = None) -> None:
         """Replace the result and score rows of these runs; incomplete score rows go to the quarantine."""
         # Arranged before the feedback is exploded, the shuffle moves one row per answer instead of sixteen.
         scores = self.scores.acceptable(score_rows(self.scores.arrange(details)))
@@ -51,15 +60,16 @@ class History:
         )
 
 
-def with_history_ids(rows: DataFrame, variant: str = "logged") -> DataFrame:
-    """Move `run_id` to `tracking_run_id` and give the rows their run's id in the history.
+def with_history_ids(rows: DataFrame, trial: str | None = None) -> DataFrame:
+    """Give the rows their run's id in the history and its `tracking_run_id`; `source_run_id` keeps their `run_id`.
 
-    That id is derived from the tracking id and the `variant` of the evaluation, not drawn at random, so
-    that a retried task or a restarted job arrives at the same one.
+    The history holds a tracked run once, whether it was synced or scored. A `trial`, a limited or dry evaluation, is a
+    run of its own, with a tracking id of its own. The history's id is derived from that, not drawn at random, so that
+    a retried task or a restarted job arrives at the same one.
     """
-    digest = F.sha2(F.concat_ws("/", "run_id", F.lit(variant)), 256)
-    as_uuid = F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-    return rows.withColumns({"tracking_run_id": F.col("run_id"), "run_id": as_uuid})
+    tracking_id = F.concat_ws("/", "run_id", F.lit(trial))
+    as_uuid = F.regexp_replace(F.sha2(tracking_id, 256), r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    return rows.withColumns({"source_run_id": F.col("run_id"), "tracking_run_id": tracking_id, "run_id": as_uuid})
 
 
 def describe_runs(summaries: DataFrame, runs: DataFrame, store: Store) -> DataFrame:

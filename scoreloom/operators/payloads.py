@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions import json_values
 from scoreloom.functions.json_values import at
+from scoreloom.operators.skew import first_rows
+
+_KEYS = ("trace_id", "run_id", "ordinal", "agent_name")
 
 TOKEN_COUNTS = ("input_tokens", "output_tokens", "total_tokens")
 DECODED_COLUMNS = (
@@ -26,6 +29,20 @@ def once_per_trace(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["trace_id"])
 
 
+def trace_keys(traces: DataFrame) -> DataFrame:
+    """The columns by which each distinct trace finds its run, example, prices and verdicts."""
+    return traces.select(*_KEYS).distinct()
+
+
+def with_payloads(keys: DataFrame, traces: DataFrame) -> DataFrame:
+    """Join rows made from `trace_keys` to the rest of their trace, decoded.
+
+    Payloads are most of a trace's bytes. Joined last, they cross one shuffle, which also drops their copies.
+    """
+    payloads = first_rows(traces.drop(*_KEYS[1:]), ["trace_id"], [F.lit(0)])
+    return decode(keys.join(payloads, "trace_id"))
+
+
 def decode(traces: DataFrame) -> DataFrame:
     """Replace each trace's `response` by the `DECODED_COLUMNS`, parsing it once.
 

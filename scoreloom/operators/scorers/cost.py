@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions.numbers import plain_decimal
 from scoreloom.operators.agents import with_config
 from scoreloom.operators.feedback import COST_SCORER, entry
 from scoreloom.operators.payloads import TOKEN_COUNTS
@@ -39,8 +40,15 @@ def price_of(input_tokens: str, output_tokens: str) -> Column:
     return F.expr(f"nanvl({input_tokens} * input_usd_per_1m + {output_tokens} * output_usd_per_1m, NULL) / 1000000")
 
 
-def with_cost(resolved: DataFrame, configs: DataFrame, agent: str = "agent_name") -> DataFrame:
-    """Add `cost_usd` and its `cost_basis`: the tracer's cost, or else the counts at the prices of `agent`."""
+def with_prices(rows: DataFrame, configs: DataFrame, agent: str = "agent_name") -> DataFrame:
+    """Add the `PRICES` of the agent named in the column `agent`, and `pricing`, which states them in words."""
+    sent, received = (f"coalesce({plain_decimal(price)}, string({price}))" for price in PRICES)
+    pricing = f"concat('$', {sent}, '/1M in, $', {received}, '/1M out') AS pricing"
+    return with_config(rows, configs, *PRICES, pricing, agent=agent)
+
+
+def with_cost(resolved: DataFrame) -> DataFrame:
+    """Add `cost_usd`, its `cost_basis` and `cost_rationale` to rows with prices: the tracer's cost, or the counts'."""
     cost = F.coalesce("resolved.exact_cost_usd", price_of("resolved.input_tokens", "resolved.output_tokens"))
     basis = F.expr(
         """CASE
@@ -50,24 +58,27 @@ def with_cost(resolved: DataFrame, configs: DataFrame, agent: str = "agent_name"
             ELSE 'insufficient'
         END"""
     )
+    rationale = F.expr(
+        """CASE cost_basis
+            WHEN 'exact' THEN 'Exact cost reported by trace.'
+            WHEN 'priced' THEN
+                printf('Computed from %s token counts using configured pricing (%s).', resolved.usage_source, pricing)
+            WHEN 'insufficient' THEN 'Insufficient data to compute cost.'
+            ELSE 'No token usage available from trace or endpoint response.'
+        END"""
+    )
     return (
-        with_config(resolved, configs, *PRICES, agent=agent)
-        .withColumn("cost_usd", F.bround(cost, 8))
+        resolved.withColumn("cost_usd", F.bround(cost, 8))
         .withColumn("cost_basis", basis)
-        .drop(*PRICES)
+        .withColumn("cost_rationale", rationale)
     )
 
 
 def feedback() -> list[Column]:
     """The feedback entries of a row of `with_cost`. Without any usage there is one error, on `total_tokens`."""
-    cost_rationale = """CASE cost_basis
-        WHEN 'exact' THEN 'Measured by the tracer.'
-        WHEN 'priced' THEN 'Priced from token counts.'
-        ELSE 'A token count or the prices are missing.'
-    END"""
     return [
         *(entry(count, f"resolved.{count}", only_if=f"resolved.{count} IS NOT NULL") for count in TOKEN_COUNTS),
-        entry("total_tokens", "NULL", "'Neither the trace nor the payload has usable counts.'", "resolved IS NULL"),
-        entry(COST_SCORER, "cost_usd", cost_rationale, only_if="resolved IS NOT NULL"),
+        entry("total_tokens", "NULL", "cost_rationale", "resolved IS NULL"),
+        entry(COST_SCORER, "cost_usd", "cost_rationale", only_if="resolved IS NOT NULL"),
         entry("token_usage_source", "resolved.usage_source", only_if="resolved IS NOT NULL"),
     ]

@@ -7,11 +7,13 @@ A scorer is a function whose parameters name what it wants to see of an answer:
     def is_brief(outputs):
         return F.length(outputs["response"]) <= 280
 
-Written in plain Python it gets dicts, and a failure on one answer becomes an error row for that answer:
+Written in plain Python it gets dicts:
 
     @python_scorer
     def sentences(outputs):
         return Feedback(float(outputs["response"].count(".")), rationale="Counted by full stops.")
+
+Either way, a failure on one answer becomes one error row for that answer, under the scorer's name.
 """
 
 import inspect
@@ -30,8 +32,8 @@ from scoreloom.operators.expectations import EXPECTATION_COLUMNS
 from scoreloom.operators.payloads import TOKEN_COUNTS
 from scoreloom.operators.rowwise import describe_error
 
-# Takes the four views of an answer by name; returns a list column of feedback.
-Scorer = Callable[[dict[str, Column]], Column]
+# Takes the answers and their four views by name; returns a list column of feedback.
+Scorer = Callable[[DataFrame, dict[str, Column]], Column]
 
 
 @dataclass(frozen=True)
@@ -44,10 +46,9 @@ class Feedback:
 
 
 def column_scorer(function: Callable[..., Any]) -> Scorer:
-    """Make a scorer of a function from struct columns to columns."""
+    """Make a scorer of a function from struct columns to built-in expressions. Python code needs `python_scorer`."""
 
-    def scorer(views: dict[str, Column]) -> Column:
-        results = _as_feedback(function(*_wanted_views(function, views)))
+    def as_list(results: list[Feedback]) -> Column:
         entries = [
             F.struct(
                 F.lit(result.name or function.__name__).alias("scorer_name"),
@@ -56,7 +57,17 @@ def column_scorer(function: Callable[..., Any]) -> Scorer:
             )
             for result in results
         ]
-        return F.array(*entries)
+        return F.array(*entries).cast(schemas.FEEDBACK)
+
+    def scorer(answers: DataFrame, views: dict[str, Column]) -> Column:
+        arguments = _wanted_views(function, views)
+        try:
+            feedback = _null_on_error(as_list(_as_feedback(function(*arguments))))
+            # Using it as a filter reveals unknown fields, and aggregates or windows, which are no scores of one answer.
+            answers.where(feedback.isNull())
+        except Exception as error:
+            return as_list([Feedback(None, rationale=describe_error(error).partition("\n")[0])])
+        return F.coalesce(feedback, as_list([Feedback(None, rationale="The scorer failed on this answer.")]))
 
     return scorer
 
@@ -73,7 +84,7 @@ def python_scorer(function: Callable[..., Any]) -> Scorer:
         except Exception as error:
             return [(function.__name__, None, describe_error(error))]
 
-    def scorer(views: dict[str, Column]) -> Column:
+    def scorer(_: DataFrame, views: dict[str, Column]) -> Column:
         feedback_type = to_arrow_type(DataType.fromDDL(schemas.FEEDBACK))
 
         @F.arrow_udf(schemas.FEEDBACK)
@@ -102,7 +113,19 @@ def feedback_of(answers: DataFrame, scorers: Sequence[Scorer]) -> Column:
         "expectations": F.struct("spec.*", *facts),
         "trace": F.struct("trace_id", "execution_duration", "token_usage", "total_cost_usd", "spans"),
     }
-    return F.concat(F.array().cast(schemas.FEEDBACK), *(scorer(views) for scorer in scorers))
+    return F.concat(F.array().cast(schemas.FEEDBACK), *(scorer(answers, views) for scorer in scorers))
+
+
+def _null_on_error(feedback: Column) -> Column:
+    """Spark has no general `try`, but `try_to_binary` also absorbs any error in computing its argument.
+
+    The lambda and its condition keep the optimiser from computing parts of the feedback outside of that guard.
+    """
+
+    def guarded(always: Column) -> Column:
+        return F.try_to_binary(F.to_json(F.when(always, feedback)), F.lit("utf-8"))
+
+    return F.from_json(F.transform(F.array(F.lit(True)), guarded)[0].cast("string"), schemas.FEEDBACK)
 
 
 def _wanted_views(function: Callable[..., Any], views: dict[str, Column]) -> list[Column]:

@@ -8,13 +8,17 @@ from scoreloom.operators.gates import DEFAULT_GATES
 
 
 def with_latency_score(decoded: DataFrame, budget_ms: float = DEFAULT_GATES.max_p90_latency_ms) -> DataFrame:
-    """Add `scored_latency_ms` and `within_budget`, or `latency_error` if no latency was reported."""
+    """Add `scored_latency_ms` and `within_budget`, or `latency_error` if none was reported, and a rationale."""
     reported = F.col("reported_latency_ms")
+    error = F.when(reported.isNull(), "No latency captured.")
+    # Adding zero turns a rounded -0 into 0.
+    observed = F.format_string(f"%.0fms observed vs {budget_ms:.0f}ms budget.", F.rint(reported) + 0.0)
     return decoded.withColumns(
         {
             "scored_latency_ms": F.bround(reported, 1),
             "within_budget": F.when(reported <= budget_ms, "yes").when(reported > budget_ms, "no"),
-            "latency_error": F.when(reported.isNull(), "No latency captured."),
+            "latency_error": error,
+            "latency_rationale": error.otherwise(observed),
         }
     )
 
@@ -23,10 +27,5 @@ def feedback() -> list[Column]:
     """The feedback entries of a row of `with_latency_score`."""
     return [
         entry("latency_ms", "scored_latency_ms", "latency_error"),
-        entry(
-            "latency_within_budget",
-            "within_budget",
-            "concat('Took ', scored_latency_ms, ' ms.')",
-            only_if="within_budget IS NOT NULL",
-        ),
+        entry("latency_within_budget", "within_budget", "latency_rationale", only_if="within_budget IS NOT NULL"),
     ]

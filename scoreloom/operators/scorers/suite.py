@@ -13,29 +13,33 @@ from scoreloom.operators.scorers import cost, custom, facts, judges, latency, to
 NUMERIC_SCORERS = ("tool_fact_coverage_ratio", "latency_ms", *TOKEN_COUNTS, COST_SCORER)
 
 
-def with_code_scores(answers: DataFrame, configs: DataFrame, gates: QualityGates = DEFAULT_GATES) -> DataFrame:
-    """Add the columns of all scorers that need no model to paired, decoded answers with expectations."""
+def with_context(grounded: DataFrame, configs: DataFrame, replies: DataFrame) -> DataFrame:
+    """Join all that the suite needs from other tables: prices and the judges' verdicts.
+
+    This takes only the keys of paired answers and their expectations, so the answers' texts need not come along.
+    """
+    return judges.with_judgements(cost.with_prices(grounded, configs, "answer_agent"), replies)
+
+
+def with_code_scores(answers: DataFrame, gates: QualityGates = DEFAULT_GATES) -> DataFrame:
+    """Add the columns of all scorers that need no model to paired, decoded answers with expectations and prices."""
     return (
         answers.transform(facts.with_coverage)
         .transform(facts.with_verdict)
         .transform(tools.with_observed_tools)
         .transform(latency.with_latency_score, gates.max_p90_latency_ms)
         .transform(cost.with_resolved_usage)
-        .transform(cost.with_cost, configs, agent="answer_agent")
+        .transform(cost.with_cost)
     )
 
 
 def with_feedback(
-    answers: DataFrame,
-    configs: DataFrame,
-    replies: DataFrame,
-    gates: QualityGates = DEFAULT_GATES,
-    extra_scorers: Sequence[custom.Scorer] = (),
+    answers: DataFrame, gates: QualityGates = DEFAULT_GATES, extra_scorers: Sequence[custom.Scorer] = ()
 ) -> DataFrame:
-    """Add the `feedback` list of the whole suite, and of any extra scorers."""
-    scored = with_code_scores(answers, configs, gates).withColumn("_extra", custom.feedback_of(answers, extra_scorers))
+    """Add the `feedback` list of the whole suite, and of any extra scorers, to decoded answers `with_context`."""
     standard = F.array(*(entry for scorer in (facts, tools, latency, cost, judges) for entry in scorer.feedback()))
-    return judges.with_judgements(scored, replies).withColumn("feedback", F.concat(standard, "_extra")).drop("_extra")
+    feedback = F.concat(standard, custom.feedback_of(answers, extra_scorers)) if extra_scorers else standard
+    return with_code_scores(answers, gates).withColumn("feedback", feedback)
 
 
 def typed_scores(scored: DataFrame) -> DataFrame:

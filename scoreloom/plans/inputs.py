@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.expectations import with_run_expectations
 from scoreloom.operators.pairing import pair_with_examples
-from scoreloom.operators.payloads import decode, once_per_trace
+from scoreloom.operators.payloads import decode, once_per_trace, trace_keys, with_payloads
 from scoreloom.operators.tool_data import parse_files
 from scoreloom.sources.tables import Store
 
@@ -29,7 +29,7 @@ def bare_replies(store: Store) -> DataFrame:
 
 def decoded_traces(store: Store) -> DataFrame:
     """All trace rows, copies included, with their payload decoded."""
-    return decode(store.table("traces").read_spread())
+    return decode(store.read("traces"))
 
 
 def paired(store: Store, traces: DataFrame) -> DataFrame:
@@ -42,6 +42,12 @@ def paired_traces(store: Store) -> DataFrame:
     return paired(store, once_per_trace(store.read("traces")))
 
 
+def grounded_keys(store: Store) -> DataFrame:
+    """The keys of the paired traces, with the ground truth of their run's day."""
+    keys = paired(store, trace_keys(store.read("traces")))
+    return with_run_expectations(keys, store.read("agent_configs"), tool_files(store))
+
+
 def grounded_answers(store: Store) -> DataFrame:
-    """Paired, decoded traces with the ground truth of their run's day: all that the scorers need."""
-    return with_run_expectations(decode(paired_traces(store)), store.read("agent_configs"), tool_files(store))
+    """Paired, decoded traces with their ground truth."""
+    return with_payloads(grounded_keys(store), store.read("traces"))

@@ -127,7 +127,7 @@ def evaluate_dry_run(spark: SparkSession, folder: str, limit: int = 3) -> DataFr
     """A smoke test on the first examples of each set: which scorers fail or break on each answer."""
     options = evaluate.Options(limit=limit, dry_run=True, history=Store.scratch(spark, "dry-run"))
     evaluation = evaluate.evaluate_traces(Store(spark, folder), options)
-    notes = evaluation.runs.select(F.expr("tracking_run_id AS run_id"), "notes")
+    notes = evaluation.runs.select(F.expr("source_run_id AS run_id"), "notes")
     return (
         feedback.with_troubles(evaluation.results)
         .join(notes, "run_id")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.redaction import MAX_STORED_CHARS
 from scoreloom.functions.text import location_key
-from scoreloom.operators.payloads import decode, once_per_trace
+from scoreloom.operators.gates import DEFAULT_GATES, QualityGates
+from scoreloom.operators.payloads import decode, once_per_trace, with_payloads
 from scoreloom.operators.scorers import cost, custom, facts, judges, latency, suite, tools
-from scoreloom.plans.inputs import bare_replies, decoded_traces, grounded_answers, paired_traces
+from scoreloom.plans.inputs import bare_replies, decoded_traces, grounded_answers, grounded_keys, paired_traces
 from scoreloom.sources.tables import Store
 
 
@@ -54,11 +55,21 @@ def token_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The cost of each answer, and what it is based on."""
     store = Store(spark, folder)
     resolved = once_per_trace(cost.with_resolved_usage(decoded_traces(store)))
-    return cost.with_cost(resolved, store.read("agent_configs")).selectExpr(
+    return cost.with_cost(cost.with_prices(resolved, store.read("agent_configs"))).selectExpr(
         "trace_id", "agent_name", "resolved.usage_source", "cost_basis AS basis", "cost_usd AS estimated_cost_usd"
     )
 
 
+def explain_scores(spark: SparkSession, folder: str, gates: QualityGates = DEFAULT_GATES) -> DataFrame:
+    """Each answer's latency verdict and cost in words that name the budget, the prices and the source of its counts."""
+    store = Store(spark, folder)
+    measured = once_per_trace(cost.with_resolved_usage(decoded_traces(store)))
+    priced = cost.with_cost(cost.with_prices(measured, store.read("agent_configs")))
+    return latency.with_latency_score(priced, gates.max_p90_latency_ms).select(
+        "trace_id", "latency_rationale", "cost_rationale"
+    )
+
+
 def judge_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The prompt of each judge for each answer, or the verdict that needs no judge."""
     return judges.judge_requests(grounded_answers(Store(spark, folder))).select(
@@ -69,7 +80,7 @@ def judge_requests(spark: SparkSession, folder: str) -> DataFrame:
 def judge_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per answer and judge, from the automatic ones and the recorded replies."""
     store = Store(spark, folder)
-    return judges.verdict_rows(judges.with_judgements(grounded_answers(store), bare_replies(store)))
+    return judges.verdict_rows(judges.with_judgements(grounded_keys(store), bare_replies(store)))
 
 
 def judge_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +93,8 @@ def judge_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def score_all(spark: SparkSession, folder: str) -> DataFrame:
     """The feedback of the whole scorer suite on every answer, as one long table."""
     store = Store(spark, folder)
-    scored = suite.with_feedback(grounded_answers(store), store.read("agent_configs"), bare_replies(store))
-    return suite.typed_scores(scored)
+    context = suite.with_context(grounded_keys(store), store.read("agent_configs"), bare_replies(store))
+    return suite.typed_scores(suite.with_feedback(with_payloads(context, store.read("traces"))))
 
 
 @custom.python_scorer

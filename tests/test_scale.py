@@ -8,11 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scoreloom import session
+from scoreloom.jobs import evaluate, setup
 from scoreloom.operators.sieve import MAX_KEYS, Sieve
 from scoreloom.operators.skew import MAX_GROUP_ROWS_SETTING, Ordering, lookup
 from scoreloom.plans.catalog import PLANS
+from scoreloom.sources.tables import Store
 from tests.comparison import assert_same_rows
-from tests.rows import listed
+from tests.rows import after, call, example, listed, one_agent, reply, trace
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -77,13 +79,53 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, setting
 
 
 @pytest.mark.parametrize("name", ["score_all", "result_rows", "run_summary", "secret_exposure", "expand_month_ranges"])
-def test_traces_are_scanned_and_parsed_once_inside_the_jvm(plan_of, name):
+def test_payloads_are_scanned_and_parsed_once_inside_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert len(re.findall(r"FileScan parquet \[trace_id", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*response", plan)) == 1
     assert len(re.findall(r"parseJson\(concat\(\[, response", plan)) == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_payloads_cross_a_single_shuffle_however_large_the_other_tables_are(plan_of, settings):
+    with settings(NO_BROADCAST):
+        lines = plan_of("score_all").splitlines()
+    above, depth = [], None
+    for line in reversed(lines):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth if depth is not None else re.search(r"FileScan parquet \[[^]]*response", line):
+            above.append(line[indent:].split()[0])
+            depth = indent
+    assert above[0] == "FileScan" and above.count("Exchange") == 1
+
+
+def test_a_nightly_evaluation_reads_only_recent_partitions(spark, store_of, tmp_path):
+    times = [after(days=-30), after()]
+    source = store_of(
+        **one_agent(),
+        eval_examples=[example()],
+        traces=[trace(str(time), request_time=time) for time in times],
+        endpoint_calls=[call(sent_at=time) for time in times],
+        judge_replies=[reply("safety", "yes", replied_at=time) for time in times],
+    )
+    store = Store(spark, tmp_path)
+    setup.import_tables(store, source)
+    old_files = list(tmp_path.glob(f"*/*={times[0].date()}/part-*"))
+    for path in old_files:
+        path.write_bytes(b"spoiled on purpose, so that reading it would fail the job")
+
+    assert len(old_files) == 3
+    for job in (evaluate.evaluate_traces, evaluate.evaluate_calls):
+        assert job(store, evaluate.Options(since=after())).runs.first().num_examples == 1
+
+
+def test_reading_a_table_leaves_the_sessions_tuning_alone(spark, store_of):
+    other = spark.newSession()
+    other.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    before = dict(other.conf.getAll)
+    Store(other, store_of().folder).read("traces")
+    assert dict(other.conf.getAll.items() - before.items()).keys() <= {"spark.sql.variant.allowDuplicateKeys"}
+
+
 def test_month_ranges_are_sought_once_per_answer_and_not_once_per_fact(plan_of):
     (projection,) = [line for line in plan_of("missed_facts").splitlines() if "through|thru" in line]
     assert "AS _searched" in projection

@@ -13,8 +13,10 @@ from scoreloom.operators.scorers.custom import Feedback, column_scorer, python_s
 from scoreloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from scoreloom.plans.inputs import grounded_answers
 from tests.rows import (
+    BRISK,
     after,
     asking,
+    config,
     example,
     keyed,
     listed,
@@ -161,7 +163,7 @@ def test_a_judge_model_is_asked_only_where_needed_and_may_fail(store_of, two_ans
         return " yes\n", "Fine."
 
     requests = judges.judge_requests(grounded_answers(store_of(**two_answers)))
-    replies = listed(judges.ask_model(requests, model, tasks=2))
+    replies = listed(judges.JudgeClient(model, BRISK).ask(requests))
     assert len(keyed(replies, "reply_id")) == 10
     assert {(row["judge"] == "safety", row["verdict"], row["rationale"], row["error"]) for row in replies} == {
         (True, None, None, "TimeoutError: too slow"),
@@ -207,6 +209,57 @@ def test_one_failing_scorer_leaves_the_others_alone(store_of):
     }
 
 
+def test_a_column_scorer_that_breaks_gives_one_error_row(store_of):
+    @column_scorer
+    def density(outputs):
+        share = 1 / F.length(outputs["response"])
+        return [Feedback(share, "once"), Feedback(share + share, "twice")]
+
+    @column_scorer
+    def constant(outputs):
+        return F.lit(1) / 0
+
+    @column_scorer
+    def misspelled(outputs):
+        return outputs["respones"]
+
+    @column_scorer
+    def aggregated(outputs):
+        return F.max(outputs["latency_ms"])
+
+    traces = [trace("empty", response=payload("")), trace("four", response=payload("Hot."))]
+    store = store_of(**one_agent(), eval_examples=[example()], traces=traces)
+    scores = run_plan("custom_scorers", store, scorers=[density, constant, misspelled, aggregated])
+    always_broken = {
+        (answer, name) for answer in ("empty", "four") for name in ("constant", "misspelled", "aggregated")
+    }
+    assert keyed(scores, ("trace_id", "scorer_name"), "value", "is_error") == {
+        ("four", "once"): ("0.25", False),
+        ("four", "twice"): ("0.5", False),
+    } | dict.fromkeys({("empty", "density"), *always_broken}, (None, True))
+
+
+def test_explanations_name_the_budget_the_prices_and_the_source(store_of):
+    prices = {"bot": (1.0, 0.15), "tiny": (1e-7, 0.0), "huge": (2e23, 12345678.9), "odd": (math.nan, 1.0)}
+    configs = [
+        config(agent_name=name, input_usd_per_1m=sent, output_usd_per_1m=got) for name, (sent, got) in prices.items()
+    ]
+    latencies = {"bot": 2.5, "tiny": 3.5, "huge": 2.54, "odd": -0.2}
+    traces = [trace(name, agent_name=name, response=payload(latency_ms=ms)) for name, ms in latencies.items()]
+    traces += [trace("exact", token_usage=usage(5, 5), total_cost_usd=0.0), trace("bare", response="text")]
+
+    priced = "Computed from endpoint_reported token counts using configured pricing (${}/1M in, ${}/1M out)."
+    explained = run_plan("explain_scores", store_of(agent_configs=configs, traces=traces * 2))
+    assert keyed(explained, "trace_id", "latency_rationale", "cost_rationale") == {
+        "bot": ("2ms observed vs 6000ms budget.", priced.format("1.0", "0.15")),
+        "tiny": ("4ms observed vs 6000ms budget.", priced.format("0.0000001", "0.0")),
+        "huge": ("3ms observed vs 6000ms budget.", priced.format("2" + "0" * 23 + ".0", "12345678.9")),
+        "odd": ("0ms observed vs 6000ms budget.", "Insufficient data to compute cost."),
+        "exact": ("800ms observed vs 6000ms budget.", "Exact cost reported by trace."),
+        "bare": ("No latency captured.", "No token usage available from trace or endpoint response."),
+    }
+
+
 def test_own_scorers_see_all_four_views(store_of):
     @python_scorer
     def everything(trace, inputs, expectations, outputs):
