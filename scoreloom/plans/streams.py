@@ -13,7 +13,7 @@ from scoreloom.streaming import alerts, judging, throttling, traces
 
 def stream_score_traces(spark: SparkSession, folder: str) -> DataFrame:
     """The code-based scores of the streamed traces."""
-    return _catch_up(spark, folder, traces.score_traces, traces.TRACE_SCORES)
+    return _catch_up(spark, folder, traces.score_traces, traces.TRACE_SCORES).drop("request_time")
 
 
 def stream_history_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,6 @@
 
 Rows may come twice and arbitrarily late, and must still count exactly once. No watermark allows that, and
 operator state without one would grow for ever. These jobs therefore remember what they have seen in tables
-partitioned by day. A micro-batch reads and rewrites only the days that it touches, and all its writes are
-idempotent, so replaying it after a stop neither loses nor doubles anything.
+partitioned by day. A micro-batch reads only the times that it touches and only ever appends: rows that change go to a
+log, of which readers see the newest version. Replaying a batch after a stop neither loses nor doubles anything.
 """

@@ -1,11 +1,10 @@
 """Two-sigma alerts on the stream of run summaries."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scoreloom.functions.dates import utc_date
 from scoreloom.operators.monitoring import deviation
 from scoreloom.operators.monitoring.latest import newest_first
 from scoreloom.operators.skew import first_rows, lookup
@@ -20,7 +19,10 @@ SEEN_RUNS = TableSpec(
     p90_latency_ms double, avg_cost_usd double, day date""",
     partition="day",
     dated_by="started_at",
+    log_key=("run_id",),
 )
+# The days on which each agent had runs: an index that tells where its baselines lie.
+AGENT_DAYS = TableSpec("agent_days", "agent_name string NOT NULL, day date NOT NULL", sort_by=("agent_name",))
 ALERTS = TableSpec(
     "deviation_alerts",
     """run_id string NOT NULL, metric string NOT NULL, agent_name string, started_at timestamp, value double,
@@ -28,10 +30,9 @@ ALERTS = TableSpec(
     partition="month",
     dated_by="started_at",
     monthly=True,
+    log_key=("run_id", "metric"),
 )
 
-_RECENT = timedelta(days=7)
-
 
 def raise_deviation_alerts(source: Store, output: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Keep `deviation_alerts` equal to the two-sigma check of all runs so far.
@@ -40,37 +41,46 @@ def raise_deviation_alerts(source: Store, output: Store, pace: Pace = Pace()) ->
     its earliest arrival on, which may add some and withdraw others. A run that arrives again, as after a
     resumed sync, replaces its earlier version.
     """
-    seen, alerts = (output.table(spec).prepare() for spec in (SEEN_RUNS, ALERTS))
+    seen, agent_days, alerts = (output.table(spec).prepare() for spec in (SEEN_RUNS, AGENT_DAYS, ALERTS))
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         newest_versions = first_rows(batch, ["run_id"], [F.desc("written_at")])
         with held(deviation.watched_metrics(newest_versions)) as arrived:
-            days = seen.upsert(arrived, ["run_id"])
-            if not days:
-                return
+            seen.log_changes(arrived, batch_id)
+            days = arrived.select("agent_name", utc_date("started_at").alias("day")).distinct()
+            agent_days.append_new(days, days.columns)
             earliest = arrived.groupBy("agent_name").agg(F.min("started_at").alias("since"))
-            with held(_with_baselines(seen, earliest, min(days))) as runs:
+            with held(_with_baselines(seen, agent_days.read(), earliest)) as runs:
                 affected = runs.where("started_at >= since").select("run_id", "started_at")
                 raised = deviation.alerts(deviation.rolling_deviation(runs)).join(affected, "run_id", "left_semi")
-                alerts.replace(affected.select("run_id"), raised, alerts.dates_of(affected))
+                standing = alerts.read(alerts.partitions_of(affected)).join(affected, "run_id", "left_semi")
+                alerts.log_changes(_changes(standing, raised), batch_id)
 
     runs = source.table("eval_runs").read_stream(pace.files_per_batch)
     arriving = runs.selectExpr(
         "run_id", "agent_name", "started_at", *deviation.METRICS, "_metadata.file_modification_time AS written_at"
     )
-    return start("raise_deviation_alerts", arriving, apply_batch, output, pace)
+    return start("raise_deviation_alerts", arriving, apply_batch, output, pace, [seen, alerts])
 
 
-def _with_baselines(seen: Table, earliest: DataFrame, first_day: date) -> DataFrame:
+def _with_baselines(seen: Table, agent_days: DataFrame, earliest: DataFrame) -> DataFrame:
     """Each agent's runs from its time `since` on, and the few before that which form their baseline.
 
-    Those are nearly always recent, so older days are read only if some agent has too few there.
+    Only the days that can hold those are read, so a new or long silent agent costs no search of the history.
     """
-    stored_days = seen.dates()
-    recent_days = [day for day in stored_days if day >= first_day - _RECENT]
-    runs = lookup(seen.read(recent_days), earliest, ["agent_name"], "inner")
-    predecessors = runs.groupBy("agent_name").agg(F.expr("count_if(started_at < since) AS n"))
-    if recent_days != stored_days and not predecessors.where(f"n < {deviation.BASELINE_RUNS}").isEmpty():
-        runs = lookup(seen.read(), earliest, ["agent_name"], "inner")
+    days, is_earlier = lookup(agent_days, earliest, ["agent_name"], "inner"), F.col("day") < utc_date("since")
+    earlier_days = first_rows(days.where(is_earlier), ["agent_name"], [F.desc("day")], deviation.BASELINE_RUNS)
+    needed = days.where(~is_earlier).unionByName(earlier_days).select("day").distinct().collect()
+    runs = lookup(seen.read([row.day for row in needed]), earliest, ["agent_name"], "inner")
     before = first_rows(runs.where("started_at < since"), ["agent_name"], newest_first(), deviation.BASELINE_RUNS)
     return runs.where("started_at >= since").unionByName(before)
+
+
+def _changes(standing: DataFrame, raised: DataFrame) -> DataFrame:
+    """The raised alerts that are new or different, and the standing ones that are withdrawn."""
+    old, new = (
+        rows.select(*ALERTS.log_key, F.struct(*raised.columns).alias(name))
+        for name, rows in {"old": standing, "new": raised}.items()
+    )
+    changed = old.join(new, list(ALERTS.log_key), "full").where("old IS DISTINCT FROM new")
+    return changed.selectExpr("inline(array(coalesce(new, old)))", "new IS NULL AS withdrawn")

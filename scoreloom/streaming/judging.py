@@ -30,9 +30,10 @@ JUDGED_TRACES = TableSpec(
     """trace_id string NOT NULL, n_replies bigint, judges array<string>, any_fail boolean,
     last_reply_at timestamp, day date""",
     partition="day",
+    log_key=("trace_id",),
 )
 
-_ONE_DAY = timedelta(days=1)
+_DEADLINE = timedelta(seconds=DEADLINE_S)
 
 
 def match_judge_replies(source: Store, output: Store, pace: Pace = Pace()) -> StreamingQuery:
@@ -42,18 +43,20 @@ def match_judge_replies(source: Store, output: Store, pace: Pace = Pace()) -> St
     """
     seen, judged = (output.table(spec).prepare() for spec in (SEEN_EVENTS, JUDGED_TRACES))
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with held(batch.distinct()) as events:
-            days = set(seen.append_new(events, ["event_id"]))
-            # A reply shortly after midnight belongs to a trace of the day before.
-            trace_days = sorted(days | {day - _ONE_DAY for day in days})
-            nearby = seen.read(sorted({*trace_days, *(day + _ONE_DAY for day in days)}))
+            extent = seen.append_new(events, ["event_id"], "happened_at")
+            # A new reply concerns traces up to one deadline before it, and those need all their replies again.
+            days = sorted({day + timedelta(days=step) for day in extent.partitions for step in (-1, 0, 1)})
+            nearby = seen.read(days).where(extent.covers("happened_at", 2 * _DEADLINE))
             touched = lookup(nearby, events.select(*REQUEST).distinct(), REQUEST, "left_semi")
-            traces = touched.where("trace_id IS NOT NULL").where(seen.falls_on(trace_days))
-            matched = timely_replies(traces, touched.where("judge IS NOT NULL"))
-            judged.replace(traces.select("trace_id"), matched, trace_days)
+            slot = period_number("happened_at", DEADLINE_S)
+            slots = events.select(*REQUEST, F.explode(F.array(slot - 1, slot)).alias("slot")).distinct()
+            traces = touched.where("trace_id IS NOT NULL").where(extent.covers("happened_at", _DEADLINE))
+            traces = lookup(traces.withColumn("slot", slot), slots, [*REQUEST, "slot"], "left_semi")
+            judged.log_changes(timely_replies(traces, touched.where("judge IS NOT NULL")), batch_id)
 
-    return start("match_judge_replies", _arriving_events(source, pace), apply_batch, output, pace)
+    return start("match_judge_replies", _arriving_events(source, pace), apply_batch, output, pace, [judged])
 
 
 def timely_replies(traces: DataFrame, replies: DataFrame) -> DataFrame:

@@ -1,29 +1,45 @@
 """Starting a streaming job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreloom.sources.tables import Store
+from scoreloom.sources.tables import Store, Table
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a job takes its input. Without an `interval`, such as '1 minute', it ends once it has caught up."""
+    """How a job takes its input. Without an `interval`, such as '1 minute', it ends once it has caught up.
+
+    After every `compact_every` batches, the job drops the outdated rows from its logs.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    compact_every: int = 1440
 
 
 def start(
-    name: str, arriving: DataFrame, apply_batch: Callable[[DataFrame], None], output: Store, pace: Pace
+    name: str,
+    arriving: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    output: Store,
+    pace: Pace,
+    logs: Sequence[Table] = (),
 ) -> StreamingQuery:
-    """Run `apply_batch` on each micro-batch. Progress is kept beside the output, where a restart finds it."""
+    """Run `apply_batch` on each micro-batch and its id. Progress is kept beside the output, for a restart to find."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, batch_id)
+        if (batch_id + 1) % pace.compact_every == 0:
+            for log in logs:
+                log.compact()
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        arriving.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+        arriving.writeStream.foreachBatch(step)
         .option("checkpointLocation", f"{output.folder}/_progress/{name}")
         .trigger(**trigger)
         .start()

@@ -15,6 +15,8 @@ from scoreloom.streaming.runner import Pace, start
 PERIOD_S = 600
 MIN_CALLS_FOR_ALERT = 10
 
+_PERIOD = ("agent_name", "window_start")
+
 SEEN_CALLS = TableSpec(
     "seen_calls",
     "call_id bigint NOT NULL, agent_name string, window_start timestamp, ok boolean, retryable boolean, day date",
@@ -27,20 +29,19 @@ THROTTLING = TableSpec(
     n_retryable bigint, alert boolean, day date""",
     partition="day",
     dated_by="window_start",
+    log_key=_PERIOD,
 )
 
-_PERIOD = ("agent_name", "window_start")
-
 
 def watch_throttling(source: Store, output: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Keep call counts per agent and ten minutes in `throttling`, with an alert where half were turned away."""
     seen, periods = (output.table(spec).prepare() for spec in (SEEN_CALLS, THROTTLING))
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with held(batch.distinct()) as calls:
-            days = seen.append_new(calls, ["call_id"])
-            touched = calls.select(*_PERIOD).distinct()
-            periods.replace(touched, lookup(_count_periods(seen.read(days)), touched, _PERIOD, "left_semi"), days)
+            extent = seen.append_new(calls, ["call_id"], "window_start")
+            counted = _count_periods(seen.read(extent.partitions).where(extent.covers("window_start")))
+            periods.log_changes(lookup(counted, calls.select(*_PERIOD).distinct(), _PERIOD, "left_semi"), batch_id)
 
     arriving = (
         source.table("endpoint_calls")
@@ -53,7 +54,7 @@ def watch_throttling(source: Store, output: Store, pace: Pace = Pace()) -> Strea
             is_retryable().alias("retryable"),
         )
     )
-    return start("watch_throttling", arriving, apply_batch, output, pace)
+    return start("watch_throttling", arriving, apply_batch, output, pace, [periods])
 
 
 def _count_periods(calls: DataFrame) -> DataFrame:

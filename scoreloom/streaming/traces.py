@@ -11,25 +11,26 @@ from scoreloom.operators.expectations import with_run_expectations
 from scoreloom.operators.gates import DEFAULT_GATES, QualityGates, check_gates
 from scoreloom.operators.pairing import PLACE, pair_with_examples
 from scoreloom.operators.payloads import decode, once_per_trace
+from scoreloom.operators.scorers.cost import with_prices
 from scoreloom.operators.scorers.suite import with_code_scores
-from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.skew import lookup
 from scoreloom.operators.summary import summarise_runs
 from scoreloom.operators.tool_data import parse_files
 from scoreloom.schemas import TableSpec
 from scoreloom.session import concurrently, held
 from scoreloom.sources.tables import Store
+from scoreloom.streaming.parking import Parking, runs_and_examples
 from scoreloom.streaming.runner import Pace, start
 
 TRACE_SCORES = TableSpec(
     "trace_scores",
     """trace_id string NOT NULL, run_id string NOT NULL, fact_verdict string, coverage_ratio double,
-    within_budget string, total_tokens bigint, estimated_cost_usd double, run_date date""",
+    within_budget string, total_tokens bigint, estimated_cost_usd double, request_time timestamp, run_date date""",
     partition="run_date",
 )
 LOGGED_SCORES = TableSpec(
     "logged_scores",
-    f"trace_id string NOT NULL, position int NOT NULL, {schemas.EVAL_SCORES_LONG.columns}",
+    f"trace_id string NOT NULL, position int NOT NULL, request_time timestamp, {schemas.EVAL_SCORES_LONG.columns}",
     partition="run_date",
 )
 SEEN_RESULTS = TableSpec(
@@ -46,22 +47,24 @@ LIVE_RUNS = TableSpec(
     overall_pass_rate double, p90_latency_ms double, avg_cost_usd double, n_pending int, gates_passed boolean,
     run_date date""",
     partition="run_date",
+    log_key=("run_id",),
 )
 
 
 def score_traces(
     source: Store, output: Store, pace: Pace = Pace(), gates: QualityGates = DEFAULT_GATES
 ) -> StreamingQuery:
-    """Score each arriving trace with the code-based scorers, into `trace_scores`."""
-    table = output.table(TRACE_SCORES).prepare()
+    """Score each arriving trace with the code-based scorers, into `trace_scores`; early ones wait for their run."""
+    table, parking = output.table(TRACE_SCORES).prepare(), Parking("score_traces", source, output)
 
-    def apply_batch(traces: DataFrame) -> None:
+    def score(traces: DataFrame, runs: DataFrame, examples: DataFrame) -> DataFrame:
         configs = source.read("agent_configs")
-        answers = decode(pair_with_examples(once_per_trace(traces), *_runs_and_examples(traces, source)))
+        answers = decode(pair_with_examples(once_per_trace(traces), runs, examples))
         grounded = with_run_expectations(answers, configs, parse_files(source.read("tool_data")))
-        scores = with_code_scores(grounded, configs, gates).selectExpr(
+        return with_code_scores(with_prices(grounded, configs, "answer_agent"), gates).selectExpr(
             "trace_id",
             "run_id",
+            "request_time",
             "run_date",
             "fact_verdict",
             "ratio AS coverage_ratio",
@@ -69,10 +72,12 @@ def score_traces(
             "resolved.total_tokens",
             "cost_usd AS estimated_cost_usd",
         )
-        with held(scores):
-            table.append_new(scores, ["trace_id"])
 
-    return start("score_traces", _arriving(source, pace).drop("assessments"), apply_batch, output, pace)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with parking.pairable(batch, batch_id) as pairable, held(score(*pairable)) as scores:
+            table.append_new(scores, ["trace_id"], "request_time")
+
+    return start("score_traces", parking.arriving(pace).drop("assessments"), apply_batch, output, pace, [parking.table])
 
 
 def append_logged_scores(source: Store, output: Store, pace: Pace = Pace()) -> StreamingQuery:
@@ -82,20 +87,19 @@ def append_logged_scores(source: Store, output: Store, pace: Pace = Pace()) -> S
     """
     table, quarantine = output.table(LOGGED_SCORES).prepare(), Quarantine(output)
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _: int) -> None:
         with held(once_per_trace(batch)) as traces:
-            paired = pair_with_examples(feedback.with_logged_feedback(traces), *_runs_and_examples(traces, source))
+            paired = pair_with_examples(feedback.with_logged_feedback(traces), *runs_and_examples(traces, source))
             scores = feedback.score_rows(paired)
             refused = unpaired_traces(traces, paired).unionByName(incomplete_scores(scores, table))
             concurrently(
                 output.spark,
-                lambda: table.append_new(table.acceptable(scores), ["trace_id", "position"]),
+                lambda: table.append_new(table.acceptable(scores), ["trace_id", "position"], "request_time"),
                 lambda: quarantine.add(refused),
             )
 
-    arriving = _arriving(source, pace).select(
-        "trace_id", "run_id", "ordinal", "agent_name", "request_time", "assessments"
-    )
+    needed = ("trace_id", "run_id", "ordinal", "agent_name", "request_time", "assessments")
+    arriving = source.table("traces").read_stream(pace.files_per_batch).select(*needed)
     return start("append_logged_scores", arriving, apply_batch, output, pace)
 
 
@@ -104,30 +108,22 @@ def watch_run_gates(
 ) -> StreamingQuery:
     """Keep each run's summary, its number of pending examples and its gate status current in `live_runs`."""
     seen, live_runs = (output.table(spec).prepare() for spec in (SEEN_RESULTS, LIVE_RUNS))
-
-    def apply_batch(traces: DataFrame) -> None:
-        runs, examples = _runs_and_examples(traces, source)
-        judged = feedback.with_overall_result(feedback.with_logged_feedback(decode(traces)))
-        paired = pair_with_examples(once_per_trace(judged), runs, examples)
-        with held(paired.select(SEEN_RESULTS.schema.names)) as arrived:
-            days = seen.append_new(arrived, ["trace_id"])
-            # An exact percentile cannot be updated from the new rows alone, so the run is summarised again.
-            changed = arrived.select("run_id").distinct()
-            results = lookup(seen.read(days), changed, ["run_id"], "left_semi")
-            summaries = check_gates(summarise_runs(results), gates).withColumnRenamed("passed", "gates_passed")
-            live_runs.replace(changed, summaries.join(_pending_examples(results, examples), "run_id"), days)
-
-    return start("watch_run_gates", _arriving(source, pace).drop("spans"), apply_batch, output, pace)
-
-
-def _arriving(source: Store, pace: Pace) -> DataFrame:
-    return source.table("traces").read_stream(pace.files_per_batch)
-
-
-def _runs_and_examples(batch: DataFrame, source: Store) -> tuple[DataFrame, DataFrame]:
-    """The runs and examples that a batch's traces can pair with."""
-    runs = Sieve(batch.select("run_id")).sift(source.read("tracking_runs"), "run_id")
-    return runs, Sieve(runs.select("set_id")).sift(source.read("eval_examples"), "set_id")
+    parking = Parking("watch_run_gates", source, output)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with parking.pairable(batch, batch_id) as (traces, runs, examples):
+            judged = feedback.with_overall_result(feedback.with_logged_feedback(decode(traces)))
+            paired = pair_with_examples(once_per_trace(judged), runs, examples)
+            with held(paired.select(SEEN_RESULTS.schema.names)) as arrived:
+                extent = seen.append_new(arrived, ["trace_id"], "started_at")
+                # An exact percentile cannot be updated from the new rows alone, so the run is summarised again.
+                of_the_time = seen.read(extent.partitions).where(extent.covers("started_at"))
+                results = lookup(of_the_time, arrived.select("run_id").distinct(), ["run_id"], "left_semi")
+                summaries = check_gates(summarise_runs(results), gates).withColumnRenamed("passed", "gates_passed")
+                live_runs.log_changes(summaries.join(_pending_examples(results, examples), "run_id"), batch_id)
+
+    arriving = parking.arriving(pace).drop("spans")
+    return start("watch_run_gates", arriving, apply_batch, output, pace, [live_runs, parking.table])
 
 
 def _pending_examples(results: DataFrame, examples: DataFrame) -> DataFrame:

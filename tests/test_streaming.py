@@ -11,9 +11,24 @@ from pyspark.errors import StreamingQueryException
 from scoreloom.plans import sql
 from scoreloom.sources.tables import Store, Table
 from scoreloom.streaming import alerts, judging, throttling, traces
+from scoreloom.streaming.parking import parked_traces
 from scoreloom.streaming.runner import Pace
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import after, deliver, example, keyed, listed, logged, one_agent, reply, stored_run, trace
+from tests.rows import (
+    after,
+    call,
+    deliver,
+    example,
+    keyed,
+    listed,
+    logged,
+    one_agent,
+    reply,
+    run_plan,
+    stored_run,
+    trace,
+    tracking_run,
+)
 
 STATIC_TABLES = ("tracking_runs", "eval_examples", "agent_configs", "tool_data")
 NAMED_SCORES = f"SELECT * FROM ({sql.statement('scores_long')}) WHERE scorer_name IS NOT NULL"
@@ -154,3 +169,93 @@ def test_a_late_run_withdraws_the_alert_of_a_later_one(spark, store_of, tmp_path
     assert standing_alerts() == {"day 60": "up"}
     deliver(source.folder, "eval_runs", runs({30: 600}))
     assert standing_alerts() == {"day 30": "up"}
+
+
+def test_a_new_agent_and_a_long_silent_one_cause_no_search_of_the_history(spark, store_of, tmp_path, monkeypatch):
+    history = [stored_run(f"run {day}", started_at=after(days=day)) for day in range(12)]
+    source, output, read, days_read = store_of(eval_runs=history), Store(spark, tmp_path), Table.read, []
+    alerts.raise_deviation_alerts(source, output).awaitTermination()
+
+    def note_and_read(table, partitions=None):
+        days_read.extend(partitions if table.spec == alerts.SEEN_RUNS else [])
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", note_and_read)
+    deliver(
+        source.folder,
+        "eval_runs",
+        [stored_run(name, agent_name=name, started_at=after(days=90)) for name in ("bot", "new")],
+    )
+    alerts.raise_deviation_alerts(source, output).awaitTermination()
+    assert sorted(days_read) == [after(days=day).date() for day in (7, 8, 9, 10, 11, 90)]
+
+
+def test_twenty_batches_on_one_day_write_only_what_they_change(spark, store_of, tmp_path):
+    source, output = store_of(), Store(spark, tmp_path)
+    for batch in range(20):
+        deliver(source.folder, "endpoint_calls", [call(sent_at=after(minutes=5 * batch))])
+    throttling.watch_throttling(source, output, Pace(files_per_batch=1)).awaitTermination()
+
+    periods = output.table(throttling.THROTTLING)
+    assert [row.n_calls for row in periods.read().collect()] == [2] * 10
+    assert periods.read_all_versions().count() == 20
+
+    deliver(source.folder, "endpoint_calls", [])
+    throttling.watch_throttling(source, output, Pace(compact_every=1)).awaitTermination()
+    assert spark.read.parquet(periods.path).count() == 10
+
+
+@pytest.mark.parametrize("name", ["scores", "run gates"])
+def test_a_trace_that_precedes_its_run_is_taken_up_when_the_run_arrives(spark, store_of, tmp_path, name):
+    job, _, target, _ = JOBS[name]
+    arriving = [trace("prompt"), trace("early", run_id="late"), trace("stray", run_id="never")]
+    source, output = store_of(**one_agent(), eval_examples=[example()], traces=arriving), Store(spark, tmp_path)
+
+    def caught_up():
+        job(source, output).awaitTermination()
+        return [
+            sorted(row.run_id for row in output.read(table).collect())
+            for table in (target, parked_traces(job.__name__))
+        ]
+
+    assert caught_up() == [["run"], ["late", "never"]]
+    deliver(source.folder, "tracking_runs", [tracking_run("late")])
+    assert caught_up() == [["late", "run"], ["never"]]
+
+
+def test_an_alert_needs_ten_calls_of_which_half_are_retryable(store_of):
+    statuses = {"half": [429] * 5 + [200] * 5, "less": [503] * 4 + [None, 500] + [200] * 4, "few": [429] * 9}
+    calls = [
+        call(status=status, agent_name=name, sent_at=after(seconds=599))
+        for name in statuses
+        for status in statuses[name]
+    ]
+    calls.append(call(status=400, body="Error code: 429", agent_name="few", sent_at=after(seconds=600)))
+    periods = run_plan("stream_throttling", store_of(endpoint_calls=calls * 2))
+    assert keyed(periods, ("agent_name", "window_start"), "n_calls", "n_ok", "n_retryable", "alert") == {
+        ("half", after()): (10, 5, 5, True),
+        ("less", after()): (10, 4, 4, False),
+        ("few", after()): (9, 0, 9, False),
+        ("few", after(minutes=10)): (1, 0, 1, False),
+    }
+
+
+def test_a_live_summary_counts_pending_examples_and_lets_equal_figures_pass(store_of):
+    def answered(run, verdicts, latency):
+        feedback = ([logged("tone", verdict), logged("estimated_cost_usd", "0.015625")] for verdict in verdicts)
+        return [
+            trace(f"{run}{n}", n, run_id=run, assessments=own, execution_duration=latency)
+            for n, own in enumerate(feedback)
+        ]
+
+    traces = answered(
+        "edge", ["yes"] * 9 + ["no"], 6000.0
+    ) + answered("slow", [None], 6000.5) + answered("bad", ["no"], 1.0)
+    runs = [tracking_run(run) for run in ("edge", "slow", "bad", "idle")]
+    store = store_of(tracking_runs=runs, eval_examples=[example(n) for n in range(12)], traces=traces * 2)
+    figures = ("num_examples", "overall_pass_rate", "p90_latency_ms", "avg_cost_usd", "n_pending", "gates_passed")
+    assert keyed(run_plan("stream_run_gates", store), "run_id", *figures) == {
+        "edge": (10, 0.9, 6000.0, 0.015625, 2, True),
+        "slow": (1, None, 6000.5, 0.015625, 11, False),
+        "bad": (1, 0.0, 1.0, 0.015625, 11, False),
+    }
