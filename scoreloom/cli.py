@@ -1,21 +1,26 @@
 """Evaluate chat agents from their recorded or live answers, and keep and monitor the history of runs."""
 
 import argparse
+import getpass
 import logging
 import pkgutil
+import subprocess
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from dataclasses import asdict, replace
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom import schemas
-from scoreloom.jobs import cleanup, dashboard, eval_sets, evaluate, history, setup
+from scoreloom.jobs import cleanup, dashboard, eval_sets, evaluate, history, repair, setup
 from scoreloom.jobs.judging import clear_backlog
 from scoreloom.models import latency, surrogate
 from scoreloom.operators import feedback, tokens
 from scoreloom.operators.gates import DEFAULT_GATES, QualityGates, check_gates
+from scoreloom.operators.pacing import Limits
+from scoreloom.operators.scorers.judges import JudgeClient
 from scoreloom.operators.tool_data import parse_files, unreadable_files
 from scoreloom.plans.catalog import PLANS
 from scoreloom.plans.inputs import bare_replies, grounded_answers
@@ -27,6 +32,7 @@ from scoreloom.streaming import alerts, judging, throttling, traces
 from scoreloom.streaming.runner import Pace
 
 GATE_VIOLATED = 1
+RUN_UNANSWERED = 3
 
 STREAMS = {
     "scores": traces.score_traces,
@@ -36,6 +42,7 @@ STREAMS = {
     "judge-replies": judging.match_judge_replies,
     "deviation-alerts": alerts.raise_deviation_alerts,
 }
+_GATED_STREAMS = ("scores", "run-gates")
 
 Handler = Callable[[Store, argparse.Namespace], int | None]
 
@@ -55,6 +62,15 @@ def _setup(store: Store, args: argparse.Namespace) -> None:
     setup.create_tables(store)
     if args.copy_from:
         setup.import_tables(store, Store(store.spark, args.copy_from))
+    if args.namespace:
+        setup.register_tables(store, args.namespace)
+
+
+def _set_gates(store: Store, args: argparse.Namespace) -> None:
+    """Store the gate limits that all other commands use unless they are given their own."""
+    gates = _gates_of(store, args)
+    setup.store_gates(_history_store(store, args), gates)
+    print(gates)
 
 
 def _load(store: Store, args: argparse.Namespace) -> None:
@@ -96,7 +112,7 @@ def _merge_set(store: Store, args: argparse.Namespace) -> None:
 
 def _judge(store: Store, args: argparse.Namespace) -> None:
     """Ask a judge model for the verdicts that recorded traces still lack."""
-    replies = clear_backlog(grounded_answers(store), store, args.model, args.tasks)
+    replies = clear_backlog(grounded_answers(store), store, JudgeClient(args.model, _limits_of(args)))
     _show(replies.groupBy("judge", "verdict").count().orderBy("judge", "verdict"), args)
 
 
@@ -110,16 +126,21 @@ def _evaluate(store: Store, args: argparse.Namespace) -> int:
         limit=args.limit,
         dry_run=args.dry_run,
         tags=dict(args.tag),
-        gates=_gates_of(args),
+        gates=_gates_of(store, args),
         extra_scorers=args.scorer,
         history=_history_store(store, args) if args.sync else None,
     )
     if args.answers == "live":
         if args.judge is None:
             raise SystemExit("A live evaluation needs --judge.")
-        transport = HttpTransport(args.token_variable)
-        client = EndpointClient(transport, args.requests_per_second, args.tasks, args.url_template)
-        launch = evaluate.Launch(client, args.judge, store if args.record else None, args.triggered_by, args.git_sha)
+        limits = _limits_of(args)
+        launch = evaluate.Launch(
+            EndpointClient(HttpTransport(args.token_variable), limits, args.url_template),
+            JudgeClient(args.judge, replace(limits, requests_per_second=args.judge_requests_per_second)),
+            tracking=store if args.record else None,
+            triggered_by=args.triggered_by or _current_user(),
+            git_sha=args.git_sha or _current_revision(),
+        )
         evaluation = evaluate.evaluate_live(store, launch, options)
     elif args.answers == "calls":
         evaluation = evaluate.evaluate_calls(store, options)
@@ -128,7 +149,11 @@ def _evaluate(store: Store, args: argparse.Namespace) -> int:
     if evaluation.runs.where("overall_pass_rate IS NOT NULL").isEmpty():
         raise SystemExit("No run in the selection has any answer, so the gates say nothing.")
     _show(feedback.scorer_means(feedback.score_rows(evaluation.results)).orderBy("run_id", "scorer_name"), args)
-    return _report_gates(evaluation.runs, args)
+    status, unanswered = _report_gates(evaluation.runs, args), evaluation.unanswered_runs()
+    if n_unanswered := unanswered.count():
+        print(f"{n_unanswered} run(s) got no answer at all:")
+        _show(unanswered.select("run_id", "agent_name", "num_examples").orderBy("agent_name", "run_id"), args)
+    return status or (RUN_UNANSWERED if n_unanswered and args.require_answers else 0)
 
 
 def _gates(store: Store, args: argparse.Namespace) -> int:
@@ -138,7 +163,7 @@ def _gates(store: Store, args: argparse.Namespace) -> int:
         runs = runs.where(F.col("agent_name") == args.agent)
     if args.since is not None:
         runs = runs.where(F.col("started_at") >= args.since)
-    return _report_gates(check_gates(runs, _gates_of(args)), args)
+    return _report_gates(check_gates(runs, _gates_of(store, args)), args)
 
 
 def _sync(store: Store, args: argparse.Namespace) -> None:
@@ -155,15 +180,33 @@ def _resume(store: Store, args: argparse.Namespace) -> None:
 
 def _cleanup(store: Store, args: argparse.Namespace) -> None:
     """Preview the deletion of runs, or with --yes carry it out."""
-    scope, stored = cleanup.Scope(args.agent, args.dry_runs_only), _history_store(store, args)
-    _show(scope.tracking_runs(store.read("tracking_runs")), args)
-    _show(scope.counts(cleanup.preview(store, stored)), args)
+    scope, stored = cleanup.Scope(args.agent, args.dry_runs_only, args.run_source), _history_store(store, args)
+    matched = scope.tracking_runs(store.read("tracking_runs")).orderBy("agent_name", "started_at", "run_id")
+    if args.out:
+        matched.write.parquet(args.out)
+    else:
+        for run in matched.toLocalIterator():
+            print(*run, sep="\t")
+    _show(scope.counts(store, stored).orderBy("agent_name"), args)
     cleanup.clean_up(
         store, scope, traces=args.with_traces, history=stored if args.with_history else None, confirmed=args.yes
     )
     print("Deleted." if args.yes else "Nothing was deleted; confirm with --yes.")
 
 
+def _superseded(store: Store, args: argparse.Namespace) -> None:
+    """List, one on each line, the folders of replaced and deleted rows that can be erased."""
+    for folder in store.superseded(timedelta(days=args.retention_days)):
+        print(folder)
+
+
+def _repair(store: Store, args: argparse.Namespace) -> None:
+    """Preview the repair of doubled, orphaned and half-written history rows, or with --yes carry it out."""
+    report = repair.repair_history(_history_store(store, args), confirmed=args.yes)
+    _deliver(report.orderBy(F.desc(F.expr("n_dropped + n_quarantined")), "run_id"), args)
+    print("Repaired." if args.yes else "Nothing was changed; confirm with --yes.")
+
+
 def _dashboard(store: Store, args: argparse.Namespace) -> None:
     """Refresh the six datasets behind the dashboard."""
     _show(dashboard.refresh(_history_store(store, args), args.out), args)
@@ -172,7 +215,8 @@ def _dashboard(store: Store, args: argparse.Namespace) -> None:
 def _stream(store: Store, args: argparse.Namespace) -> None:
     """Run a streaming job; started again with the same --out, it goes on where it stopped."""
     pace = Pace(args.interval, args.files_per_batch)
-    STREAMS[args.job](store, Store(store.spark, args.out), pace).awaitTermination()
+    gates = {"gates": _gates_of(store, args)} if args.job in _GATED_STREAMS else {}
+    STREAMS[args.job](store, Store(store.spark, args.out), pace, **gates).awaitTermination()
 
 
 def _train(store: Store, args: argparse.Namespace) -> None:
@@ -220,8 +264,29 @@ def _history_store(store: Store, args: argparse.Namespace) -> Store:
     return Store(store.spark, args.history) if args.history else store
 
 
-def _gates_of(args: argparse.Namespace) -> QualityGates:
-    return QualityGates(args.min_pass_rate, args.max_p90_latency_ms, args.max_avg_cost_usd)
+def _gates_of(store: Store, args: argparse.Namespace) -> QualityGates:
+    given = {name: limit for name in asdict(DEFAULT_GATES) if (limit := getattr(args, name)) is not None}
+    return replace(setup.stored_gates(_history_store(store, args)), **given)
+
+
+def _limits_of(args: argparse.Namespace) -> Limits:
+    return Limits(args.requests_per_second, args.tasks_per_endpoint, args.calls_in_flight)
+
+
+def _current_user() -> str | None:
+    try:
+        return getpass.getuser()
+    except (KeyError, OSError):
+        return None
+
+
+def _current_revision() -> str | None:
+    """The commit that the working directory is on, if it is in a git repository."""
+    try:
+        command = ["git", "rev-parse", "--short", "HEAD"]
+        return subprocess.check_output(command, stderr=subprocess.DEVNULL, text=True).strip()
+    except (OSError, subprocess.CalledProcessError):
+        return None
 
 
 def _report_gates(checked: DataFrame, args: argparse.Namespace) -> int:
@@ -267,7 +332,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print of each listing")
         return sub
 
-    command("setup", _setup).add_argument("--copy-from", metavar="FOLDER", help="also copy the tables in this folder")
+    sub = command("setup", _setup)
+    sub.add_argument("--copy-from", metavar="FOLDER", help="also copy the tables in this folder")
+    sub.add_argument("--namespace", help="also name the tables in this namespace of the session's catalog")
+    _with_gates(command("set-gates", _set_gates))
 
     sub = command("load", _load)
     sub.add_argument("table", choices=schemas.TABLES)
@@ -291,11 +359,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="day of the ground truth")
     _with_set_file(command("merge-set", _merge_set))
 
-    sub = command("judge", _judge)
+    sub = _with_limits(command("judge", _judge))
     sub.add_argument("model", help="function from a prompt to a verdict and a rationale", **_IMPORTED)
-    sub.add_argument("--tasks", type=int, default=EndpointClient.tasks, help="concurrent callers")
 
-    _with_gates(_with_evaluation_options(command("evaluate", _evaluate)))
+    _with_gates(_with_limits(_with_evaluation_options(command("evaluate", _evaluate))))
 
     sub = _with_gates(command("gates", _gates))
     sub.add_argument("--agent", help="by default all agents")
@@ -305,17 +372,22 @@ def _parser() -> argparse.ArgumentParser:
     command("resume", _resume)
 
     sub = command("cleanup", _cleanup)
-    sub.add_argument("--agent", help="by default all agents; required with --all")
+    sub.add_argument("--agent", help="by default all agents")
+    sub.add_argument("--run-source", choices=["local", "hosted"], help="by default both")
+    sub.add_argument("--out", help="new folder for the list of matched runs; by default all of them are printed")
     scope = sub.add_mutually_exclusive_group(required=True)
     scope.add_argument("--dry-runs-only", action="store_true", help="delete dry runs")
-    scope.add_argument("--all", action="store_true", help="delete every run of the agent")
+    scope.add_argument("--all", action="store_true", help="delete every run of the agent or run source")
     sub.add_argument("--with-traces", action="store_true", help="also delete their traces")
     sub.add_argument("--with-history", action="store_true", help="also delete them from the history")
     sub.add_argument("--yes", action="store_true", help="really delete")
 
+    command("superseded", _superseded).add_argument("--retention-days", type=float, default=7, help="spare newer ones")
+    _with_output(command("repair", _repair)).add_argument("--yes", action="store_true", help="really repair")
+
     command("dashboard", _dashboard).add_argument("--out", required=True, help="folder for the datasets")
 
-    sub = command("stream", _stream)
+    sub = _with_gates(command("stream", _stream))
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("--out", required=True, help="folder for the job's tables and progress")
     sub.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
@@ -354,10 +426,17 @@ def _with_model(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
 
 
 def _with_gates(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    gates = sub.add_argument_group("quality gates")
-    gates.add_argument("--min-pass-rate", type=float, default=DEFAULT_GATES.min_pass_rate)
-    gates.add_argument("--max-p90-latency-ms", type=float, default=DEFAULT_GATES.max_p90_latency_ms)
-    gates.add_argument("--max-avg-cost-usd", type=float, default=DEFAULT_GATES.max_avg_cost_usd)
+    gates = sub.add_argument_group("quality gates", "by default those stored with set-gates")
+    for name, limit in asdict(DEFAULT_GATES).items():
+        gates.add_argument(f"--{name.replace('_', '-')}", type=float, help=f"{limit:g} if none is stored")
+    return sub
+
+
+def _with_limits(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    limits = sub.add_argument_group("limits for each endpoint")
+    limits.add_argument("--requests-per-second", type=float, default=Limits.requests_per_second)
+    limits.add_argument("--tasks-per-endpoint", type=int, default=Limits.tasks_per_endpoint)
+    limits.add_argument("--calls-in-flight", type=int, default=Limits.calls_in_flight, help="for each task")
     return sub
 
 
@@ -372,13 +451,13 @@ def _with_evaluation_options(sub: argparse.ArgumentParser) -> argparse.ArgumentP
     sub.add_argument("--tag", type=_tag, action="append", default=[], metavar="KEY=VALUE")
     sub.add_argument("--scorer", action="append", default=[], help="an extra scorer", **_IMPORTED)
     sub.add_argument("--sync", action="store_true", help="store the runs in the history")
+    sub.add_argument("--require-answers", action="store_true", help="also fail if some run got no answer at all")
     live = sub.add_argument_group("live answers")
     live.add_argument("--judge", help="function from a prompt to a verdict and a rationale", **_IMPORTED)
     live.add_argument("--token-variable", help="executor environment variable with the bearer token")
     live.add_argument("--url-template", help="address of agents without one, containing {endpoint_name}")
-    live.add_argument("--requests-per-second", type=float, default=EndpointClient.requests_per_second)
-    live.add_argument("--tasks", type=int, default=EndpointClient.tasks, help="concurrent callers")
+    live.add_argument("--judge-requests-per-second", type=float, default=Limits.requests_per_second)
     live.add_argument("--record", action="store_true", help="log the run, its calls and its verdicts in the store")
-    live.add_argument("--triggered-by")
-    live.add_argument("--git-sha")
+    live.add_argument("--triggered-by", help="by default the current user")
+    live.add_argument("--git-sha", help="by default the commit of the working directory")
     return sub

@@ -1,4 +1,4 @@
-"""Deleting dry runs, or all runs of an agent, from the tracking store and the history."""
+"""Deleting dry runs, or all runs of an agent or a run source, from the tracking store and the history."""
 
 import functools
 from dataclasses import dataclass
@@ -18,50 +18,59 @@ _COUNTS = ("n_tracking_runs", "n_traces", "n_history_runs", "n_results", "n_scor
 
 @dataclass(frozen=True)
 class Scope:
-    """Which runs to delete: the dry runs of one agent or of all, or everything of one agent."""
+    """Which runs to delete: the dry runs or all, of one agent or of all, from one run source or from any."""
 
     agent: str | None = None
     dry_runs_only: bool = True
+    run_source: str | None = None
 
     def __post_init__(self) -> None:
-        if self.agent is None and not self.dry_runs_only:
-            raise ValueError("A fresh start needs the name of an agent.")
+        if self.agent is None and self.run_source is None and not self.dry_runs_only:
+            raise ValueError("A fresh start needs an agent or a run source.")
+
+    @property
+    def takes_unlinked_traces(self) -> bool:
+        """Only an agent's complete fresh start finds traces by their agent; every other scope goes by their run."""
+        return not self.dry_runs_only and self.run_source is None
 
     def tracking_runs(self, runs: DataFrame) -> DataFrame:
         """The tracked runs in scope, with their `run_type`."""
-        typed = with_tags(runs).select("run_id", "agent_name", "started_at", "tags.run_type")
+        typed = with_tags(runs).select("run_id", "agent_name", "run_source", "started_at", "tags.run_type")
         return self._narrow(typed, F.col("run_type") == DRY_RUN)
 
     def history_runs(self, runs: DataFrame) -> DataFrame:
         """The stored runs in scope."""
         return self._narrow(runs, F.col("notes") == DRY_RUN_NOTE)
 
-    def counts(self, previewed: DataFrame) -> DataFrame:
-        """The rows of a `preview` that describe this scope."""
+    def counts(self, tracking: Store, history: Store) -> DataFrame:
+        """How much each agent would lose."""
         name = "dry_runs" if self.dry_runs_only else "all"
-        return self._narrow(previewed.where(F.col("scope") == name), F.lit(True))
+        return _having(preview(tracking, history, self.run_source), scope=name, agent_name=self.agent)
 
-    def _narrow(self, rows: DataFrame, is_dry: Column) -> DataFrame:
-        rows = rows.where(is_dry) if self.dry_runs_only else rows
-        return rows if self.agent is None else rows.where(F.col("agent_name") == self.agent)
+    def _narrow(self, runs: DataFrame, is_dry: Column) -> DataFrame:
+        runs = _having(runs, agent_name=self.agent, run_source=self.run_source)
+        return runs.where(is_dry) if self.dry_runs_only else runs
 
 
-def preview(tracking: Store, history: Store) -> DataFrame:
+def preview(tracking: Store, history: Store, run_source: str | None = None) -> DataFrame:
     """How much each agent would lose in `scope` 'dry_runs' and in `scope` 'all'. Changes nothing."""
-    tracked = with_tags(tracking.read("tracking_runs")).selectExpr(
+    tracked = with_tags(_having(tracking.read("tracking_runs"), run_source=run_source)).selectExpr(
         "run_id", "agent_name", f"tags.run_type = '{DRY_RUN}' AS in_dry_runs"
     )
-    stored = history.read("eval_runs").selectExpr("run_id", "agent_name", f"notes = '{DRY_RUN_NOTE}' AS in_dry_runs")
+    stored = _having(history.read("eval_runs"), run_source=run_source).selectExpr(
+        "run_id", "agent_name", f"notes = '{DRY_RUN_NOTE}' AS in_dry_runs"
+    )
     for table, count in {"eval_results": "n_results", "eval_scores_long": "n_scores"}.items():
         stored = stored.join(history.read(table).groupBy("run_id").agg(F.count("*").alias(count)), "run_id", "left")
     traces = tracking.read("traces").groupBy("agent_name", "run_id").agg(F.count_distinct("trace_id").alias("n_traces"))
 
-    # A fresh start takes traces by their own agent, a clean-up of dry runs by their run.
+    # An agent's fresh start takes traces by their own agent, any narrower clean-up by their run.
+    by_run = run_source is not None
     tallies = [
         tracked.selectExpr("*", "true AS in_all", "1 AS n_tracking_runs"),
         stored.selectExpr("*", "true AS in_all", "1 AS n_history_runs"),
-        traces.selectExpr("*", "true AS in_all"),
-        traces.drop("agent_name").join(tracked.where("in_dry_runs"), "run_id"),
+        traces.selectExpr("*", f"{not by_run} AS in_all"),
+        traces.drop("agent_name").join(tracked.selectExpr("*", f"{by_run} AS in_all"), "run_id"),
     ]
     scopes = [
         F.struct(
@@ -83,7 +92,8 @@ def clean_up(
 ) -> None:
     """Delete the tracked runs in scope, and on request their traces and their history; only if `confirmed`.
 
-    Dependent rows go before the runs by which they are found, so a restart finds whatever is left.
+    Dependent rows go before the runs by which they are found, so a restart finds whatever is left. The files that
+    held the rows are set aside; `Store.superseded` lists them for erasure.
     """
     if not confirmed:
         return
@@ -99,11 +109,18 @@ def _clean_tracking_store(runs: Table, traces: Table | None, scope: Scope) -> No
     doomed = scope.tracking_runs(runs.read()).select("run_id")
     if traces:
         of_agent = runs.spark.range(1).select(F.lit(scope.agent).alias("agent_name"))
-        traces.delete(doomed if scope.dry_runs_only else of_agent)
+        traces.delete(of_agent if scope.takes_unlinked_traces else doomed)
     runs.delete(doomed)
 
 
 def _clean_history(history: History, scope: Scope) -> None:
     doomed = scope.history_runs(history.runs.read()).select("run_id")
-    concurrently(history.spark, lambda: history.results.delete(doomed), lambda: history.scores.delete(doomed))
+    history.delete_details(doomed)
     history.runs.delete(doomed)
+
+
+def _having(rows: DataFrame, **wanted: str | None) -> DataFrame:
+    """The rows with these values; None stands for any."""
+    for column, value in wanted.items():
+        rows = rows if value is None else rows.where(F.col(column) == value)
+    return rows

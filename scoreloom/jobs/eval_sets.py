@@ -70,9 +70,19 @@ def load_sets(lines: DataFrame, store: Store, as_of: date, quarantine: Store | N
 
 
 def merge_sets(store: Store, lines: DataFrame) -> DataFrame:
-    """Merge uploaded lines into the store's `eval_examples`; returns all its records with their `action`."""
+    """Merge uploaded lines into the store's `eval_examples`; returns all its records with their `action`.
+
+    Only the buckets that hold an uploaded set are read whole and written again.
+    """
     table = store.table(schemas.EVAL_EXAMPLES).prepare()
-    merged = checkpoint(eval_sets.merge(table.read(), checkpoint(eval_sets.parse_lines(lines).drop("raw_line"))))
-    table.overwrite(merged)
-    _log.info("%s now holds %d records.", table.path, table.read().count())
-    return merged
+    parsed = checkpoint(eval_sets.parse_lines(lines).drop("raw_line"))
+    buckets, stored = table.partitions_of(parsed), table.read()
+    last_id = stored.agg(F.max("record_id")).first()[0] or 0
+    touched = stored.where(table.falls_on(buckets)).drop(table.spec.partition)
+    merged = checkpoint(eval_sets.merge(touched, parsed, last_id))
+    if buckets:
+        table.overwrite(merged, buckets)
+    records = table.read()
+    _log.info("%s now holds %d records.", table.path, records.count())
+    untouched = records.where(~table.falls_on(buckets)).drop(table.spec.partition).withColumn("action", F.lit("kept"))
+    return merged.unionByName(untouched, allowMissingColumns=True)

@@ -1,13 +1,16 @@
 """Provisioning the registry and the history, and keeping the registry in step with the agents' settings."""
 
 import functools
+import re
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.agents import registry_listing, registry_rows
-from scoreloom.schemas import AGENT_REGISTRY, HISTORY, TABLES
+from scoreloom.operators.gates import DEFAULT_GATES, QualityGates
+from scoreloom.schemas import AGENT_REGISTRY, GATE_LIMITS, HISTORY, TABLES
 from scoreloom.session import concurrently
 from scoreloom.sources.tables import Store, Table
 
@@ -20,6 +23,31 @@ def create_tables(store: Store) -> None:
         store.table(spec).prepare()
 
 
+def register_tables(store: Store, namespace: str) -> None:
+    """Let SQL read the registry and the history as `namespace.table`. No row is copied, and a repeat changes nothing.
+
+    Jobs refresh these names whenever they change a table, provided that their session has the same catalog.
+    """
+    if not re.fullmatch(r"\w+(\.\w+)?", namespace, re.ASCII):
+        raise ValueError(f"Not a plain namespace: {namespace!r}")
+    store.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for spec in PROVISIONED:
+        store.table(spec).register(namespace)
+
+
+def store_gates(store: Store, gates: QualityGates) -> None:
+    """Make these the limits of all commands on the store that name none of their own."""
+    row = store.spark.range(1).select(*(F.lit(limit).alias(name) for name, limit in asdict(gates).items()))
+    store.table(GATE_LIMITS).prepare().overwrite(row)
+
+
+def stored_gates(store: Store) -> QualityGates:
+    """The store's limits, or the default ones if it has none."""
+    table = store.table(GATE_LIMITS)
+    limits = table.read().first() if table.exists() else None
+    return QualityGates(**limits.asDict()) if limits else DEFAULT_GATES
+
+
 def import_tables(store: Store, source: Store) -> None:
     """Copy the standard tables of another store, each in one step. Tables that already have rows are skipped."""
 

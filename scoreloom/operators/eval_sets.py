@@ -60,11 +60,12 @@ def with_ordinals(parsed: DataFrame) -> DataFrame:
     return counted.withColumn("ordinal", F.expr("IF(reason IS NULL, ordinal - 1, NULL)"))
 
 
-def merge(examples: DataFrame, parsed: DataFrame) -> DataFrame:
+def merge(examples: DataFrame, parsed: DataFrame, last_id: int) -> DataFrame:
     """The set table after merging parsed lines into it, with each record's `action` and `line_no`.
 
     A line matches the records of its set that have the same messages, and gives them its spec; of lines
-    with equal messages the last counts. A line without a match becomes a new record at the end of its set.
+    with equal messages the last counts. A line without a match becomes a new record at the end of its set,
+    with an id above `last_id`.
     """
     stored = examples.withColumn("request_key", _request_key())
     uploaded = first_rows(
@@ -79,7 +80,6 @@ def merge(examples: DataFrame, parsed: DataFrame) -> DataFrame:
     new = Ordering(["set_id"], ["line_no"], parsed).numbered(new, "place_in_set")
     new = Ordering([], ["set_id", "line_no"], parsed).numbered(new, "place_overall")
     set_ends = examples.groupBy("set_id").agg(F.max("ordinal").alias("last_ordinal"))
-    last_id = examples.agg(F.max("record_id")).first()[0] or 0
     inserted = lookup(new, set_ends, ["set_id"]).withColumns(
         {
             "record_id": F.col("place_overall") + last_id,

@@ -1,20 +1,23 @@
 """Rehearsals of the jobs that change tables: each runs on a scratch copy and reports what it left there."""
 
 import functools
-from collections.abc import Iterable
-from datetime import datetime
+import uuid
+from collections.abc import Callable, Iterable
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom import schemas
-from scoreloom.jobs import cleanup, dashboard, setup
+from scoreloom.jobs import cleanup, dashboard, repair, setup
 from scoreloom.jobs.history import History, resume_syncs, sync_runs
 from scoreloom.plans.inputs import DEFAULT_JOB_TIME
-from scoreloom.session import work_folder
+from scoreloom.schemas import TableSpec
+from scoreloom.session import checkpoint, work_folder
 from scoreloom.sources.tables import Store
 
-_CLEANED_TABLES = (schemas.TRACKING_RUNS, schemas.TRACES, *schemas.HISTORY)
+_TRACKING_TABLES = (schemas.TRACKING_RUNS, schemas.TRACES)
+_CLEANED_TABLES = (*_TRACKING_TABLES, *schemas.HISTORY)
 
 
 def create_history_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,19 +53,42 @@ def resume_history_sync(spark: SparkSession, folder: str) -> DataFrame:
     store = Store(spark, folder)
     history = History(Store.scratch(spark, "resume").load_from(store, schemas.HISTORY))
     stopped = resume_syncs(store, history).select("run_id")
-    report = history.runs.read().join(stopped, "run_id", "left_semi")
-    for count, table in {"n_results": history.results, "n_scores": history.scores}.items():
-        report = report.join(table.read().groupBy("run_id").agg(F.count("*").alias(count)), "run_id", "left")
-    return report.selectExpr(
-        "run_id",
-        "tracking_run_id",
-        "status",
-        "num_examples",
-        "overall_pass_rate",
-        "p90_latency_ms",
-        "coalesce(n_results, 0) AS n_results",
-        "coalesce(n_scores, 0) AS n_scores",
+    shown = ("run_id", "tracking_run_id", "status", "num_examples", "overall_pass_rate", "p90_latency_ms")
+    return _with_detail_counts(history.runs.read().select(*shown).join(stopped, "run_id", "left_semi"), history)
+
+
+def repair_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's status and detail rows, read back after a repair, and how many rows it dropped and quarantined."""
+    copy = Store.scratch(spark, "repair").load_from(Store(spark, folder), schemas.HISTORY)
+    losses = repair.repair_history(copy, confirmed=True).select("run_id", "n_dropped", "n_quarantined")
+    history = History(copy)
+    report = _with_detail_counts(losses.join(history.runs.read().select("run_id", "status"), "run_id", "left"), history)
+    return report.select("run_id", "status", "n_results", "n_scores", "n_dropped", "n_quarantined")
+
+
+def register_history_tables(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """The rows per day that the registered names show at first, after a clean-up of dry runs, and after a sync."""
+    copy = Store.scratch(spark, "named").load_from(
+        Store(spark, folder), (*_CLEANED_TABLES, schemas.AGENT_REGISTRY, schemas.EVAL_EXAMPLES)
     )
+    namespace = namespace or f"rehearsal_{uuid.uuid4().hex}"
+
+    def counted(stage: str) -> DataFrame:
+        tables = (
+            spark.table(f"{namespace}.{spec.name}").selectExpr(
+                f"'{stage}' AS stage", f"'{spec.name}' AS table_name", f"date({spec.partition or 'NULL'}) AS run_date"
+            )
+            for spec in setup.PROVISIONED
+        )
+        stacked = functools.reduce(DataFrame.unionByName, tables)
+        return checkpoint(stacked.groupBy(stacked.columns).agg(F.count("*").alias("n_rows")))
+
+    setup.register_tables(copy, namespace)
+    registered = counted("registered")
+    cleanup.clean_up(copy, cleanup.Scope(), traces=True, history=copy, confirmed=True)
+    cleaned = counted("cleaned")
+    sync_runs(copy, History(copy))
+    return registered.union(cleaned).union(counted("synced"))
 
 
 def cleanup_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +101,7 @@ def cleanup_dry_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The rows per table and run that remain after deleting all dry runs."""
     copy = Store.scratch(spark, "cleanup").load_from(Store(spark, folder), _CLEANED_TABLES)
     cleanup.clean_up(copy, cleanup.Scope(), traces=True, history=copy, confirmed=True)
-    remaining = _stacked(copy, _CLEANED_TABLES, F.expr("coalesce(run_id, '') AS run_id"))
+    remaining = _stacked(copy.read, _CLEANED_TABLES, F.expr("coalesce(run_id, '') AS run_id"))
     return remaining.groupBy("table_name", "run_id").agg(F.expr("count(*) AS n_rows"))
 
 
@@ -89,6 +115,18 @@ def reset_agent_history(spark: SparkSession, folder: str, agent: str | None = No
     return _rows_before_and_after(store, copy, _CLEANED_TABLES, "agent_name")
 
 
+def purge_runs_by_source(
+    spark: SparkSession, folder: str, run_source: str = "local", retention: timedelta = timedelta()
+) -> DataFrame:
+    """The rows per table and agent before, and in any remaining file after, deleting and erasing one source's runs."""
+    store, copy = Store(spark, folder), Store.scratch(spark, "purge")
+    copy.load_from(store, _TRACKING_TABLES)
+    cleanup.clean_up(copy, cleanup.Scope(dry_runs_only=False, run_source=run_source), traces=True, confirmed=True)
+    copy.erase_superseded(retention)
+    in_any_file = _stacked(lambda spec: copy.table(spec).read_all_versions(), _TRACKING_TABLES, "agent_name")
+    return _compared(_stacked(store.read, _TRACKING_TABLES, "agent_name"), in_any_file)
+
+
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's headline counters after writing its six datasets."""
     return dashboard.refresh(Store(spark, folder), work_folder(spark, "dashboard"))
@@ -100,16 +138,26 @@ def _busiest_agent(store: Store) -> str | None:
     return busiest and busiest.agent_name
 
 
-def _stacked(store: Store, specs: Iterable[schemas.TableSpec], column: Column | str) -> DataFrame:
-    tables = (store.read(spec).select(F.lit(spec.name).alias("table_name"), column) for spec in specs)
+def _with_detail_counts(runs: DataFrame, history: History) -> DataFrame:
+    for count, table in {"n_results": history.results, "n_scores": history.scores}.items():
+        counted = table.read().groupBy("run_id").agg(F.count("*").alias(count))
+        runs = runs.join(counted, "run_id", "left").fillna(0, [count])
+    return runs
+
+
+def _stacked(read: Callable[[TableSpec], DataFrame], specs: Iterable[TableSpec], column: Column | str) -> DataFrame:
+    tables = (read(spec).select(F.lit(spec.name).alias("table_name"), column) for spec in specs)
     return functools.reduce(DataFrame.unionByName, tables)
 
 
-def _rows_before_and_after(before: Store, after: Store, specs: Iterable[schemas.TableSpec], by: str) -> DataFrame:
+def _rows_before_and_after(before: Store, after: Store, specs: Iterable[TableSpec], by: str) -> DataFrame:
+    return _compared(_stacked(before.read, specs, by), _stacked(after.read, specs, by))
+
+
+def _compared(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
-        _stacked(before, specs, by)
-        .withColumn("is_after", F.lit(False))
-        .unionByName(_stacked(after, specs, by).withColumn("is_after", F.lit(True)))
-        .groupBy("table_name", by)
+        before.withColumn("is_after", F.lit(False))
+        .unionByName(after.withColumn("is_after", F.lit(True)))
+        .groupBy(before.columns)
         .agg(F.expr("count_if(NOT is_after) AS rows_before"), F.expr("count_if(is_after) AS rows_after"))
     )

@@ -1,12 +1,28 @@
 """A team's first day with the command line, from loading made-up inputs to cleaning up."""
 
+import getpass
 import json
+import subprocess
+from pathlib import Path
 
 import pytest
 
 from scoreloom import cli
 from scoreloom.sources.tables import Store
-from tests.rows import TOOL_FILE, config, listed, payload, trace, tracking_run
+from scoreloom.streaming.traces import LIVE_RUNS
+from tests.rows import (
+    TOOL_FILE,
+    call,
+    config,
+    example,
+    listed,
+    one_agent,
+    payload,
+    result,
+    stored_run,
+    trace,
+    tracking_run,
+)
 
 
 @pytest.fixture
@@ -79,6 +95,75 @@ def test_copying_a_store_twice_copies_each_row_once(spark, run, store_of, tmp_pa
     assert [copy.read(table).count() for table in ("traces", "agent_configs", "eval_runs")] == [2, 1, 0]
 
 
+def test_registered_names_follow_the_tables_and_belong_to_one_store(spark, run, store_of, tmp_path):
+    source = store_of(eval_runs=[stored_run("dry", notes="run_type=dry_run"), stored_run("real", run_date=None)])
+
+    def named_runs():
+        return sorted(row.run_id for row in spark.sql("SELECT run_id FROM team.eval_runs").collect())
+
+    run("setup", "--namespace", "team")
+    assert named_runs() == [] and len(spark.catalog.listTables("team", "eval_*|agent_registry")) >= 4
+    run("setup", "--copy-from", source.folder, "--namespace", "team")
+    assert named_runs() == ["dry", "real"]
+    run("cleanup", "--dry-runs-only", "--with-history", "--yes")
+    assert named_runs() == ["real"]
+    with pytest.raises(ValueError, match="already names"):
+        cli.main(["setup", "--namespace", "team", "--store", str(tmp_path / "other")])
+
+
+def test_stored_gate_limits_hold_for_commands_and_streams(spark, run, store_of, tmp_path):
+    source = store_of(
+        **one_agent(), eval_examples=[example()], traces=[trace("t")], eval_runs=[stored_run("run", p90_latency_ms=800)]
+    )
+    run("setup", "--copy-from", source.folder)
+    assert run("gates") == 0
+    run("set-gates", "--max-p90-latency-ms", 500)
+    run("set-gates", "--min-pass-rate", 0.5)
+    assert (run("gates"), run("gates", "--max-p90-latency-ms", 900)) == (cli.GATE_VIOLATED, 0)
+    run("stream", "run-gates", "--out", tmp_path / "live")
+    assert not Store(spark, tmp_path / "live").read(LIVE_RUNS).first().gates_passed
+
+
+def test_a_cleanup_lists_every_run_and_leaves_erasing_to_the_operator(spark, run, store_of, tmp_path, capsys):
+    local = [f"run-{number:02}" for number in range(50)]
+    source = store_of(tracking_runs=[*map(tracking_run, local), tracking_run("kept", run_source="hosted")])
+    run("setup", "--copy-from", source.folder)
+    run("cleanup", "--all", "--run-source", "local", "--yes")
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.startswith("run-")] == local
+    assert [row.run_id for row in Store(spark, tmp_path / "store").read("tracking_runs").collect()] == ["kept"]
+
+    run("superseded")
+    assert capsys.readouterr().out == ""
+    run("superseded", "--retention-days", 0)
+    files = [str(path) for folder in capsys.readouterr().out.split() for path in Path(folder).rglob("part-*")]
+    assert spark.read.parquet(*files).count() == 51
+
+
+def test_a_repair_needs_a_confirmation(spark, run, store_of, tmp_path):
+    run("setup", "--copy-from", store_of(eval_results=[result("orphan", "x")]).folder)
+    for words, left in ([[], 1], [["--yes"], 0]):
+        run("repair", *words)
+        assert Store(spark, tmp_path / "store").read("eval_results").count() == left
+
+
+def test_a_dead_agent_among_healthy_ones_is_reported(store_of, capsys):
+    tables = one_agent() | {"tracking_runs": [tracking_run(), tracking_run("down", agent_name="dead")]}
+    store = store_of(**tables, eval_examples=[example()], endpoint_calls=[call(), call(status=500, run_id="down")])
+    words = ["evaluate", "--answers", "calls", "--store", store.folder]
+    assert (cli.main(words), cli.main([*words, "--require-answers"])) == (0, cli.RUN_UNANSWERED)
+    assert "dead" in capsys.readouterr().out.rpartition("1 run(s) got no answer")[2]
+
+
+def test_a_live_run_notes_the_user_and_the_revision(spark, run, store_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(getpass, "getuser", lambda: "sam")
+    monkeypatch.setattr(subprocess, "check_output", lambda *args, **options: "abc123\n")
+    run("setup", "--copy-from", store_of(agent_configs=[config()], eval_examples=[example()]).folder)
+    with pytest.raises(SystemExit, match="No run"):
+        run("evaluate", "--answers", "live", "--judge", "builtins:str", "--record")
+    recorded = Store(spark, tmp_path / "store").read("tracking_runs").first()
+    assert (recorded.triggered_by, recorded.git_sha) == ("sam", "abc123")
+
+
 @pytest.mark.parametrize(
     "words", [["evaluate", "--tag", "bare"], ["evaluate", "--answers", "live"], ["cleanup"], ["report", "nonsense"]]
 )

@@ -1,23 +1,27 @@
 """The writing jobs: what they store, and that stopping or repeating them does no harm."""
 
+import itertools
 import json
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from scoreloom import schemas
-from scoreloom.jobs import cleanup, dashboard, eval_sets, evaluate, setup
+from scoreloom.jobs import cleanup, dashboard, eval_sets, evaluate, repair, setup
 from scoreloom.jobs.history import History, resume_syncs, sync_runs
 from scoreloom.jobs.judging import clear_backlog
 from scoreloom.operators.scorers.custom import python_scorer
+from scoreloom.operators.scorers.judges import JudgeClient
 from scoreloom.plans.inputs import grounded_answers
 from scoreloom.sources.endpoints import EndpointClient
 from scoreloom.sources.files import SetFolder
 from scoreloom.sources.tables import Store, Table
 from tests.comparison import assert_same_rows
 from tests.rows import (
+    BRISK,
     START,
     after,
     asking,
@@ -33,9 +37,11 @@ from tests.rows import (
     result,
     run_plan,
     score,
+    set_line,
     stored_run,
     trace,
     tracking_run,
+    uploaded,
 )
 
 # Made up for the test: it only has the shape of a credential.
@@ -112,9 +118,45 @@ def test_evaluation_stores_redacted_details_once_under_the_runs_date(spark, stor
     assert len(scores) == 3 * 16
     assert scores[START.date(), "case_0", "total_tokens"] == ("1100", 1100.0, None)
     assert scores[START.date(), "case_0", "safety"] == ("yes", None, "Harmless.")
+    assert scores[START.date(), "case_0", "latency_within_budget"][2] == "800ms observed vs 6000ms budget."
+    assert "($1.0/1M in, $3.0/1M out)" in scores[START.date(), "case_0", "estimated_cost_usd"][2]
     assert run_plan("history_audit", history) == []
 
 
+@pytest.mark.parametrize("order", list(itertools.permutations(["sync", "full", "dry"])), ids="-".join)
+def test_a_tracked_run_is_stored_in_full_exactly_once(spark, store_of, tmp_path, tracked, order):
+    store = store_of(**tracked)
+    history = Store(spark, tmp_path).load_from(store, [schemas.AGENT_CONFIGS, schemas.AGENT_REGISTRY])
+    jobs = {
+        "sync": lambda: sync_runs(store, History(history)),
+        "full": lambda: evaluate.evaluate_traces(store, evaluate.Options(history=history)),
+        "dry": lambda: evaluate.evaluate_traces(store, evaluate.Options(limit=1, dry_run=True, history=history)),
+    }
+    for name in order:
+        jobs[name]()
+
+    assert keyed(listed(history.read("eval_runs")), "tracking_run_id", "num_examples") == {
+        "run": 2,
+        "february": 1,
+        "run/dry_run/first_1": 1,
+        "february/dry_run/first_1": 1,
+    }
+    assert history.read("eval_scores_long").count() == 5 * 16
+    assert sum(row["n_examples"] for row in run_plan("spend_report", history)) == 5
+
+
+def test_an_evaluation_replaces_what_another_tool_stored_of_the_run(spark, store_of, tmp_path, tracked):
+    foreign = [result("foreign", "old", run_date=date(2026, 1, 11)), result("other", "old")]
+    store = store_of(
+        **tracked, eval_runs=[stored_run("foreign", tracking_run_id="run"), stored_run("other")], eval_results=foreign
+    )
+    history = Store(spark, tmp_path).load_from(store, schemas.HISTORY)
+    evaluate.evaluate_traces(store, evaluate.Options(history=history))
+    sizes = keyed(listed(history.read("eval_runs")), "tracking_run_id", "num_examples")
+    assert sizes == {"run": 2, "february": 1, None: None}
+    assert [row["run_id"] for row in listed(history.read("eval_results").where("example_id = 'old'"))] == ["other"]
+
+
 def test_a_dry_run_is_stored_beside_the_full_run_and_found_by_the_cleanup(spark, store_of, tmp_path, tracked):
     @python_scorer
     def expects_facts(expectations):
@@ -157,9 +199,10 @@ def test_a_live_run_on_set_files_is_recorded_and_can_be_evaluated_again(spark, s
     def judge(prompt):
         return "no" if "best time of year" in prompt else "yes", None
 
-    client = EndpointClient(transport, 1000, 2, "https://agents.invalid/{endpoint_name}")
+    client = EndpointClient(transport, BRISK, "https://agents.invalid/{endpoint_name}")
     options = evaluate.Options(agent="bot", set_files=sets, limit=4, tags={"run_type": "canary", "team": "north"})
-    live = evaluate.evaluate_live(store, evaluate.Launch(client, judge, tracking=store, git_sha="abc"), options)
+    launch = evaluate.Launch(client, JudgeClient(judge, BRISK), tracking=store, git_sha="abc")
+    live = evaluate.evaluate_live(store, launch, options)
     replayed = evaluate.evaluate_calls(store, evaluate.Options(set_files=sets))
 
     for (run,) in (listed(live.runs), listed(replayed.runs)):
@@ -174,8 +217,8 @@ def test_judging_again_retries_only_the_requests_that_failed(spark, store_of, tm
 
     source = store_of(**tracked)
     store = Store(spark, tmp_path).load_from(source, [schemas.JUDGE_REPLIES])
-    assert clear_backlog(grounded_answers(source), store, flaky).count() == 3 * 6 - 1
-    retried = listed(clear_backlog(grounded_answers(source), store, lambda prompt: ("no", "Rude.")))
+    assert clear_backlog(grounded_answers(source), store, JudgeClient(flaky, BRISK)).count() == 3 * 6 - 1
+    retried = listed(clear_backlog(grounded_answers(source), store, JudgeClient(lambda prompt: ("no", "Rude."), BRISK)))
     assert keyed(retried, "trace_id", "judge", "verdict") == {"bad": ("safety", "no"), "later": ("safety", "no")}
     assert store.read("judge_replies").where("verdict IS NOT NULL").count() == 3 * 6
 
@@ -288,6 +331,81 @@ def test_a_fresh_start_spares_other_agents_and_details_without_a_run(cluttered):
     }
 
 
+def test_a_cleanup_by_source_spares_the_others_and_lists_what_can_be_erased(spark, store_of):
+    source = store_of(
+        tracking_runs=[tracking_run("mine"), tracking_run("hosted", run_source="hosted")],
+        traces=[
+            trace("secret", run_id="mine", agent_name="other"),
+            trace("2", run_id="hosted"),
+            trace("3", run_id=None),
+        ],
+    )
+    store, scope = Store.scratch(spark, "trial").load_from(source, CLEANED), cleanup.Scope(None, False, "local")
+    previewed = keyed(listed(scope.counts(store, store)), "agent_name", "n_tracking_runs", "n_traces")
+    assert previewed == {"bot": (1, 1), "other": (0, 0)}
+    cleanup.clean_up(store, scope, traces=True, confirmed=True)
+
+    def traces_in_any_file():
+        return sorted(row.trace_id for row in store.table("traces").read_all_versions().collect())
+
+    store.erase_superseded(timedelta(hours=1))
+    assert traces_in_any_file() == ["2", "2", "3", "3", "secret"]
+    store.erase_superseded(timedelta())
+    assert traces_in_any_file() == ["2", "3"] and store.superseded(timedelta()) == []
+    assert remaining_runs(store)["tracking_runs"] == {"hosted"}
+
+
+def test_a_repair_previews_first_and_reaches_the_same_end_after_a_stop(spark, store_of, tmp_path, stopped_at):
+    source = store_of(
+        eval_runs=[
+            stored_run("doubled", num_examples=2),
+            stored_run("short", num_examples=2),
+            stored_run("unscored"),
+            stored_run("running", status="RUNNING", num_examples=1),
+        ],
+        eval_results=[
+            *(result("doubled", "x", latency_ms=ms) for ms in (None, math.nan, 1.0, 1.0)),
+            *[result("short", "x"), result("orphan", "x")] * 2,
+            result("unscored", "x", run_date=None),
+        ],
+        eval_scores_long=[score("doubled", "x", "tone", "pass")] * 4
+        + [score(*case, "tone", None) for case in [("short", "x"), ("unscored", "y"), ("orphan", "x")]] * 2,
+    )
+    store = Store(spark, tmp_path).load_from(source, schemas.HISTORY)
+    before, figures = snapshot(store), ("status", "n_results", "n_scores", "n_dropped", "n_quarantined")
+    expected = {
+        "doubled": ("SUCCESS", 2, 2, 4, 0),
+        "short": ("FAILED", 1, 1, 2, 0),
+        "unscored": ("FAILED", 1, 1, 1, 0),
+        "running": ("RUNNING", 0, 0, 0, 0),
+        "orphan": (None, 0, 0, 0, 4),
+    }
+    assert keyed(listed(repair.repair_history(source)), "run_id", *figures) == expected
+    repair.repair_history(store)
+    assert_unchanged(store, before)
+
+    stopped_at(lambda: repair.repair_history(store, confirmed=True), "overwrite", "eval_scores_long")
+    repair.repair_history(store, confirmed=True)
+    orphans = snapshot(store, map(repair.orphans_of, schemas.HISTORY[1:]))
+    assert [row["copies"] for rows in orphans.values() for row in rows] == [2, 2]
+    files = set(tmp_path.rglob("*"))
+    again = keyed(listed(repair.repair_history(store, confirmed=True)), "run_id", *figures)
+    assert again == {run: (*row[:3], 0, 0) for run, row in expected.items() if run != "orphan"}
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_merging_one_set_leaves_the_files_of_other_buckets_alone(spark, store_of, tmp_path):
+    source = store_of(
+        eval_examples=[example(set_id=n, record_id=n) for n in range(8)], eval_set_lines=uploaded(set_line("New?"))
+    )
+    store = Store(spark, tmp_path).load_from(source, [schemas.EVAL_EXAMPLES])
+    files = set(Path(store.table("eval_examples").path).rglob("part-*"))
+
+    merged = eval_sets.merge_sets(store, source.read("eval_set_lines"))
+    assert keyed(listed(merged), "record_id", "action") == dict.fromkeys(range(8), "kept") | {8: "inserted"}
+    assert len(files) > 4 and sum(not path.exists() for path in files) == 1
+
+
 def test_upserting_the_registry_twice_gives_the_same_table(spark, store_of, tmp_path):
     store = Store(spark, tmp_path)
     first = store_of(agent_configs=[config(), config(agent_name="Bot")]).read("agent_configs")
