@@ -55,7 +55,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, decoded: bool = Fals
 
 
 def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
-    """`doc_id` and the `text` of each row's `ids`. Null and unknown ids are skipped; a null list gives an empty text."""
+    """`doc_id` and the `text` of each row's `ids`. Null and unknown ids are skipped; a null list counts as empty."""
     vocabulary = Vocabulary.load(vocabulary_file)
 
     def decode(ids: pa.Array) -> pa.Array:
@@ -98,9 +98,10 @@ class Vocabulary:
         """The ids of each text."""
         stretches = _stretches(texts)
         coded = stretches.values.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary())
         known = [
-            self._encode_stretches(coded.dictionary.slice(start, _STRETCHES_AT_ONCE).cast(pa.large_binary()).to_pylist())
-            for start in range(0, len(coded.dictionary) + 1, _STRETCHES_AT_ONCE)
+            self._encode_stretches(distinct.slice(start, _STRETCHES_AT_ONCE).to_pylist())
+            for start in range(0, len(distinct) + 1, _STRETCHES_AT_ONCE)
         ]
         return _concatenated(pa.concat_arrays(known).take(coded.indices), stretches.offsets.to_numpy())
 

@@ -84,7 +84,8 @@ class Merges:
         before, after = list(range(-1, count)), list(range(1, count + 1))
 
         def rank_at(place: int) -> int | None:
-            return ranks.get(symbols[place] << 32 | symbols[after[place]]) if place >= 0 and after[place] < count else None
+            is_pair = place >= 0 and after[place] < count
+            return ranks.get(symbols[place] << 32 | symbols[after[place]]) if is_pair else None
 
         def offer(*places: int) -> None:
             for place in places:

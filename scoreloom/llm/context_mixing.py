@@ -147,7 +147,7 @@ class Mixer:
         return slope.parameters
 
     def _mix(self, predictions: Predictions) -> np.ndarray:
-        return sum(weights.take(predictions.gates) * logits for weights, logits in zip(self.weights, predictions.logits))
+        return sum(own.take(predictions.gates) * logits for own, logits in zip(self.weights, predictions.logits))
 
     def _refine(self, mixed: np.ndarray, predictions: Predictions) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         position = mixed.clip(-_MAX_LOGIT, _MAX_LOGIT) + _MAX_LOGIT

@@ -80,7 +80,8 @@ def difference(old: Column, new: Column, width: int = WIDTH) -> Column:
             return F.when(outcome["complete"], outcome).otherwise(_peel(cells, size))
 
         def with_similarity(outcome: Column) -> Column:
-            shared, union = F.size(old_digests) - F.size(outcome["removed"]), F.size(old_digests) + F.size(outcome["added"])
+            shared = F.size(old_digests) - F.size(outcome["removed"])
+            union = F.size(old_digests) + F.size(outcome["added"])
             return outcome.withField("similarity", F.coalesce(F.try_divide(shared, union), F.lit(1.0)))
 
         first = reconcile(both["old"]["fingerprint"], both["new"]["fingerprint"], width)
@@ -116,7 +117,8 @@ def compare_versions(rows: DataFrame, versions: dict[str, str], text: str = "tex
 
 def paragraphs_with(text: Column, digests: Column) -> Column:
     """The paragraphs of `text` that have one of these digests: a difference in words."""
-    return let(digests, lambda chosen: F.filter(paragraphs(text), lambda line: F.array_contains(chosen, F.xxhash64(line))))
+    lines = paragraphs(text)
+    return let(digests, lambda chosen: F.filter(lines, lambda line: F.array_contains(chosen, F.xxhash64(line))))
 
 
 def _cell(*values: Column) -> Column:
@@ -192,7 +194,8 @@ def _peel(cells: Column, width: Column) -> Column:
             progressed = F.size(found[0]) + F.size(found[1]) > 0
             return state(left, F.concat(now["removed"], found[0]), F.concat(now["added"], found[1]), progressed)
 
-        return F.when(now["goes_on"], let(F.array(alone(now["left"], 1), alone(now["left"], -1)), take_out)).otherwise(now)
+        found = F.array(alone(now["left"], 1), alone(now["left"], -1))
+        return F.when(now["goes_on"], let(found, take_out)).otherwise(now)
 
     def outcome(end: Column) -> Column:
         complete = (F.size(end["left"]) == 0).alias("complete")

@@ -6,14 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.skew import first_rows
-from scoreloom.session import work_folder
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to the shared folder and read them back: they outlive any executor, and Spark knows their size."""
-    path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -31,7 +31,7 @@ class Profile:
         self.hashes = texts.lower().feature_hashes(self.words)
         in_text = self.hashes + scramble(np.arange(len(texts)))[self.owners]
         self.word_gaps = _gaps(in_text)
-        self.phrase_gaps = _gaps(scramble(in_text + np.roll(in_text, 1) * np.uint64(3) + np.roll(in_text, 2) * np.uint64(5)))
+        self.phrase_gaps = _gaps(scramble(in_text + 3 * np.roll(in_text, 1) + 5 * np.roll(in_text, 2)))
 
     def shapes(self) -> np.ndarray:
         """For each word, its rough length and the kinds of its first and last two bytes."""
@@ -78,7 +78,8 @@ def _nearby_repeats(profile: Profile) -> np.ndarray:
 
 def _few_function_words(profile: Profile) -> np.ndarray:
     """Prose in most languages is full of short lower-case words; lists and keyword spam are not."""
-    return 1 - profile.word_share((profile.words.lengths <= 4) & np.isin(profile.kinds[profile.words.ends - 1], (_LOWER, _WIDE)))
+    ends_in_a_letter = np.isin(profile.kinds[profile.words.ends - 1], (_LOWER, _WIDE))
+    return 1 - profile.word_share((profile.words.lengths <= 4) & ends_in_a_letter)
 
 
 LABELLERS = (

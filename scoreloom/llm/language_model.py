@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from scoreloom.llm import context_mixing
 from scoreloom.llm.batches import lists, per_text, text_slices
 from scoreloom.llm.context_mixing import BUCKET_SLOTS, Mixer, events_of, predict
-from scoreloom.llm.frames import stored, version
+from scoreloom.llm.frames import version
 from scoreloom.llm.texts import Texts, bounds_of, run_starts
+from scoreloom.session import stored
 
 # Counts travel in pages of slots, of which only the used ones are listed.
 _PAGES = "page int, slots array<smallint>, counts array<long>"

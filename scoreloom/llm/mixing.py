@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import per_text
-from scoreloom.llm.frames import fetch_documents, let, stored, version
+from scoreloom.llm.frames import fetch_documents, let, version
 from scoreloom.llm.texts import bounds_of, scramble
+from scoreloom.session import stored
 
 _SHARDS_PER_TASK = 64
 _SLOTS = "shard long, slot long, origin struct<source: string>, epoch long, block long, words long"
@@ -198,7 +199,8 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
         sources.withColumn("quota", F.round("target").cast("long"))
         .where(F.col("quota") > 0)
         .withColumn("blocks", F.expr(f"(source_size + {per_block - 1}) div {per_block}"))
-        .withColumn("draws", F.expr(f"quota div source_size * blocks + (quota % source_size + {per_block - 1}) div {per_block}"))
+        .withColumn("last_epoch", F.expr(f"(quota % source_size + {per_block - 1}) div {per_block}"))
+        .withColumn("draws", F.expr("quota div source_size * blocks + last_epoch"))
         .withColumn("key", F.xxhash64(F.lit(recipe.seed), "origin"))
     )
     shards = max(math.ceil((owing.agg(F.sum("draws")).first()[0] or 0) / recipe.shard_blocks), 1)
@@ -245,7 +247,7 @@ def _fill_shards(shares: pa.Table, shards: int, recipe: Recipe) -> pa.Table:
 
 
 def _draw_sources(owed: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The source of each slot. A shard's counts are multinomial in what the sources still owe, so the totals are met."""
+    """The source of each slot. A shard's counts are multinomial in what the sources still owe, so totals are met."""
     shards, left = [], owed.copy()
     for size in sizes:
         before = left.copy()

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import lists, with_columns
-from scoreloom.llm.frames import sampled, stored
+from scoreloom.llm.frames import sampled
 from scoreloom.llm.kmeans_tree import KMeansTree, unit
 from scoreloom.llm.texts import bounds_of, run_starts
 from scoreloom.operators.skew import first_rows
+from scoreloom.session import stored
 
 _BLOCK_QUERIES = 512
 
@@ -64,7 +65,8 @@ class VectorIndex:
 
         A query goes on to further leaves as long as it has not met `k` rows besides its own.
         """
-        return self._search(stored(_usable(queries), "queries"), k, visits).select("query_id", "rank", "vec_id", "score")
+        found = self._search(stored(_usable(queries), "queries"), k, visits)
+        return found.select("query_id", "rank", "vec_id", "score")
 
     def _search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         route = partial(_route, self.tree, self.starts, self.shard_rows, k, visits)

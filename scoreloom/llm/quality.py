@@ -57,8 +57,9 @@ def train_quality_model(
 
     total = int(counts.sum())
     shards = max(math.ceil(min(total, max_train_docs) / _SHARD_DOCS), 1)
+    in_turns = docs.select(F.xxhash64("doc_id", version()).alias("turn"), "text")
     averaged = (
-        sampled(docs.select(F.xxhash64("doc_id", version()).alias("turn"), "text"), F.col("turn"), total, max_train_docs)
+        sampled(in_turns, F.col("turn"), total, max_train_docs)
         .withColumn("shard", F.pmod("turn", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(fit, "feature long, weight double")

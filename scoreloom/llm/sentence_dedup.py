@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import text_slices, with_columns
 from scoreloom.llm.cuts import apply_cuts
-from scoreloom.llm.frames import identified, stored
+from scoreloom.llm.frames import identified
 from scoreloom.llm.texts import Spans, digests, run_starts
+from scoreloom.session import stored
 
 _SPANS = "doc_id long, version int, digest long, start int, end int, again boolean"
 

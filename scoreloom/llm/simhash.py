@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from scoreloom.llm import golay
 from scoreloom.llm.batches import lists, per_text, whole_groups
 from scoreloom.llm.components import connected_components, unite
-from scoreloom.llm.frames import fetch_documents, sampled, stored, version
+from scoreloom.llm.frames import fetch_documents, sampled, version
 from scoreloom.llm.texts import Texts, bounds_of, digests, run_starts
+from scoreloom.session import stored
 
 _SEED = 42
 _VERIFY_ROWS = 200_000

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from scoreloom.llm.batches import text_slices, whole_groups, with_columns
 from scoreloom.llm.cuts import apply_cuts, text_bytes
 from scoreloom.llm.deep_shallow import sort_suffixes
-from scoreloom.llm.frames import identified, is_document, let, stored
+from scoreloom.llm.frames import identified, is_document, let
 from scoreloom.llm.texts import Texts, digests, run_starts
+from scoreloom.session import stored
 
 # `lead` bytes precede the anchor. In periodic text a piece recurs at once; `reach` is how much further that goes on.
 _PIECES = "doc_id long, version int, anchor long, digest long, start int, length int, lead int, reach int"

@@ -14,14 +14,15 @@ from string import ascii_letters, digits
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import lists, per_text, text_slices, with_columns
 from scoreloom.llm.cuts import text_bytes
 from scoreloom.llm.descent import descend, logistic
-from scoreloom.llm.frames import let, sampled, stored
+from scoreloom.llm.frames import let, sampled
 from scoreloom.llm.texts import Spans, Texts, byte_set, run_starts, scramble
+from scoreloom.session import stored
 
 _IN_TERM = byte_set([*(ascii_letters + digits).encode(), *range(0x80, 0x100)])
 _PREFIX_BYTES = (4, 5, 6, 7)
@@ -75,18 +76,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     they have one of the two names; no rows give no rows.
     """
     verdict = per_text(partial(_score, model, sentence_threshold), f"score double, offending {_SENTENCES}")
-    return docs.withColumn("score", verdict).withColumns({name: F.col("score")[name] for name in ("score", "offending")})
+    fields = {name: F.col("score")[name] for name in ("score", "offending")}
+    return docs.withColumn("score", verdict).withColumns(fields)
 
 
 def offending_sentences(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
     """One row for each offending sentence: `doc_id`, `start`, `end`, `score` and the `sentence` itself."""
-    quoted = let(
-        text_bytes(),
-        lambda data: F.transform(
-            "offending",
-            lambda at: at.withField("sentence", F.substring(data, at["start"] + 1, at["end"] - at["start"]).cast("string")),
-        ),
-    )
+
+    def quote(data: Column, at: Column) -> Column:
+        return at.withField("sentence", F.substring(data, at["start"] + 1, at["end"] - at["start"]).cast("string"))
+
+    quoted = let(text_bytes(), lambda data: F.transform("offending", lambda at: quote(data, at)))
     return score_toxicity(docs.select("doc_id", "text"), model, sentence_threshold).select("doc_id", F.inline(quoted))
 
 

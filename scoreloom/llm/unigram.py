@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import lists, per_text, text_slices
-from scoreloom.llm.frames import other_columns, stored
+from scoreloom.llm.frames import other_columns
 from scoreloom.llm.texts import Texts, bounds_of
+from scoreloom.session import stored
 
 # The token that closes every text; no word is empty.
 END = ""
@@ -35,7 +36,9 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return stored(counted.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
 
 
-def unigram_scores(docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, max_frequent: int = 600_000) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, max_frequent: int = 600_000
+) -> DataFrame:
     """Every row of `docs`, without `text`, with `n_tokens`, `n_known`, `train_tokens` and `base_score`.
 
     `base_score` is the log10 probability of the row's tokens under `counts` with additive smoothing, all unknown words
@@ -54,11 +57,14 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, m
         .collect()
     )
     total, distinct, ends = (sum(row[name] for row in octaves) for name in ("tokens", "distinct", "ends"))
-    floor = next(low for low in range(63) if sum(row["short"] for row in octaves if row["octave"] >= low) <= max_frequent)
-    frequent = docs.sparkSession.sparkContext.broadcast(counts.where(is_short & (F.col("count") >= 1 << floor)).toArrow())
+    from_octave = (sum(row["short"] for row in octaves if row["octave"] >= low) for low in range(63))
+    min_count = next(1 << low for low, words in enumerate(from_octave) if words <= max_frequent)
+    frequent = counts.where(is_short & (F.col("count") >= min_count)).toArrow()
 
     lookup = per_text(
-        partial(_look_up, frequent, smoothing), "words long, known long, weight double, rare array<string>", _SLICE_BYTES
+        partial(_look_up, docs.sparkSession.sparkContext.broadcast(frequent), smoothing),
+        "words long, known long, weight double, rare array<string>",
+        _SLICE_BYTES,
     )
     rows = docs.select(other_columns(docs, "text", *_OUTPUT), lookup.alias("found"))
     rows = stored(rows.select("row", "found.*", F.monotonically_increasing_id().alias("row_id")), "looked-up")

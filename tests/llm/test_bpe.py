@@ -49,7 +49,9 @@ def both(path) -> tuple[Vocabulary, Tokenizer]:
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.text(max_size=6) | st.sampled_from(TRICKY), max_size=10).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.text(max_size=6) | st.sampled_from(TRICKY), max_size=10).map("".join), min_size=1, max_size=4)
+)
 def test_any_text_is_encoded_and_decoded_as_the_package_does(both, texts):
     own, package = both
     ids = own.encode(Texts.of(pa.array(texts)))

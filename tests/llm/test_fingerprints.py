@@ -46,15 +46,19 @@ def test_the_differing_paragraphs_are_recovered_at_any_size(spark):
 
 def test_two_small_fingerprints_alone_reveal_a_small_edit_and_admit_a_large_one(spark):
     rows = [(lines(range(5000)), lines(range(2, 5001))), (lines(range(100)), lines(range(100, 200)))]
-    prints = pairs(spark, rows).select(*(fingerprints.describe(F.col(name))["fingerprint"].alias(name) for name in ("text", "new")))
+    prints = pairs(spark, rows).select(
+        *(fingerprints.describe(F.col(name))["fingerprint"].alias(name) for name in ("text", "new"))
+    )
     small, large = listed(prints.withColumn("outcome", fingerprints.reconcile(F.col("text"), F.col("new"))))
     assert len(json.loads(small["text"])) == 3 * WIDTH
-    assert (len(small["outcome"]["removed"]), len(small["outcome"]["added"]), small["outcome"]["complete"]) == (2, 1, True)
+    assert [len(small["outcome"][side]) for side in ("removed", "added")] == [2, 1] and small["outcome"]["complete"]
     assert not large["outcome"]["complete"]
 
 
 def test_order_repeats_and_blank_lines_do_not_count_and_other_columns_pass(spark):
-    rows = pairs(spark, [("a\nb\n", " b\r\n\na\na")] * 2).withColumns({name: F.lit(1) for name in [*CLASHING, "fingerprint"]})
+    rows = pairs(spark, [("a\nb\n", " b\r\n\na\na")] * 2).withColumns(
+        {name: F.lit(1) for name in [*CLASHING, "fingerprint"]}
+    )
     first, second = listed(compare_versions(rows, {"change": "new"}))
     assert first == second and first["change"]["similarity"] == 1
     assert all(first[name] == 1 for name in CLASHING)

@@ -62,7 +62,8 @@ def test_scores_depend_on_the_lower_cased_words_alone(spark, model):
     rows = [(1, "The  KALO\n"), (1, "the kalo"), (None, "the kalo"), (2, None), (3, ""), (4, " ")]
     scored = listed(score_documents(documents(spark, rows, clashing=True).selectExpr("*", "'old' AS bits"), model))
     assert len({row["score"] for row in scored[:3]}) == len({row["score"] for row in scored[3:]}) == 1
-    assert scored[0]["bits"] == pytest.approx(10 * scored[0]["bits_per_byte"]) == pytest.approx(-scored[0]["score"] / math.log10(2))
+    assert scored[0]["bits"] == pytest.approx(10 * scored[0]["bits_per_byte"])
+    assert scored[0]["bits"] == pytest.approx(-scored[0]["score"] / math.log10(2))
 
 
 def test_without_training_rows_a_byte_costs_eight_bits(spark):

@@ -60,7 +60,8 @@ def test_blocks_and_excerpts_hold_the_words_that_the_report_counts(corpus, mix):
     blocks, excerpts = listed(mix.blocks(corpus)), listed(mix.excerpts(corpus))
     words = Counter(word for block in blocks for word in block["tokens"])
     assert words == Counter(word for row in excerpts for word in row["text"].split())
-    assert Counter(int(word.split(":")[0]) for word in words.elements()) == +Counter(keyed(listed(mix.report()), "doc_id", "taken"))
+    taken = Counter(keyed(listed(mix.report()), "doc_id", "taken"))
+    assert Counter(int(word.split(":")[0]) for word in words.elements()) == taken
     assert max(Counter((block["epoch"], word) for block in blocks for word in block["tokens"]).values()) == 1
     assert sum(len(block["tokens"]) != RECIPE.block_words for block in blocks) <= 2 * len(WEIGHTS)
     assert all(row[name] == "extra" for row in excerpts for name in CLASHING)

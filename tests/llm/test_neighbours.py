@@ -64,7 +64,9 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     table = embeddings(spark, [*enumerate(unusable), (None, [1.0, 0.0]), *usable])
     table = table.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
 
-    found = keyed(listed(nearest_neighbours(table, table.where("vec_id <= 10"))), ("query_id", "rank"), "vec_id", "score")
+    found = keyed(
+        listed(nearest_neighbours(table, table.where("vec_id <= 10"))), ("query_id", "rank"), "vec_id", "score"
+    )
     assert found == {(10, 1): (11, pytest.approx(math.sqrt(0.5))), (10, 2): (12, -1.0)}
 
 

@@ -48,7 +48,8 @@ def test_language_model_scores(by_document, texts):
     rows = by_document(queries.language_model_scores)
     training = [text for doc_id, text in texts.items() if zlib.crc32(str(doc_id).encode()) % 10]
     for doc_id, expected in zip(texts, brute_force.unigram_scores(training, list(texts.values()))):
-        assert [rows[doc_id][name] for name in ("n_tokens", "n_known", "train_tokens", "base_score")] == pytest.approx(expected)
+        figures = [rows[doc_id][name] for name in ("n_tokens", "n_known", "train_tokens", "base_score")]
+        assert figures == pytest.approx(expected)
     held_out = [row["bits_per_byte"] for row in rows.values() if row["held_out"]]
     assert len(held_out) == len(texts) - len(training) and np.median(held_out) < 2.4
 
@@ -71,7 +72,8 @@ def test_sentence_span_dedup(by_document, texts):
 
 def test_quality_scores(by_document, labels):
     rows = by_document(queries.quality_scores)
-    assert np.mean([rows[row["doc_id"]]["keep"] == row["quality"] for row in labels if row["quality"] is not None]) > 0.95
+    agrees = [rows[row["doc_id"]]["keep"] == row["quality"] for row in labels if row["quality"] is not None]
+    assert np.mean(agrees) > 0.95
 
 
 def test_source_mix(by_document, texts):
@@ -85,14 +87,17 @@ def test_source_mix(by_document, texts):
 
 def test_toxicity_scores(by_document, labels):
     rows = by_document(queries.toxicity_scores)
-    outcomes = Counter((row["toxic"], rows[row["doc_id"]]["predicted"]) for row in labels if rows[row["doc_id"]]["held_out"])
+    outcomes = Counter(
+        (row["toxic"], rows[row["doc_id"]]["predicted"]) for row in labels if rows[row["doc_id"]]["held_out"]
+    )
     assert outcomes[1, 1] >= 2 * outcomes[1, 0] and outcomes[0, 1] <= 0.03 * outcomes[0, 0]
 
 
 def test_suffix_array_dedup(spark, data):
     texts = keyed(pq.read_table(data / "sf0.001" / "documents.parquet").to_pylist(), "doc_id", "text")
     rows = keyed(listed(queries.suffix_array_dedup(spark, str(data / "sf0.001"))), "doc_id")
-    for (doc_id, text), runs in zip(texts.items(), brute_force.repeated_bytes([t.encode() for t in texts.values()], 400)):
+    expected = brute_force.repeated_bytes([text.encode() for text in texts.values()], 400)
+    for (doc_id, text), runs in zip(texts.items(), expected):
         figures = [len(text.encode()), sum(end - start for start, end in runs), len(runs)]
         assert [rows[doc_id][name] for name in ("n_bytes", "n_removed", "n_spans")] == figures
         assert (rows[doc_id]["kept_sha256"] == sha256(text)) == (not runs)

@@ -15,10 +15,15 @@ from tests.rows import keyed, listed
 def test_the_result_equals_comparing_runs_of_every_length(spark, rule):
     rng = random.Random(1)
     stock = [sentence(rng, words) for words in (1, 2, 5, 9, 14, 42)] + ['He said "no."', "no full stop"]
-    texts = [" " * (n % 2) + "".join(rng.choice(stock) + rng.choice([" ", "  ", "\n"]) for _ in range(n % 13)) for n in range(90)]
+    texts = [
+        " " * (n % 2) + "".join(rng.choice(stock) + rng.choice([" ", "  ", "\n"]) for _ in range(n % 13))
+        for n in range(90)
+    ]
     texts = dict(enumerate([*texts, *filter(None, ODD_TEXTS)], start=-5))
 
-    cleaned = keyed(listed(remove_repeated_sentences(documents(spark, reversed(texts.items())), rule)), "doc_id", "text")
+    cleaned = keyed(
+        listed(remove_repeated_sentences(documents(spark, reversed(texts.items())), rule)), "doc_id", "text"
+    )
     assert cleaned == brute_force.without_repeated_sentences(texts, *astuple(rule))
     assert 10 < sum(cleaned[doc_id] != text for doc_id, text in texts.items()) < 85
 

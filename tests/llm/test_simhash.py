@@ -69,7 +69,9 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     rng = random.Random(3)
     originals = [prose(rng, 60) for _ in range(12)]
     edited = [text.replace(rng.choice(text.split()), "edit", 1) for text in originals for _ in range(3)]
-    texts = dict(enumerate([*edited, *originals, originals[0].swapcase(), *ODD_TEXTS, "a b c d", "a b c d e", prose(rng, 900)]))
+    texts = dict(
+        enumerate([*edited, *originals, originals[0].swapcase(), *ODD_TEXTS, "a b c d", "a b c d e", prose(rng, 900)])
+    )
 
     groups = listed(simhash.near_duplicate_groups(documents(spark, texts.items(), clashing=True)))
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in texts.items()}
@@ -79,7 +81,15 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
 
 
 def test_one_row_of_each_group_stays_and_rows_without_an_id_take_no_part(spark):
-    rows = [(None, "same text"), (2, "same text"), (2, "same text"), (3, "SAME  text"), (3, "other"), (4, None), (5, "")]
+    rows = [
+        (None, "same text"),
+        (2, "same text"),
+        (2, "same text"),
+        (3, "SAME  text"),
+        (3, "other"),
+        (4, None),
+        (5, ""),
+    ]
     docs = documents(spark, rows, clashing=True)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

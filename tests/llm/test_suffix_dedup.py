@@ -39,7 +39,9 @@ def assert_equals_brute_force(spark, texts, length, **options):
 def test_chance_repeats_in_a_tiny_alphabet_are_found_exactly(spark, length, max_bucket):
     rng = random.Random(length)
     texts = ["".join(rng.choices("aé", k=rng.randrange(120))) for _ in range(60)]
-    assert_equals_brute_force(spark, [*texts, *ODD_TEXTS, "z" * length, "y" * (length + 1)], length, max_bucket=max_bucket)
+    assert_equals_brute_force(
+        spark, [*texts, *ODD_TEXTS, "z" * length, "y" * (length + 1)], length, max_bucket=max_bucket
+    )
 
 
 def test_passages_copies_and_periodic_text_at_the_usual_length(spark):
@@ -47,7 +49,13 @@ def test_passages_copies_and_periodic_text_at_the_usual_length(spark):
     passage, long = "".join(rng.choices("abcdefgh ", k=900)), prose(rng, 12_000)
     texts = [f"{n}{passage[:size]}{n}" for n, size in enumerate((399, 400, 401))]
     texts += [prose(rng) + passage[rng.randrange(300) : rng.randrange(500, 900)] + prose(rng) for _ in range(20)]
-    texts += [long, long[:2000] + "#" + long[2001:5000], "Intro. " + "again " * 500 + "End.", *[prose(rng)] * 3, prose(rng)]
+    texts += [
+        long,
+        long[:2000] + "#" + long[2001:5000],
+        "Intro. " + "again " * 500 + "End.",
+        *[prose(rng)] * 3,
+        prose(rng),
+    ]
 
     result = assert_equals_brute_force(spark, texts, 400)
     assert [len(result[doc_id]["kept"]) for doc_id in range(3)] == [401, 2, 3]

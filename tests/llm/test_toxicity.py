@@ -27,7 +27,9 @@ def model(spark):
     """Every fourth document insults. Those, and a few harmless ones, also have an innocent line about a topic."""
     rng = random.Random(1)
     texts = {
-        n: " ".join([prose(rng, 6), *[insulting(rng, rng.choice(INSULTS))] * (n % 4 == 0), *["On football."] * (n % 8 == 0 or n % 50 == 1)])
+        n: prose(rng, 6)
+        + f" {insulting(rng, rng.choice(INSULTS))}" * (n % 4 == 0)
+        + " On football." * (n % 8 == 0 or n % 50 == 1)
         for n in range(600)
     }
     known = [*((n, int(n % 4 == 0)) for n in texts), (0, 0), (None, 1), (5, None), (999, 1), (7, 1)]
@@ -37,7 +39,9 @@ def model(spark):
 def test_held_out_insults_are_found_and_located(spark, model):
     rng = random.Random(2)
     guilty = {n: insulting(rng, word) for n, word in enumerate([*INSULTS, "SNARP", "blortesque"])}
-    texts = {n: f"{prose(rng)} {guilty.get(n, 'On football.')}\n{prose(rng, 3000 if n in (1, 11) else 5)}" for n in range(40)}
+    texts = {
+        n: f"{prose(rng)} {guilty.get(n, 'On football.')}\n{prose(rng, 3000 if n in (1, 11) else 5)}" for n in range(40)
+    }
     docs = documents(spark, texts.items())
 
     scores = keyed(listed(score_toxicity(docs, model)), "doc_id", "score")
