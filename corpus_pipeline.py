@@ -3,11 +3,13 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm import bpe, quality, queries, sentence_dedup, simhash
-from scoreloom.session import stored
+from scoreloom.session import build_session, stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.out)

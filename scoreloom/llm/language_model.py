@@ -119,7 +119,7 @@ def _pages(table: np.ndarray, first_page: int = 0) -> Iterator[pa.RecordBatch]:
 
 
 def _summed(pages: DataFrame) -> DataFrame:
-    """One row for each page. The output of very many tasks is summed in a tree, so no task reads it all."""
+    """One row for each page, summed in two levels, so that no task has to read a page of every other task."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["page"].to_pylist(), batch["slots"], batch["counts"]))
@@ -129,10 +129,10 @@ def _summed(pages: DataFrame) -> DataFrame:
                 total[slots.values.to_numpy()] += counts.values.to_numpy()
             yield from _pages(total, page)
 
-    if pages.rdd.getNumPartitions() > _TASKS_PER_SUM:
-        branches = pages.withColumn("branch", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-        pages = branches.repartition("page", "branch").sortWithinPartitions("page").mapInArrow(add, _PAGES)
-    return stored(pages.repartition("page").sortWithinPartitions("page").mapInArrow(add, _PAGES), "context-counts")
+    branches = pages.withColumn("branch", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
+    partial_sums = branches.repartition("page", "branch").sortWithinPartitions("page").mapInArrow(add, _PAGES)
+    sums = partial_sums.repartition("page").sortWithinPartitions("page").mapInArrow(add, _PAGES)
+    return stored(sums, "context-counts")
 
 
 def _odds(pages: DataFrame, table_bits: int) -> np.ndarray:
@@ -169,7 +169,8 @@ def _learn_mixer(docs: DataFrame, odds: np.ndarray, table_bits: int) -> np.ndarr
 
     streams = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _STREAM_BYTES
     averaged = (
-        docs.withColumn("stream", F.pmod(F.hash("turn"), F.lit(streams)))
+        docs.dropDuplicates(["turn"])
+        .withColumn("stream", F.pmod(F.hash("turn"), F.lit(streams)))
         .groupBy("stream")
         .applyInArrow(learn, "parameter long, value float, effort float")
         .groupBy("parameter")

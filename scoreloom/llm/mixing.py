@@ -152,7 +152,8 @@ def _by_document(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _slice(words: Column, at: Column) -> Column:
-    return F.slice(words, (at["start"] + 1).cast("int"), (at["end"] - at["start"]).cast("int"))
+    """Inside a lambda, Spark's own `slice` would copy all of a long text's words for each piece."""
+    return F.transform(F.sequence(at["start"], at["end"] - 1), lambda place: F.get(words, place.cast("int")))
 
 
 def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:

@@ -60,6 +60,7 @@ def train_quality_model(
     in_turns = docs.select(F.xxhash64("doc_id", version()).alias("turn"), "text")
     averaged = (
         sampled(in_turns, F.col("turn"), total, max_train_docs)
+        .dropDuplicates(["turn"])
         .withColumn("shard", F.pmod("turn", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(fit, "feature long, weight double")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ def byte_set(members: Iterable[int]) -> np.ndarray:
 
 _IN_WORD = ~byte_set(WHITE_SPACE)
 _STOP = byte_set(b".!?")
-_CLOSER = byte_set(b"\"')]")
+_PUNCTUATION = byte_set(punctuation.encode())
+_MAX_CLOSERS = 3
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -105,10 +107,16 @@ class Texts:
         return Spans(starts, ends, np.searchsorted(starts, self.offsets))
 
     def sentences(self, words: Spans) -> Spans:
-        """Sentences as ranges of word numbers. One ends with its line, or with a word that ends in `.`, `!` or `?`,
-        which a closing quote or bracket may follow."""
-        last, before = self.data[words.ends - 1], self.data[words.ends - 2]
-        opens = np.concatenate([[True], _STOP[last] | _CLOSER[last] & _STOP[before]])
+        """Sentences as ranges of word numbers.
+
+        One ends with its line, or with a word that ends in `.`, `!` or `?` and up to three more marks, such as quotes.
+        """
+        opens, undecided = np.zeros(len(words.ends) + 1, bool), np.arange(len(words.ends))
+        for back in range(1, _MAX_CLOSERS + 2):
+            marks = self.data[words.ends[undecided] - back]
+            opens[undecided[_STOP[marks]] + 1] = True
+            undecided = undecided[_PUNCTUATION[marks]]
+        opens[0] = True
         opens[np.searchsorted(words.starts, np.flatnonzero(self.data == ord("\n")))] = True
         edges = np.flatnonzero(opens)
         return Spans(edges[:-1], edges[1:], np.searchsorted(edges, words.bounds))

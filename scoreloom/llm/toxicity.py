@@ -51,13 +51,14 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_train_docs: int = 30_000) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, and `toxic` as 0 or 1), of which a hash chooses about `max_train_docs`.
 
-    Null labels and ids are skipped; of contradicting labels the toxic one counts. Without both toxic and harmless
-    examples the model finds nothing.
+    Null labels and ids are skipped. An id that repeats is one example, toxic if any label says so, with the greatest of
+    its texts. Without both toxic and harmless examples the model finds nothing.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     chosen = sampled(known, F.col("doc_id"), known.count(), max_train_docs)
     chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-examples")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = stored(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "toxicity-examples")
 
     candidates = _leaning_features(examples.select("toxic", "text")).toArrow().sort_by("feature")
     cues = pd.Index(candidates["feature"].to_numpy())

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from string import punctuation
 
 import xxhash
 
@@ -50,7 +51,7 @@ def sentences(text: str) -> list[str]:
     found = [""]
     for word, gap in re.findall(r"(\S+)(\s*)", text, re.ASCII):
         found[-1] += word + gap
-        if "\n" in gap or re.search(r"[.!?][\"')\]]?\Z", word):
+        if "\n" in gap or re.search(rf"[.!?][{re.escape(punctuation)}]{{0,3}}\Z", word):
             found.append("")
     return [sentence for sentence in found if sentence]
 

@@ -14,7 +14,8 @@ from tests.rows import keyed, listed
 @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 6, 12)])
 def test_the_result_equals_comparing_runs_of_every_length(spark, rule):
     rng = random.Random(1)
-    stock = [sentence(rng, words) for words in (1, 2, 5, 9, 14, 42)] + ['He said "no."', "no full stop"]
+    stock = [sentence(rng, words) for words in (1, 2, 5, 9, 14, 42)]
+    stock += ['He said "no."', "no full stop", "**Bold?**", "?"]
     texts = [
         " " * (n % 2) + "".join(rng.choice(stock) + rng.choice([" ", "  ", "\n"]) for _ in range(n % 13))
         for n in range(90)
