@@ -8,7 +8,7 @@ stretch of a batch, because they depend on its Unicode tables. Nothing is shuffl
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -25,7 +25,6 @@ from scoreloom.llm.batches import lists, text_slices, with_columns
 from scoreloom.llm.bpe_merges import Merges
 from scoreloom.llm.texts import Texts, bounds_of, byte_set, strings
 
-_SLICE_BYTES = 16 << 20
 _STRETCHES_AT_ONCE = 20_000
 
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
@@ -46,9 +45,12 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, decoded: bool = Fals
     vocabulary = Vocabulary.load(vocabulary_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, _SLICE_BYTES):
-            for part in pa.table(with_columns(rows, ids=vocabulary.encode(texts))).to_batches(max_chunksize=512):
-                yield with_columns(part, decoded=vocabulary.decode(part["ids"])) if decoded else part
+        for batch in filter(len, batches):
+            done = 0
+            for ids in vocabulary.encode(texts for _, texts in text_slices([batch])):
+                rows = with_columns(batch.slice(done, len(ids)).drop_columns("text"), ids=ids)
+                yield with_columns(rows, decoded=vocabulary.decode(ids)) if decoded else rows
+                done += len(ids)
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
@@ -94,16 +96,18 @@ class Vocabulary:
         table = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)], pa.binary())
         return cls(rules.normalizer, rules.pre_tokenizer, merges, special_ids, table, b"" if as_bytes else b" ")
 
-    def encode(self, texts: Texts) -> pa.ListArray:
-        """The ids of each text."""
-        stretches = _stretches(texts)
-        coded = stretches.values.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary())
-        known = [
+    def encode(self, portions: Iterable[Texts]) -> Iterator[pa.ListArray]:
+        """For each portion, the ids of each text. A stretch is encoded once, however often the portions hold it."""
+        stretches = list(map(_stretches, portions))
+        coded = pa.chunked_array(own.values for own in stretches).dictionary_encode().chunks
+        bounds, distinct = [own.offsets.to_numpy() for own in stretches], coded[-1].dictionary
+        stretches.clear()
+        known = pa.concat_arrays(
             self._encode_stretches(distinct.slice(start, _STRETCHES_AT_ONCE).to_pylist())
             for start in range(0, len(distinct) + 1, _STRETCHES_AT_ONCE)
-        ]
-        return _concatenated(pa.concat_arrays(known).take(coded.indices), stretches.offsets.to_numpy())
+        )
+        for chunk, own in zip(coded, bounds):
+            yield _concatenated(known.take(chunk.indices), own)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
@@ -136,12 +140,10 @@ def _stretches(texts: Texts) -> pa.ListArray:
     last = data[spaces - 1]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[spaces[(last > ord(" ")) & ((last < 0x80) | ~_IN_WIDE_SPACE[data[spaces - 2]])]] = True
-    cuts[text_ends] = cuts[texts.offsets] = True
+    cuts[texts.offsets] = True
     edges = np.flatnonzero(cuts)
-    in_text = np.ones(len(edges) - 1, bool)
-    in_text[np.searchsorted(edges, text_ends)] = False
-    bounds = np.searchsorted(edges, texts.offsets) - np.arange(len(texts) + 1)
-    return lists(strings(texts.raw, edges).filter(in_text), bounds)
+    bare = strings(np.delete(data, text_ends).tobytes(), edges - np.searchsorted(text_ends, edges))
+    return lists(bare.cast(pa.binary()), np.searchsorted(edges, texts.offsets))
 
 
 def _concatenated(ids: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

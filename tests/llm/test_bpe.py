@@ -54,7 +54,7 @@ def both(path) -> tuple[Vocabulary, Tokenizer]:
 )
 def test_any_text_is_encoded_and_decoded_as_the_package_does(both, texts):
     own, package = both
-    ids = own.encode(Texts.of(pa.array(texts)))
+    ids = pa.concat_arrays(own.encode(Texts.of(pa.array(texts)).portions(8)))
     assert ids.to_pylist() == [package.encode(text, add_special_tokens=False).ids for text in texts]
     assert own.decode(ids).to_pylist() == package.decode_batch(ids.to_pylist(), skip_special_tokens=False)
 
