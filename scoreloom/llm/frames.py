@@ -39,7 +39,7 @@ def fetch_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A document that is given twice is fetched once. Dropping the copies and joining share one shuffle of the texts.
     """
-    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "version").alias("identity")
+    identity = F.concat_ws("/", "version", "doc_id").alias("identity")
     keyed = docs.select("doc_id", version().alias("version"), "text", other_columns(docs, "text"))
     distinct = first_rows(keyed.select(identity, "text", "row"), ["identity"], [F.lit(0)])
     return distinct.join(wanted.select(identity, "*"), "identity").drop("identity")

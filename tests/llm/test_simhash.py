@@ -7,6 +7,7 @@ import pytest
 
 from scoreloom.llm import golay, simhash
 from scoreloom.llm.components import connected_components, unite
+from scoreloom.llm.frames import fetch_documents
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.rows import keyed, listed
@@ -100,3 +101,10 @@ def test_no_rows_give_no_rows_and_too_wide_a_distance_is_refused(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="distances"):
         simhash.spanning_links(spark.range(1).toDF("node"), golay.MAX_DISTANCE + 1)
+
+
+def test_dropping_copies_and_fetching_the_leaders_shuffles_the_texts_once(spark, settings):
+    wanted = spark.createDataFrame([], "doc_id long, version int")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = fetch_documents(documents(spark, [(1, "a"), (2, "b")]).repartition(2), wanted)._jdf.queryExecution()
+        assert plan.executedPlan().toString().count("Exchange hashpartitioning") == 2
