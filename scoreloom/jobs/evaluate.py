@@ -103,7 +103,7 @@ class Evaluation:
 def evaluate_traces(store: Store, options: Options = Options()) -> Evaluation:
     """Evaluate the tracked runs by the answers recorded in their traces."""
     job = _Job(store, options, store.read("tracking_runs"), _all_examples(store, options))
-    return job.conclude(job.scored_traces())
+    return job.conclude(job.scored_traces(), options.trial)
 
 
 def evaluate_calls(
@@ -112,7 +112,7 @@ def evaluate_calls(
     """Evaluate the tracked runs by the logged answers to their requests, or by another predictor's."""
     job = _Job(store, options, store.read("tracking_runs"), _all_examples(store, options))
     outputs = checkpoint(predict(job.relevant("endpoint_calls"), predictor))
-    return job.conclude(job.scored_outputs(outputs, job.relevant("judge_replies")))
+    return job.conclude(job.scored_outputs(outputs, job.relevant("judge_replies")), options.trial)
 
 
 def evaluate_live(store: Store, launch: Launch, options: Options = Options()) -> Evaluation:
@@ -130,7 +130,8 @@ def evaluate_live(store: Store, launch: Launch, options: Options = Options()) ->
 
     for log, rows in zip(logs, (attempts, replies, job.runs)):
         log.append(rows)
-    return job.conclude(job.scored_outputs(outputs, replies))
+    # However limited or dry, this is the whole of a new run and no trial on an existing one.
+    return job.conclude(job.scored_outputs(outputs, replies), trial=None)
 
 
 class _Job:
@@ -178,16 +179,16 @@ class _Job:
     def _scored(self, answers: DataFrame) -> DataFrame:
         return suite.with_feedback(answers, self.options.gates, self.options.extra_scorers)
 
-    def conclude(self, scored: DataFrame) -> Evaluation:
+    def conclude(self, scored: DataFrame, trial: str | None) -> Evaluation:
         """Compute the results once, roll them up, check the gates and store all if there is a history."""
         options = self.options
         results = checkpoint(result_rows(scored))
-        run_rows = with_history_ids(describe_runs(summarise_runs(results), self.runs, self.store), options.trial)
+        run_rows = with_history_ids(describe_runs(summarise_runs(results), self.runs, self.store), trial)
         if options.set_files:
             run_rows = run_rows.withColumn("dataset_table", F.lit(options.set_files.path))
         run_rows = checkpoint(check_gates(run_rows, options.gates))
         if self.history:
-            self.history.record(run_rows, with_history_ids(results, options.trial))
+            self.history.record(run_rows, with_history_ids(results, trial))
         return Evaluation(run_rows, results)
 
 

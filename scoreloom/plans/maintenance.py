@@ -71,7 +71,9 @@ def register_history_tables(spark: SparkSession, folder: str, namespace: str | N
     copy = Store.scratch(spark, "named").load_from(
         Store(spark, folder), (*_CLEANED_TABLES, schemas.AGENT_REGISTRY, schemas.EVAL_EXAMPLES)
     )
-    namespace = namespace or f"rehearsal_{uuid.uuid4().hex}"
+    if namespace is None:
+        namespace = f"rehearsal_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{work_folder(spark, 'namespace')}'")
 
     def counted(stage: str) -> DataFrame:
         tables = (

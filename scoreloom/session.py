@@ -15,6 +15,8 @@ _DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 _NEW_SESSION = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default timestamp encoding has no statistics, so a search by time could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a generated method larger than this, and would interpret it for every row.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One evaluation generates more classes than the default 100, which a stream would recompile every batch.

@@ -200,6 +200,13 @@ def test_twenty_batches_on_one_day_write_only_what_they_change(spark, store_of,
     assert [row.n_calls for row in periods.read().collect()] == [2] * 10
     assert periods.read_all_versions().count() == 20
 
+    seen = output.table(throttling.SEEN_CALLS)
+    extent = seen.extent_of(periods.read().limit(1), "window_start")
+    one_period = seen.read().where(extent.covers("window_start"))
+    assert len(one_period.collect()) == 2
+    scan = one_period._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
+
     deliver(source.folder, "endpoint_calls", [])
     throttling.watch_throttling(source, output, Pace(compact_every=1)).awaitTermination()
     assert spark.read.parquet(periods.path).count() == 10
