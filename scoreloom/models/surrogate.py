@@ -42,7 +42,7 @@ def with_signs(answers: DataFrame) -> DataFrame:
     return facts.with_verdict(facts.with_coverage(answers)).withColumn("signs", signs)
 
 
-def train(labelled: DataFrame, max_iterations: int = 50) -> LogisticRegressionModel:
+def train(labelled: DataFrame, max_iterations: int = 30) -> LogisticRegressionModel:
     """Fit the model on the rows that have a label.
 
     One blank answer of each label is added as a prior, so that a history without failures still gives a model.

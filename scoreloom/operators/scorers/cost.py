@@ -61,8 +61,8 @@ def with_cost(resolved: DataFrame) -> DataFrame:
     rationale = F.expr(
         """CASE cost_basis
             WHEN 'exact' THEN 'Exact cost reported by trace.'
-            WHEN 'priced' THEN
-                printf('Computed from %s token counts using configured pricing (%s).', resolved.usage_source, pricing)
+            WHEN 'priced' THEN concat(
+                'Computed from ', resolved.usage_source, ' token counts using configured pricing (', pricing, ').')
             WHEN 'insufficient' THEN 'Insufficient data to compute cost.'
             ELSE 'No token usage available from trace or endpoint response.'
         END"""

@@ -39,8 +39,7 @@ def conversation_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
     """The answer, text to score, latency and token counts in each trace's payload."""
-    decoded = payloads.once_per_trace(decoded_traces(Store(spark, folder)))
-    return decoded.select("trace_id", *payloads.DECODED_COLUMNS)
+    return _distinct_payloads(Store(spark, folder)).select("trace_id", *payloads.DECODED_COLUMNS)
 
 
 def redact_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +48,7 @@ def redact_text(spark: SparkSession, folder: str) -> DataFrame:
     requests = store.read("eval_examples").select(
         F.lit("request"), F.expr("CAST(record_id AS string)"), last_content("messages")
     )
-    responses = payloads.once_per_trace(decoded_traces(store)).select(F.lit("response"), "trace_id", "answer")
+    responses = _distinct_payloads(store).select(F.lit("response"), "trace_id", "answer")
     return secrets.redact(requests.union(responses).toDF("source", "id", "redacted"), "redacted", flag="truncated")
 
 
@@ -59,5 +58,10 @@ def secret_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.secret_exposure(decoded_traces(store), store.read("agent_registry"))
 
 
+def _distinct_payloads(store: Store) -> DataFrame:
+    """Where the texts are kept, the decoded columns are no smaller than the payload, so copies are dropped first."""
+    return payloads.decode(payloads.once_per_trace(store.read("traces")))
+
+
 def _answered_calls(spark: SparkSession, folder: str) -> DataFrame:
     return calls.with_answer(Store(spark, folder).read("endpoint_calls").where("status < 400"))

@@ -1,7 +1,6 @@
 """Traces that arrive before their run or example wait for it, instead of being lost."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from scoreloom.operators.pairing import PLACE
 from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.skew import lookup
 from scoreloom.schemas import TableSpec
+from scoreloom.session import concurrently
 from scoreloom.sources.tables import Store
 from scoreloom.streaming.runner import Pace
 
@@ -47,11 +47,10 @@ class Parking:
         traces = self.source.table("traces").read_stream(pace.files_per_batch)
         return traces.unionByName(new_runs, allowMissingColumns=True)
 
-    @contextmanager
-    def pairable(self, batch: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
-        """Yield the batch together with the parked traces that can be paired now, and their runs and examples.
+    def apply(self, work: Callable[[DataFrame, DataFrame, DataFrame], None], batch: DataFrame, batch_id: int) -> None:
+        """Call `work` with the batch and the parked traces that can be paired now, and with their runs and examples.
 
-        Only after the block are those struck off and the batch's unpaired traces parked, so a stop loses none.
+        The batch's unpaired traces are parked meanwhile. The others are struck off last, so a stop loses none.
         """
         traces, references = batch, batch.selectExpr(*_REFERENCE, "false AS withdrawn")
         has_parked = bool(self.table.partitions())
@@ -61,10 +60,15 @@ class Parking:
         in_runs = references.join(runs.select("run_id", "set_id"), "run_id", "left")
         places = examples.select(*PLACE).distinct().withColumn("paired", F.lit(True))
         changes = lookup(in_runs, places, PLACE).where("withdrawn = (paired IS NOT NULL)")
+        unpaired, ready = changes.where("NOT withdrawn"), changes.where("withdrawn")
 
-        if has_parked and (extent := self.table.extent_of(changes.where("withdrawn"), "request_time")).partitions:
+        any_ready = has_parked and (extent := self.table.extent_of(ready, "request_time")).partitions
+        if any_ready:
             stored = self.source.table("traces").read_from(min(extent.partitions)).where(extent.covers("request_time"))
-            ready = Sieve(changes.where("withdrawn").select("trace_id")).keys
-            traces = batch.unionByName(stored.join(ready, "trace_id", "left_semi").select(batch.columns))
-        yield traces, runs, examples
-        self.table.log_changes(changes, batch_id)
+            fetched = stored.join(Sieve(ready.select("trace_id")).keys, "trace_id", "left_semi")
+            traces = batch.unionByName(fetched.select(batch.columns))
+        concurrently(
+            self.source.spark, lambda: work(traces, runs, examples), lambda: self.table.log_changes(unpaired, batch_id)
+        )
+        if any_ready:
+            self.table.log_changes(ready, batch_id)

@@ -1,5 +1,7 @@
 """Jobs on the stream of traces. Runs, examples, settings and tool data are read afresh for every batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,11 +59,11 @@ def score_traces(
     """Score each arriving trace with the code-based scorers, into `trace_scores`; early ones wait for their run."""
     table, parking = output.table(TRACE_SCORES).prepare(), Parking("score_traces", source, output)
 
-    def score(traces: DataFrame, runs: DataFrame, examples: DataFrame) -> DataFrame:
+    def score(traces: DataFrame, runs: DataFrame, examples: DataFrame) -> None:
         configs = source.read("agent_configs")
         answers = decode(pair_with_examples(once_per_trace(traces), runs, examples))
         grounded = with_run_expectations(answers, configs, parse_files(source.read("tool_data")))
-        return with_code_scores(with_prices(grounded, configs, "answer_agent"), gates).selectExpr(
+        scores = with_code_scores(with_prices(grounded, configs, "answer_agent"), gates).selectExpr(
             "trace_id",
             "run_id",
             "request_time",
@@ -72,12 +74,11 @@ def score_traces(
             "resolved.total_tokens",
             "cost_usd AS estimated_cost_usd",
         )
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with parking.pairable(batch, batch_id) as pairable, held(score(*pairable)) as scores:
+        with held(scores):
             table.append_new(scores, ["trace_id"], "request_time")
 
-    return start("score_traces", parking.arriving(pace).drop("assessments"), apply_batch, output, pace, [parking.table])
+    arriving = parking.arriving(pace).drop("assessments")
+    return start("score_traces", arriving, partial(parking.apply, score), output, pace, [parking.table])
 
 
 def append_logged_scores(source: Store, output: Store, pace: Pace = Pace()) -> StreamingQuery:
@@ -110,17 +111,19 @@ def watch_run_gates(
     seen, live_runs = (output.table(spec).prepare() for spec in (SEEN_RESULTS, LIVE_RUNS))
     parking = Parking("watch_run_gates", source, output)
 
+    def summarise(batch_id: int, traces: DataFrame, runs: DataFrame, examples: DataFrame) -> None:
+        judged = feedback.with_overall_result(feedback.with_logged_feedback(decode(traces)))
+        paired = pair_with_examples(once_per_trace(judged), runs, examples)
+        with held(paired.select(SEEN_RESULTS.schema.names)) as arrived:
+            extent = seen.append_new(arrived, ["trace_id"], "started_at")
+            # An exact percentile cannot be updated from the new rows alone, so the run is summarised again.
+            of_the_time = seen.read(extent.partitions).where(extent.covers("started_at"))
+            results = lookup(of_the_time, arrived.select("run_id").distinct(), ["run_id"], "left_semi")
+            summaries = check_gates(summarise_runs(results), gates).withColumnRenamed("passed", "gates_passed")
+            live_runs.log_changes(summaries.join(_pending_examples(results, examples), "run_id"), batch_id)
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with parking.pairable(batch, batch_id) as (traces, runs, examples):
-            judged = feedback.with_overall_result(feedback.with_logged_feedback(decode(traces)))
-            paired = pair_with_examples(once_per_trace(judged), runs, examples)
-            with held(paired.select(SEEN_RESULTS.schema.names)) as arrived:
-                extent = seen.append_new(arrived, ["trace_id"], "started_at")
-                # An exact percentile cannot be updated from the new rows alone, so the run is summarised again.
-                of_the_time = seen.read(extent.partitions).where(extent.covers("started_at"))
-                results = lookup(of_the_time, arrived.select("run_id").distinct(), ["run_id"], "left_semi")
-                summaries = check_gates(summarise_runs(results), gates).withColumnRenamed("passed", "gates_passed")
-                live_runs.log_changes(summaries.join(_pending_examples(results, examples), "run_id"), batch_id)
+        parking.apply(partial(summarise, batch_id), batch, batch_id)
 
     arriving = parking.arriving(pace).drop("spans")
     return start("watch_run_gates", arriving, apply_batch, output, pace, [live_runs, parking.table])
