@@ -183,12 +183,14 @@ class _Job:
         """Compute the results once, roll them up, check the gates and store all if there is a history."""
         options = self.options
         results = checkpoint(result_rows(scored))
-        run_rows = with_history_ids(describe_runs(summarise_runs(results), self.runs, self.store), trial)
-        if options.set_files:
-            run_rows = run_rows.withColumn("dataset_table", F.lit(options.set_files.path))
-        run_rows = checkpoint(check_gates(run_rows, options.gates))
-        if self.history:
-            self.history.record(run_rows, with_history_ids(results, trial))
+
+        def summarise() -> DataFrame:
+            rows = with_history_ids(describe_runs(summarise_runs(results), self.runs, self.store), trial)
+            if options.set_files:
+                rows = rows.withColumn("dataset_table", F.lit(options.set_files.path))
+            return checkpoint(check_gates(rows, options.gates))
+
+        run_rows = self.history.record(with_history_ids(results, trial), summarise) if self.history else summarise()
         return Evaluation(run_rows, results)
 
 

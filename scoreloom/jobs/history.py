@@ -4,6 +4,8 @@ There is no transaction across tables, so the run row serves as the commit mark:
 first, replacing whatever an interrupted attempt left, and the row with status SUCCESS comes last.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +30,25 @@ class History:
         self.runs, self.results, self.scores = (store.table(spec).prepare() for spec in schemas.HISTORY)
         self.quarantine = Quarantine(store)
 
-    def record(self, run_rows: DataFrame, details: DataFrame) -> None:
+    def record(self, details: DataFrame, summarise: Callable[[], DataFrame]) -> DataFrame:
         """Store runs and their details, in place of whatever is stored under their tracking ids on the same days.
 
-        `details` are `result_rows` under the history's ids. Both frames are used several times and
-        must not depend on the files of these tables, so they should come from checkpoints.
+        `details` are `result_rows` under the history's ids. While they are written, `summarise` computes their run
+        rows, which are returned. Both frames are used several times and must not depend on the files of these tables,
+        so they should come from checkpoints.
         """
-        if dates := self.runs.partitions_of(run_rows):
-            run_ids, tracking_ids = run_rows.select("run_id"), run_rows.select("tracking_run_id")
-            self.record_details(run_ids, details, dates)
-            if not set(dates).isdisjoint(self.runs.partitions()):
-                # Another tool may have stored the same tracked run under an id of its own.
-                earlier = self.runs.read(dates).join(tracking_ids, "tracking_run_id", "left_semi").select("run_id")
-                if not (superseded := earlier.subtract(run_ids)).isEmpty():
-                    self.delete_details(superseded)
-            self.runs.replace(tracking_ids, run_rows, dates)
+        if not (dates := self.results.partitions_of(details)):
+            return summarise()
+        run_ids = details.select("run_id").distinct()
+        run_rows, _ = concurrently(self.spark, summarise, lambda: self.record_details(run_ids, details, dates))
+        tracking_ids = run_rows.select("tracking_run_id")
+        if not set(dates).isdisjoint(self.runs.partitions()):
+            # Another tool may have stored the same tracked run under an id of its own.
+            earlier = self.runs.read(dates).join(tracking_ids, "tracking_run_id", "left_semi").select("run_id")
+            if not (superseded := earlier.join(run_rows, "run_id", "left_anti")).isEmpty():
+                self.delete_details(superseded)
+        self.runs.replace(tracking_ids, run_rows, dates)
+        return run_rows
 
     def delete_details(self, run_ids: DataFrame) -> None:
         """Take out the result and score rows of these runs."""
@@ -85,9 +91,11 @@ def sync_runs(store: Store, history: History) -> DataFrame:
     known = history.runs.read().selectExpr("tracking_run_id AS run_id").where("run_id IS NOT NULL")
     runs = lookup(store.read("tracking_runs"), known, ["run_id"], "left_anti")
     results = _results_of(runs, store)
-    run_rows = checkpoint(with_history_ids(describe_runs(summarise_runs(results), runs, store)))
-    history.record(run_rows, with_history_ids(results))
-    return run_rows
+
+    def summarise() -> DataFrame:
+        return checkpoint(with_history_ids(describe_runs(summarise_runs(results), runs, store)))
+
+    return history.record(with_history_ids(results), summarise)
 
 
 def resume_syncs(store: Store, history: History) -> DataFrame:
