@@ -7,12 +7,14 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from scoreloom.session import work_folder
+
 _STAMP = "%Y%m%dT%H%M%S"
 _VERSION_NAME = re.compile(r"(\d{8}T\d{6})-[0-9a-f]{8}")
 
 
 class FileSystem:
-    """The few Hadoop file system calls that the library needs."""
+    """The few Hadoop file system calls that the library needs. None of them erases anything."""
 
     def __init__(self, spark: SparkSession, any_path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -26,9 +28,6 @@ class FileSystem:
         location = self._path(path)
         return location.makeQualified(self._files.getUri(), self._files.getWorkingDirectory()).toString()
 
-    def erase(self, path: str) -> None:
-        self._files.delete(self._path(path), True)
-
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
@@ -64,6 +63,22 @@ class FileSystem:
         self.move(draft, path)
 
 
+class ScratchFolder(FileSystem):
+    """A new folder with a random name. All in it stems from this run, so it is the one place where files are erased."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._own = spark, work_folder(spark, purpose)
+        super().__init__(spark, self._own)
+
+    @property
+    def path(self) -> str:
+        return self._own
+
+    def erase_superseded(self, retention: timedelta) -> None:
+        for folder in superseded_versions(self._spark, self._own, retention):
+            self._files.delete(self._path(folder), True)
+
+
 class VersionedFolder:
     """A folder whose content, or some of whose partitions, are replaced by staging and renaming.
 

@@ -18,7 +18,7 @@ from scoreloom.functions.numbers import whole_number
 from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.skew import first_rows, lookup
 from scoreloom.schemas import TABLES, TableSpec
-from scoreloom.sources.folders import FileSystem, VersionedFolder, superseded_versions
+from scoreloom.sources.folders import ScratchFolder, VersionedFolder, superseded_versions
 
 # Values of a table's partition column. The calendar, or the number of buckets, bounds how many there are.
 Partitions = Sequence[date | int | None]
@@ -371,10 +371,9 @@ class ScratchStore(Store):
     """A store that this run makes for itself. It is the only kind in which the library erases files."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, session.work_folder(spark, purpose))
+        self._scratch = ScratchFolder(spark, purpose)
+        super().__init__(spark, self._scratch.path)
 
     def erase_superseded(self, retention: timedelta) -> None:
         """Erase the folders that `superseded` lists."""
-        files = FileSystem(self.spark, self.folder)
-        for folder in self.superseded(retention):
-            files.erase(folder)
+        self._scratch.erase_superseded(retention)
