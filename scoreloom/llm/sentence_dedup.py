@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from scoreloom.llm.texts import Spans, digests, run_starts
 from scoreloom.session import stored
 
 _SPANS = "doc_id long, version int, digest long, start int, end int, again boolean"
+_PHRASE_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -28,15 +30,22 @@ class SpanRule:
 
     The floor spares runs like "Yes. No. Why?", which repeat by chance; the second clause catches copied passages
     that consist of one or two long sentences.
+
+    Text without stops, such as a transcript, would be one sentence that no copy of a part of it equals. So a sentence
+    of `run_on_words` or more is broken into phrases, before the shortest of any eight words in a row, and these count
+    as sentences. With the defaults, 50 words that repeat without a sentence end among them are always found.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
+    run_on_words: int = 50
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.long_words) < 1:
             raise ValueError("A span needs at least one sentence and one word.")
+        if self.run_on_words < _PHRASE_WORDS:
+            raise ValueError(f"A sentence of fewer than {_PHRASE_WORDS} words cannot be broken into phrases.")
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -52,7 +61,10 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """`doc_id`, `version`, `start` and `end` of each span that is not the first of its kind, and `first_doc_id`."""
+    """`doc_id`, `version`, `start` and `end` of each span that is not the first of its kind, and `first_doc_id`.
+
+    Consecutive spans that repeat their own document come as one range, with the `first_doc_id` of the first of them.
+    """
     spans = stored(identified(docs).mapInArrow(partial(_hash_spans, rule), _SPANS), "sentence-spans")
     # A span that much of the corpus shares shrinks before the shuffle, and adaptive execution splits its join.
     firsts = (
@@ -70,7 +82,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_slices(batches):
         words = texts.words()
-        sentences = texts.sentences(words)
+        sentences = _with_phrases(texts.sentences(words), words, rule.run_on_words)
         first, last = _shortest_runs(sentences, rule)
         owners, first_word, next_word = sentences.owners[first], sentences.starts[first], sentences.ends[last]
         stream, positions = texts.single_spaced(words)
@@ -84,9 +96,22 @@ def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         base = texts.offsets[owners]
         start = words.starts[first_word] - base
         end = np.minimum(np.append(words.starts, len(texts.raw))[next_word], texts.offsets[owners + 1] - 1) - base
-        yield with_columns(
-            rows.take(owners), digest=digest, start=start.astype(np.int32), end=end.astype(np.int32), again=again
-        )
+        # What a document repeats of itself goes in any case, so each stretch of that is shuffled as one row.
+        heads = np.flatnonzero(~again | run_starts(again))
+        start, end = start[heads].astype(np.int32), np.maximum.reduceat(end, heads).astype(np.int32)
+        yield with_columns(rows.take(owners[heads]), digest=digest[heads], start=start, end=end, again=again[heads])
+
+
+def _with_phrases(sentences: Spans, words: Spans, run_on_words: int) -> Spans:
+    """`sentences` with the run-on ones broken up. A break depends on nearby words only, so copies break alike."""
+    inside = np.flatnonzero(np.repeat(sentences.lengths >= run_on_words, sentences.lengths))
+    if not len(inside):
+        return sentences
+    ends = sentences.ends[np.searchsorted(sentences.ends, inside, "right")]
+    windows = np.flatnonzero(inside + _PHRASE_WORDS <= ends)
+    shortest = sliding_window_view(words.lengths[inside], _PHRASE_WORDS).argmin(axis=1)[windows]
+    edges = np.union1d(np.append(sentences.starts, sentences.ends[-1]), inside[windows] + shortest)
+    return Spans(edges[:-1], edges[1:], np.searchsorted(edges, words.bounds))
 
 
 def _shortest_runs(sentences: Spans, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:

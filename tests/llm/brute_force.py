@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 from string import punctuation
 
 import xxhash
@@ -56,11 +57,22 @@ def sentences(text: str) -> list[str]:
     return [sentence for sentence in found if sentence]
 
 
-def without_repeated_sentences(texts: dict[int, str], count: int, min_words: int, long_words: int) -> dict[int, str]:
+def phrases(sentence: str, run_on_words: int) -> list[str]:
+    """A sentence as it is or, if it runs on, cut before the shortest of any eight words in a row."""
+    spaced = re.findall(r"\S+\s*", sentence, re.ASCII)
+    sizes, cuts = list(map(len, words(sentence))), {0, len(spaced)}
+    if len(spaced) >= run_on_words:
+        cuts |= {min(range(first, first + 8), key=sizes.__getitem__) for first in range(len(spaced) - 7)}
+    return ["".join(spaced[start:end]) for start, end in pairwise(sorted(cuts))]
+
+
+def without_repeated_sentences(
+    texts: dict[int, str], count: int, min_words: int, long_words: int, run_on_words: int
+) -> dict[int, str]:
     """Looks at every run of sentences, of any length."""
     seen, result = set(), {}
     for doc_id, text in sorted(texts.items()):
-        parts, gone = sentences(text), set()
+        parts, gone = [part for whole in sentences(text) for part in phrases(whole, run_on_words)], set()
         for first in range(len(parts)):
             for last in range(first, len(parts)):
                 run = tuple(tuple(words(part)) for part in parts[first : last + 1])

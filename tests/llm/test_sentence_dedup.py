@@ -5,13 +5,13 @@ from dataclasses import astuple
 
 import pytest
 
-from scoreloom.llm.sentence_dedup import SpanRule, remove_repeated_sentences
+from scoreloom.llm.sentence_dedup import SpanRule, remove_repeated_sentences, repeated_spans
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, sentence
 from tests.rows import keyed, listed
 
 
-@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 6, 12)])
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 6, 12), SpanRule(run_on_words=12)])
 def test_the_result_equals_comparing_runs_of_every_length(spark, rule):
     rng = random.Random(1)
     stock = [sentence(rng, words) for words in (1, 2, 5, 9, 14, 42)]
@@ -43,6 +43,26 @@ def test_a_shared_passage_stays_only_in_its_first_place_and_short_lines_stay_eve
         assert row["removed"] == [{"start": start, "end": start + len(passage.encode())}]
 
 
+def test_fifty_repeated_words_are_found_anywhere_in_text_without_stops(spark):
+    rng = random.Random(5)
+    passages = [sentence(rng, 50)[:-1] for _ in range(40)]
+    around = [(sentence(rng, 1 + n % 30)[:-1], sentence(rng, 1 + n % 70)[:-1]) for n in range(80)]
+    texts = {n: f"{before} {passages[n % 40]} {after}" for n, (before, after) in enumerate(around)}
+
+    cleaned = keyed(listed(remove_repeated_sentences(documents(spark, texts.items()))), "doc_id", "text")
+    assert cleaned == brute_force.without_repeated_sentences(texts, *astuple(SpanRule()))
+    for n, (before, _) in enumerate(around):
+        lost = len(texts[n].split()) - len(cleaned[n].split())
+        assert lost == 0 if n < 40 else 20 <= lost <= 52
+        assert cleaned[n].split()[: len(before.split()) - 1] == before.split()[:-1]
+
+
+def test_a_document_that_stutters_is_cut_by_a_single_range(spark):
+    docs = documents(spark, [(1, "so on and on " * 50_000)])
+    assert repeated_spans(docs).count() == 1
+    assert len(remove_repeated_sentences(docs).first().text.split()) < 30
+
+
 def test_nulls_repeated_ids_and_clashing_columns(spark):
     text, other = prose(random.Random(3)), prose(random.Random(4))
     rows = [(None, text), (1, text), (1, text), (2, text), (2, other), (3, None), (4, "")]
@@ -58,3 +78,5 @@ def test_no_rows_give_no_rows_and_an_empty_rule_is_refused(spark):
     assert remove_repeated_sentences(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
         SpanRule(sentences=0)
+    with pytest.raises(ValueError):
+        SpanRule(run_on_words=3)
