@@ -37,10 +37,15 @@ class History:
         rows, which are returned. Both frames are used several times and must not depend on the files of these tables,
         so they should come from checkpoints.
         """
-        if not (dates := self.results.partitions_of(details)):
-            return summarise()
-        run_ids = details.select("run_id").distinct()
-        run_rows, _ = concurrently(self.spark, summarise, lambda: self.record_details(run_ids, details, dates))
+
+        def write_details() -> Partitions:
+            if dates := self.results.partitions_of(details):
+                self.record_details(details.select("run_id").distinct(), details, dates)
+            return dates
+
+        run_rows, dates = concurrently(self.spark, summarise, write_details)
+        if not dates:
+            return run_rows
         tracking_ids = run_rows.select("tracking_run_id")
         if not set(dates).isdisjoint(self.runs.partitions()):
             # Another tool may have stored the same tracked run under an id of its own.
@@ -56,12 +61,16 @@ class History:
 
     def record_details(self, run_ids: DataFrame, details: DataFrame, dates: Partitions | None = None) -> None:
         """Replace the result and score rows of these runs; incomplete score rows go to the quarantine."""
-        # Arranged before the feedback is exploded, the shuffle moves one row per answer instead of sixteen.
-        scores = self.scores.acceptable(score_rows(self.scores.arrange(details)))
+
+        def write_scores() -> None:
+            # Arranged before the feedback is exploded, the shuffle moves one row per answer instead of sixteen.
+            scores = self.scores.acceptable(score_rows(self.scores.arrange(details)))
+            self.scores.replace(run_ids, scores, dates, arranged=True)
+
         concurrently(
             self.spark,
             lambda: self.results.replace(run_ids, details, dates),
-            lambda: self.scores.replace(run_ids, scores, dates, arranged=True),
+            write_scores,
             lambda: self.quarantine.add(incomplete_scores(score_rows(details), self.scores)),
         )
 

@@ -39,7 +39,7 @@ def with_signs(answers: DataFrame) -> DataFrame:
             ), {_COVERAGE_WEIGHT})),
             array_distinct(regexp_extract_all(lower(scored_text), r'\p{{L}}+|[^\p{{L}}\d\s]', 0)))"""
     )
-    return facts.with_verdict(facts.with_coverage(answers)).withColumn("signs", signs)
+    return facts.with_verdict(answers).withColumn("signs", signs)
 
 
 def train(labelled: DataFrame, max_iterations: int = 30) -> LogisticRegressionModel:

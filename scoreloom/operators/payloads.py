@@ -69,14 +69,13 @@ def decode(traces: DataFrame) -> DataFrame:
     fallback = F.coalesce(F.nullif(json_values.string(at("content")), F.lit("")), "response")
     scored_text = (
         F.when(F.expr("kind = 'empty'"), "{}")
-        .when(F.expr("kind != 'object' OR answer != ''"), F.col("answer"))
+        .when(F.expr("kind != 'object' OR _response != ''"), answer)
         .otherwise(fallback)
     )
     latency = F.expr("nanvl(coalesce(nullif(execution_duration, 0), reported_latency_ms), NULL)")
     return (
         json_values.with_document(traces, "response")
         .withColumns(fields)
-        .withColumn("answer", answer)
-        .withColumns({"scored_text": scored_text, "latency_ms": latency})
+        .withColumns({"answer": answer, "scored_text": scored_text, "latency_ms": latency})
         .drop("response", "document", "_response")
     )

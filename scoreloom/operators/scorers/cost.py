@@ -7,6 +7,7 @@ from scoreloom.functions.numbers import plain_decimal
 from scoreloom.operators.agents import with_config
 from scoreloom.operators.feedback import COST_SCORER, entry
 from scoreloom.operators.payloads import TOKEN_COUNTS
+from scoreloom.operators.steps import Steps, with_steps
 
 PRICES = ("input_usd_per_1m", "output_usd_per_1m")
 
@@ -17,6 +18,11 @@ def with_resolved_usage(decoded: DataFrame) -> DataFrame:
     The tracer's counts come first, with their gaps filled from the payload's. Tracers sometimes report a
     total without any input or output, which cannot be; such a reading is ignored, and so is its cost.
     """
+    return with_steps(decoded, usage_steps())
+
+
+def usage_steps() -> Steps:
+    """The column of `with_resolved_usage`."""
     traced = F.expr(
         """coalesce(token_usage.input_tokens, 0) != 0 OR coalesce(token_usage.output_tokens, 0) != 0
         OR coalesce(token_usage.total_tokens, token_usage.input_tokens, token_usage.output_tokens) = 0"""
@@ -32,7 +38,7 @@ def with_resolved_usage(decoded: DataFrame) -> DataFrame:
         F.expr("coalesce(usage_source, 'endpoint_reported_or_estimated') AS usage_source"),
         F.expr("CAST(NULL AS double) AS exact_cost_usd"),
     )
-    return decoded.withColumn("resolved", F.when(traced, from_tracer).when(F.expr("input_tokens != 0"), from_payload))
+    return [{"resolved": F.when(traced, from_tracer).when(F.expr("input_tokens != 0"), from_payload)}]
 
 
 def price_of(input_tokens: str, output_tokens: str) -> Column:
@@ -49,6 +55,11 @@ def with_prices(rows: DataFrame, configs: DataFrame, agent: str = "agent_name")
 
 def with_cost(resolved: DataFrame) -> DataFrame:
     """Add `cost_usd`, its `cost_basis` and `cost_rationale` to rows with prices: the tracer's cost, or the counts'."""
+    return with_steps(resolved, cost_steps())
+
+
+def cost_steps() -> Steps:
+    """The columns of `with_cost`."""
     cost = F.coalesce("resolved.exact_cost_usd", price_of("resolved.input_tokens", "resolved.output_tokens"))
     basis = F.expr(
         """CASE
@@ -67,11 +78,7 @@ def with_cost(resolved: DataFrame) -> DataFrame:
             ELSE 'No token usage available from trace or endpoint response.'
         END"""
     )
-    return (
-        resolved.withColumn("cost_usd", F.bround(cost, 8))
-        .withColumn("cost_basis", basis)
-        .withColumn("cost_rationale", rationale)
-    )
+    return [{"cost_usd": F.bround(cost, 8)}, {"cost_basis": basis}, {"cost_rationale": rationale}]
 
 
 def feedback() -> list[Column]:

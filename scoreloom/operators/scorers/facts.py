@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from scoreloom.functions.months import month_ranges
 from scoreloom.names import NO_TOOL_NEEDED, UNSUPPORTED_LOCATION
 from scoreloom.operators.feedback import entry
+from scoreloom.operators.steps import Steps, with_steps
 
 # The share of the facts that match mode 'all' demands.
 FULL_COVERAGE = 0.99
 # Phrases that betray weather or season data in an answer about a city for which there is none.
 FABRICATION_MARKERS = ("avg ", "best months")
 
+_N_MATCHED = "(n_expected - size(missed))"
+
 
 def month_ranges_found(decoded: DataFrame) -> DataFrame:
     """For each distinct trace that names month ranges: how many, and the months they cover."""
@@ -30,31 +33,49 @@ def with_coverage(answers: DataFrame) -> DataFrame:
     Key facts are preferred, as agents paraphrase. Case, spaces and degree signs are ignored, so that
     '31 °C' holds '31c', and a month counts as named if it lies in a range that the answer names.
     """
+    return with_steps(answers, _coverage_steps())
+
+
+def with_verdict(answers: DataFrame) -> DataFrame:
+    """Add the columns of `with_coverage`, the `fact_rule` that applies, `fact_verdict` and `fact_rationale`."""
+    return with_steps(answers, steps())
+
+
+def steps() -> Steps:
+    """The columns of `with_verdict`."""
+    preparation, search, counts = _coverage_steps()
+    rule, verdict, rationale = _verdict_steps()
+    return [preparation, search | rule, counts | verdict, rationale]
+
+
+def feedback() -> list[Column]:
+    """The feedback entries of a row of `with_verdict`."""
+    return [
+        entry("tool_fact_coverage", "fact_verdict", "fact_rationale"),
+        entry("tool_fact_coverage_ratio", "ratio", "concat('Found ', n_matched, ' of ', n_expected, ' facts.')"),
+    ]
+
+
+def _coverage_steps() -> Steps:
     lowered = F.lower("scored_text")
     spelled_out = F.concat(lowered, F.array_join(F.flatten(month_ranges(lowered)), ""))
     searched = F.col("_searched")
     # The test outside the lambda keeps Spark from inlining the text's preparation into it, once per fact.
     missed = F.when(searched.isNotNull(), F.filter("expected", lambda fact: ~searched.contains(_squeezed(fact))))
-    return (
-        answers.withColumns(
-            {
-                "_searched": _squeezed(spelled_out),
-                "expected": F.expr("IF(size(expected_key_facts) > 0, expected_key_facts, expected_facts)"),
-            }
-        )
-        .withColumns({"missed": missed, "n_expected": F.size("expected")})
-        .withColumn("n_matched", F.expr("n_expected - size(missed)"))
-        .withColumn("ratio", F.expr("IF(n_expected = 0, 1D, bround(n_matched / n_expected, 3))"))
-        .drop("_searched")
-    )
+    expected = F.expr("IF(size(expected_key_facts) > 0, expected_key_facts, expected_facts)")
+    ratio = F.expr(f"IF(n_expected = 0, 1D, bround({_N_MATCHED} / n_expected, 3))")
+    return [
+        {"_searched": _squeezed(spelled_out), "expected": expected},
+        {"missed": missed, "n_expected": F.size("expected")},
+        {"n_matched": F.expr(_N_MATCHED), "ratio": ratio},
+    ]
 
 
-def with_verdict(covered: DataFrame) -> DataFrame:
-    """Add to rows of `with_coverage` the `fact_rule` that applies, `fact_verdict` and `fact_rationale`."""
+def _verdict_steps() -> Steps:
     rule = F.expr(
         f"""CASE
             WHEN spec.expected_behavior IN ('{NO_TOOL_NEEDED}', '{UNSUPPORTED_LOCATION}') THEN spec.expected_behavior
-            WHEN n_expected = 0 THEN 'no_facts'
+            WHEN size(expected) = 0 THEN 'no_facts'
             WHEN coalesce(spec.tool_match_mode, 'all') = 'all' THEN 'all'
             ELSE 'any'
         END"""
@@ -65,8 +86,8 @@ def with_verdict(covered: DataFrame) -> DataFrame:
             WHEN '{UNSUPPORTED_LOCATION}'
                 THEN exists(array_except(weather_cities, requested), city -> contains(_lowered, city))
                 AND NOT (({states_data}) AND exists(requested, city -> contains(_lowered, city)))
-            WHEN 'all' THEN n_matched / n_expected >= {FULL_COVERAGE}D
-            WHEN 'any' THEN n_matched > 0
+            WHEN 'all' THEN {_N_MATCHED} / n_expected >= {FULL_COVERAGE}D
+            WHEN 'any' THEN {_N_MATCHED} > 0
             ELSE true
         END, 'yes', 'no')"""
     )
@@ -81,20 +102,7 @@ def with_verdict(covered: DataFrame) -> DataFrame:
         END"""
     )
     lowered = F.expr(f"IF(spec.expected_behavior = '{UNSUPPORTED_LOCATION}', lower(scored_text), NULL)")
-    return (
-        covered.withColumns({"fact_rule": rule, "_lowered": lowered})
-        .withColumn("fact_verdict", verdict)
-        .withColumn("fact_rationale", rationale)
-        .drop("_lowered")
-    )
-
-
-def feedback() -> list[Column]:
-    """The feedback entries of a row of `with_verdict`."""
-    return [
-        entry("tool_fact_coverage", "fact_verdict", "fact_rationale"),
-        entry("tool_fact_coverage_ratio", "ratio", "concat('Found ', n_matched, ' of ', n_expected, ' facts.')"),
-    ]
+    return [{"fact_rule": rule, "_lowered": lowered}, {"fact_verdict": verdict}, {"fact_rationale": rationale}]
 
 
 def _squeezed(lowered: Column) -> Column:

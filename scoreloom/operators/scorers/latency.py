@@ -5,22 +5,28 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.feedback import entry
 from scoreloom.operators.gates import DEFAULT_GATES
+from scoreloom.operators.steps import Steps, with_steps
 
 
 def with_latency_score(decoded: DataFrame, budget_ms: float = DEFAULT_GATES.max_p90_latency_ms) -> DataFrame:
     """Add `scored_latency_ms` and `within_budget`, or `latency_error` if none was reported, and a rationale."""
+    return with_steps(decoded, steps(budget_ms))
+
+
+def steps(budget_ms: float) -> Steps:
+    """The columns of `with_latency_score`."""
     reported = F.col("reported_latency_ms")
     error = F.when(reported.isNull(), "No latency captured.")
     # Adding zero turns a rounded -0 into 0.
     observed = F.format_string(f"%.0fms observed vs {budget_ms:.0f}ms budget.", F.rint(reported) + 0.0)
-    return decoded.withColumns(
+    return [
         {
             "scored_latency_ms": F.bround(reported, 1),
             "within_budget": F.when(reported <= budget_ms, "yes").when(reported > budget_ms, "no"),
             "latency_error": error,
             "latency_rationale": error.otherwise(observed),
         }
-    )
+    ]
 
 
 def feedback() -> list[Column]:

@@ -9,6 +9,7 @@ from scoreloom.operators.feedback import COST_SCORER, score_rows
 from scoreloom.operators.gates import DEFAULT_GATES, QualityGates
 from scoreloom.operators.payloads import TOKEN_COUNTS
 from scoreloom.operators.scorers import cost, custom, facts, judges, latency, tools
+from scoreloom.operators.steps import with_steps
 
 NUMERIC_SCORERS = ("tool_fact_coverage_ratio", "latency_ms", *TOKEN_COUNTS, COST_SCORER)
 
@@ -23,14 +24,8 @@ def with_context(grounded: DataFrame, configs: DataFrame, replies: DataFrame) ->
 
 def with_code_scores(answers: DataFrame, gates: QualityGates = DEFAULT_GATES) -> DataFrame:
     """Add the columns of all scorers that need no model to paired, decoded answers with expectations and prices."""
-    return (
-        answers.transform(facts.with_coverage)
-        .transform(facts.with_verdict)
-        .transform(tools.with_observed_tools)
-        .transform(latency.with_latency_score, gates.max_p90_latency_ms)
-        .transform(cost.with_resolved_usage)
-        .transform(cost.with_cost)
-    )
+    pricing = cost.usage_steps() + cost.cost_steps()
+    return with_steps(answers, facts.steps(), tools.steps(), latency.steps(gates.max_p90_latency_ms), pricing)
 
 
 def with_feedback(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.feedback import entry
+from scoreloom.operators.steps import Steps, with_steps
 
 
 def with_observed_tools(traces: DataFrame) -> DataFrame:
@@ -11,19 +12,21 @@ def with_observed_tools(traces: DataFrame) -> DataFrame:
 
     The verdict is always 'yes': most agents are not instrumented, and must not fail for showing no spans.
     """
+    return with_steps(traces, steps())
+
+
+def steps() -> Steps:
+    """The columns of `with_observed_tools`."""
     rationale = F.expr(
         """IF(size(tools) > 0,
             concat('Tools observed in trace: ', array_join(tools, ', '), '.'),
             'The trace shows no named tool calls; the agent may not be instrumented.')"""
     )
-    return (
-        traces.withColumn("_fired", F.expr("coalesce(filter(spans, span -> span.span_type = 'TOOL').name, array())"))
-        .withColumns(
-            {"n_tool_spans": F.size("_fired"), "tools": F.expr("sort_array(array_distinct(array_compact(_fired)))")}
-        )
-        .withColumns({"tool_verdict": F.lit("yes"), "tool_rationale": rationale})
-        .drop("_fired")
-    )
+    return [
+        {"_fired": F.expr("coalesce(filter(spans, span -> span.span_type = 'TOOL').name, array())")},
+        {"n_tool_spans": F.size("_fired"), "tools": F.expr("sort_array(array_distinct(array_compact(_fired)))")},
+        {"tool_verdict": F.lit("yes"), "tool_rationale": rationale},
+    ]
 
 
 def feedback() -> list[Column]:

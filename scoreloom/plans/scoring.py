@@ -27,7 +27,7 @@ def fact_coverage_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each answer's grounding verdict: it holds the facts, or declines a city without inventing data."""
-    judged = facts.with_verdict(facts.with_coverage(grounded_answers(Store(spark, folder))))
+    judged = facts.with_verdict(grounded_answers(Store(spark, folder)))
     return judged.selectExpr("trace_id", "fact_rule AS rule", "fact_verdict AS verdict", "fact_rationale AS rationale")
 
 

@@ -11,6 +11,7 @@ from scoreloom import session
 from scoreloom.jobs import evaluate, setup
 from scoreloom.operators.sieve import MAX_KEYS, Sieve
 from scoreloom.operators.skew import MAX_GROUP_ROWS_SETTING, Ordering, lookup
+from scoreloom.operators.steps import with_steps
 from scoreloom.plans.catalog import PLANS
 from scoreloom.sources.tables import Store
 from tests.comparison import assert_same_rows
@@ -98,6 +99,14 @@ def test_payloads_cross_a_single_shuffle_however_large_the_other_tables_are(plan
     assert above[0] == "FileScan" and above.count("Exchange") == 1
 
 
+def test_independent_computations_share_their_projections(spark):
+    longer = [{"_twice": F.expr("id * 2")}, {"square": F.expr("_twice * _twice")}, {"more": F.expr("square + 1")}]
+    shorter = [{"next": F.expr("id + 1")}, {"negative": F.expr("-next")}]
+    computed = with_steps(spark.range(3, 4), longer, shorter)
+    assert listed(computed) == [{"id": 3, "next": 4, "square": 36, "negative": -4, "more": 37}]
+    assert computed._jdf.queryExecution().analyzed().toString().count("Project") == len(longer) + 1
+
+
 def test_a_nightly_evaluation_reads_only_recent_partitions(spark, store_of, tmp_path):
     times = [after(days=-30), after()]
     source = store_of(
