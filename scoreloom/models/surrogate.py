@@ -14,8 +14,6 @@ from scoreloom.operators.scorers import facts, judges
 JUDGE = "correctness"
 
 _HASHED_SIGNS = 4096
-# Signs from the fact check stand this many times, so that the penalty holds them back less than words.
-_COVERAGE_WEIGHT = 3
 
 _log = logging.getLogger(__name__)
 
@@ -31,25 +29,25 @@ def with_signs(answers: DataFrame) -> DataFrame:
     """Add `signs`, all that the model sees of an answer with expectations: how it covers them, and its words."""
     signs = F.expr(
         rf"""concat(
-            flatten(array_repeat(array(
+            array(
                 concat('covered:', floor(ratio * 4)),
                 concat('missed:', least(size(missed), 3), ':', coalesce(spec.tool_match_mode, 'all') = 'all'),
                 concat('missed figure:', exists(missed, fact -> fact RLIKE '^[0-9]')),
                 concat('rule:', fact_rule, ':', fact_verdict)
-            ), {_COVERAGE_WEIGHT})),
+            ),
             array_distinct(regexp_extract_all(lower(scored_text), r'\p{{L}}+|[^\p{{L}}\d\s]', 0)))"""
     )
     return facts.with_verdict(answers).withColumn("signs", signs)
 
 
-def train(labelled: DataFrame, max_iterations: int = 30) -> LogisticRegressionModel:
+def train(labelled: DataFrame, max_iterations: int = 100) -> LogisticRegressionModel:
     """Fit the model on the rows that have a label.
 
     One blank answer of each label is added as a prior, so that a history without failures still gives a model.
     """
     prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("array('') AS signs", "int(id) AS label")
     rows = labelled.where("label IS NOT NULL").select("signs", "label").unionByName(prior)
-    regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=max_iterations, tol=1e-4)
+    regression = LogisticRegression(regParam=0.01, maxIter=max_iterations, tol=1e-4)
     model = regression.fit(_featurised(rows))
     if model.summary.totalIterations >= max_iterations:
         _log.warning("The surrogate was still improving after %d iterations.", max_iterations)
