@@ -1,7 +1,8 @@
 """Substring deduplication by sliding sentence spans.
 
 Runs of consecutive sentences are hashed and joined across the corpus. The first occurrence of a run stays; the
-sentences that any later occurrence covers are removed.
+sentences that any later occurrence covers are removed. A long copy may start and end inside sentences, so windows of
+words are compared as well.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm.batches import text_slices, with_columns
 from scoreloom.llm.cuts import apply_cuts
 from scoreloom.llm.frames import identified
+from scoreloom.llm.passages import repeated_passages
 from scoreloom.llm.texts import Spans, digests, run_starts
 from scoreloom.session import stored
 
@@ -33,30 +35,37 @@ class SpanRule:
 
     Text without stops, such as a transcript, would be one sentence that no copy of a part of it equals. So a sentence
     of `run_on_words` or more is broken into phrases, before the shortest of any eight words in a row, and these count
-    as sentences. With the defaults, 50 words that repeat without a sentence end among them are always found.
+    as sentences.
+
+    Any `passage_words` words in a row count too, wherever the sentences end. All of them go, except a lone first or
+    last word that belongs to a neighbouring sentence, which may well agree by chance.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
     run_on_words: int = 50
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.long_words) < 1:
             raise ValueError("A span needs at least one sentence and one word.")
         if self.run_on_words < _PHRASE_WORDS:
             raise ValueError(f"A sentence of fewer than {_PHRASE_WORDS} words cannot be broken into phrases.")
+        if self.passage_words < _PHRASE_WORDS:
+            raise ValueError(f"A passage needs at least {_PHRASE_WORDS} words.")
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Every row of `docs`, with repeated sentences taken out of `text`, and their byte ranges in `removed`.
+    """Every row of `docs`, with repeated sentences and passages cut from `text`, and their byte ranges in `removed`.
 
     Runs are equal if their sentences have the same words; they are compared by a 64-bit digest. "First" means the
     smallest `doc_id`, then the earliest position, and a sentence goes together with the white space after it. Rows that
     share an id tie, so neither removes anything from the other. Rows without an id, and null or empty texts, come back
     unchanged. Other columns pass through, except that `removed` is replaced and `kept` dropped. No rows give no rows.
     """
-    cut = apply_cuts(docs, repeated_spans(docs, rule))
+    spans = repeated_spans(docs, rule).drop("first_doc_id")
+    cut = apply_cuts(docs, spans.unionByName(repeated_passages(docs, rule.passage_words)))
     return cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))).drop("kept")
 
 

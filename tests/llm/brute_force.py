@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from string import punctuation
 
 import xxhash
@@ -66,11 +66,22 @@ def phrases(sentence: str, run_on_words: int) -> list[str]:
     return ["".join(spaced[start:end]) for start, end in pairwise(sorted(cuts))]
 
 
+def repeated_words(text: str, length: int, seen: set) -> set[int]:
+    """The words in windows already `seen`, but for a lone one beyond a sentence end. Adds the text's windows."""
+    tokens, opens, found = words(text), set(accumulate(len(words(part)) for part in sentences(text))), set()
+    for first in range(len(tokens) - length + 1):
+        window, end = b" ".join(tokens[first : first + length]), first + length
+        if window in seen:
+            found.update(range(first + (first + 1 in opens), end - (end - 1 in opens)))
+        seen.add(window)
+    return found
+
+
 def without_repeated_sentences(
-    texts: dict[int, str], count: int, min_words: int, long_words: int, run_on_words: int
+    texts: dict[int, str], count: int, min_words: int, long_words: int, run_on_words: int, passage_words: int
 ) -> dict[int, str]:
-    """Looks at every run of sentences, of any length."""
-    seen, result = set(), {}
+    """Looks at every run of sentences, of any length, and at every window of words."""
+    seen, windows, result = set(), set(), {}
     for doc_id, text in sorted(texts.items()):
         parts, gone = [part for whole in sentences(text) for part in phrases(whole, run_on_words)], set()
         for first in range(len(parts)):
@@ -81,7 +92,10 @@ def without_repeated_sentences(
                     gone |= set(range(first, last + 1)) if run in seen else set()
                     seen.add(run)
         lead = text[: len(text) - len("".join(parts))]
-        result[doc_id] = lead + "".join(part for place, part in enumerate(parts) if place not in gone)
+        spaced = [(place, word) for place, part in enumerate(parts) for word in re.findall(r"\S+\s*", part, re.ASCII)]
+        copied = repeated_words(text, passage_words, windows)
+        kept = (word for number, (place, word) in enumerate(spaced) if place not in gone and number not in copied)
+        result[doc_id] = lead + "".join(kept)
     return result
 
 

@@ -57,6 +57,34 @@ def test_fifty_repeated_words_are_found_anywhere_in_text_without_stops(spark):
         assert cleaned[n].split()[: len(before.split()) - 1] == before.split()[:-1]
 
 
+def test_passages_that_start_and_end_inside_sentences_go_whole_and_clean_documents_stay(spark):
+    rng, texts, expected = random.Random(6), {}, {}
+    for n, sizes in enumerate([(25, 25), (38, 38), (24, 34, 24), (20, 4, 5, 6, 20), (9, 30, 30, 9), (25, 24)] * 4):
+        passage = " ".join(sentence(rng, size) for size in sizes)[:-1]
+        for doc_id in (n, 100 + n, 200 + n):
+            before, after = f"{prose(rng, 3)} Before{doc_id} ", f"after{doc_id}. {prose(rng, 3)}"
+            texts[doc_id] = f"{before}{passage} {after}"
+            expected[doc_id] = before + after if doc_id > n and sum(sizes) >= 50 else texts[doc_id]
+        texts[300 + n] = expected[300 + n] = prose(rng, 30)
+
+    assert keyed(listed(remove_repeated_sentences(documents(spark, texts.items()))), "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(passage_words=8)])
+def test_overlapping_excerpts_of_one_text_equal_comparing_every_window(spark, rule):
+    rng = random.Random(7)
+    source = " ".join(sentence(rng, rng.randint(1, 45)) for _ in range(80)).split()
+    starts = [rng.choices(range(len(source)), k=3) for _ in range(30)]
+    texts = {
+        n: " ".join(word for start in [*own, own[0] + 5] for word in source[start : start + rng.randint(30, 90)])
+        for n, own in enumerate(starts)
+    }
+    texts |= {100 + n: " ".join(f"the-same-{n}-{place:02}-the-same" for place in range(60)) for n in range(2)}
+
+    cleaned = keyed(listed(remove_repeated_sentences(documents(spark, texts.items()), rule)), "doc_id", "text")
+    assert cleaned == brute_force.without_repeated_sentences(texts, *astuple(rule))
+
+
 def test_a_document_that_stutters_is_cut_by_a_single_range(spark):
     docs = documents(spark, [(1, "so on and on " * 50_000)])
     assert repeated_spans(docs).count() == 1
@@ -80,3 +108,5 @@ def test_no_rows_give_no_rows_and_an_empty_rule_is_refused(spark):
         SpanRule(sentences=0)
     with pytest.raises(ValueError):
         SpanRule(run_on_words=3)
+    with pytest.raises(ValueError):
+        SpanRule(passage_words=3)
