@@ -1,16 +1,19 @@
 """Approximate nearest neighbours by cosine, through a hierarchical k-means tree with calibrated recall.
 
 The tree is fitted on a bounded sample; every row is then filed under its leaf. Leaves are packed into shards of a
-bounded size, a crowded leaf taking several. Queries walk the tree best bin first and are joined, in blocks, to the
-shards of the leaves they visit. How many leaves that takes depends on the data, so it is measured: the visits widen
-until a sample of the queries finds the wanted share of the neighbours that a full scan finds.
+bounded size, a crowded leaf taking several. Queries walk the tree best bin first. How many leaves they must visit
+depends on the data, so it is measured: the visits widen until a sample of the queries finds the wanted share of the
+neighbours that a full scan finds.
+
+A task holds one *section*, a bounded run of shards, while the queries that visit it stream past. Both reach the task by
+one shuffle. A join would not do: Spark takes the routed queries for as small as their table, and broadcasts them.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,13 @@ from scoreloom.llm.texts import bounds_of, run_starts
 from scoreloom.operators.skew import first_rows
 from scoreloom.session import stored
 
-_BLOCK_QUERIES = 512
+# The most vector components in a section, and about how many queries pass it in one task.
+_SECTION_NUMBERS = 1 << 23
+_BLOCK_QUERIES = 1 << 19
+# The most rows on either side of one matrix product, and the most pairs that are scored exactly at once.
+_TILE_ROWS = 1024
+_EXACT_PAIRS = 4096
+_FOUND = np.dtype([("vec_id", np.int64), ("leaf", np.int32), ("score", np.float64)], align=True)
 
 
 @dataclass(frozen=True)
@@ -37,12 +46,17 @@ class Calibration:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The tree, where each node's rows start in the order of all rows, and the packed shards."""
+    """The tree, where each node's rows start in the order of all rows, and the rows with their `leaf` and `shard`."""
 
     tree: KMeansTree
     starts: np.ndarray
     shard_rows: int
-    shards: DataFrame
+    rows: DataFrame
+
+    @property
+    def shards(self) -> DataFrame:
+        """Each `shard` with its `members`."""
+        return self.rows.groupBy("shard").agg(F.collect_list(F.struct("vec_id", "embedding", "leaf")).alias("members"))
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_size: int = 256) -> Calibration:
         """The fewest visits, widened by a tenth at a time, with which about `sample_size` queries reach `recall`."""
@@ -69,17 +83,33 @@ class VectorIndex:
         return found.select("query_id", "rank", "vec_id", "score")
 
     def _search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        route = partial(_route, self.tree, self.starts, self.shard_rows, k, visits)
-        block = F.pmod(F.hash("vec_id"), F.lit(1 + queries.count() // _BLOCK_QUERIES)).alias("block")
-        blocks = (
-            queries.mapInArrow(route, "vec_id long, embedding array<double>, shard long, leaves array<int>")
-            .groupBy("shard", block)
-            .agg(F.collect_list(F.struct("vec_id", "embedding", "leaves")).alias("queries"))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        total, dimensions = int(self.starts[-1]), self.tree.centroids.shape[1]
+        # A query is copied to every section it visits, so sections are as large as memory and busy cores allow.
+        section_shards = max(math.ceil(min(total / cores, _SECTION_NUMBERS / dimensions) / self.shard_rows), 1)
+        section_rows = section_shards * self.shard_rows
+        sections, blocks = 1 + total // section_rows, 1 + queries.count() // _BLOCK_QUERIES
+
+        route = partial(_route, self.tree, self.starts, section_rows, k, visits)
+        visitors = (
+            queries.repartition(max(cores, sections) * blocks, "vec_id")
+            .mapInArrow(route, "vec_id long, embedding array<double>, section long, leaves array<int>")
+            .withColumns({"block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), "is_query": F.lit(True)})
+        )
+        members = self.rows.selectExpr(
+            "vec_id",
+            "embedding",
+            f"shard div {section_shards} AS section",
+            "array(leaf) AS leaves",
+            f"explode(sequence(0, {blocks - 1})) AS block",
+            "false AS is_query",
         )
         found = (
-            blocks.join(self.shards, "shard")
-            .select("queries", "members")
-            .mapInArrow(partial(_scan, k), "query_id long, vec_id long, leaf int, score double")
+            members.unionByName(visitors)
+            .selectExpr(f"int(section * {blocks} + block) AS scan", "is_query", "vec_id", "embedding", "leaves")
+            .repartitionById(sections * blocks, "scan")
+            .sortWithinPartitions("scan", "is_query", F.get("leaves", 0))
+            .mapInArrow(partial(_scan, k, dimensions), "query_id long, vec_id long, leaf int, score double")
         )
         return first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
@@ -104,12 +134,10 @@ def build_index(
         sizes[node] = size
     starts = bounds_of(sizes)
     places = pa.table({"leaf": np.arange(len(sizes), dtype=np.int32), "start": starts[:-1], "size": sizes})
-    shards = (
-        filed.join(F.broadcast(embeddings.sparkSession.createDataFrame(places)), "leaf")
-        .groupBy(F.expr(f"(start + pmod(xxhash64(vec_id, leaf), size)) div {shard_rows}").alias("shard"))
-        .agg(F.collect_list(F.struct("vec_id", "embedding", "leaf")).alias("members"))
+    placed = filed.join(F.broadcast(embeddings.sparkSession.createDataFrame(places)), "leaf").selectExpr(
+        "vec_id", "embedding", "leaf", f"(start + pmod(xxhash64(vec_id, leaf), size)) div {shard_rows} AS shard"
     )
-    return VectorIndex(tree, starts, shard_rows, stored(shards, "vector-shards"))
+    return VectorIndex(tree, starts, shard_rows, placed)
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
@@ -144,9 +172,9 @@ def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
 
 
 def _route(
-    tree: KMeansTree, starts: np.ndarray, shard_rows: int, k: int, visits: int, batches: Iterator[pa.RecordBatch]
+    tree: KMeansTree, starts: np.ndarray, section_rows: int, k: int, visits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each query and shard, with the leaves to visit there."""
+    """One row for each query and section, with the leaves to visit there."""
     sizes = np.diff(starts)
     for batch in batches:
         for row, vector in enumerate(unit(_matrix(batch["embedding"], tree.centroids.shape[1]))):
@@ -155,32 +183,101 @@ def _route(
             while sizes[visited].sum() <= k and (further := next(walk, None)) is not None:
                 visited.append(further)
             leaves = np.sort(np.array(visited, np.int32)[sizes[visited] > 0])
-            first = starts[leaves] // shard_rows
-            spread = (starts[leaves + 1] - 1) // shard_rows - first + 1
-            shards = np.arange(spread.sum()) + np.repeat(first - bounds_of(spread)[:-1], spread)
-            opens = np.flatnonzero(run_starts(shards))
-            by_shard = lists(np.repeat(leaves, spread), np.append(opens, len(shards)))
-            yield with_columns(batch.take(np.full(len(opens), row)), shard=shards[opens], leaves=by_shard)
+            first = starts[leaves] // section_rows
+            spread = (starts[leaves + 1] - 1) // section_rows - first + 1
+            sections = np.arange(spread.sum()) + np.repeat(first - bounds_of(spread)[:-1], spread)
+            opens = np.flatnonzero(run_starts(sections))
+            by_section = lists(np.repeat(leaves, spread), np.append(opens, len(sections)))
+            yield with_columns(batch.take(np.full(len(opens), row)), section=sections[opens], leaves=by_section)
 
 
-def _scan(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block of queries and shard, every query's best rows in its leaves."""
-    for batch in batches:
-        for block, shard in zip(batch["queries"], batch["members"]):
-            query_ids, query_vectors, visited = block.values.flatten()
-            ids, member_vectors, leaves = shard.values.flatten()
-            ids, leaves = ids.to_numpy(), leaves.to_numpy()
-            dimensions = max(side.value_lengths().to_numpy().max() for side in (query_vectors, member_vectors))
-            queries, members = _matrix(query_vectors, dimensions), _matrix(member_vectors, dimensions)
-            directions, found = unit(members), []
-            for query_id, query, wanted in zip(query_ids.to_pylist(), queries, visited):
-                rows = np.flatnonzero(np.isin(leaves, wanted.values.to_numpy()) & (ids != query_id))
-                if len(rows) > k:
-                    rough = directions[rows] @ query
-                    rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-9]
-                # A matrix product may round equal rows differently, so the few finalists are scored row by row.
-                near = members[rows]
-                scores = (near * query).sum(axis=1) / np.sqrt((near * near).sum(axis=1) * (query * query).sum())
-                best = np.lexsort((ids[rows], -scores))[:k]
-                found.append((np.full(len(best), query_id), ids[rows[best]], leaves[rows[best]], scores[best]))
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "leaf", "score"])
+@dataclass(frozen=True)
+class _Tile:
+    """Some rows of one leaf: their ids, their vectors, and their directions in single precision."""
+
+    leaf: int
+    ids: np.ndarray
+    vectors: np.ndarray
+    directions: np.ndarray
+
+
+def _scan(k: int, dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every query's best rows in its leaves of each section. A section's rows come first, ordered by leaf."""
+    pieces = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in _runs(2 * batch["scan"].to_numpy() + batch["is_query"].to_numpy(zero_copy_only=False))
+    )
+    for _, section in groupby(pieces, lambda piece: piece["scan"][0].as_py()):
+        tiles = []
+        for piece in section:
+            if piece["is_query"][0].as_py():
+                yield _best_rows(piece, tiles, k, dimensions)
+            else:
+                tiles.extend(_tiles(piece, dimensions))
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    return pairwise([*np.flatnonzero(run_starts(values)).tolist(), len(values)])
+
+
+def _chunks(start: int, end: int, size: int) -> Iterator[slice]:
+    return (slice(first, min(first + size, end)) for first in range(start, end, size))
+
+
+def _tiles(members: pa.RecordBatch, dimensions: int) -> Iterator[_Tile]:
+    ids, leaves = members["vec_id"].to_numpy().copy(), members["leaves"].flatten().to_numpy()
+    vectors = _matrix(members["embedding"], dimensions)
+    for start, end in _runs(leaves):
+        for rows in _chunks(start, end, _TILE_ROWS):
+            yield _Tile(leaves[start], ids[rows], vectors[rows], unit(vectors[rows]).astype(np.float32))
+
+
+def _best_rows(queries: pa.RecordBatch, tiles: list[_Tile], k: int, dimensions: int) -> pa.RecordBatch:
+    """The `k` best rows of each query in the tiles of its leaves.
+
+    A matrix product rules out the rows that fall short by more than its rounding error. The few others are scored
+    exactly, pair by pair, so equal rows get equal scores.
+    """
+    query_ids, widest = queries["vec_id"].to_numpy(), queries["embedding"].value_lengths().to_numpy().max()
+    vectors = _matrix(queries["embedding"], max(widest, dimensions))
+    squares, directions = (vectors * vectors).sum(axis=1), unit(vectors)[:, :dimensions].astype(np.float32)
+    rounding = 2 * (dimensions + 2) * float(np.finfo(np.float32).eps)
+
+    visited = queries["leaves"].flatten().to_numpy()
+    by_leaf = np.argsort(visited, kind="stable")
+    visitors = np.repeat(np.arange(len(queries)), queries["leaves"].value_lengths().to_numpy())[by_leaf]
+    visited = visited[by_leaf]
+
+    best = np.full((len(queries), k), np.array((0, 0, -np.inf), _FOUND))
+    for tile in tiles:
+        for chunk in _chunks(visited.searchsorted(tile.leaf), visited.searchsorted(tile.leaf, "right"), _TILE_ROWS):
+            asking = visitors[chunk]
+            rough, floor = directions[asking] @ tile.directions.T, best["score"][asking, -1] - rounding
+            if not (hopeful := rough.max(axis=1) >= floor).any():
+                continue
+            asking, rough, floor = asking[hopeful], rough[hopeful], floor[hopeful]
+            if len(tile.ids) > k:
+                # One more than k, since the query's own row may be among them.
+                floor = np.maximum(floor, np.partition(rough, -k - 1)[:, -k - 1] - rounding)
+            owners, rows = np.divmod(np.flatnonzero(rough >= floor.astype(np.float32)[:, None]), len(tile.ids))
+            found = np.empty(len(rows), _FOUND)
+            found["vec_id"], found["leaf"] = tile.ids[rows], tile.leaf
+            for pairs in _chunks(0, len(rows), _EXACT_PAIRS):
+                near, query = tile.vectors[rows[pairs]], asking[owners[pairs]]
+                products = (near * vectors[query, :dimensions]).sum(axis=1)
+                found["score"][pairs] = products / np.sqrt((near * near).sum(axis=1) * squares[query])
+            others = found["vec_id"] != query_ids[asking[owners]]
+            best[asking] = _merged(best[asking], found[others], owners[others])
+
+    owners, places = np.nonzero(best["score"] > -np.inf)
+    columns = {name: best[name][owners, places] for name in _FOUND.names}
+    return pa.record_batch({"query_id": query_ids[owners]} | columns)
+
+
+def _merged(best: np.ndarray, found: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Each row of `best` after it has competed with the `found` entries that name it as their owner."""
+    count, k = best.shape
+    entries, owners = np.concatenate([best.ravel(), found]), np.concatenate([np.arange(count).repeat(k), owners])
+    order = np.lexsort((entries["vec_id"], -entries["score"], owners))
+    return entries[order[bounds_of(np.bincount(owners))[:-1, None] + np.arange(k)]]

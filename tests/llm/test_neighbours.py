@@ -1,10 +1,12 @@
 """The tree search against comparing every query with every vector."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 
+from scoreloom.llm import neighbours
 from scoreloom.llm.kmeans_tree import KMeansTree, unit
 from scoreloom.llm.neighbours import build_index, nearest_neighbours
 from tests.llm.corpus import CLASHING
@@ -73,3 +75,28 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 def test_without_rows_or_without_queries_nothing_is_found(spark):
     one, none = embeddings(spark, [(1, [1.0, 2.0])]), embeddings(spark, [])
     assert nearest_neighbours(none, one).isEmpty() and nearest_neighbours(one, none).isEmpty()
+
+
+def test_no_vectors_are_broadcast(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(300, 8)).tolist()))
+    found = build_index(table, shard_rows=20).search(table.where("vec_id % 50 = 0"), 5, visits=3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Broadcast\w+Join \[?(\w+)", plan)) == {"leaf"}
+    assert re.search(r"BroadcastExchange.*\n.*\[leaf#\d+, ?start#\d+L, ?size#\d+L\]", plan)
+
+
+def test_visiting_every_leaf_is_exact_however_the_work_is_cut(spark, settings, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(600, 8))
+    # Near copies that single precision cannot tell apart.
+    vectors[::4] = vectors[0] + 1e-4 * rng.normal(size=(150, 8))
+    cosines = unit(vectors) @ unit(vectors).T
+    np.fill_diagonal(cosines, -2)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index = build_index(table, shard_rows=16)
+
+    monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 250)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+        found = keyed(listed(index.search(table, 5, index.tree.leaf_count)), ("query_id", "rank"), "vec_id")
+    nearest = np.argsort(-cosines)[:, :5]
+    assert found == {(query, place + 1): vec_id for (query, place), vec_id in np.ndenumerate(nearest)}
