@@ -7,15 +7,19 @@ import time
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from concurrent import futures
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions import retries
 
 # How many requests a task reads ahead to find work for idle endpoints.
 _LOOKAHEAD = 10_000
+# Shorter pauses cannot be timed, so the requests that are due within this many seconds may leave together.
+_TICK_S = 0.01
+# About what it costs to hand a call to a thread and to fetch its outcome.
+_HANDOVER_S = 0.0002
 
 
 class Clock:
@@ -28,6 +32,7 @@ class Clock:
         """The calls that have ended, once there is one or the time is up."""
         if not running:
             time.sleep(seconds)
+            return set()
         return futures.wait(running, seconds, futures.FIRST_COMPLETED).done
 
 
@@ -35,8 +40,9 @@ class Clock:
 class Limits:
     """How hard a service may be pressed.
 
-    Each endpoint gets at most `requests_per_second`, shared by `tasks_per_endpoint` tasks. A task keeps up to
-    `calls_in_flight` calls open. A retry waits one, two, four and more `backoff_units` of a second.
+    Each endpoint gets at most `requests_per_second`, timed to a hundredth of a second and shared by up to
+    `tasks_per_endpoint` tasks. A task keeps up to `calls_in_flight` calls open. A retry waits one, two, four and more
+    `backoff_units` of a second.
     """
 
     requests_per_second: float = 2.0
@@ -48,12 +54,23 @@ class Limits:
         if self.requests_per_second <= 0 or min(self.tasks_per_endpoint, self.calls_in_flight) < 1:
             raise ValueError("The rate, the tasks and the calls in flight must be positive.")
 
-    def spread(self, requests: DataFrame, *identity: str) -> DataFrame:
-        """Deal rows to the tasks of their `endpoint`, shuffled so that a task meets its endpoints side by side."""
+    def fitted_to(self, spark: SparkSession) -> "Limits":
+        """The same rate, shared by no more tasks than run at once: one that waits for a core would waste its share."""
+        if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+            return self
+        return replace(self, tasks_per_endpoint=min(self.tasks_per_endpoint, spark.sparkContext.defaultParallelism))
+
+    def spread(self, requests: DataFrame, *identity: str, one_endpoint: bool = False) -> DataFrame:
+        """Deal rows to the tasks of their `endpoint`, shuffled so that a task meets its endpoints side by side.
+
+        An endpoint's shares go to consecutive tasks, since two in one task would get the rate of one. Rows that all
+        have `one_endpoint` need no sorting.
+        """
         turn = F.xxhash64(*identity)
-        tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = F.when(F.col("endpoint").isNull(), turn).otherwise(F.pmod(turn, F.lit(self.tasks_per_endpoint)))
-        return requests.repartition(tasks, F.col("endpoint"), share).sortWithinPartitions(turn)
+        tasks = max(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.tasks_per_endpoint)
+        share = F.pmod(turn, F.when(F.col("endpoint").isNull(), tasks).otherwise(self.tasks_per_endpoint))
+        dealt = requests.repartitionById(tasks, F.pmod(F.hash("endpoint") + share, F.lit(tasks)).cast("int"))
+        return dealt if one_endpoint else dealt.sortWithinPartitions(turn)
 
     def send_all(
         self, requests: Iterator[dict], send: Callable[[dict], dict], clock: Clock = Clock()
@@ -62,58 +79,97 @@ class Limits:
 
         `send` gets the request with its `attempt` and returns it with the outcome, and with `retry` set if that is
         worth another attempt. On the last attempt, `retry` comes out false. Waiting for one endpoint never holds up
-        another; requests without an endpoint are not limited.
+        another; requests without an endpoint are not limited. Calls get a thread each, unless their endpoint has been
+        answering in less time than that costs.
         """
         queues, running, n_open = _Queues(self.tasks_per_endpoint / self.requests_per_second), set(), 0
+        timed = _TimedSender(send, clock)
+
+        def settled(call: dict, seconds: float) -> dict:
+            nonlocal n_open
+            timed.record(call["endpoint"], seconds)
+            again = call["retry"] and call["attempt"] < retries.MAX_RETRIES
+            if again:
+                backoff = min(2 ** call["attempt"], retries.MAX_BACKOFF_S) + random.random()
+                queues.add(call | {"attempt": call["attempt"] + 1}, clock.now() + backoff * self.backoff_units)
+            else:
+                n_open -= 1
+            return call | {"retry": again}
+
         with futures.ThreadPoolExecutor(self.calls_in_flight) as pool:
             while True:
                 for request in itertools.islice(requests, _LOOKAHEAD - n_open):
-                    queues.add(request | {"attempt": 0}, clock.now())
+                    queues.line_up(request | {"attempt": 0}, clock.now())
                     n_open += 1
                 if not n_open:
                     return
                 while len(running) < self.calls_in_flight and (request := queues.take(clock.now())):
-                    running.add(pool.submit(send, request))
-                pause = queues.pause(clock.now()) if len(running) < self.calls_in_flight else None
-                for ended in clock.wait(running, pause):
-                    running.remove(ended)
-                    call = ended.result()
-                    again = call["retry"] and call["attempt"] < retries.MAX_RETRIES
-                    if again:
-                        backoff = min(2 ** call["attempt"], retries.MAX_BACKOFF_S) + random.random()
-                        queues.add(call | {"attempt": call["attempt"] + 1}, clock.now() + backoff * self.backoff_units)
+                    if timed.is_instant(request["endpoint"]):
+                        yield settled(*timed(request))
                     else:
-                        n_open -= 1
-                    yield call | {"retry": again}
+                        running.add(pool.submit(timed, request))
+                if n_open:
+                    pause = queues.pause(clock.now()) if len(running) < self.calls_in_flight else None
+                    for ended in clock.wait(running, pause):
+                        running.remove(ended)
+                        yield settled(*ended.result())
+
+
+class _TimedSender:
+    """Times calls, and keeps for each endpoint the balance of what calling it without threads would have saved.
+
+    The balance starts below zero, so it takes many quick calls to give up the threads, and it stays small, so one slow
+    call brings them back.
+    """
+
+    def __init__(self, send: Callable[[dict], dict], clock: Clock):
+        self._send, self._clock, self._saved = send, clock, defaultdict(lambda: -_TICK_S)
+
+    def __call__(self, request: dict) -> tuple[dict, float]:
+        started = self._clock.now()
+        return self._send(request), self._clock.now() - started
+
+    def record(self, endpoint: str | None, seconds: float) -> None:
+        self._saved[endpoint] = min(self._saved[endpoint] + _HANDOVER_S - seconds, 5 * _TICK_S)
+
+    def is_instant(self, endpoint: str | None) -> bool:
+        return self._saved[endpoint] > 0
 
 
 class _Queues:
-    """A queue for each endpoint, whose requests leave at least `gap` seconds apart."""
+    """A queue for each endpoint, whose requests leave `gap` seconds apart, or together if several fit in a tick."""
 
     def __init__(self, gap: float):
         self._gap, self._serial = gap, itertools.count()
+        self._lead = max(_TICK_S // gap - 1, 0) * gap
         self._not_due, self._turns = [], []
         self._waiting, self._free_at = defaultdict(deque), {}
 
     def add(self, request: dict, due: float) -> None:
         heapq.heappush(self._not_due, (due, next(self._serial), request))
 
+    def line_up(self, request: dict, now: float) -> None:
+        """Add a request that is due already."""
+        endpoint = request["endpoint"]
+        if not self._waiting[endpoint]:
+            self._give_turn(endpoint, now)
+        self._waiting[endpoint].append(request)
+
     def take(self, now: float) -> dict | None:
         """A request that may be sent now."""
         while self._not_due and self._not_due[0][0] <= now:
-            request = heapq.heappop(self._not_due)[2]
-            endpoint = request["endpoint"]
-            if not self._waiting[endpoint]:
-                heapq.heappush(self._turns, (self._free_at.get(endpoint, now), next(self._serial), endpoint))
-            self._waiting[endpoint].append(request)
+            self.line_up(heapq.heappop(self._not_due)[2], now)
         if not self._turns or self._turns[0][0] > now:
             return None
         endpoint = heapq.heappop(self._turns)[2]
-        self._free_at[endpoint] = now if endpoint is None else now + self._gap
+        self._free_at[endpoint] = now if endpoint is None else max(self._free_at.get(endpoint, now), now) + self._gap
         if len(self._waiting[endpoint]) > 1:
-            heapq.heappush(self._turns, (self._free_at[endpoint], next(self._serial), endpoint))
+            self._give_turn(endpoint, now)
         return self._waiting[endpoint].popleft()
 
     def pause(self, now: float) -> float | None:
         """The time until `take` may have something; None if nothing waits."""
         return min((max(heap[0][0] - now, 0) for heap in (self._not_due, self._turns) if heap), default=None)
+
+    def _give_turn(self, endpoint: str | None, now: float) -> None:
+        heapq.heappush(self._turns, (self._free_at.get(endpoint, now) - self._lead, next(self._serial), endpoint))

@@ -97,6 +97,7 @@ def call_all(
     check: Callable[[], None] | None = None,
 ) -> DataFrame:
     """The stored log of all attempts that `send`, which also sees the `needed` columns, makes under the retry rule."""
+    limits = limits.fitted_to(requests.sparkSession)
 
     def attempt(request: dict) -> dict:
         call = send(request)

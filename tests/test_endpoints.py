@@ -91,6 +91,43 @@ def test_a_task_has_several_calls_in_flight():
     assert len(list(Limits(1000, calls_in_flight=4).send_all(iter([{"endpoint": "a"}] * 8), send))) == 8
 
 
+def test_a_rate_is_shared_evenly_by_tasks_that_all_run_at_once(spark):
+    cores = spark.sparkContext.defaultParallelism
+    limits = Limits(100, tasks_per_endpoint=8 * cores).fitted_to(spark)
+    assert limits == Limits(100, tasks_per_endpoint=cores)
+    requests = spark.range(1000 * cores).withColumn("endpoint", F.lit("model"))
+    for one_endpoint in (False, True):
+        dealt = limits.spread(requests, "id", one_endpoint=one_endpoint).select(F.spark_partition_id().alias("task"))
+        sizes = Counter(row["task"] for row in listed(dealt))
+        assert len(sizes) == cores and max(sizes.values()) < 1200
+
+
+def test_a_high_rate_is_reached_and_kept_although_every_pause_runs_over():
+    class LateClock(FakeClock):
+        def wait(self, running, seconds):
+            return super().wait(running, (seconds or 0) + 0.001)
+
+    clock, requests = LateClock(), iter([{"endpoint": "a"}] * 30_000)
+    calls = Limits(10_000).send_all(requests, lambda row: row | {"at": clock.now(), "retry": False}, clock)
+    times = sorted(call["at"] for call in calls)
+    assert len(times) == 30_000 and clock.now() == pytest.approx(3, abs=0.011)
+    assert min(later - earlier for earlier, later in zip(times, times[10_000:])) >= 0.99
+
+
+def test_instant_calls_need_no_threads_until_one_is_slow():
+    clock = FakeClock()
+
+    def send(request):
+        if request["number"] == 500:
+            clock.time += 1
+        return request | {"thread": threading.get_ident(), "retry": False}
+
+    calls = Limits().send_all(({"endpoint": "a", "number": number} for number in range(600)), send, clock)
+    direct = {call["number"]: call["thread"] == threading.get_ident() for call in calls}
+    assert all(direct[number] for number in range(100, 501))
+    assert not any(direct[number] for number in [*range(40), *range(501, 600)])
+
+
 def test_a_missing_token_stops_the_job_before_any_request(store_of):
     store = store_of(eval_examples=[example()], agent_configs=[config()])
     with pytest.raises(Exception, match="no token in UNSET_AGENT_TOKEN"):
