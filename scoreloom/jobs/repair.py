@@ -2,6 +2,8 @@
 
 What a repair does follows from facts that it never changes: which runs exist, and the distinct rows of each. A repair
 that was stopped therefore decides the same way when it is started again.
+
+Most of a history is sound. Hashes single out the cases that may not be, and only their rows are compared in full.
 """
 
 from dataclasses import replace
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from scoreloom.jobs.history import History
 from scoreloom.operators.skew import lookup
 from scoreloom.schemas import EVAL_RESULTS, EVAL_RUNS, EVAL_SCORES_LONG, TableSpec
-from scoreloom.session import checkpoint, concurrently
+from scoreloom.session import checkpoint, concurrently, stored
 from scoreloom.sources.tables import Store, Table
 
 _CASE = ("run_id", "example_id")
@@ -34,11 +36,8 @@ def repair_history(store: Store, confirmed: bool = False) -> DataFrame:
     """
     history = History(store) if confirmed else None
     runs = store.read(EVAL_RUNS)
-    results = checkpoint(_distinct_rows(store.read(EVAL_RESULTS), runs).withColumn("kept", F.expr("bigint(has_run)")))
-    cases = results.groupBy(*_CASE).agg(F.sum("kept").alias("n_kept"))
-    allowed = F.expr("IF(has_run, least(copies, greatest(n_kept, 1)), 0)")
-    scores = lookup(_distinct_rows(store.read(EVAL_SCORES_LONG), runs), cases, _CASE)
-    scores = checkpoint(scores.withColumn("kept", allowed))
+    results = _judged_results(_without_nan(store.read(EVAL_RESULTS)), runs)
+    scores = _judged_scores(_without_nan(store.read(EVAL_SCORES_LONG)), runs, results)
     report = checkpoint(_report(runs, results, scores))
 
     if history:
@@ -52,9 +51,48 @@ def repair_history(store: Store, confirmed: bool = False) -> DataFrame:
     return report.drop("newly_failed")
 
 
+def _without_nan(details: DataFrame) -> DataFrame:
+    return details.withColumns({name: F.nanvl(name, F.lit(None)) for name, kind in details.dtypes if kind == "double"})
+
+
+def _judged_results(results: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each distinct result with its `copies`, whether it `has_run`, and how often it is `kept`."""
+    suspects = _suspect_cases(results, runs)
+    compared = _distinct_rows(_by_case(results, suspects, "left_semi"), runs)
+    return _with_sound_rows(compared.withColumn("kept", F.expr("bigint(has_run)")), results, suspects)
+
+
+def _judged_scores(scores: DataFrame, runs: DataFrame, judged_results: DataFrame) -> DataFrame:
+    """As `_judged_results`, for scores."""
+    suspects = _suspect_cases(scores, runs)
+    cases = _by_case(judged_results, suspects, "left_semi").groupBy(*_CASE).agg(F.sum("kept").alias("n_kept"))
+    compared = lookup(_distinct_rows(_by_case(scores, suspects, "left_semi"), runs), cases, _CASE)
+    allowed = F.expr("IF(has_run, least(copies, greatest(n_kept, 1)), 0)")
+    return _with_sound_rows(compared.withColumn("kept", allowed).drop("n_kept"), scores, suspects)
+
+
+def _suspect_cases(details: DataFrame, runs: DataFrame) -> DataFrame:
+    """The `case_hash` of all cases without a run or with equal rows. A collision only adds a case to be compared."""
+    case_hash = F.xxhash64(*_CASE).alias("case_hash")
+    # Nearly all hashes differ, so counting them before the shuffle would fill memory and save nothing.
+    hashes = details.select(case_hash, F.hash(*details.columns).alias("row_hash")).repartition("case_hash", "row_hash")
+    doubled = hashes.groupBy(hashes.columns).count().where("count > 1").select("case_hash")
+    cases = details.select("run_id", case_hash).distinct()
+    orphaned = lookup(cases, runs.select("run_id"), ["run_id"], "left_anti").select("case_hash")
+    return stored(doubled.union(orphaned).distinct(), "suspect-cases")
+
+
+def _by_case(details: DataFrame, suspects: DataFrame, how: str) -> DataFrame:
+    return details.join(suspects, F.xxhash64(*_CASE) == F.col("case_hash"), how)
+
+
+def _with_sound_rows(compared: DataFrame, details: DataFrame, suspects: DataFrame) -> DataFrame:
+    sound = _by_case(details, suspects, "left_anti").selectExpr("*", "1L AS copies", "true AS has_run", "1L AS kept")
+    return checkpoint(compared).unionByName(sound)
+
+
 def _distinct_rows(details: DataFrame, runs: DataFrame) -> DataFrame:
-    numbers = {name: F.nanvl(name, F.lit(None)) for name, kind in details.dtypes if kind == "double"}
-    counted = details.withColumns(numbers).groupBy(details.columns).agg(F.count("*").alias("copies"))
+    counted = details.groupBy(details.columns).agg(F.count("*").alias("copies"))
     return lookup(counted, runs.selectExpr("run_id", "true AS has_run"), ["run_id"]).fillna({"has_run": False})
 
 

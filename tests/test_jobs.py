@@ -394,6 +394,34 @@ def test_a_repair_previews_first_and_reaches_the_same_end_after_a_stop(spark, st
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_repair_sets_only_suspect_rows_aside_and_keeps_the_others(spark, store_of, tmp_path, monkeypatch):
+    results = [result("run", f"case_{n}") for n in range(40)]
+    scores = [score("run", f"case_{n}", scorer, "pass") for n in range(40) for scorer in ("tone", "safety")]
+    source = store_of(
+        eval_runs=[stored_run("run", num_examples=40)],
+        eval_results=[*results, results[0]],
+        eval_scores_long=[*scores, scores[-1], score("orphan", "x", "tone", "pass")],
+    )
+    store = Store(spark, tmp_path).load_from(source, schemas.HISTORY)
+    checkpoint, sizes = repair.checkpoint, []
+
+    def counted_checkpoint(rows):
+        saved = checkpoint(rows)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(repair, "checkpoint", counted_checkpoint)
+    report = listed(repair.repair_history(store, confirmed=True))
+    assert keyed(report, "run_id", "status", "n_results", "n_scores", "n_dropped", "n_quarantined") == {
+        "run": ("SUCCESS", 40, 80, 2, 0),
+        "orphan": (None, 0, 0, 0, 1),
+    }
+    sound = store_of(eval_results=results, eval_scores_long=scores)
+    for spec in schemas.HISTORY[1:]:
+        assert_same_rows(listed(store.read(spec)), listed(sound.read(spec)))
+    assert max(sizes) == 3
+
+
 def test_merging_one_set_leaves_the_files_of_other_buckets_alone(spark, store_of, tmp_path):
     source = store_of(
         eval_examples=[example(set_id=n, record_id=n) for n in range(8)], eval_set_lines=uploaded(set_line("New?"))
