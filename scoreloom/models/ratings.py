@@ -2,7 +2,8 @@
 
 It is fitted by vector-free L-BFGS (Chen, Wang and Zhou, 2014). Every rating is a row, which also holds its share of the
 optimiser's remembered steps. A pass joins the ratings to the tallies and sums the gradient per row; only a few hundred
-dot products leave the cluster, however many agents and examples there are.
+dot products leave the cluster, however many agents and examples there are. All joins are therefore shuffled: a
+broadcast would gather the ratings or the tallies in one place, and do so again in every pass.
 """
 
 import logging
@@ -37,7 +38,7 @@ def rate_agents_and_examples(results: DataFrame, max_passes: int = 1000) -> Data
         steepest, products = _dot_products(ratings, remembered)
         if steepest < _TOLERANCE:
             _log.info("Ratings converged after %d passes.", passes + 1)
-            return counts.join(ratings, "node").selectExpr(
+            return counts.join(ratings.hint("merge"), "node").selectExpr(
                 "substring_index(node, ':', 1) AS kind",
                 "substring(node, instr(node, ':') + 1) AS name",
                 "n_observations",
@@ -67,8 +68,8 @@ def _tallies(results: DataFrame) -> DataFrame:
 def _with_slopes(ratings: DataFrame, tallies: DataFrame) -> DataFrame:
     """Renew each row's gradient and curvature, and remember, newest first, how far its last step made that drop."""
     sums = (
-        tallies.join(ratings.selectExpr("node AS agent", "rating AS ability"), "agent")
-        .join(ratings.selectExpr("node AS example", "rating AS difficulty"), "example")
+        tallies.join(ratings.selectExpr("node AS agent", "rating AS ability").hint("merge"), "agent")
+        .join(ratings.selectExpr("node AS example", "rating AS difficulty").hint("merge"), "example")
         .selectExpr(
             "tries",
             "passes",
@@ -81,7 +82,7 @@ def _with_slopes(ratings: DataFrame, tallies: DataFrame) -> DataFrame:
             F.expr("sum(tries * chance * (1 - chance)) AS weight"),
         )
     )
-    return ratings.join(sums, "node").selectExpr(
+    return ratings.join(sums.hint("merge"), "node").selectExpr(
         "node",
         "rating",
         "steps",

@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from scoreloom.models import intervals, latency, surrogate, themes
+from scoreloom.models import intervals, latency, ratings, surrogate, themes
 from scoreloom.models.consensus import VOTERS
 from scoreloom.plans.inputs import DEFAULT_TEST_FROM, grounded_answers
 from scoreloom.sources.tables import Store
@@ -74,6 +74,20 @@ def test_ratings_are_the_optimum_of_the_full_problem(store_of):
     assert keyed(rated, ("kind", "name"), "n_observations", "n_passed") == dict(zip(names, counts))
 
 
+def test_no_pass_broadcasts_the_ratings_or_the_tallies(store_of, monkeypatch):
+    stored, frames = ratings.stored, []
+
+    def recording(rows, purpose):
+        frames.append(rows)
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(ratings, "stored", recording)
+    store = store_of(eval_results=[result("run", "easy"), result("run", "hard", False)])
+    frames.append(ratings.rate_agents_and_examples(store.read("eval_results")))
+    assert len(frames) > 3
+    assert not any("Broadcast" in frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
+
+
 def test_change_points_equal_exact_recursive_splitting(store_of):
     generator = random.Random(3)
     histories = {
