@@ -1,6 +1,7 @@
 """The production settings on the sample tables, against brute force or held-out labels."""
 
 import hashlib
+import random
 import zlib
 from collections import Counter
 
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from scoreloom.llm import queries
 from tests.llm import brute_force
+from tests.llm.corpus import documents, prose
 from tests.rows import keyed, listed
 
 
@@ -103,6 +105,21 @@ def test_suffix_array_dedup(spark, data):
         assert (rows[doc_id]["kept_sha256"] == sha256(text)) == (not runs)
 
 
+def test_suffix_array_dedup_gives_the_remaining_text(spark, tmp_path):
+    # Made-up texts. "é" and "è" start with the same byte, so the cut of the passage before them ends inside them.
+    rng = random.Random(1)
+    passage, clean = "".join(rng.choices("abcd ", k=400)), prose(rng)
+    texts = [f"One:{passage}.", f"Two;{passage}!", f"{passage}é", f"{passage}è", f"({passage[:399]})", clean, "", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = queries.suffix_array_dedup(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    rows = listed(result.orderBy("doc_id"))
+    assert [row["text"] for row in rows] == ["One:.", "Two;!", "\ufffd", "\ufffd", texts[4], clean, "", ""]
+    assert [row["n_removed"] for row in rows] == [400, 400, 401, 401, 0, 0, 0, 0]
+    assert rows[2]["kept_sha256"] == hashlib.sha256("é".encode()[1:]).hexdigest()
+
+
 def test_nearest_neighbours(spark, data):
     table = pq.read_table(data / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
     ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
